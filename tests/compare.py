@@ -6,18 +6,9 @@ from datetime import datetime
 import duckdb
 from pyspark.sql import DataFrame
 
+from tests.archives import SCHEMAS
 from tickmood.functions.times import utc
 
-ARCHIVE_TABLES = (
-    "quote_messages",
-    "post_messages",
-    "price_quotes",
-    "social_posts",
-    "trend_history",
-    "word_vectors",
-    "model_weights",
-)
-
 
 def _records(table) -> list[dict]:
     return [{k: utc(v) if isinstance(v, datetime) else v for k, v in row.items()} for row in table.to_pylist()]
@@ -37,7 +28,7 @@ def tuples(frame: DataFrame, *names: str) -> list[tuple]:
 def run_sql(archive_dir: str, sql: str) -> list[dict]:
     """The result of ``sql`` over an archive's tables."""
     with duckdb.connect() as connection:
-        for table in ARCHIVE_TABLES:
+        for table in SCHEMAS:
             connection.read_parquet(f"{archive_dir}/{table}.parquet").create_view(table)
         return _records(connection.sql(sql).to_arrow_table())
 

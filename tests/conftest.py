@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import archives
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,6 +40,24 @@ def sample(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A small archive that consists largely of edge cases."""
+    return archives.write_archive(tmp_path_factory.mktemp("awkward"), **archives.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """An archive with a model but no rows."""
+    return archives.write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def archive_dir(request) -> str:
+    """Each of the three archives in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""

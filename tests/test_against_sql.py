@@ -87,11 +87,6 @@ CLOCK_STAMPED = {
 }
 
 
-@pytest.fixture(params=["sample"])
-def archive_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 @pytest.mark.parametrize("job", EXACT, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, archive_dir, job):
     assert_same_rows(records(job(spark, archive_dir)), run_sql(archive_dir, EXACT[job]))

@@ -1,10 +1,7 @@
-"""Strict reading of JSON messages. No function here fails on bad input; what is unreadable becomes null.
+"""Strict reading of JSON messages. No function here fails on bad input; what is unreadable becomes null."""
 
-A key is declared either as text, which yields any value's text, or as a variant, which also keeps its JSON type
-and every digit of a decimal number.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,78 +9,91 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from tickmood.functions.numbers import fixed_point_text, is_finite
 
-TEXT = StringType()
-VARIANT = VariantType()
-
 _END_OF_YEAR_9999 = 253_402_300_800
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# Casts alone would also accept Java's spellings, such as "1f" or "0x1p3".
-_NUMBER = r"^[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d{1,4})?\z"
-_INTEGER = r"^[-+]?\d++\z"
+_DECIMAL = r"^\s*+[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d{1,4})?\s*+\z"
 
 
-def parse_object(rows: DataFrame, payload: str, fields: Mapping[str, tuple[str, DataType]]) -> DataFrame:
-    """Parse the UTF-8 column ``payload`` once and add ``well_formed`` and a column for each of ``fields``.
+@dataclass(frozen=True)
+class Kind:
+    """How a key's value is read: it is ``declared`` to the parser, ``converted`` once and then ``checked``.
 
-    ``fields`` maps a column name to the top-level key it is read from and that key's declared type. Keys are
-    matched with their case, whatever the session's setting. All fields of a malformed payload are null.
+    A string yields the text of any value. A variant also keeps its JSON type and every digit of a decimal number.
     """
-    by_key = StructType([StructField(key, kind) for key, kind in fields.values()])
-    by_column = StructType([StructField(name, kind) for name, (_, kind) in fields.items()])
-    # The parser stops at the end of the first value. Inside an envelope, anything after it becomes an error.
-    envelope = F.from_json(
-        F.concat(F.lit('{"items":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}")),
-        StructType([StructField("items", ArrayType(by_key)), StructField("error", TEXT)]),
-        {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": "error"},
-    )
-    parsed = F.when(F.col("error").isNull() & (F.size("items") == 2), F.get("items", 0).cast(by_column))
-    return (
-        # A generator keeps the optimizer from copying the parse into every later filter.
-        rows.select("*", F.inline_outer(F.array(envelope)))
-        .select(*rows.columns, parsed.alias("_parsed"))
-        .select(*rows.columns, F.col("_parsed").isNotNull().alias("well_formed"), "_parsed.*")
-    )
 
+    declared: DataType
+    converted: Callable[[Column], Column]
+    checked: Callable[[Column], Column] | None = None
 
-def string_value(variant: Column) -> Column:
-    """The value if it is a JSON string."""
-    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
+def _if_type(json_type: str, spark_type: str) -> Callable[[Column], Column]:
+    return lambda value: F.when(F.schema_of_variant(value) == json_type, value.cast(spark_type))
 
-def bare_integer(variant: Column) -> Column:
-    """The value if it is an unquoted integer of at most 64 bits."""
-    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.cast("long"))
 
+def _double(text: Column) -> Column:
+    # The cast alone would also accept Java's spellings, such as "1f" and "0x1p3".
+    return F.when(~text.rlike("[dDfFxX]"), text.try_cast("double"))
 
-def scalar_text(variant: Column) -> Column:
-    """A string's content, or the spelling of a number or boolean; null for objects and arrays."""
-    return F.when(~F.schema_of_variant(variant).contains("<"), variant.cast("string"))
 
+def _timestamp(units_per_second: int) -> Callable[[Column], Column]:
+    def from_epoch(units: Column) -> Column:
+        in_years_1970_to_9999 = (units >= 0) & (units < _END_OF_YEAR_9999 * units_per_second)
+        return F.when(in_years_1970_to_9999, F.timestamp_micros((units * (10**6 // units_per_second)).cast("long")))
 
-def integer(text: Column, kind: str = "long") -> Column:
-    """An integer, quoted or not, if it fits the type ``kind``."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    return from_epoch
 
 
-def finite_number(text: Column) -> Column:
-    """A finite number, quoted or not, as a double."""
-    number = text.try_cast("double")
-    return F.when(is_finite(number) & text.rlike(_NUMBER), number)
+# Values that must have a certain JSON type.
+STRING = Kind(VariantType(), _if_type("STRING", "string"))
+BARE_LONG = Kind(VariantType(), _if_type("BIGINT", "long"))
 
+# Values that may be quoted or not. Epoch seconds never pass through a double, which would blur the microseconds.
+LONG = Kind(StringType(), lambda text: text.try_cast("long"))
+INT = Kind(StringType(), lambda text: text.try_cast("int"))
+BOOLEAN = Kind(StringType(), lambda text: F.when(text.isin("true", "false"), text == "true"))
+FINITE_NUMBER = Kind(StringType(), _double, lambda number: F.when(is_finite(number), number))
+EPOCH_MILLIS = Kind(StringType(), LONG.converted, _timestamp(1000))
+EPOCH_SECONDS = Kind(
+    VariantType(),
+    lambda value: F.regexp_extract(value.cast("string"), _DECIMAL, 0).try_cast("decimal(30,18)"),
+    _timestamp(1),
+)
 
-def from_epoch_seconds(text: Column) -> Column:
-    """Epoch seconds in the years 1970 to 9999, cut to microseconds without passing through a double."""
-    seconds = F.when(text.rlike(_NUMBER), text.try_cast("decimal(30,18)"))
-    return F.when(
-        (seconds >= 0) & (seconds < _END_OF_YEAR_9999), F.timestamp_micros((seconds * 1_000_000).cast("long"))
-    )
+# A string's content or the spelling of a number or boolean; any value as JSON text; whether the key is there at all.
+SCALAR = Kind(VariantType(), lambda value: F.when(~F.schema_of_variant(value).contains("<"), value.cast("string")))
+JSON = Kind(VariantType(), lambda value: F.when(~F.is_variant_null(value), F.to_json(value)))
+PRESENCE = Kind(VariantType(), lambda value: value.isNotNull())
 
 
-def from_epoch_millis(text: Column) -> Column:
-    """Whole epoch milliseconds in the years 1970 to 9999."""
-    millis = integer(text)
-    return F.when((millis >= 0) & (millis < _END_OF_YEAR_9999 * 1000), F.timestamp_millis(millis))
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but behind a generator, so that the optimizer cannot copy the work into later filters."""
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def parse_object(rows: DataFrame, payload: str, fields: Mapping[str, tuple[str, Kind]]) -> DataFrame:
+    """Parse the UTF-8 column ``payload`` once, and add ``well_formed`` and a column for each of ``fields``.
+
+    ``fields`` maps a column name to the top-level key that it is read from and that key's kind. Keys are matched
+    with their case, whatever the session's setting.
+    """
+    declared = StructType([StructField(key, kind.declared) for key, kind in fields.values()])
+    # The parser stops at the end of the first value. Inside an envelope, anything after it becomes an error.
+    envelope = F.from_json(
+        F.concat(F.lit('{"_items":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}")),
+        StructType([StructField("_items", ArrayType(declared)), StructField("_error", StringType())]),
+        {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": "_error"},
+    )
+    well_formed = "coalesce(_error IS NULL AND size(_items) = 2 AND get(_items, 0) IS NOT NULL, false)"
+    parsed = rows.select("*", F.inline_outer(F.array(envelope))).select(
+        *rows.columns,
+        F.expr(well_formed).alias("well_formed"),
+        F.inline_outer(F.expr(f"if({well_formed}, slice(_items, 1, 1), NULL)")).alias(*fields),
+    )
+    values = {name: (F.col(name), kind) for name, (_, kind) in fields.items()}
+    converted = computed_once(parsed, {name: kind.converted(value) for name, (value, kind) in values.items()})
+    return converted.withColumns({name: kind.checked(value) for name, (value, kind) in values.items() if kind.checked})
 
 
 def epoch_seconds_text(time: Column | str) -> Column:

@@ -33,12 +33,14 @@ _MOST_WORDS_PER_TASK = 50_000_000
 
 
 class Embedding:
-    """A table with one ``vector`` of ``size`` numbers for each ``word``."""
+    """A table with one ``vector`` of ``size`` numbers for each ``word``; ``vocabulary`` counts them."""
 
     def __init__(self, vectors: DataFrame, size: int = VECTOR_SIZE, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.vectors = vectors
         self.size = size
-        self._shared = self._broadcast_if_small(max_broadcast_bytes)
+        self.vocabulary, word_bytes = vectors.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
+        total_bytes = (word_bytes or 0) + self.vocabulary * (4 * size + _BYTES_PER_ENTRY)
+        self._shared = self._broadcast() if total_bytes <= max_broadcast_bytes else None
 
     def embed(self, posts: DataFrame) -> DataFrame:
         """Add ``word_count``, ``known_count`` and ``features`` to posts that have ``words`` and a unique ``id``.
@@ -55,11 +57,8 @@ class Embedding:
             {"word_count": word_count, "known_count": F.col("_sum.known"), "features": features}
         ).drop("_sum")
 
-    def _broadcast_if_small(self, max_bytes: int) -> Broadcast | None:
+    def _broadcast(self) -> Broadcast:
         """Share each word's row number and a matrix of the vectors, whose last row is zero for unknown words."""
-        entry_bytes = F.octet_length("word") + 4 * self.size + _BYTES_PER_ENTRY
-        if (self.vectors.agg(F.sum(entry_bytes)).first()[0] or 0) > max_bytes:
-            return None
         table = self.vectors.toArrow()
         numbers = table["vector"].combine_chunks().flatten().to_numpy()
         matrix = np.vstack([numbers.reshape(len(table), self.size), np.zeros(self.size, numbers.dtype)])

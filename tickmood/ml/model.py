@@ -2,18 +2,23 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA, ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.ml.cleaner import TextCleaner
 from tickmood.ml.embedding import Embedding
 from tickmood.schemas import MODEL_WEIGHTS
-from tickmood.session import local_frame
+from tickmood.session import cached, local_frame
 
 MAX_ITERATIONS = 1000
 
+_LEAST_VARIANCE_SHARE = 1e-14
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -40,11 +45,28 @@ class Classifier:
         return local_frame(spark, [(self.intercept, list(self.coefficients))], MODEL_WEIGHTS)
 
 
-def fit_classifier(embedded: DataFrame, l2_penalty: float = 0.0, max_iterations: int = MAX_ITERATIONS) -> Classifier:
-    """Fit logistic regression with an intercept to the ``features`` and ``label`` of the posts."""
-    examples = embedded.select(array_to_vector("features").alias("features"), "label")
-    fitted = LogisticRegression(family="binomial", maxIter=max_iterations, regParam=l2_penalty).fit(examples)
-    return Classifier(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+def fit_classifier(embedded: DataFrame, size: int, l2_penalty: float = 0.0) -> Classifier:
+    """Fit logistic regression with an intercept to the ``size`` ``features`` and the ``label`` of the posts.
+
+    Mean word vectors are so strongly correlated that the solver can need hundreds of passes over the posts, and
+    still stop short of the optimum. Without a penalty a rotation does not change the fit, so it is made along the
+    features' principal axes, where about ten passes do.
+    """
+    solver = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS, regParam=l2_penalty)
+    with cached(embedded.select(array_to_vector("features").alias("features"), "label")) as examples:
+        axes = np.identity(size)
+        if not l2_penalty:
+            axes, examples = _along_principal_axes(examples, size)
+        fitted = solver.fit(examples)
+    return Classifier(fitted.intercept, tuple((axes @ fitted.coefficients.toArray()).tolist()))
+
+
+def _along_principal_axes(examples: DataFrame, size: int) -> tuple[np.ndarray, DataFrame]:
+    """The axes as columns of a matrix, and the examples in those coordinates. Axes of mere noise are zeroed."""
+    rotation = PCA(k=size, inputCol="features", outputCol="rotated").fit(examples)
+    in_use = (rotation.explainedVariance.toArray() > _LEAST_VARIANCE_SHARE).astype(float)
+    mask = ElementwiseProduct(scalingVec=Vectors.dense(in_use), inputCol="rotated", outputCol="features")
+    return rotation.pc.toArray() * in_use, mask.transform(rotation.transform(examples).drop("features"))
 
 
 @dataclass(frozen=True)

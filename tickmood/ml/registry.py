@@ -30,7 +30,7 @@ def save_embedding(embedding: Embedding, folder: str) -> DataFrame:
 def save_model(model: DirectionModel, location: str) -> int:
     """Make ``model`` the current one at ``location`` and return its version."""
     spark = model.embedding.vectors.sparkSession
-    version = max(_versions(spark, location), default=0) + 1
+    version = max(files.numbers(spark, location, _VERSION_PREFIX), default=0) + 1
     folder = _folder(location, version)
     save_embedding(model.embedding, folder)
     model.classifier.as_table(spark).write.parquet(f"{folder}/model_weights.parquet")
@@ -41,7 +41,7 @@ def save_model(model: DirectionModel, location: str) -> int:
 
 def current_version(spark: SparkSession, location: str) -> int | None:
     """The newest completely saved version, if there is one."""
-    newest_first = sorted(_versions(spark, location), reverse=True)
+    newest_first = reversed(files.numbers(spark, location, _VERSION_PREFIX))
     return next((v for v in newest_first if files.exists(spark, f"{_folder(location, v)}/{_COMPLETE}")), None)
 
 
@@ -91,9 +91,5 @@ class ModelSource:
             logger.warning("cannot load the model at %s: %s", self._location, error)
 
 
-def _versions(spark: SparkSession, location: str) -> list[int]:
-    return [int(number) for number in files.suffixes(spark, location, _VERSION_PREFIX) if number.isdigit()]
-
-
 def _folder(location: str, version: int) -> str:
     return f"{location.rstrip('/')}/{_VERSION_PREFIX}{version:06d}"

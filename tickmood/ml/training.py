@@ -1,6 +1,7 @@
 """Training the direction model from labelled posts: rows with ``id``, ``timestamp``, ``words`` and ``label``."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tickmood.ml.model import DirectionModel, fit_classifier
 from tickmood.ml.registry import save_model
 from tickmood.operators.evaluation import confusion_by
 from tickmood.operators.labels import HOLDOUT_SEED, split_name, training_rows
-from tickmood.session import materialize
+from tickmood.session import materialize, side_by_side
 
 
 class UntrainableError(ValueError):
@@ -37,7 +38,7 @@ def require_both_labels(labelled: DataFrame) -> None:
 def fit_model(labelled: DataFrame, size: int = VECTOR_SIZE, l2_penalty: float = 0.0) -> DirectionModel:
     """Fit embedding and classifier to all of ``labelled``, which is read several times."""
     embedding = fit_embedding(labelled, size)
-    return DirectionModel(embedding, fit_classifier(embedding.embed(labelled), l2_penalty))
+    return DirectionModel(embedding, fit_classifier(embedding.embed(labelled), size, l2_penalty))
 
 
 def train(labelled: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0, seed: int = HOLDOUT_SEED) -> TrainingResult:
@@ -53,12 +54,15 @@ def train(labelled: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0, seed
         embedding.embed(labelled).select("features", "label", split_name("id", seed=seed).alias("split_name"))
     )
     training_side = examples.where(F.col("split_name") == "train")
-    if training_side.isEmpty():
-        raise UntrainableError("the labelled posts are so few that none was drawn for training")
-    counts = confusion_by(fit_classifier(training_side).classify(examples), "split_name", always=("train", "test"))
-    vocabulary = F.lit(embedding.vectors.count()).cast("long").alias("vocabulary")
+    if len(training_side.take(2)) < 2:
+        raise UntrainableError("the labelled posts are too few to hold any out")
+    fits = (partial(fit_classifier, posts, size) for posts in (training_side, examples))
+    measured, final = side_by_side(labelled.sparkSession, fits)
+
+    counts = confusion_by(measured.classify(examples), "split_name", always=("train", "test"))
+    vocabulary = F.lit(embedding.vocabulary).cast("long").alias("vocabulary")
     metrics = counts.select("split_name", vocabulary, "tp", "fp", "tn", "fn", "auc")
-    return TrainingResult(DirectionModel(embedding, fit_classifier(examples)), metrics)
+    return TrainingResult(DirectionModel(embedding, final), metrics)
 
 
 def train_and_save(posts: DataFrame, trend: DataFrame, model_location: str, **settings: int) -> TrainingResult:

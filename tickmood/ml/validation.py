@@ -1,14 +1,12 @@
 """Honest estimates of predictive power: no text or label of a tested post ever reaches its model."""
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from statistics import fmean
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -18,13 +16,7 @@ from tickmood.ml.model import DirectionModel, fit_classifier
 from tickmood.ml.training import fit_model
 from tickmood.operators.evaluation import confusion_counts, hard_auc
 from tickmood.schemas import BOOLEAN, DOUBLE, INT, LONG, columns
-from tickmood.session import cached, local_frame, materialize
-
-Trial = TypeVar("Trial")
-Outcome = TypeVar("Outcome")
-
-# One fit is a chain of short jobs that leaves most of a cluster idle, so several run side by side.
-PARALLEL_FITS = 4
+from tickmood.session import cached, local_frame, materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -41,7 +33,7 @@ def held_out_auc(
     """The hard AUC on ``test`` for each penalty, all on one embedding that is learnt from ``training`` alone."""
     embedding = fit_embedding(training, size)
     with cached(embedding.embed(training).select("features", "label")) as examples:
-        classifiers = [fit_classifier(examples, penalty) for penalty in l2_penalties]
+        classifiers = [fit_classifier(examples, size, penalty) for penalty in l2_penalties]
     predictions = F.posexplode(F.array(*(classifier.log_odds() > 0 for classifier in classifiers)))
     counts = (
         embedding.embed(test)
@@ -67,7 +59,7 @@ def walk_forward(labelled: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
             (auc,) = held_out_auc(labelled.where(day < tested), labelled.where(day == tested), size)
         return tested, earlier_posts, posts, auc
 
-    rows = _side_by_side(labelled.sparkSession, test_day, range(1, len(days)))
+    rows = side_by_side(labelled.sparkSession, (partial(test_day, index) for index in range(1, len(days))))
     schema = columns(utc_day=DateType(), train_posts=LONG, test_posts=LONG, auc=DOUBLE)
     return local_frame(labelled.sparkSession, rows, schema)
 
@@ -85,13 +77,12 @@ def tune(
     counts = _label_counts(labelled, "fold")
     auc_of: dict[tuple[int, float], float] = {}
 
-    def test_fold(trial: tuple[int, int]) -> list[float | None]:
-        size, held_out = trial
+    def test_fold(size: int, held_out: int) -> list[float | None]:
         return held_out_auc(labelled.where(fold != held_out), labelled.where(fold == held_out), size, l2_penalties)
 
     if len(counts) == folds and all(0 < row.up_posts < row.posts for row in counts):
         trials = list(product(sizes, range(folds)))
-        results = dict(zip(trials, _side_by_side(spark, test_fold, trials)))
+        results = dict(zip(trials, side_by_side(spark, (partial(test_fold, *trial) for trial in trials))))
         for size, (index, penalty) in product(sizes, enumerate(l2_penalties)):
             auc_of[size, penalty] = fmean(results[size, held_out][index] for held_out in range(folds))
 
@@ -105,9 +96,3 @@ def tune(
 def _label_counts(labelled: DataFrame, group: str) -> list:
     """One row per day or fold, in order, with its ``posts`` and ``up_posts``."""
     return sorted(labelled.groupBy(group).agg(F.count("*").alias("posts"), F.sum("label").alias("up_posts")).collect())
-
-
-def _side_by_side(spark: SparkSession, run: Callable[[Trial], Outcome], trials: Iterable[Trial]) -> list[Outcome]:
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(run), trial) for trial in trials]
-        return [outcome.result() for outcome in pending]

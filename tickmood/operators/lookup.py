@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.session import materialize
+from tickmood.session import materialize, shuffle_partitions
 
 # About four years of per-minute rows, or some tens of megabytes.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -35,7 +35,7 @@ def join_spreading_hot_keys(
     ``spread_by`` must vary among the rows of one key. With N shuffle partitions only the N most frequent keys can
     overfill one, so only their lookup rows are copied, and to fewer than 2N copies in all.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     frequent = materialize(rows.groupBy(key).count().orderBy(F.desc("count")).limit(partitions))
     frequent_rows = frequent.agg(F.sum("count")).first()[0] or 1
     shares = F.broadcast(frequent.select(key, F.ceil(F.col("count") / frequent_rows * partitions).alias("_copies")))

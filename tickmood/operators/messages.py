@@ -3,13 +3,12 @@
 Nothing here shuffles, so every function serves batches and streams alike.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions import json_values as js
-from tickmood.functions.json_values import TEXT, VARIANT
 from tickmood.functions.numbers import is_finite, price_text
 from tickmood.functions.text import matched_terms
 from tickmood.schemas import MAX_SYMBOL_LENGTH
@@ -20,58 +19,51 @@ DEFAULT_KEYWORDS = ("bitcoin",)
 # The four numbers of a quote and their JSON keys, which differ by case alone.
 QUOTE_NUMBERS = {"askprice": "a", "askqty": "A", "bidprice": "b", "bidqty": "B"}
 
-# The declared keys of a post message in wire order, each with the kind of value it is archived as.
+# The declared keys of a post message in wire order, each with the kind of value that it is archived as.
 POST_KEYS = {
-    "created_at": "string",
-    "id": "long",
-    "id_str": "string",
-    "text": "string",
-    "source": "string",
-    "truncated": "boolean",
-    "in_reply_to_status_id": "string",
-    "in_reply_to_status_id_str": "string",
-    "in_reply_to_user_id": "string",
-    "in_reply_to_user_id_str": "string",
-    "in_reply_to_screen_name": "string",
-    "user": "json",
-    "geo": "json",
-    "coordinates": "json",
-    "place": "json",
-    "contributors": "json",
-    "is_quote_status": "string",
-    "quote_count": "int",
-    "reply_count": "int",
-    "retweet_count": "int",
-    "favorite_count": "int",
-    "entities": "json",
-    "favorited": "string",
-    "retweeted": "string",
-    "possibly_sensitive": "string",
-    "filter_level": "string",
-    "lang": "string",
-    "timestamp_ms": "epoch_millis",
-    "receivedat": "epoch_seconds",
+    "created_at": js.SCALAR,
+    "id": js.LONG,
+    "id_str": js.SCALAR,
+    "text": js.SCALAR,
+    "source": js.SCALAR,
+    "truncated": js.BOOLEAN,
+    "in_reply_to_status_id": js.SCALAR,
+    "in_reply_to_status_id_str": js.SCALAR,
+    "in_reply_to_user_id": js.SCALAR,
+    "in_reply_to_user_id_str": js.SCALAR,
+    "in_reply_to_screen_name": js.SCALAR,
+    "user": js.JSON,
+    "geo": js.JSON,
+    "coordinates": js.JSON,
+    "place": js.JSON,
+    "contributors": js.JSON,
+    "is_quote_status": js.SCALAR,
+    "quote_count": js.INT,
+    "reply_count": js.INT,
+    "retweet_count": js.INT,
+    "favorite_count": js.INT,
+    "entities": js.JSON,
+    "favorited": js.SCALAR,
+    "retweeted": js.SCALAR,
+    "possibly_sensitive": js.SCALAR,
+    "filter_level": js.SCALAR,
+    "lang": js.SCALAR,
+    "timestamp_ms": js.EPOCH_MILLIS,
+    "receivedat": js.EPOCH_SECONDS,
 }
 
 
 def decode_quotes(messages: DataFrame) -> DataFrame:
     """Add a quote's typed columns to each message, and ``reason``: why it is unfit to store, or null."""
     fields = {
-        "update_id": ("u", VARIANT),
-        "symbol": ("s", VARIANT),
-        "timestamp": ("timestamp", VARIANT),
-        **{name: (key, TEXT) for name, key in QUOTE_NUMBERS.items()},
+        "update_id": ("u", js.BARE_LONG),
+        "symbol": ("s", js.STRING),
+        "timestamp": ("timestamp", js.EPOCH_SECONDS),
+        **{name: (key, js.FINITE_NUMBER) for name, key in QUOTE_NUMBERS.items()},
     }
-    symbol = js.string_value(F.col("symbol"))
-    typed = js.parse_object(messages, "value", fields).withColumns(
-        {
-            "update_id": js.bare_integer(F.col("update_id")),
-            "symbol": F.when(F.length(symbol) <= MAX_SYMBOL_LENGTH, symbol),
-            "timestamp": js.from_epoch_seconds(F.col("timestamp").cast("string")),
-            **{name: js.finite_number(F.col(name)) for name in QUOTE_NUMBERS},
-        }
-    )
-    return _with_reason(typed, required=["timestamp", *QUOTE_NUMBERS, "symbol"])
+    too_long = F.length("symbol") > MAX_SYMBOL_LENGTH
+    reason = _first_missing("timestamp", *QUOTE_NUMBERS, "symbol").when(too_long, "symbol")
+    return _with_reason(js.parse_object(messages, "value", fields), reason)
 
 
 def decode_posts(messages: DataFrame) -> DataFrame:
@@ -80,30 +72,33 @@ def decode_posts(messages: DataFrame) -> DataFrame:
     Only the five keys that are needed get converted; ``decode_all_post_fields`` reads the rest.
     """
     fields = {
-        "post_id": ("id_str", TEXT),
-        "numeric_id": ("id", TEXT),
-        "timestamp": ("timestamp_ms", TEXT),
-        "receivedat": ("receivedat", VARIANT),
-        "text": ("text", VARIANT),
+        "post_id": ("id_str", js.LONG),
+        "numeric_id": ("id", js.LONG),
+        "timestamp": ("timestamp_ms", js.EPOCH_MILLIS),
+        "receivedat": ("receivedat", js.EPOCH_SECONDS),
+        "text": ("text", js.STRING),
     }
-    typed = js.parse_object(messages, "value", fields).withColumns(
-        {
-            "post_id": F.coalesce(js.integer(F.col("post_id")), js.integer(F.col("numeric_id"))),
-            "timestamp": js.from_epoch_millis(F.col("timestamp")),
-            "receivedat": js.from_epoch_seconds(F.col("receivedat").cast("string")),
-            "text": js.string_value(F.col("text")),
-        }
-    )
-    return _with_reason(typed.drop("numeric_id"), required=["timestamp", "text"])
+    parsed = js.parse_object(messages, "value", fields).withColumn("post_id", F.coalesce("post_id", "numeric_id"))
+    return _with_reason(parsed.drop("numeric_id"), _first_missing("timestamp", "text"))
 
 
-def _with_reason(typed: DataFrame, required: Iterable[str]) -> DataFrame:
+def _first_missing(*required: str) -> Column:
     reason = F.when(~F.col("well_formed"), "malformed")
     for name in required:
-        reason = reason.when(F.col(name).isNull(), name)
+        reason = reason.when(F.isnull(name), name)
+    return reason
+
+
+def _with_reason(parsed: DataFrame, reason: Column) -> DataFrame:
     # Only the quarantine needs the payload from here on, and it is most of a row.
-    payload = F.when(F.col("reason").isNotNull(), F.col("value"))
-    return typed.withColumn("reason", reason).withColumn("value", payload).drop("well_formed")
+    payload = F.when(F.isnotnull("reason"), F.col("value"))
+    return js.computed_once(parsed, {"reason": reason}).withColumn("value", payload).drop("well_formed")
+
+
+def naming(messages: DataFrame, symbol: str) -> DataFrame:
+    """Skip, without parsing them, messages that cannot be about ``symbol``: it is not spelled out or escaped."""
+    text = F.col("value").cast("string")
+    return messages.where(text.contains(symbol) | text.contains("\\"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -118,43 +113,27 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def decode_all_post_fields(messages: DataFrame) -> DataFrame:
     """One typed column per declared key for every well-formed post message; a bad value nulls only its column."""
-    readers = {
-        "string": (VARIANT, js.scalar_text),
-        "json": (VARIANT, lambda value: F.when(~F.is_variant_null(value), F.to_json(value))),
-        "long": (TEXT, js.integer),
-        "int": (TEXT, lambda value: js.integer(value, "int")),
-        "boolean": (TEXT, lambda value: F.when(value.isin("true", "false"), value == "true")),
-        "epoch_millis": (TEXT, js.from_epoch_millis),
-        "epoch_seconds": (VARIANT, lambda value: js.from_epoch_seconds(value.cast("string"))),
+    fields = {
+        f"{key}_json" if kind is js.JSON else key.removesuffix("_ms"): (key, kind) for key, kind in POST_KEYS.items()
     }
-    fields, typed = {}, []
-    for key, kind in POST_KEYS.items():
-        name = f"{key}_json" if kind == "json" else key.removesuffix("_ms")
-        declared, read = readers[kind]
-        fields[name] = (key, declared)
-        typed.append(read(F.col(name)).alias(name))
-    return js.parse_object(messages, "value", fields).where("well_formed").select("msg_offset", "appendedat", *typed)
+    parsed = js.parse_object(messages, "value", fields)
+    return parsed.where("well_formed").select("msg_offset", "appendedat", *fields)
 
 
 def relay_quotes(feed: DataFrame, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """The feed's messages for ``symbol``, with their time of receipt written into ``timestamp``."""
-    return _relay(feed, {"subject": ("s", VARIANT)}, js.string_value(F.col("subject")) == symbol, "timestamp")
+    return _relay(naming(feed, symbol), "s", F.col("s") == symbol, stamp_key="timestamp")
 
 
 def relay_posts(feed: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """The feed's messages that mention a keyword, with their time of receipt written into ``receivedat``."""
-    mentions = matched_terms(js.string_value(F.col("subject")), keywords)
-    return _relay(feed, {"subject": ("text", VARIANT)}, F.size(mentions) > 0, "receivedat")
+    return _relay(feed, "text", F.size(matched_terms("text", keywords)) > 0, stamp_key="receivedat")
 
 
-def _relay(feed: DataFrame, fields: Mapping, wanted: Column, stamp_key: str) -> DataFrame:
-    parsed = js.parse_object(feed, "value", {**fields, "earlier_stamp": (stamp_key, VARIANT)})
-    stamped = js.set_number(
-        F.col("value").cast("string"),
-        stamp_key,
-        js.epoch_seconds_text("appendedat"),
-        has_key=F.col("earlier_stamp").isNotNull(),
-    )
+def _relay(feed: DataFrame, tested_key: str, wanted: Column, stamp_key: str) -> DataFrame:
+    text = F.col("value").cast("string")
+    parsed = js.parse_object(feed, "value", {tested_key: (tested_key, js.STRING), "stamped": (stamp_key, js.PRESENCE)})
+    stamped = js.set_number(text, stamp_key, js.epoch_seconds_text("appendedat"), has_key=F.col("stamped"))
     return parsed.where(wanted).select("msg_offset", "appendedat", stamped.cast("binary").alias("value"))
 
 
@@ -163,7 +142,7 @@ def encode_quotes(quotes: DataFrame) -> DataFrame:
     body = F.struct(
         F.col("id").alias("u"),
         F.rtrim("symbol").alias("s"),
-        *(price_text(F.col(name)).alias(key) for name, key in QUOTE_NUMBERS.items()),
+        *(price_text(F.col(name)).alias(QUOTE_NUMBERS[name]) for name in ("bidprice", "bidqty", "askprice", "askqty")),
     )
     value = js.append_member(F.to_json(body), "timestamp", js.epoch_seconds_text("timestamp"))
     for name in QUOTE_NUMBERS:

@@ -42,7 +42,7 @@ def moving_delay(
     The result is in time order. A null delay takes a place in the frame but is left out of the mean.
     """
     in_range = timings.where(times.within("time", start, end)).select("id", "time", "delay")
-    averaged = Series(in_range, order=["time", "id"]).moving("mean_delay", F.avg("delay"), frame_rows - 1)
+    averaged = Series(in_range, order=["time", "id"]).moving_mean("mean_delay", "delay", frame_rows)
     return averaged.select("id", "time", as_seconds(F.col("mean_delay")).alias("mean_delay"))
 
 

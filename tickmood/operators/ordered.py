@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.times import floor_divide
-from tickmood.session import materialize
+from tickmood.session import materialize, shuffle_partitions
 
 Aggregate = tuple[Callable[[Column], Column], Column]
 
@@ -27,6 +27,7 @@ class Series:
 
     def __init__(self, rows: DataFrame, order: Sequence[str]):
         self._columns = rows.columns
+        self._most_slices = shuffle_partitions(rows.sparkSession)
         self._sliced = materialize(
             rows.repartitionByRange(*order)
             .sortWithinPartitions(*order)
@@ -59,6 +60,7 @@ class Series:
         frame = frame.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
         return (
             inputs.unionByName(seeds, allowMissingColumns=True)
+            .repartitionById(self._most_slices, "_slice")
             .withColumns({name: column.over(frame) for name, column in combined.items()})
             .where(F.col("_row").isNotNull())
             .drop("_slice", "_row")
@@ -71,26 +73,33 @@ class Series:
         placed = self._sliced.join(F.broadcast(starts), "_slice")
         return placed.select(*self._columns, (F.col("_start") + F.col("_row")).alias(name))
 
-    def moving(self, name: str, aggregate: Column, preceding: int, by: Sequence[str] = ()) -> DataFrame:
-        """Add ``aggregate`` over each row and up to ``preceding`` rows before it. The result is in series order.
+    def moving_mean(self, name: str, value: str, frame_rows: int, by: Sequence[str] = ()) -> DataFrame:
+        """Add the mean of the integer column ``value`` over the last ``frame_rows`` rows, and sort by the series.
 
-        Frames do not cross a change in ``by``, which must be the leading columns of the order. The series is cut
-        into blocks of equal length, and each block borrows the last rows of the one before.
+        Nulls take a place in the frame but are left out of the mean. Frames do not cross a change in ``by``, which
+        must be the leading columns of the order. The series is cut into blocks of equal length, and each block
+        borrows the last rows of the one before.
         """
-        block_rows = max(_BLOCK_ROWS, 10 * preceding)
+        block_rows = max(_BLOCK_ROWS, 10 * frame_rows)
         position = F.col("_position")
         own_block = floor_divide(position, block_rows)
-        blocks_served = F.sequence(own_block, floor_divide(position + preceding, block_rows))
-        frame = Window.partitionBy("_block", *by).orderBy(position).rowsBetween(-preceding, 0)
+        blocks_served = F.sequence(own_block, floor_divide(position + (frame_rows - 1), block_rows))
+
+        # Spark would add up a sliding frame anew for every row. Two exact running totals, subtracted, do not.
+        block = Window.partitionBy("_block", *by).orderBy(position)
+        so_far = block.rowsBetween(Window.unboundedPreceding, 0)
+        totals = {"_sum": F.sum(F.col(value).cast("decimal(20,0)")).over(so_far), "_count": F.count(value).over(so_far)}
+        frame_sum, frame_count = (F.col(total) - F.lag(total, frame_rows, 0).over(block) for total in totals)
         return (
             self.numbered("_position")
             .withColumn("_block", F.explode(blocks_served))
             .repartitionByRange("_block")
-            .withColumn(name, aggregate.over(frame))
+            .withColumns(totals)
+            .withColumn(name, F.try_divide(frame_sum.cast("double"), frame_count))
             .where(F.col("_block") == own_block)
-            # The window's own partitioning and sort satisfy this order, so it adds no step.
+            # The windows' own partitioning and sort satisfy this order, so it adds no shuffle.
             .orderBy("_block", *by, "_position")
-            .drop("_block", "_position")
+            .select(*self._columns, name)
         )
 
 

@@ -52,7 +52,7 @@ def fit_classifier(spark: SparkSession, archive_dir: str, model_location: str |
     except training.UntrainableError:
         figures = [F.lit(None).cast("double")] * len(names)
     else:
-        classifier = model.fit_classifier(examples)
+        classifier = model.fit_classifier(examples, embedding.size)
         save_model(model.DirectionModel(embedding, classifier), work.model_location)
         figures = [F.lit(classifier.intercept), *map(F.lit, classifier.coefficients), F.avg(classifier.log_loss())]
     return examples.agg(F.count("*").alias("posts"), *(figure.alias(name) for name, figure in zip(names, figures)))

@@ -66,5 +66,6 @@ LEAD_LAG_CORRELATION = statement(
         FROM stored_posts WHERE prediction IS NOT NULL GROUP BY 1""",
     paired="""
         SELECT date_diff('minute', p.bucket, m.bucket) AS offset_minutes, mood, volume, move
-        FROM moods p JOIN moves m ON m.bucket BETWEEN p.bucket - INTERVAL 10 MINUTE AND p.bucket + INTERVAL 10 MINUTE""",
+        FROM moods p
+        JOIN moves m ON m.bucket BETWEEN p.bucket - INTERVAL 10 MINUTE AND p.bucket + INTERVAL 10 MINUTE""",
 )

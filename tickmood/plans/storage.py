@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from tickmood.operators.messages import DEFAULT_SYMBOL, QUOTE_NUMBERS
 from tickmood.operators.trend import of_symbol
 from tickmood.plans.workspace import Workspace
 from tickmood.schemas import POSTS, QUOTES, TREND
-from tickmood.session import is_single_process
+from tickmood.session import is_single_process, side_by_side
 from tickmood.sources.archive import Archive
 from tickmood.sources.database import DatabaseTable
 from tickmood.sources.tables import Table
@@ -48,7 +48,7 @@ def write_time_partitioned_store(spark: SparkSession, archive_dir: str, store_di
     """
     work = Workspace(spark, archive_dir, store_dir)
     sources = [(QUOTES, work.archive.quotes()), (POSTS, work.archive.posts()), (TREND, work.archive.trend())]
-    tables = [work.table(spec).create().replace(rows) for spec, rows in sources]
+    tables = side_by_side(spark, (partial(work.table(spec).create().replace, rows) for spec, rows in sources))
     return reduce(DataFrame.unionByName, map(_daily_extent, tables))
 
 

@@ -30,6 +30,11 @@ def suffixes(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
+def numbers(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers of the folder's entries that are named ``prefix`` and a number, in ascending order."""
+    return sorted(int(suffix) for suffix in suffixes(spark, folder, prefix) if suffix.isdigit())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, creating its folder if need be."""
     file_system, location = _resolve(spark, path)

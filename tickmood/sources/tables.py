@@ -16,6 +16,7 @@ from tickmood.sources import files
 
 _DAY = "day"
 _UNDIVIDED = "all"
+_SHARES_PER_DAY = 32
 
 
 class Table(ABC):
@@ -139,8 +140,12 @@ class ParquetTable(Table):
         return self._conform(rows).select("*", self._day())
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few, evenly sized files per day, however busy the day, each sorted so that row groups can be skipped."""
-        return self._with_day(rows).hint("rebalance", _DAY).sortWithinPartitions(_DAY, *self.spec.key)
+        """Few files per day, each sorted so that row groups can be skipped.
+
+        The salt shares a busy day among tasks; Spark then splits or merges the shares to its advisory size.
+        """
+        salted = self._with_day(rows).withColumn("_salt", F.pmod(F.xxhash64(*self.spec.key), F.lit(_SHARES_PER_DAY)))
+        return salted.hint("rebalance", _DAY, "_salt").drop("_salt").sortWithinPartitions(_DAY, *self.spec.key)
 
     @staticmethod
     def _writer(rows: DataFrame) -> DataFrameWriter:

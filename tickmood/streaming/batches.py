@@ -3,12 +3,13 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickmood.session import cached, empty_frame
+from tickmood.session import cached, empty_frame, side_by_side
 from tickmood.sources import files
 from tickmood.sources.tables import Table
 
@@ -29,11 +30,7 @@ LIVE = every(timedelta(0))
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch, with its ``rows`` cached.
-
-    Spark repeats only the batch that was in flight when a query stopped, so only the first batch after a start
-    ``may_repeat``, and only that one pays for a comparison with the stored keys.
-    """
+    """One micro-batch, with its ``rows`` cached. If it ``may_repeat``, some of its output may be stored already."""
 
     rows: DataFrame
     number: int
@@ -46,18 +43,24 @@ class Batch:
         else:
             table.append(rows)
 
+    def append_each(self, outputs: Mapping[Table, DataFrame]) -> None:
+        """Append to several tables at the same time."""
+        side_by_side(self.rows.sparkSession, (partial(self.append, *output) for output in outputs.items()))
+
 
 def start_batches(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that calls ``handle`` with each micro-batch of ``stream``."""
-    is_first = True
+    """Start a query that calls ``handle`` with each micro-batch of ``stream``.
+
+    Spark logs a batch's offsets before it runs the batch, so only a batch that was logged before this start can be
+    a repeat. So can the very first, if an earlier checkpoint was lost. No other pays for a look at the stored keys.
+    """
+    last_begun = max(files.numbers(stream.sparkSession, f"{checkpoint}/offsets"), default=0)
 
     def run(rows: DataFrame, number: int) -> None:
-        nonlocal is_first
         with cached(rows):
-            handle(Batch(rows, number, may_repeat=is_first))
-        is_first = False
+            handle(Batch(rows, number, may_repeat=number <= last_begun))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -100,7 +103,7 @@ class Handover:
 
     def remaining(self) -> DataFrame:
         """What the last batch left, for use after the query has ended."""
-        written = [int(number) for slot in self._slots for number in files.suffixes(self._spark, slot, self._MARK)]
+        written = [number for slot in self._slots for number in files.numbers(self._spark, slot, self._MARK)]
         return self._left_by(max(written, default=-1))
 
     def _left_by(self, number: int) -> DataFrame:

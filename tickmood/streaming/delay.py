@@ -30,15 +30,14 @@ def emit_moving_delays(
     Each batch starts from the last rows that the one before saw of every symbol. The batch itself is cut by position
     and not by symbol, so a symbol with much of the traffic is spread over many tasks.
     """
-    preceding = frame_rows - 1
     last_delays = Handover(table.spark, f"{checkpoint}/last_delays", _LAST_DELAYS)
     # Spark applies a limit on row_number within each task before it shuffles.
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("id")))
 
     def emit(batch: Batch) -> None:
         rows = last_delays.received(batch).unionByName(batch.rows, allowMissingColumns=True)
-        last_delays.leave(batch, rows.withColumn("age", age).where(F.col("age") <= preceding))
-        averaged = Series(rows, order=["symbol", "id"]).moving("mean", F.avg("delay"), preceding, by=["symbol"])
+        last_delays.leave(batch, rows.withColumn("age", age).where(F.col("age") < frame_rows))
+        averaged = Series(rows, order=["symbol", "id"]).moving_mean("mean", "delay", frame_rows, by=["symbol"])
         is_new = F.col("time").isNotNull()
         batch.append(table, averaged.where(is_new).withColumn("delta_prices", as_seconds(F.col("mean"))))
 

@@ -21,8 +21,7 @@ def ingest_quotes(
     """Store every valid quote, stamped with the clock time of its batch."""
 
     def write(batch: Batch) -> None:
-        batch.append(store.quotes, accepted(batch.rows))
-        batch.append(store.rejected_quotes, rejected(batch.rows))
+        batch.append_each({store.quotes: accepted(batch.rows), store.rejected_quotes: rejected(batch.rows)})
         if listener:
             listener(batch, None)
 
@@ -44,8 +43,8 @@ def ingest_posts(
 
     def write(batch: Batch) -> None:
         model, posts = model_source(), accepted(batch.rows)
-        batch.append(store.posts, model.score(posts) if model else unscored(posts))
-        batch.append(store.rejected_posts, rejected(batch.rows))
+        posts = model.score(posts) if model else unscored(posts)
+        batch.append_each({store.posts: posts, store.rejected_posts: rejected(batch.rows)})
         if listener:
             listener(batch, model.version if model else None)
 

@@ -14,6 +14,8 @@ from tickmood.schemas import TIMESTAMP
 from tickmood.sources.topics import FolderTopic, stream_folder
 from tickmood.streaming.batches import finish
 
+_FEWEST_ROWS_PER_FILE = 2_500
+
 
 class Replay:
     """Copies ``archived`` rows, unchanged, into a ``folder`` that a stream reads.
@@ -59,11 +61,14 @@ class Replay:
             finish(start(self.stream()))
 
     def _deliveries(self, cuts: Sequence[int]) -> Iterator[None]:
+        # Files small enough that every core gets one, even if the archive is a single file that cannot be split.
+        files_wanted = (len(cuts) + 1) * self._archived.sparkSession.sparkContext.defaultParallelism
+        rows_per_file = max(math.ceil(self._archived.count() / files_wanted), _FEWEST_ROWS_PER_FILE)
         for low, high in pairwise([None, *cuts, None]):
             part = self._archived
             if low is not None:
                 part = part.where(self._position >= low)
             if high is not None:
                 part = part.where(self._position < high)
-            part.write.mode("append").parquet(self._folder)
+            part.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(self._folder)
             yield

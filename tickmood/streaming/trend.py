@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmood.functions import times
 from tickmood.functions.times import MINUTE
 from tickmood.operators.labels import label_posts
-from tickmood.operators.messages import DEFAULT_SYMBOL, accepted, decode_posts, decode_quotes
+from tickmood.operators.messages import DEFAULT_SYMBOL, accepted, decode_posts, decode_quotes, naming
 from tickmood.operators.trend import added_sums, ask_sums, trend_from_sums
 from tickmood.schemas import DOUBLE, INT, LONG, STRING, TICK_SUM, TIMESTAMP, TableSpec, columns
 from tickmood.sources.tables import Table
@@ -110,7 +110,7 @@ class LabelStream:
         self._waiting = Handover(labelled.spark, f"{checkpoint}/waiting_posts", _WAITING_POSTS)
 
     def start(self, quote_messages: DataFrame, post_messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        quotes = self._trend.counted_quotes(quote_messages).where(F.col("symbol") == self._symbol)
+        quotes = self._trend.counted_quotes(naming(quote_messages, self._symbol)).where(F.col("symbol") == self._symbol)
         posts = _punctual(accepted(decode_posts(post_messages)), self._post_grace).select(_WAITING_POSTS.names)
         both = quotes.unionByName(posts, allowMissingColumns=True)
         return start_batches(both, self._advance, self._checkpoint, trigger)
