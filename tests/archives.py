@@ -37,7 +37,7 @@ _SYMBOLS = ["BTCUSDT"] * 6 + ["btcusdt", "BTCUSDT3X", " BTCUSDT", "ÉTH€", ""]
 _PRICES = [0.1, 0.2, 0.15, 0.15, 0.15, 0.0, -3.5, 1e-8, 41258.70478199, 123456789012.5]
 _DELAYS = [None, -SECOND, 0 * SECOND, 0.3 * SECOND, 2 * SECOND, 2 * SECOND, 61 * SECOND]
 _TOKENS = "Rising rises FALLING falls bitcoin #Bitcoin $BTC bitcoins the it's the, 🚀 🚀s ÉCLAIRS 比特币 mining_rig".split()
-_SEPARATORS = [" ", " ", " ", "  ", "\t", "\r\n", "\x0b", "\x0c", " ", "　"]
+_SEPARATORS = [" ", " ", " ", "  ", "\t", "\r\n", "\x0b", "\x0c", "\u00a0", "\u3000"]
 
 
 def write_archive(folder: Path, **tables: list[dict]) -> str:

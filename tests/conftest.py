@@ -2,26 +2,30 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import archives
+from tickmood.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """One session for all tests. Its time zone is far from UTC, because no result may depend on that setting."""
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch}/derby.log")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+            # The tests write many tiny files, whose checksum files would take longer than the work itself.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -33,6 +33,7 @@ EXACT = {
     live_tables.stream_latest_quotes: live_tables_sql.LATEST_QUOTES,
     live_tables.stream_message_rates: live_tables_sql.MESSAGE_RATES,
     live_tables.stream_moving_delay: live_tables_sql.SYMBOL_DELAYS,
+    live_tables.stream_sliding_signal: live_tables_sql.SLIDING_SIGNAL,
     live_tables.stream_unique_quotes: live_tables_sql.UNIQUE_QUOTES,
     live_tables.stream_unique_posts: live_tables_sql.UNIQUE_POSTS,
     monitoring.dashboard_quote_delay: monitoring_sql.QUOTE_DELAYS,

@@ -88,7 +88,8 @@ class Series:
         # Spark would add up a sliding frame anew for every row. Two exact running totals, subtracted, do not.
         block = Window.partitionBy("_block", *by).orderBy(position)
         so_far = block.rowsBetween(Window.unboundedPreceding, 0)
-        totals = {"_sum": F.sum(F.col(value).cast("decimal(20,0)")).over(so_far), "_count": F.count(value).over(so_far)}
+        addend = F.coalesce(value, F.lit(0)).cast("decimal(20,0)")
+        totals = {"_sum": F.sum(addend).over(so_far), "_count": F.count(value).over(so_far)}
         frame_sum, frame_count = (F.col(total) - F.lag(total, frame_rows, 0).over(block) for total in totals)
         return (
             self.numbered("_position")

@@ -30,6 +30,11 @@ SYMBOL_DELAYS = statement("""
                OVER (PARTITION BY symbol ORDER BY id ROWS 90 PRECEDING) / 1e6 AS delta_prices
     FROM stored_quotes""")
 
+SLIDING_SIGNAL = statement("""
+    SELECT date_trunc('minute', "timestamp") - to_minutes(back) AS window_start, count(*) AS posts,
+           avg(CAST(up AS INTEGER)) AS up_share
+    FROM (SELECT *, unnest(range(5)) AS back FROM valid_posts JOIN text_scores USING (text)) GROUP BY 1""")
+
 UNIQUE_QUOTES = statement("""
     SELECT msg_offset, symbol, update_id, "timestamp", askprice FROM valid_quotes
     QUALIFY update_id IS NULL OR msg_offset = min(msg_offset) OVER (PARTITION BY symbol, update_id)""")
@@ -37,3 +42,8 @@ UNIQUE_QUOTES = statement("""
 UNIQUE_POSTS = statement("""
     SELECT msg_offset, post_id, "timestamp", receivedat, text FROM valid_posts
     QUALIFY post_id IS NULL OR msg_offset = min(msg_offset) OVER (PARTITION BY post_id)""")
+
+# The exact counts that stream_frequent_words estimates.
+HOURLY_TOKEN_USES = statement("""
+    SELECT date_trunc('hour', "timestamp") AS "timestamp", token, count(*) AS uses
+    FROM valid_posts JOIN token_uses USING (text) GROUP BY 1, 2""")

@@ -68,3 +68,8 @@ DELIVERY_LAG = statement("""
     FROM (SELECT CAST(floor((epoch_us(receivedat) - epoch_us("timestamp")) / 1e6) AS BIGINT) AS lag_seconds,
                  count(*) AS posts
           FROM stored_posts WHERE receivedat IS NOT NULL GROUP BY 1)""")
+
+# The exact delays whose quantiles delay_percentiles estimates.
+HOURLY_DELAYS = statement("""
+    SELECT feed, date_trunc('hour', "time") AS "timestamp", list(delay / 1e6 ORDER BY delay) AS delays
+    FROM feed_timings WHERE delay IS NOT NULL GROUP BY 1, 2""")

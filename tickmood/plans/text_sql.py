@@ -55,3 +55,11 @@ UNKNOWN_WORDS = statement("""
            sum(f.word_count - known_count) / nullif(sum(f.word_count), 0) AS unknown_share,
            count(*) FILTER (known_count = 0) AS blind_posts
     FROM stored_posts JOIN text_features f USING (text) GROUP BY 1""")
+
+# The exact figures that vocabulary_size_estimate estimates.
+VOCABULARY_SIZES = statement("""
+    SELECT utc_day, count(word) AS word_count, count(DISTINCT word) AS day_vocabulary,
+           CAST(sum(count(DISTINCT word) FILTER (is_new)) OVER (ORDER BY utc_day) AS BIGINT) AS total_vocabulary
+    FROM (SELECT *, utc_day = min(utc_day) OVER (PARTITION BY word) AS is_new
+          FROM (SELECT CAST("timestamp" AS DATE) AS utc_day, word FROM stored_posts LEFT JOIN word_uses USING (text)))
+    GROUP BY utc_day ORDER BY utc_day""")

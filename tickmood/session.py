@@ -24,6 +24,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A long-running service would otherwise fill the shared folder with checkpoints that nothing uses.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch builds its columns anew, and noting the call site of each takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The service's batches and refreshes together need more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
