@@ -1,5 +1,7 @@
 """Every job whose result SQL can state is compared with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same_rows, records, run_sql
@@ -25,6 +27,7 @@ from tickmood.plans import (
 EXACT = {
     feeds.quarantine_quote_messages: feeds_sql.REJECTED_QUOTES,
     feeds.quarantine_post_messages: feeds_sql.REJECTED_POSTS,
+    feeds.feed_quality_by_hour: feeds_sql.FEED_QUALITY,
     ingest.ingest_posts_unscored: ingest_sql.UNSCORED_POSTS,
     ingest.run_live_service: ingest_sql.SERVICE_MINUTES,
     live_tables.stream_trend: live_tables_sql.PUNCTUAL_TREND,
@@ -78,6 +81,7 @@ EXACT = {
     trend.trend_by_bucket_width: trend_sql.TREND_BY_WIDTH,
     trend.minute_price_bars: trend_sql.PRICE_BARS,
     trend.late_quote_effect: trend_sql.LATE_QUOTE_EFFECT,
+    trend.grace_period_effect: trend_sql.GRACE_PERIOD_EFFECT,
     trend.price_move_after_post: trend_sql.PRICE_MOVES,
 }
 
@@ -88,14 +92,25 @@ CLOCK_STAMPED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample, awkward, empty):
+    """The pending rows of each selected case. On so little data a job mostly waits, so several run at a time."""
+    archives = {"sample": sample, "awkward": awkward, "empty": empty}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["job"], archives[params["archive_dir"]]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(lambda job, folder: records(job(spark, folder)), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", EXACT, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, archive_dir, job):
-    assert_same_rows(records(job(spark, archive_dir)), run_sql(archive_dir, EXACT[job]))
+def test_job_matches_sql(results, archive_dir, job):
+    assert_same_rows(results[job, archive_dir].result(), run_sql(archive_dir, EXACT[job]))
 
 
 @pytest.mark.parametrize("job", CLOCK_STAMPED, ids=lambda job: job.__name__)
-def test_ingest_matches_sql_apart_from_the_clock(spark, archive_dir, job):
-    stored = records(job(spark, archive_dir))
+def test_ingest_matches_sql_apart_from_the_clock(results, archive_dir, job):
+    stored = results[job, archive_dir].result()
     for row in stored:
         was_processed = row.get("prediction", True) is not None
         assert (row.pop("processedat") is not None) == was_processed

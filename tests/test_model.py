@@ -57,8 +57,9 @@ def model(spark, empty):
 def test_joined_embedding_equals_the_broadcast_one(spark, archive_dir, as_if_large):
     archive = Archive(spark, archive_dir)
     cleaned = TextCleaner().transform(archive.posts())
-    joined = Embedding(archive.word_vectors(), max_broadcast_bytes=0).embed(cleaned)
-    assert_same_rows(records(joined), records(Embedding(archive.word_vectors()).embed(cleaned)))
+    broadcast = Embedding(archive.word_vectors())
+    joined = Embedding(archive.word_vectors(), max_broadcast_bytes=100 * broadcast.vocabulary)
+    assert_same_rows(records(joined.embed(cleaned)), records(broadcast.embed(cleaned)))
 
 
 def test_an_embedding_without_words_gives_zeros(spark):

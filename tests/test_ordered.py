@@ -81,6 +81,6 @@ def test_moving_mean_starts_anew_for_each_key(shuffled, rows):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_large_lookup_gives_the_same_rows_and_spreads_the_hot_key(spark, shuffled, how):
     lookup = spark.range(0, 400, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
-    joined = join_lookup(shuffled, lookup, "key", F.col("id"), how, max_broadcast_rows=10)
+    joined = join_lookup(shuffled, lookup, "key", how, max_broadcast_bytes=1000)
     assert tuples(joined) == tuples(shuffled.join(lookup, "key", how))
     assert largest_share(joined) < 0.35

@@ -124,3 +124,16 @@ def test_command_line_runs_the_life_cycle(spark, topics, tmp_path, monkeypatch,
     assert "appended 0 minutes" in run(f"refresh-trend {store}")
     assert "inserted 0 quotes" in run(f"replay {sources} {store}")
     assert "wrong_flag" in run(f"audit {store}")
+    assert "replaced" in run(f"repair-trend {store}")
+    assert "price_quotes" in run(f"compact {store}")
+    run(f"dashboard {store} --start 2024-03-06T10:05 --output {tmp_path}/series")
+    assert tuples(spark.read.parquet(f"{tmp_path}/series/quote_rate"), "messages") == [(1,)] * 15
+
+
+def test_command_line_runs_a_job_by_name(spark, empty, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    assert cli.main(["run", "--job", "monitoring.delay_summary", "--archive", empty]) == 0
+    assert "max_delay" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        cli.main(["run", "--job", "monitoring.nothing", "--archive", empty])
+    assert "has no job" in capsys.readouterr().err

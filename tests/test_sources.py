@@ -6,6 +6,7 @@ import pytest
 from tests.builders import at, messages, post, post_json, posts, quote, quote_json, quotes
 from tests.compare import tuples
 from tickmood.jobs import recovery
+from tickmood.jobs.compaction import compact
 from tickmood.ml.registry import read_model
 from tickmood.plans.storage import write_time_partitioned_store
 from tickmood.schemas import LONG, POSTS, QUOTES
@@ -85,6 +86,20 @@ def test_files_left_by_a_crashed_write_are_never_committed(spark, table):
     assert tuples(table.read(), "id") == [(1,), (2,), (3,), (4,), (9,)]
 
 
+def test_compaction_merges_the_files_of_ended_days_only(spark, table):
+    for number in range(3):
+        table.append(posts(spark, post("01:00", id=10 + number), post("2024-03-07 01:00", id=20 + number)))
+    rows = tuples(table.read())
+    assert tuples(compact(table, before=at("2024-03-07 09:00"))) == [("social_posts", "2024-03-06", 4, 1)]
+    assert compact(table, before=at("2024-03-07 09:00")).isEmpty()
+    assert tuples(table.read()) == rows
+
+
+def test_a_store_can_keep_its_own_table_names(spark, tmp_path):
+    Store(spark, str(tmp_path), table_names={"social_posts": "chatter"}).posts.append(posts(spark, post("01:00")))
+    assert [folder.name for folder in tmp_path.iterdir()] == ["chatter"]
+
+
 def test_a_table_with_other_columns_is_refused(spark, table, tmp_path):
     with pytest.raises(ValueError, match="holds"):
         ParquetTable(spark, str(tmp_path), POSTS.extended(POSTS.name, post_id=LONG)).create()

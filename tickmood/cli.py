@@ -3,16 +3,18 @@
 import argparse
 import logging
 import os
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.functions import times
-from tickmood.jobs import recovery, trend_upkeep
+from tickmood.jobs import compaction, recovery, trend_upkeep
 from tickmood.ml.embedding import VECTOR_SIZE
 from tickmood.ml.registry import load_model
 from tickmood.ml.training import UntrainableError, train_and_save
+from tickmood.operators import monitoring
 from tickmood.operators.audit import audit_tables
 from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL
 from tickmood.session import build_session
@@ -33,6 +35,18 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _pair(text: str) -> tuple[str, str]:
+    usual, actual = text.split("=")
+    return usual, actual
+
+
+def _plan(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"tickmood.plans.{name.replace('.', ':')}")
+    except (AttributeError, ImportError) as error:
+        raise argparse.ArgumentTypeError(f"tickmood.plans has no job {name}") from error
+
+
 _TOPIC = {"required": True, "type": open_topic, "help": "a folder, or kafka://host:port/topic"}
 _OPTIONS = {
     "--quotes": _TOPIC,
@@ -40,6 +54,7 @@ _OPTIONS = {
     "--feed": _TOPIC,
     "--target": _TOPIC,
     "--store": {"required": True, "help": "a folder, or a jdbc: address"},
+    "--table": {"type": _pair, "action": "append", "metavar": "USUAL=ACTUAL", "help": "a table's name in this store"},
     "--model": {"required": True, "help": "the folder of the saved models, which may not exist yet"},
     "--checkpoint": {"required": True, "help": "the folder in which the streams keep their progress"},
     "--symbol": {"default": DEFAULT_SYMBOL, "help": "the instrument to follow (default: %(default)s)"},
@@ -51,6 +66,11 @@ _OPTIONS = {
     "--record-batches": {"action": "store_true", "help": "log each batch's speed, backlog and delay in the store"},
     "--vector-size": {"type": int, "default": VECTOR_SIZE, "help": "numbers per word vector (default: %(default)s)"},
     "--min-count": {"type": int, "default": 0, "help": "uses that a word needs to get a vector (default: none)"},
+    "--job": {"required": True, "type": _plan, "help": "a job of tickmood.plans, such as trend.minute_mean_ask"},
+    "--archive": {"required": True, "help": "the folder with the exported topics, tables and model"},
+    "--start": {"type": times.utc, "help": "the first instant of the range, as an ISO time (default: open)"},
+    "--end": {"type": times.utc, "help": "the last instant of the range, as an ISO time (default: open)"},
+    "--output": {"help": "a new folder for the result as Parquet (default: print its first rows)"},
     "--drain": {"action": "store_true", "help": "process what the sources hold now, then exit"},
     "--verbose": {"action": "store_true", "help": "print each published message"},
 }
@@ -62,7 +82,7 @@ class UsageError(Exception):
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
-    return Store(spark, args.store, credentials)
+    return Store(spark, args.store, credentials, dict(args.table or []))
 
 
 def _updatable(table: Table) -> ParquetTable:
@@ -147,17 +167,52 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     audit_tables(store.quotes.read(), store.posts.read(), store.trend.read()).show(truncate=False)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the days that have ended."""
+    for table in _store(spark, args).tables:
+        compaction.compact(_updatable(table), before=args.now or times.wall_clock()).show()
+
+
+def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute the moving delay and the messages per minute of both feeds."""
+    store = _store(spark, args)
+    # Posts are stored by publication but shown by receipt, which can be any time later.
+    feeds = {
+        "quote": (monitoring.quote_timings(store.quotes.read(args.start, args.end)), monitoring.QUOTE_DELAY_FRAME),
+        "post": (monitoring.post_timings(store.posts.read()), monitoring.POST_DELAY_FRAME),
+    }
+    for feed, (timings, frame_rows) in feeds.items():
+        _deliver(monitoring.moving_delay(timings, frame_rows, args.start, args.end), f"{feed}_delay", args.output)
+        _deliver(monitoring.message_rate(timings, args.start, args.end), f"{feed}_rate", args.output)
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the complete jobs on an archive."""
+    _deliver(args.job(spark, args.archive), args.job.__name__, args.output)
+
+
+def _deliver(result: DataFrame, name: str, output: str | None) -> None:
+    if output:
+        result.write.parquet(f"{output}/{name}")
+    else:
+        print(name)
+        result.show(truncate=40)
+
+
 _COMMANDS: dict[Command, str] = {
-    serve: "--quotes --posts --store --model --checkpoint --symbol --refresh-every --retrain-every"
+    serve: "--quotes --posts --store --table --model --checkpoint --symbol --refresh-every --retrain-every"
     " --follow-models --record-batches --drain",
-    train: "--store --model --vector-size --min-count",
+    train: "--store --table --model --vector-size --min-count",
     relay_quotes: "--feed --target --checkpoint --symbol --drain --verbose",
     relay_posts: "--feed --target --checkpoint --keyword --drain --verbose",
-    refresh_trend: "--store --symbol --now",
-    repair_trend: "--store --symbol",
-    replay: "--quotes --posts --store",
-    backfill: "--store --model",
-    audit: "--store",
+    dashboard: "--store --table --start --end --output",
+    refresh_trend: "--store --table --symbol --now",
+    repair_trend: "--store --table --symbol",
+    replay: "--quotes --posts --store --table",
+    backfill: "--store --table --model",
+    audit: "--store --table",
+    compact: "--store --table --now",
+    run: "--job --archive --output",
 }
 
 

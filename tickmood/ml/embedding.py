@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tickmood.operators.lookup import join_spreading_hot_keys
+from tickmood.operators.lookup import MAX_BROADCAST_BYTES, join_large_lookup
 from tickmood.operators.ordered import Series
 from tickmood.schemas import DOUBLE, INT, WORD_VECTOR, columns
 from tickmood.session import empty_frame, materialize
@@ -24,9 +24,9 @@ VECTOR_SIZE = 3
 CONTEXT_WINDOW = 5
 EMBEDDING_SEED = 1
 
-MAX_BROADCAST_BYTES = 64 << 20
 MAX_TRAINED_WORDS = 250_000
 
+# What a word costs in a Python dictionary, besides its letters.
 _BYTES_PER_ENTRY = 120
 _FEWEST_WORDS_PER_TASK = 5_000
 _MOST_WORDS_PER_TASK = 50_000_000
@@ -39,7 +39,9 @@ class Embedding:
         self.vectors = vectors
         self.size = size
         self.vocabulary, word_bytes = vectors.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
-        total_bytes = (word_bytes or 0) + self.vocabulary * (4 * size + _BYTES_PER_ENTRY)
+        self._entry_bytes = 4 * size + _BYTES_PER_ENTRY
+        self._max_broadcast_bytes = max_broadcast_bytes
+        total_bytes = (word_bytes or 0) + self.vocabulary * self._entry_bytes
         self._shared = self._broadcast() if total_bytes <= max_broadcast_bytes else None
 
     def embed(self, posts: DataFrame) -> DataFrame:
@@ -88,7 +90,7 @@ class Embedding:
         uses = posts.select("id", F.explode("words").alias("word"))
         total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(self.size)))
         sums = (
-            join_spreading_hot_keys(uses, self.vectors, "word", spread_by=F.col("id"))
+            join_large_lookup(uses, self.vectors, "word", "inner", self._entry_bytes, self._max_broadcast_bytes)
             .groupBy("id")
             .agg(F.count("*").cast(INT).alias("_known"), total.alias("_total"))
         )

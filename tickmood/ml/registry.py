@@ -71,7 +71,7 @@ class ModelSource:
         self._model: DirectionModel | None = None
         self._load_if_new()
         if self._model is None:
-            logger.info("no model found at %s; posts are stored unscored", location)
+            logger.warning("no model found at %s; posts are stored unscored", location)
 
     def __call__(self) -> DirectionModel | None:
         if self._follow:

@@ -1,14 +1,16 @@
-"""Checks of the stored tables, for the constraints that Parquet does not enforce."""
+"""Data quality: the constraints that Parquet does not enforce on the tables, and the state of the feeds."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions import times
 from tickmood.functions.numbers import is_finite
-from tickmood.functions.times import MINUTE
+from tickmood.functions.times import HOUR, MINUTE
 from tickmood.schemas import MAX_SYMBOL_LENGTH, POSTS, QUOTES, TREND, TableSpec
 
 _BOOKKEEPING = {"id", "processedat", "prediction"}
@@ -52,6 +54,35 @@ def audit_trend(trend: DataFrame) -> DataFrame:
     )
 
 
+def feed_quality(decoded: DataFrame, feed: str, identity: Sequence[str], grace: timedelta) -> DataFrame:
+    """Count a topic's decoded messages per hour of ``appendedat``, and those among them that need attention.
+
+    ``rejected`` ones are invalid. Of the valid ones, ``repeated`` had been appended before under the same
+    ``identity``, ``late`` came more than ``grace`` after their own time, and ``early`` came before it.
+    """
+    valid, lag = F.isnull("reason"), times.micros_between("timestamp", "appendedat")
+    flags = {
+        "messages": F.lit(True),
+        "rejected": ~valid,
+        "late": valid & (lag > times.micros(grace)),
+        "early": valid & (lag < 0),
+    }
+    known = reduce(and_, map(F.isnotnull, identity), valid)
+    deliveries = decoded.groupBy(
+        *(F.when(known, F.col(name)).alias(name) for name in identity),
+        times.bucket_start("appendedat", HOUR).alias("hour"),
+    ).agg(*(F.count_if(flag).alias(name) for name, flag in flags.items()))
+
+    # Copies are counted per hour by now, so the window holds one row for each hour in which a message came.
+    is_first_hour = F.col("hour") == F.min("hour").over(Window.partitionBy(*identity))
+    repeated = F.when(F.isnull(identity[0]), 0).otherwise(F.col("messages") - is_first_hour.cast("int"))
+    return (
+        deliveries.withColumn("repeated", repeated)
+        .groupBy(F.lit(feed).alias("feed"), F.col("hour").alias("timestamp"))
+        .agg(*(F.sum(name).alias(name) for name in [*flags, "repeated"]))
+    )
+
+
 def _stamp_checks(received: str) -> dict[str, Column]:
     return {"unstamped": F.col("processedat").isNull(), "negative_delay": F.col("processedat") < F.col(received)}
 

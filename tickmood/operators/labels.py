@@ -19,7 +19,7 @@ def label_posts(posts: DataFrame, trend: DataFrame) -> DataFrame:
     """
     flags = trend.select(F.col("timestamp").alias("_minute"), F.col("asktrend").alias("nextminasktrend"))
     keyed = posts.withColumn("_minute", times.bucket_start("timestamp"))
-    return join_lookup(keyed, flags, "_minute", spread_by=F.col("id")).select(
+    return join_lookup(keyed, flags, "_minute").select(
         *posts.columns, "nextminasktrend", F.col("nextminasktrend").cast("int").alias("label")
     )
 

@@ -1,46 +1,47 @@
 """Joining many rows to a table with one row per key, when a single key may hold much of the data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.session import materialize, shuffle_partitions
+from tickmood.session import materialize
 
-# About four years of per-minute rows, or some tens of megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# A few numbers and timestamps, with the hash table's own overhead.
+_NARROW_ROW_BYTES = 64
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: Column,
-    how: str = "inner",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner or left join ``rows`` to a ``lookup`` of short, fixed-width rows.
+    """Inner or left join ``rows`` to a ``lookup`` that has a few columns of fixed width.
 
-    The lookup is counted first. A small one is broadcast, so ``rows`` never move; a large one goes through
-    ``join_spreading_hot_keys``.
+    The lookup is counted first. A small one is broadcast, so ``rows`` never move.
     """
-    if lookup.count() <= max_broadcast_rows:
+    if lookup.count() * _NARROW_ROW_BYTES <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), key, how)
-    return join_spreading_hot_keys(rows, lookup, key, spread_by, how)
+    return join_large_lookup(rows, lookup, key, how, max_broadcast_bytes=max_broadcast_bytes)
 
 
-def join_spreading_hot_keys(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, how: str = "inner"
+def join_large_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    row_bytes: int = _NARROW_ROW_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """A shuffled inner or left join that splits each frequent key over as many tasks as its share calls for.
+    """Inner or left join to a lookup of any size, whose rows take ``row_bytes`` besides their key.
 
-    ``spread_by`` must vary among the rows of one key. With N shuffle partitions only the N most frequent keys can
-    overfill one, so only their lookup rows are copied, and to fewer than 2N copies in all.
+    The frequent keys are broadcast and only the rows of the others are shuffled. A key is frequent if its share of
+    ``rows`` exceeds the share of ``max_broadcast_bytes`` that it would take. The frequent keys therefore always fit,
+    and every shuffled key is too rare to overload a task.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    frequent = materialize(rows.groupBy(key).count().orderBy(F.desc("count")).limit(partitions))
-    frequent_rows = frequent.agg(F.sum("count")).first()[0] or 1
-    shares = F.broadcast(frequent.select(key, F.ceil(F.col("count") / frequent_rows * partitions).alias("_copies")))
-
-    copies = F.coalesce("_copies", F.lit(1))
-    salted = rows.join(shares, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), copies))
-    copied = lookup.join(shares, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return salted.drop("_copies").join(copied.drop("_copies").hint("merge"), [key, "_salt"], how).drop("_salt")
+    entry_bytes = F.octet_length(F.col(key).cast("string")) + row_bytes
+    earned_bytes = F.col("count") * (max_broadcast_bytes / max(rows.count(), 1))
+    frequent = F.broadcast(materialize(rows.groupBy(key).count().where(earned_bytes > entry_bytes).select(key)))
+
+    frequent_entries = F.broadcast(lookup.join(frequent, key, "left_semi"))
+    in_place = rows.join(frequent, key, "left_semi").join(frequent_entries, key, how)
+    shuffled = rows.join(frequent, key, "left_anti").join(lookup.hint("merge"), key, how)
+    return in_place.unionByName(shuffled)

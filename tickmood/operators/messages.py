@@ -4,6 +4,7 @@ Nothing here shuffles, so every function serves batches and streams alike.
 """
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ from tickmood.schemas import MAX_SYMBOL_LENGTH
 DEFAULT_SYMBOL = "BTCUSDT"
 DEFAULT_KEYWORDS = ("bitcoin",)
 
+# How long after its own time a message may reach the topic and still count as on time.
+QUOTE_GRACE = timedelta(seconds=60)
+POST_GRACE = timedelta(minutes=10)
+
+# The decoded columns by which a second delivery of a message is recognised.
+QUOTE_IDENTITY = ("symbol", "update_id")
+POST_IDENTITY = ("post_id",)
+
 # The four numbers of a quote and their JSON keys, which differ by case alone.
 QUOTE_NUMBERS = {"askprice": "a", "askqty": "A", "bidprice": "b", "bidqty": "B"}
 

@@ -70,6 +70,7 @@ class Series:
         """Add each row's position in the series, counting from 0."""
         sizes = self._sliced.groupBy("_slice").count()
         starts = sizes.select("_slice", F.coalesce(F.sum("count").over(_earlier_slices()), F.lit(0)).alias("_start"))
+        # One row per slice, so there are no more than shuffle partitions.
         placed = self._sliced.join(F.broadcast(starts), "_slice")
         return placed.select(*self._columns, (F.col("_start") + F.col("_row")).alias(name))
 

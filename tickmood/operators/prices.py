@@ -1,15 +1,17 @@
 """Finer views of the price than the trend gives: bars, the effect of late quotes and the ask at an instant."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions import times
 from tickmood.functions.numbers import beyond_ticks, is_finite, mean_price, ticks
 from tickmood.functions.times import MINUTE
 from tickmood.operators.ordered import Series
-from tickmood.operators.trend import SUM_COLUMNS, added_sums, ask_sums, mean_ask
+from tickmood.operators.trend import SUM_COLUMNS, added_sums, ask_sums, mean_ask, trend_from_sums
+from tickmood.session import materialize
 
 
 def price_bars(quotes: DataFrame, width: timedelta = MINUTE) -> DataFrame:
@@ -55,6 +57,44 @@ def late_quote_effect(quotes: DataFrame) -> DataFrame:
     )
 
 
+def grace_period_effect(quotes: DataFrame, graces_in_seconds: Sequence[int]) -> DataFrame:
+    """For each candidate grace period, what a live trend would lose by ignoring the quotes appended after it.
+
+    ``late_quotes`` are ignored. Of the ``trend_rows`` that all quotes give, ``missing_rows`` would not be written
+    and ``wrong_flags`` would point the other way. Quotes are summed once per class of lateness, not once per period.
+    """
+    graces = F.lit(sorted(set(graces_in_seconds)))
+    lag = times.as_seconds(times.micros_between("timestamp", "appendedat"))
+    periods_missed = sum((lag > grace).cast("int") for grace in set(graces_in_seconds))
+    sums = materialize(
+        ask_sums(quotes.withColumn("missed", periods_missed), by=["symbol", "missed"])
+        # The period after the last one stands for waiting for ever.
+        .withColumn("period", F.explode(F.sequence("missed", F.size(graces))))
+        .groupBy("symbol", "period", "timestamp")
+        .agg(*added_sums())
+    )
+    counts_and_flags = sums.select("symbol", "period", "timestamp", "quotes").unionByName(
+        trend_from_sums(sums, by=["symbol", "period"]), allowMissingColumns=True
+    )
+
+    def by_period(name: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(F.isnotnull(name), F.struct("period", name)))).alias(name)
+
+    minutes = counts_and_flags.groupBy("symbol", "timestamp").agg(by_period("quotes"), by_period("asktrend"))
+    counted, flag = (F.col(name)[F.col("period")] for name in ("quotes", "asktrend"))
+    all_counted, final_flag = (F.col(name)[F.size(graces)] for name in ("quotes", "asktrend"))
+    return (
+        minutes.select("*", F.posexplode(graces).alias("period", "grace_seconds"))
+        .groupBy("grace_seconds")
+        .agg(
+            F.sum(all_counted - F.coalesce(counted, F.lit(0))).alias("late_quotes"),
+            F.count(final_flag).alias("trend_rows"),
+            (F.count(final_flag) - F.count(flag)).alias("missing_rows"),
+            F.count_if(flag != final_flag).alias("wrong_flags"),
+        )
+    )
+
+
 def price_move_after(
     posts: DataFrame, quotes: DataFrame, horizon: timedelta = MINUTE, max_age: timedelta = 5 * MINUTE
 ) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.operators import messages
-from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL
+from tickmood.operators.audit import feed_quality
+from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL, POST_GRACE, QUOTE_GRACE
 from tickmood.operators.stamps import stamp_processed, unscored
 from tickmood.plans.workspace import Workspace
 from tickmood.schemas import TableSpec
 from tickmood.session import cached
-from tickmood.sources.archive import POST_TOPIC, QUOTE_TOPIC
+from tickmood.sources.archive import POST_TOPIC, QUOTE_TOPIC, Archive
 from tickmood.sources.tables import Table
 from tickmood.sources.topics import FolderTopic, Topic
 from tickmood.streaming import relay
@@ -85,6 +86,15 @@ def quarantine_post_messages(spark: SparkSession, archive_dir: str) -> DataFrame
     return _sort_out(decoded, work.store.posts, work.store.rejected_posts)
 
 
+def feed_quality_by_hour(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per feed and hour, the messages that are unusable, repeated or badly timed, to notice a failing feed client."""
+    archive = Archive(spark, archive_dir)
+    quotes, posts = messages.decode_quotes(archive.quote_messages()), messages.decode_posts(archive.post_messages())
+    return feed_quality(quotes, "quotes", messages.QUOTE_IDENTITY, QUOTE_GRACE).unionByName(
+        feed_quality(posts, "posts", messages.POST_IDENTITY, POST_GRACE)
+    )
+
+
 def decode_post_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archive all 29 declared fields of each post message in a typed table, for questions that nobody has yet."""
     work = Workspace(spark, archive_dir)

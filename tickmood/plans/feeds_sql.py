@@ -2,6 +2,25 @@
 
 from tickmood.plans.shared_sql import statement
 
+
+def _quality(feed: str, checked: str, identity: str, grace: str) -> str:
+    return f"""
+        SELECT '{feed}' AS feed, date_trunc('hour', appendedat) AS "timestamp", count(*) AS messages,
+               count(reason) AS rejected,
+               count(*) FILTER (reason IS NULL AND appendedat > m."timestamp" + INTERVAL {grace}) AS late,
+               count(*) FILTER (reason IS NULL AND appendedat < m."timestamp") AS early,
+               count({identity}) FILTER (reason IS NULL AND delivery > 1) AS repeated
+        FROM (SELECT *, row_number() OVER (PARTITION BY reason, {identity} ORDER BY appendedat) AS delivery
+              FROM {checked}) m
+        GROUP BY 2"""
+
+
 REJECTED_QUOTES = statement("SELECT msg_offset, reason, value FROM checked_quotes WHERE reason IS NOT NULL")
 
 REJECTED_POSTS = statement("SELECT msg_offset, reason, value FROM checked_posts WHERE reason IS NOT NULL")
+
+FEED_QUALITY = statement(
+    _quality("quotes", "checked_quotes", "update_id || ' ' || symbol", "60 SECOND")
+    + " UNION ALL "
+    + _quality("posts", "checked_posts", "post_id", "10 MINUTE")
+)

@@ -29,7 +29,7 @@ def _msg_offset() -> Column:
 def _drain_posts(work: Workspace, replay: Replay) -> None:
     """One run of the post ingest, with the model that is installed when it starts, if any."""
     models = ModelSource(work.store.spark, work.model_location)
-    finish(ingest.ingest_posts(replay.stream(), work.store, work.checkpoint, models, DRAIN))
+    finish(ingest.ingest_posts(replay.topic, work.store, work.checkpoint, models, DRAIN))
 
 
 def _ingest_all_posts(work: Workspace) -> DataFrame:
@@ -46,7 +46,9 @@ def _service(work: Workspace, quotes: Replay, posts: Replay, **options) -> LiveS
 def ingest_quotes(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Stream the quote topic into the quote table, with a restart halfway. Bad messages go to the quarantine."""
     work = Workspace(spark, archive_dir)
-    work.quote_replay().run(lambda messages: ingest.ingest_quotes(messages, work.store, work.checkpoint, DRAIN))
+    replay = work.quote_replay()
+    for _ in replay.in_parts():
+        finish(ingest.ingest_quotes(replay.topic, work.store, work.checkpoint, DRAIN))
     return work.store.quotes.read().select(_msg_offset(), "timestamp", *QUOTE_NUMBERS, "symbol", "processedat")
 
 
@@ -129,7 +131,7 @@ def retrain_while_scoring(
                 service.refresh(now)
                 service.retrain()
     versions = batch_log(work.store, "posts").read().select("processedat", "model_version")
-    attributed = join_lookup(work.store.posts.read(), versions, "processedat", spread_by=F.col("id"), how="left")
+    attributed = join_lookup(work.store.posts.read(), versions, "processedat", how="left")
     return attributed.select(_msg_offset(), "timestamp", "model_version", "prediction")
 
 

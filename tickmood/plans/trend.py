@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmood.functions import times
 from tickmood.jobs import trend_upkeep
 from tickmood.operators import prices, trend
-from tickmood.operators.messages import DEFAULT_SYMBOL
+from tickmood.operators.messages import DEFAULT_SYMBOL, accepted, decode_quotes
 from tickmood.operators.trend import priced_quotes
 from tickmood.plans.workspace import Workspace
 from tickmood.schemas import SYMBOL_TREND, TIMESTAMP, TREND
@@ -89,6 +89,14 @@ def late_quote_effect(spark: SparkSession, archive_dir: str) -> DataFrame:
     return prices.late_quote_effect(priced_quotes(Archive(spark, archive_dir).quotes()))
 
 
+def grace_period_effect(
+    spark: SparkSession, archive_dir: str, graces_in_seconds: Sequence[int] = (1, 10, 60, 600, 3600)
+) -> DataFrame:
+    """How many quotes, trend rows and right flags each grace period would cost the streaming trend, to choose one."""
+    quotes = accepted(decode_quotes(Archive(spark, archive_dir).quote_messages()))
+    return prices.grace_period_effect(quotes, graces_in_seconds)
+
+
 def price_move_after_post(spark: SparkSession, archive_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """The ask when each post was published and a minute later, as a sharper check of the per-minute label."""
     archive = Archive(spark, archive_dir)

@@ -19,6 +19,17 @@ def _after_run(table: str, day: str) -> str:
         SELECT *, TIMESTAMP '{day} 00:00:30' AS run_at FROM ({trend_of(visible)})"""
 
 
+def _with_grace(seconds: int) -> str:
+    in_time = f'appendedat <= "timestamp" + INTERVAL {seconds} SECOND'
+    return f"""
+        SELECT {seconds} AS grace_seconds, (SELECT count(*) FROM valid_quotes WHERE NOT {in_time}) AS late_quotes,
+               count(*) AS trend_rows, count(*) FILTER (live.asktrend IS NULL) AS missing_rows,
+               count(*) FILTER (live.asktrend <> whole.asktrend) AS wrong_flags
+        FROM ({trend_of("valid_quotes")}) whole
+        LEFT JOIN ({trend_of(f"(SELECT * FROM valid_quotes WHERE {in_time})")}) live USING (symbol, "timestamp")
+        HAVING EXISTS (FROM valid_quotes)"""
+
+
 MINUTE_MEANS = statement("""
     SELECT symbol, date_trunc('minute', "timestamp") AS "timestamp", count(*) AS quotes, avg(askprice) AS avgaskprice
     FROM priced_quotes GROUP BY 1, 2""")
@@ -76,6 +87,8 @@ LATE_QUOTE_EFFECT = statement("""
           FROM priced_quotes)
     GROUP BY 1, 2 HAVING bool_or(late)""")
 
+GRACE_PERIOD_EFFECT = statement(" UNION ALL ".join(map(_with_grace, (1, 10, 60, 600, 3600))))
+
 PRICE_MOVES = statement(
     """
     SELECT *, ask_after >= ask_before AS moved_up

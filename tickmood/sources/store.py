@@ -1,6 +1,7 @@
 """The tables of one deployment."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -10,26 +11,38 @@ from tickmood.sources.tables import ParquetTable, Table
 
 
 class Store:
-    """Quotes, posts, trend and both quarantines at ``location``: a folder, or an address that starts with jdbc:."""
-
-    def __init__(self, spark: SparkSession, location: str, database_options: Mapping[str, str] | None = None):
+    """Quotes, posts, trend and both quarantines at ``location``: a folder, or an address that starts with jdbc:.
+
+    ``table_names`` maps a table's usual name to the one that it has in an existing store.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database_options: Mapping[str, str] | None = None,
+        table_names: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self._location = location
         self._database_options = database_options
+        self._table_names = table_names or {}
         self.quotes = self.table(QUOTES)
         self.posts = self.table(POSTS)
         self.trend = self.table(TREND)
         self.rejected_quotes = self.table(REJECTED_QUOTES)
         self.rejected_posts = self.table(REJECTED_POSTS)
+        self.tables = (self.quotes, self.posts, self.trend, self.rejected_quotes, self.rejected_posts)
 
     def table(self, spec: TableSpec) -> Table:
         """Any table of this store, whether or not it exists yet."""
+        spec = replace(spec, name=self._table_names.get(spec.name, spec.name))
         if self._location.startswith("jdbc:"):
             return DatabaseTable(self.spark, self._location, spec, self._database_options)
         return ParquetTable(self.spark, self._location, spec)
 
     def create(self) -> "Store":
         """Create the tables that are missing."""
-        for table in (self.quotes, self.posts, self.trend, self.rejected_quotes, self.rejected_posts):
+        for table in self.tables:
             table.create()
         return self

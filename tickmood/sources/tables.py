@@ -90,6 +90,9 @@ class ParquetTable(Table):
         """The days that the table holds."""
         return files.suffixes(self.spark, self.path, f"{_DAY}=")
 
+    def folder_of(self, day: str) -> str:
+        return f"{self.path}/{_DAY}={day}"
+
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         days = self.days()
         if start is None and end is None:
@@ -102,7 +105,7 @@ class ParquetTable(Table):
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of exactly these days. Unlike a partition filter, this does not even list other days' files."""
-        folders = [f"{self.path}/{_DAY}={day}" for day in sorted(set(days).intersection(self.days()))]
+        folders = [self.folder_of(day) for day in sorted(set(days).intersection(self.days()))]
         if not folders:
             return empty_frame(self.spark, self.spec.schema)
         reader = self.spark.read.schema(StructType([*self.spec.schema, *columns(**{_DAY: STRING})]))

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.ml.model import DirectionModel
 from tickmood.operators.messages import accepted, decode_posts, decode_quotes, rejected
 from tickmood.operators.stamps import stamp_processed, unscored
 from tickmood.sources.store import Store
+from tickmood.sources.topics import Topic
 from tickmood.streaming.batches import LIVE, Batch, Trigger, start_batches
 
 # Called when a batch is safely stored, with the version of the model that scored it, if any did.
@@ -16,27 +16,28 @@ BatchListener = Callable[[Batch, int | None], None]
 
 
 def ingest_quotes(
-    messages: DataFrame, store: Store, checkpoint: str, trigger: Trigger = LIVE, listener: BatchListener | None = None
+    source: Topic, store: Store, checkpoint: str, trigger: Trigger = LIVE, listener: BatchListener | None = None
 ) -> StreamingQuery:
-    """Store every valid quote, stamped with the clock time of its batch."""
+    """Store every valid quote of ``source``, stamped with the clock time of its batch."""
 
     def write(batch: Batch) -> None:
         batch.append_each({store.quotes: accepted(batch.rows), store.rejected_quotes: rejected(batch.rows)})
         if listener:
             listener(batch, None)
 
-    return start_batches(stamp_processed(decode_quotes(messages)).drop("update_id"), write, checkpoint, trigger)
+    decoded = decode_quotes(source.stream(store.spark)).drop("update_id")
+    return start_batches(stamp_processed(decoded), write, checkpoint, trigger)
 
 
 def ingest_posts(
-    messages: DataFrame,
+    source: Topic,
     store: Store,
     checkpoint: str,
     model_source: Callable[[], DirectionModel | None],
     trigger: Trigger = LIVE,
     listener: BatchListener | None = None,
 ) -> StreamingQuery:
-    """Store every valid post with its predicted direction.
+    """Store every valid post of ``source`` with its predicted direction.
 
     While ``model_source`` has no model the posts are stored unscored, so that training data builds up.
     """
@@ -48,4 +49,5 @@ def ingest_posts(
         if listener:
             listener(batch, model.version if model else None)
 
-    return start_batches(stamp_processed(decode_posts(messages)).drop("post_id"), write, checkpoint, trigger)
+    decoded = decode_posts(source.stream(store.spark)).drop("post_id")
+    return start_batches(stamp_processed(decoded), write, checkpoint, trigger)

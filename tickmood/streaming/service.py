@@ -106,13 +106,13 @@ class LiveService:
         return True
 
     def _start_ingests(self, trigger: Trigger) -> None:
-        store, spark = self.store.create(), self.store.spark
-        quotes, recorder = self.quote_topic.stream(spark), self._recorder("quotes", self.quote_topic)
-        self._ingests.append(ingest_quotes(quotes, store, f"{self.checkpoint}/quotes", trigger, recorder))
+        store = self.store.create()
+        recorder = self._recorder("quotes", self.quote_topic)
+        self._ingests.append(ingest_quotes(self.quote_topic, store, f"{self.checkpoint}/quotes", trigger, recorder))
 
-        models = ModelSource(spark, self.model_location, follow=self.follow_models or bool(self.retrain_interval))
-        posts, recorder = self.post_topic.stream(spark), self._recorder("posts", self.post_topic)
-        self._ingests.append(ingest_posts(posts, store, f"{self.checkpoint}/posts", models, trigger, recorder))
+        models = ModelSource(store.spark, self.model_location, follow=self.follow_models or bool(self.retrain_interval))
+        checkpoint, recorder = f"{self.checkpoint}/posts", self._recorder("posts", self.post_topic)
+        self._ingests.append(ingest_posts(self.post_topic, store, checkpoint, models, trigger, recorder))
 
     def _recorder(self, feed: str, topic: Topic) -> BatchRecorder | None:
         return BatchRecorder(self.store, feed, topic) if self.record_batches else None

@@ -99,7 +99,7 @@ def maintain_token_summaries(
                 )
                 limits = hours.select("timestamp", earlier_miss.alias("earlier_miss"), allowed_miss.alias("allowed"))
                 counters = (
-                    join_lookup(merged, limits, "timestamp", spread_by=F.col("token"))
+                    join_lookup(merged, limits, "timestamp")
                     .withColumn("missed", F.coalesce("missed", "earlier_miss"))
                     .where(F.col("counted") + F.col("missed") > F.col("allowed"))
                     .groupBy("timestamp")

@@ -13,15 +13,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmood.functions import times
 from tickmood.functions.times import MINUTE
 from tickmood.operators.labels import label_posts
-from tickmood.operators.messages import DEFAULT_SYMBOL, accepted, decode_posts, decode_quotes, naming
+from tickmood.operators.messages import (
+    DEFAULT_SYMBOL,
+    POST_GRACE,
+    QUOTE_GRACE,
+    accepted,
+    decode_posts,
+    decode_quotes,
+    naming,
+)
 from tickmood.operators.trend import added_sums, ask_sums, trend_from_sums
 from tickmood.schemas import DOUBLE, INT, LONG, STRING, TICK_SUM, TIMESTAMP, TableSpec, columns
 from tickmood.sources.tables import Table
 from tickmood.streaming.batches import LIVE, Batch, Handover, Trigger, start_batches
 
-QUOTE_GRACE = timedelta(seconds=60)
-POST_GRACE = timedelta(minutes=10)
-
 LABELLED_POSTS = TableSpec(
     "labelled_posts", columns(id=LONG, timestamp=TIMESTAMP, text=STRING, label=INT), key=("timestamp", "id")
 )

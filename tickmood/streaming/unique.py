@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.operators.messages import accepted, decode_posts, decode_quotes
+from tickmood.operators.messages import POST_IDENTITY, QUOTE_IDENTITY, accepted, decode_posts, decode_quotes
 from tickmood.operators.stamps import stamp_processed, unscored
 from tickmood.schemas import LONG, POSTS, QUOTES
 from tickmood.sources.tables import Table
@@ -19,12 +19,13 @@ UNIQUE_POSTS = POSTS.extended("unique_posts", post_id=LONG)
 def store_unique_quotes(messages: DataFrame, table: Table, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
     """Append the first delivery of each symbol's order-book update, and every quote that names no update."""
     quotes = accepted(decode_quotes(messages))
-    return _store_first_deliveries(stamp_processed(quotes), ["symbol", "update_id"], table, checkpoint, trigger)
+    return _store_first_deliveries(stamp_processed(quotes), QUOTE_IDENTITY, table, checkpoint, trigger)
 
 
 def store_unique_posts(messages: DataFrame, table: Table, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
     """Append, unscored, the first delivery of each post id, and every post that has none."""
-    return _store_first_deliveries(unscored(accepted(decode_posts(messages))), ["post_id"], table, checkpoint, trigger)
+    posts = accepted(decode_posts(messages))
+    return _store_first_deliveries(unscored(posts), POST_IDENTITY, table, checkpoint, trigger)
 
 
 def _store_first_deliveries(
