@@ -11,12 +11,14 @@ from tickmood.session import build_session
 def spark(tmp_path_factory):
     """One session for all tests. Its time zone is far from UTC, because no result may depend on that setting."""
     scratch = tmp_path_factory.mktemp("spark")
+    derby_log = f"-Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         "tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            # Full JIT compilation would take more CPU time than the tests' short jobs win back.
+            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_log}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -1,19 +1,18 @@
 """The direction model: clean a post's text, embed its words, and classify the result as up or down."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.ml.cleaner import TextCleaner
 from tickmood.ml.embedding import Embedding
 from tickmood.schemas import MODEL_WEIGHTS
-from tickmood.session import cached, local_frame
+from tickmood.session import local_frame
 
 MAX_ITERATIONS = 1000
 
@@ -28,8 +27,7 @@ class Classifier:
     coefficients: tuple[float, ...]
 
     def log_odds(self) -> Column:
-        terms = (F.col("features")[axis] * weight for axis, weight in enumerate(self.coefficients))
-        return sum(terms, F.lit(self.intercept))
+        return _projection(self.coefficients) + self.intercept
 
     def classify(self, embedded: DataFrame) -> DataFrame:
         """Add the ``probability`` of up, and the ``prediction`` that it is above one half."""
@@ -50,23 +48,28 @@ def fit_classifier(embedded: DataFrame, size: int, l2_penalty: float = 0.0) -> C
 
     Mean word vectors are so strongly correlated that the solver can need hundreds of passes over the posts, and
     still stop short of the optimum. Without a penalty a rotation does not change the fit, so it is made along the
-    features' principal axes, where about ten passes do.
+    features' principal axes, where about ten passes do. ``embedded`` is read a few times, so it should be cached.
     """
     solver = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS, regParam=l2_penalty)
-    with cached(embedded.select(array_to_vector("features").alias("features"), "label")) as examples:
-        axes = np.identity(size)
-        if not l2_penalty:
-            axes, examples = _along_principal_axes(examples, size)
-        fitted = solver.fit(examples)
+    axes, features = np.identity(size), F.col("features")
+    if not l2_penalty:
+        axes = _principal_axes(embedded, size)
+        features = F.array(*map(_projection, axes.T.tolist()))
+    fitted = solver.fit(embedded.select(array_to_vector(features).alias("features"), "label"))
     return Classifier(fitted.intercept, tuple((axes @ fitted.coefficients.toArray()).tolist()))
 
 
-def _along_principal_axes(examples: DataFrame, size: int) -> tuple[np.ndarray, DataFrame]:
-    """The axes as columns of a matrix, and the examples in those coordinates. Axes of mere noise are zeroed."""
-    rotation = PCA(k=size, inputCol="features", outputCol="rotated").fit(examples)
-    in_use = (rotation.explainedVariance.toArray() > _LEAST_VARIANCE_SHARE).astype(float)
-    mask = ElementwiseProduct(scalingVec=Vectors.dense(in_use), inputCol="rotated", outputCol="features")
-    return rotation.pc.toArray() * in_use, mask.transform(rotation.transform(examples).drop("features"))
+def _principal_axes(embedded: DataFrame, size: int) -> np.ndarray:
+    """The axes as the columns of a matrix. Those along which the features vary by mere noise are zero."""
+    covariances = F.array(*(F.covar_pop("feature", F.col("features")[axis]) for axis in range(size)))
+    by_axis = embedded.select("features", F.posexplode("features").alias("axis", "feature")).groupBy("axis")
+    variances, axes = np.linalg.eigh([row for _, row in sorted(by_axis.agg(covariances).collect())])
+    return axes * (variances > _LEAST_VARIANCE_SHARE * variances.sum())
+
+
+def _projection(weights: Sequence[float]) -> Column:
+    """The dot product of ``features`` and ``weights``."""
+    return F.expr(" + ".join(f"features[{axis}] * {weight!r}D" for axis, weight in enumerate(weights)))
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from tickmood.ml.model import DirectionModel, fit_classifier
 from tickmood.ml.registry import save_model
 from tickmood.operators.evaluation import confusion_by
 from tickmood.operators.labels import HOLDOUT_SEED, split_name, training_rows
-from tickmood.session import materialize, side_by_side
+from tickmood.session import cached, materialize, side_by_side
 
 
 class UntrainableError(ValueError):
@@ -38,7 +38,8 @@ def require_both_labels(labelled: DataFrame) -> None:
 def fit_model(labelled: DataFrame, size: int = VECTOR_SIZE, l2_penalty: float = 0.0) -> DirectionModel:
     """Fit embedding and classifier to all of ``labelled``, which is read several times."""
     embedding = fit_embedding(labelled, size)
-    return DirectionModel(embedding, fit_classifier(embedding.embed(labelled), size, l2_penalty))
+    with cached(embedding.embed(labelled).select("features", "label")) as examples:
+        return DirectionModel(embedding, fit_classifier(examples, size, l2_penalty))
 
 
 def train(labelled: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0, seed: int = HOLDOUT_SEED) -> TrainingResult:
