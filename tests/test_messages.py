@@ -113,6 +113,7 @@ def test_times_are_cut_to_microseconds_exactly(spark):
 def test_a_bad_field_spoils_only_its_own_column(spark):
     keys = {"reply_count": "many", "quote_count": 2**31, "retweet_count": "4", "truncated": 1, "lang": {"a": 1}}
     keys |= {"user": "bob", "geo": None, "favorited": False, "in_reply_to_user_id": 2**63 - 1}
+    keys |= {"coordinates": {"coordinates": "x", "at": [79.0, -2.9]}, "place": "{}", "entities": 5}
     (row,) = records(wire.decode_all_post_fields(messages(spark, post_json(**keys), "{oops")))
     assert {name: value for name, value in row.items() if value is not None} == {
         "msg_offset": 1,
@@ -122,6 +123,9 @@ def test_a_bad_field_spoils_only_its_own_column(spark):
         "text": "Bitcoin is rising",
         "in_reply_to_user_id": "9223372036854775807",
         "user_json": '"bob"',
+        "coordinates_json": '{"coordinates":"x","at":[79.0,-2.9]}',
+        "place_json": '"{}"',
+        "entities_json": "5",
         "retweet_count": 4,
         "favorited": "false",
         "timestamp": at("10:00"),

@@ -92,13 +92,13 @@ def test_classifier_reaches_the_least_log_loss(spark, shape):
         "constant": np.full((2000, 3), 0.1),
     }[shape]
     examples = local_frame(spark, zip(features.tolist(), labels.tolist()), EXAMPLES)
-    log_loss = examples.agg(F.avg(fit_classifier(examples, 3).log_loss())).first()[0]
+    log_loss = examples.agg(F.avg(fit_classifier(examples).log_loss())).first()[0]
     assert log_loss == pytest.approx(least_log_loss(features, labels), abs=1e-7)
 
 
 def test_separable_classes_give_a_loss_near_zero(spark):
     examples = local_frame(spark, [([x, 1.0, x * x], int(x > 0)) for x in (-2.0, -1.0, -0.1, 0.1, 3.0)], EXAMPLES)
-    assert examples.agg(F.avg(fit_classifier(examples, 3).log_loss())).first()[0] < 0.001
+    assert examples.agg(F.avg(fit_classifier(examples).log_loss())).first()[0] < 0.001
 
 
 def test_refitted_classifier_is_optimal_and_saved(spark, sample, tmp_path):
@@ -133,6 +133,13 @@ def test_training_says_why_it_cannot_start(spark):
         train(planted(spark, label=1))
 
 
+def test_one_post_of_each_label_is_enough_to_train(spark):
+    rows = [(1, at("10:00"), ["bull"], 1), (2, at("10:01"), [], 0)]
+    posts = local_frame(spark, rows, text.TRAINING_ROWS.schema)
+    seed = next(seed for seed in range(99) if ("test",) in tuples(posts.select(split_name("id", seed=seed))))
+    assert tuples(train(posts, seed=seed).model.score_words(posts), "id", "prediction") == [(1, True), (2, False)]
+
+
 def test_training_report_covers_all_labelled_posts(spark, sample):
     report = {row.pop("split_name"): row for row in records(learning.train_direction_model(spark, sample))}
     sizes = {name: row["tp"] + row["fp"] + row["tn"] + row["fn"] for name, row in report.items()}

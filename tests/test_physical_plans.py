@@ -50,6 +50,11 @@ def test_scoring_is_one_python_step_without_a_shuffle(spark, sample, plan):
     assert "Exchange" not in physical and "BatchEvalPython" not in physical
 
 
+@pytest.mark.parametrize("job", [text.training_vocabulary, text.unknown_word_share, predictions.roc_by_threshold])
+def test_posts_are_stemmed_once(spark, sample, plan, job):
+    assert plan(job(spark, sample)).count("stem_batches(") == 1
+
+
 def test_labelling_does_not_move_the_posts(spark, sample, plan, as_if_large):
     assert "hashpartitioning" not in plan(text.label_posts(spark, sample))
 

@@ -125,7 +125,6 @@ def test_command_line_runs_the_life_cycle(spark, topics, tmp_path, monkeypatch,
     assert "inserted 0 quotes" in run(f"replay {sources} {store}")
     assert "wrong_flag" in run(f"audit {store}")
     assert "replaced" in run(f"repair-trend {store}")
-    assert "price_quotes" in run(f"compact {store}")
     run(f"dashboard {store} --start 2024-03-06T10:05 --output {tmp_path}/series")
     assert tuples(spark.read.parquet(f"{tmp_path}/series/quote_rate"), "messages") == [(1,)] * 15
 

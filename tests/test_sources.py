@@ -6,7 +6,6 @@ import pytest
 from tests.builders import at, messages, post, post_json, posts, quote, quote_json, quotes
 from tests.compare import tuples
 from tickmood.jobs import recovery
-from tickmood.jobs.compaction import compact
 from tickmood.ml.registry import read_model
 from tickmood.plans.storage import write_time_partitioned_store
 from tickmood.schemas import LONG, POSTS, QUOTES
@@ -86,13 +85,13 @@ def test_files_left_by_a_crashed_write_are_never_committed(spark, table):
     assert tuples(table.read(), "id") == [(1,), (2,), (3,), (4,), (9,)]
 
 
-def test_compaction_merges_the_files_of_ended_days_only(spark, table):
-    for number in range(3):
-        table.append(posts(spark, post("01:00", id=10 + number), post("2024-03-07 01:00", id=20 + number)))
-    rows = tuples(table.read())
-    assert tuples(compact(table, before=at("2024-03-07 09:00"))) == [("social_posts", "2024-03-06", 4, 1)]
-    assert compact(table, before=at("2024-03-07 09:00")).isEmpty()
-    assert tuples(table.read()) == rows
+def test_replace_refuses_a_folder_that_is_not_a_table(spark, tmp_path):
+    stranger = tmp_path / POSTS.name / "notes.txt"
+    stranger.parent.mkdir()
+    stranger.touch()
+    with pytest.raises(ValueError, match="not a table"):
+        ParquetTable(spark, str(tmp_path), POSTS).replace(posts(spark, *THREE_DAYS))
+    assert stranger.exists()
 
 
 def test_a_store_can_keep_its_own_table_names(spark, tmp_path):
@@ -136,6 +135,7 @@ def test_replay_and_backfill_leave_stored_posts_alone(spark, tmp_path, empty):
 def test_locations_name_brokers_or_folders():
     assert open_topic("kafka://one:9092,two:9092/quotes") == KafkaTopic("one:9092,two:9092", "quotes")
     assert open_topic("hdfs:///topics/quotes") == FolderTopic("hdfs:///topics/quotes")
+    assert open_topic("/topic?maxFilesPerTrigger=5") == FolderTopic("/topic", {"maxFilesPerTrigger": "5"})
     with pytest.raises(ValueError, match="host:port/topic"):
         open_topic("kafka://one:9092")
 

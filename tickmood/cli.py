@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.functions import times
-from tickmood.jobs import compaction, recovery, trend_upkeep
+from tickmood.jobs import recovery, trend_upkeep
 from tickmood.ml.embedding import VECTOR_SIZE
 from tickmood.ml.registry import load_model
 from tickmood.ml.training import UntrainableError, train_and_save
@@ -22,7 +22,7 @@ from tickmood.sources.store import Store
 from tickmood.sources.tables import ParquetTable, Table
 from tickmood.sources.topics import open_topic
 from tickmood.streaming import relay
-from tickmood.streaming.batches import DRAIN, LIVE, finish
+from tickmood.streaming.batches import DRAIN, LIVE, every, finish
 from tickmood.streaming.service import LiveService
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -60,6 +60,7 @@ _OPTIONS = {
     "--symbol": {"default": DEFAULT_SYMBOL, "help": "the instrument to follow (default: %(default)s)"},
     "--keyword": {"action": "append", "help": f"a word to track; repeatable (default: {' '.join(DEFAULT_KEYWORDS)})"},
     "--now": {"type": times.utc, "help": "the clock as an ISO time (default: the current time)"},
+    "--batch-every": {"type": _seconds, "default": "0", "help": "seconds between micro-batches (default: no pause)"},
     "--refresh-every": {"type": _seconds, "default": "60", "help": "seconds between trend refreshes (default: 60)"},
     "--retrain-every": {"type": _seconds, "help": "seconds between retrainings (default: never)"},
     "--follow-models": {"action": "store_true", "help": "switch to each newly saved model without a restart"},
@@ -109,7 +110,7 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
         service.drain()
         service.refresh(times.wall_clock())
     else:
-        service.start().wait()
+        service.start(every(args.batch_every)).wait()
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -167,12 +168,6 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> None:
     audit_tables(store.quotes.read(), store.posts.read(), store.trend.read()).show(truncate=False)
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of the days that have ended."""
-    for table in _store(spark, args).tables:
-        compaction.compact(_updatable(table), before=args.now or times.wall_clock()).show()
-
-
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the moving delay and the messages per minute of both feeds."""
     store = _store(spark, args)
@@ -200,8 +195,8 @@ def _deliver(result: DataFrame, name: str, output: str | None) -> None:
 
 
 _COMMANDS: dict[Command, str] = {
-    serve: "--quotes --posts --store --table --model --checkpoint --symbol --refresh-every --retrain-every"
-    " --follow-models --record-batches --drain",
+    serve: "--quotes --posts --store --table --model --checkpoint --symbol --batch-every --refresh-every"
+    " --retrain-every --follow-models --record-batches --drain",
     train: "--store --table --model --vector-size --min-count",
     relay_quotes: "--feed --target --checkpoint --symbol --drain --verbose",
     relay_posts: "--feed --target --checkpoint --keyword --drain --verbose",
@@ -211,7 +206,6 @@ _COMMANDS: dict[Command, str] = {
     replay: "--quotes --posts --store --table",
     backfill: "--store --table --model",
     audit: "--store --table",
-    compact: "--store --table --now",
     run: "--job --archive --output",
 }
 

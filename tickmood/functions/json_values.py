@@ -12,6 +12,8 @@ from tickmood.functions.numbers import fixed_point_text, is_finite
 _END_OF_YEAR_9999 = 253_402_300_800
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key could hide from a search of the text behind escapes like this.
+_ESCAPED_LETTER = r"\\u00[4-7]"
 _DECIMAL = r"^\s*+[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d{1,4})?\s*+\z"
 
 
@@ -60,9 +62,9 @@ EPOCH_SECONDS = Kind(
     _timestamp(1),
 )
 
-# A string's content or the spelling of a number or boolean; any value as JSON text; whether the key is there at all.
+# A string's content or the spelling of a number or boolean; the text of any value; whether the key is there at all.
 SCALAR = Kind(VariantType(), lambda value: F.when(~F.schema_of_variant(value).contains("<"), value.cast("string")))
-JSON = Kind(VariantType(), lambda value: F.when(~F.is_variant_null(value), F.to_json(value)))
+ANY = Kind(StringType(), lambda text: text)
 PRESENCE = Kind(VariantType(), lambda value: value.isNotNull())
 
 
@@ -96,6 +98,16 @@ def parse_object(rows: DataFrame, payload: str, fields: Mapping[str, tuple[str,
     return converted.withColumns({name: kind.checked(value) for name, (value, kind) in values.items() if kind.checked})
 
 
+def as_json_text(text: Column, document: Column, key: str) -> Column:
+    """Turn the ``text`` that ``ANY`` read from ``key`` into JSON, by giving a string its quotation marks back.
+
+    Reading every value as a variant would do that too, but would respell the numbers in objects: 79.0 as 79.
+    """
+    value = F.from_json(document, StructType([StructField(key, VariantType())]))[key]
+    may_be_string = text.isNotNull() & (document.rlike(f'"{key}"\\s*:\\s*"') | document.rlike(_ESCAPED_LETTER))
+    return F.when(may_be_string & (F.schema_of_variant(value) == "STRING"), F.to_json(value)).otherwise(text)
+
+
 def epoch_seconds_text(time: Column | str) -> Column:
     """A timestamp as a JSON number of epoch seconds with six decimals."""
     return fixed_point_text(F.unix_micros(time), 6)
@@ -115,7 +127,7 @@ def set_number(document: Column, key: str, number_text: Column, has_key: Column)
     """
     name = f'"{key}"'
     member = name + r'\s*:\s*(?:"[^"\\]*+"|[-+.\w]++)'
-    appears_once = (F.regexp_count(document, F.lit(name)) == 1) & ~document.rlike(r"\\u00[5-7]")
+    appears_once = (F.regexp_count(document, F.lit(name)) == 1) & ~document.rlike(_ESCAPED_LETTER)
     other_members = F.map_filter(F.from_json(document, "map<string,variant>"), lambda other, _: other != key)
     return (
         F.when(~has_key, append_member(document, key, number_text))

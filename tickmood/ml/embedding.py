@@ -31,6 +31,8 @@ _BYTES_PER_ENTRY = 120
 _FEWEST_WORDS_PER_TASK = 5_000
 _MOST_WORDS_PER_TASK = 50_000_000
 
+_EMBEDDED = columns(word_count=INT, known_count=INT, features=ArrayType(DOUBLE))
+
 
 class Embedding:
     """A table with one ``vector`` of ``size`` numbers for each ``word``; ``vocabulary`` counts them."""
@@ -50,14 +52,9 @@ class Embedding:
         The features are the mean of the words' vectors, with zeros for unknown words and for posts without words.
         A small table is broadcast and the posts stay where they are; a large one is joined.
         """
-        summed = self._sum_by_join(posts) if self._shared is None else posts.withColumn("_sum", self._sum_in_place())
-        # Taking the count from the sum lets stemming and lookup run as one Python step that never returns the words.
-        word_count = F.col("_sum.words")
-        divisor = F.greatest(word_count, F.lit(1))
-        features = F.array(*(F.col("_sum.total")[axis] / divisor for axis in range(self.size)))
-        return summed.withColumns(
-            {"word_count": word_count, "known_count": F.col("_sum.known"), "features": features}
-        ).drop("_sum")
+        if self._shared is None:
+            return self._embed_by_join(posts)
+        return posts.withColumn("_embedded", self._look_up()).select(*posts.columns, "_embedded.*")
 
     def _broadcast(self) -> Broadcast:
         """Share each word's row number and a matrix of the vectors, whose last row is zero for unknown words."""
@@ -67,39 +64,40 @@ class Embedding:
         row_of = {word: row for row, word in enumerate(table["word"].to_pylist())}
         return self.vectors.sparkSession.sparkContext.broadcast((row_of, matrix))
 
-    def _sum_in_place(self) -> Column:
+    def _look_up(self) -> Column:
+        """All three results from one function, which Spark fuses with the stemmer so that no words come back."""
         shared = self._shared
 
-        def sum_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def embed_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             row_of, matrix = shared.value
             for words in batches:
                 coded = words.flatten().dictionary_encode()
                 distinct_rows = np.array([row_of.get(word, -1) for word in coded.dictionary.to_pylist()], np.int64)
                 rows, post = distinct_rows[coded.indices.to_numpy()], words.value_parent_indices().to_numpy()
-                known = np.bincount(post[rows >= 0], minlength=len(words))
-                totals = np.column_stack([np.bincount(post, axis, len(words)) for axis in matrix[rows].T])
-                offsets = pa.array(np.arange(len(words) + 1) * matrix.shape[1], pa.int32())
-                total = pa.ListArray.from_arrays(offsets, pa.array(totals.ravel(), pa.float64()))
-                counts = [words.value_lengths(), pa.array(known, pa.int32())]
-                yield pa.StructArray.from_arrays([*counts, total], ["words", "known", "total"])
+                word_count = words.value_lengths()
+                known_count = pa.array(np.bincount(post[rows >= 0], minlength=len(words)), pa.int32())
+                sums = np.column_stack([np.bincount(post, axis, len(words)) for axis in matrix[rows].T])
+                means = sums / np.maximum(word_count.to_numpy(), 1)[:, np.newaxis]
+                features = pa.FixedSizeListArray.from_arrays(means.ravel(), means.shape[1]).cast(pa.list_(pa.float64()))
+                yield pa.StructArray.from_arrays([word_count, known_count, features], _EMBEDDED.names)
 
-        return F.arrow_udf(sum_batches, columns(words=INT, known=INT, total=ArrayType(DOUBLE)))("words")
+        return F.arrow_udf(embed_batches, _EMBEDDED)("words")
 
-    def _sum_by_join(self, posts: DataFrame) -> DataFrame:
-        posts = materialize(posts)
+    def _embed_by_join(self, posts: DataFrame) -> DataFrame:
+        posts, axes = materialize(posts), range(self.size)
         uses = posts.select("id", F.explode("words").alias("word"))
-        total = F.array(*(F.sum(F.col("vector")[axis]) for axis in range(self.size)))
         sums = (
             join_large_lookup(uses, self.vectors, "word", "inner", self._entry_bytes, self._max_broadcast_bytes)
             .groupBy("id")
-            .agg(F.count("*").cast(INT).alias("_known"), total.alias("_total"))
+            .agg(F.count("*").alias("_known"), F.array(*(F.sum(F.col("vector")[axis]) for axis in axes)).alias("_sum"))
         )
-        summary = F.struct(
-            F.size("words").alias("words"),
-            F.coalesce("_known", F.lit(0)).alias("known"),
-            F.coalesce("_total", F.array_repeat(F.lit(0.0), self.size)).alias("total"),
+        means = (F.coalesce(F.try_divide(F.col("_sum")[axis], F.size("words")), F.lit(0.0)) for axis in axes)
+        return posts.join(sums, "id", "left").select(
+            *posts.columns,
+            F.size("words").alias("word_count"),
+            F.coalesce("_known", F.lit(0)).cast(INT).alias("known_count"),
+            F.array(*means).alias("features"),
         )
-        return posts.join(sums, "id", "left").select(*posts.columns, summary.alias("_sum"))
 
 
 def word_counts(posts: DataFrame) -> DataFrame:

@@ -1,22 +1,25 @@
 """The direction model: clean a post's text, embed its words, and classify the result as up or down."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickmood.ml.cleaner import TextCleaner
 from tickmood.ml.embedding import Embedding
-from tickmood.schemas import MODEL_WEIGHTS
+from tickmood.schemas import DOUBLE, MODEL_WEIGHTS
 from tickmood.session import local_frame
 
 MAX_ITERATIONS = 1000
 
-_LEAST_VARIANCE_SHARE = 1e-14
+# Variation below this is an artefact of floating-point arithmetic, which the solver would blow up into a feature.
+_NOISE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,8 @@ class Classifier:
     coefficients: tuple[float, ...]
 
     def log_odds(self) -> Column:
-        return _projection(self.coefficients) + self.intercept
+        terms = (F.col("features")[axis] * weight for axis, weight in enumerate(self.coefficients))
+        return sum(terms, F.lit(self.intercept))
 
     def classify(self, embedded: DataFrame) -> DataFrame:
         """Add the ``probability`` of up, and the ``prediction`` that it is above one half."""
@@ -43,33 +47,45 @@ class Classifier:
         return local_frame(spark, [(self.intercept, list(self.coefficients))], MODEL_WEIGHTS)
 
 
-def fit_classifier(embedded: DataFrame, size: int, l2_penalty: float = 0.0) -> Classifier:
-    """Fit logistic regression with an intercept to the ``size`` ``features`` and the ``label`` of the posts.
+def fit_classifier(embedded: DataFrame, l2_penalty: float = 0.0) -> Classifier:
+    """Fit logistic regression with an intercept to the ``features`` and ``label`` of cached or materialized posts.
 
     Mean word vectors are so strongly correlated that the solver can need hundreds of passes over the posts, and
-    still stop short of the optimum. Without a penalty a rotation does not change the fit, so it is made along the
-    features' principal axes, where about ten passes do. ``embedded`` is read a few times, so it should be cached.
+    still stop short of the optimum. Without a penalty a change of axes does not change the fit, so it is made along
+    the features' principal axes, where about ten passes do.
     """
-    solver = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS, regParam=l2_penalty)
-    axes, features = np.identity(size), F.col("features")
-    if not l2_penalty:
-        axes = _principal_axes(embedded, size)
-        features = F.array(*map(_projection, axes.T.tolist()))
-    fitted = solver.fit(embedded.select(array_to_vector(features).alias("features"), "label"))
-    return Classifier(fitted.intercept, tuple((axes @ fitted.coefficients.toArray()).tolist()))
-
-
-def _principal_axes(embedded: DataFrame, size: int) -> np.ndarray:
-    """The axes as the columns of a matrix. Those along which the features vary by mere noise are zero."""
-    covariances = F.array(*(F.covar_pop("feature", F.col("features")[axis]) for axis in range(size)))
-    by_axis = embedded.select("features", F.posexplode("features").alias("axis", "feature")).groupBy("axis")
-    variances, axes = np.linalg.eigh([row for _, row in sorted(by_axis.agg(covariances).collect())])
-    return axes * (variances > _LEAST_VARIANCE_SHARE * variances.sum())
-
-
-def _projection(weights: Sequence[float]) -> Column:
-    """The dot product of ``features`` and ``weights``."""
-    return F.expr(" + ".join(f"features[{axis}] * {weight!r}D" for axis, weight in enumerate(weights)))
+
+    def solve(features: Column) -> tuple[float, np.ndarray]:
+        solver = LogisticRegression(family="binomial", maxIter=MAX_ITERATIONS, regParam=l2_penalty)
+        fitted = solver.fit(embedded.select(array_to_vector(features).alias("features"), "label"))
+        return fitted.intercept, fitted.coefficients.toArray()
+
+    if l2_penalty:
+        intercept, coefficients = solve(F.col("features"))
+    else:
+        axes = _principal_axes(embedded)
+        intercept, weights_of_axes = solve(_along(axes))
+        coefficients = axes @ weights_of_axes
+    return Classifier(intercept, tuple(coefficients.tolist()))
+
+
+def _principal_axes(embedded: DataFrame) -> np.ndarray:
+    """The axes of the standardised features as the columns of a matrix. Axes that hold mere noise are zero."""
+    vectors = embedded.select(array_to_vector("features").alias("features"))
+    deviations = vectors.select(Summarizer.std(F.col("features"))).first()[0].toArray()
+    correlations = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
+    variances, axes = np.linalg.eigh(correlations)
+    return axes * (variances > _NOISE) / np.where(deviations > _NOISE, deviations, np.inf)[:, np.newaxis]
+
+
+def _along(axes: np.ndarray) -> Column:
+    """The coordinates of ``features`` along ``axes``."""
+
+    def rotate(features: pa.Array) -> pa.Array:
+        rotated = features.flatten().to_numpy().reshape(-1, len(axes)) @ axes
+        return pa.FixedSizeListArray.from_arrays(rotated.ravel(), len(axes)).cast(pa.list_(pa.float64()))
+
+    return F.arrow_udf(rotate, ArrayType(DOUBLE))("features")
 
 
 @dataclass(frozen=True)

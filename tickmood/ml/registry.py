@@ -19,23 +19,36 @@ logger = logging.getLogger(__name__)
 
 _VERSION_PREFIX = "version-"
 _COMPLETE = "_complete"
-
-
-def save_embedding(embedding: Embedding, folder: str) -> DataFrame:
-    """Write the word vectors into ``folder``, in place of any that are there, and return them as stored."""
-    embedding.vectors.hint("rebalance").write.mode("overwrite").parquet(f"{folder}/word_vectors.parquet")
-    return Archive(embedding.vectors.sparkSession, folder).word_vectors()
+_EMBEDDINGS = "embeddings"
 
 
 def save_model(model: DirectionModel, location: str) -> int:
     """Make ``model`` the current one at ``location`` and return its version."""
-    spark = model.embedding.vectors.sparkSession
+    vectors = model.embedding.vectors
+    return _add_version(location, word_vectors=vectors, model_weights=model.classifier.as_table(vectors.sparkSession))
+
+
+def save_embedding(embedding: Embedding, location: str) -> int:
+    """Save word vectors that have no classifier yet. They are versioned apart from the complete models."""
+    return _add_version(f"{location}/{_EMBEDDINGS}", word_vectors=embedding.vectors)
+
+
+def load_word_vectors(spark: SparkSession, location: str) -> DataFrame | None:
+    """The vectors that ``save_embedding`` last put at ``location``, if any."""
+    embeddings = f"{location}/{_EMBEDDINGS}"
+    version = current_version(spark, embeddings)
+    return None if version is None else Archive(spark, _folder(embeddings, version)).word_vectors()
+
+
+def _add_version(location: str, word_vectors: DataFrame, model_weights: DataFrame | None = None) -> int:
+    spark = word_vectors.sparkSession
     version = max(files.numbers(spark, location, _VERSION_PREFIX), default=0) + 1
     folder = _folder(location, version)
-    save_embedding(model.embedding, folder)
-    model.classifier.as_table(spark).write.parquet(f"{folder}/model_weights.parquet")
+    word_vectors.write.parquet(f"{folder}/word_vectors.parquet")
+    if model_weights is not None:
+        model_weights.write.parquet(f"{folder}/model_weights.parquet")
     files.write_text(spark, f"{folder}/{_COMPLETE}", "")
-    logger.info("saved model version %d at %s", version, location)
+    logger.info("saved version %d at %s", version, location)
     return version
 
 

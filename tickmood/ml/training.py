@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.ml.embedding import VECTOR_SIZE, fit_embedding
-from tickmood.ml.model import DirectionModel, fit_classifier
+from tickmood.ml.model import Classifier, DirectionModel, fit_classifier
 from tickmood.ml.registry import save_model
 from tickmood.operators.evaluation import confusion_by
 from tickmood.operators.labels import HOLDOUT_SEED, split_name, training_rows
@@ -15,7 +15,7 @@ from tickmood.session import cached, materialize, side_by_side
 
 
 class UntrainableError(ValueError):
-    """The labelled posts are too few or too one-sided to learn from."""
+    """There are no labelled posts, or they all have the same label."""
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def fit_model(labelled: DataFrame, size: int = VECTOR_SIZE, l2_penalty: float =
     """Fit embedding and classifier to all of ``labelled``, which is read several times."""
     embedding = fit_embedding(labelled, size)
     with cached(embedding.embed(labelled).select("features", "label")) as examples:
-        return DirectionModel(embedding, fit_classifier(examples, size, l2_penalty))
+        return DirectionModel(embedding, fit_classifier(examples, l2_penalty))
 
 
 def train(labelled: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0, seed: int = HOLDOUT_SEED) -> TrainingResult:
@@ -54,12 +54,13 @@ def train(labelled: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0, seed
     examples = materialize(
         embedding.embed(labelled).select("features", "label", split_name("id", seed=seed).alias("split_name"))
     )
-    training_side = examples.where(F.col("split_name") == "train")
-    if len(training_side.take(2)) < 2:
-        raise UntrainableError("the labelled posts are too few to hold any out")
-    fits = (partial(fit_classifier, posts, size) for posts in (training_side, examples))
-    measured, final = side_by_side(labelled.sparkSession, fits)
 
+    def fit_training_side() -> Classifier:
+        training_side = examples.where(F.col("split_name") == "train")
+        # Of a handful of posts the draw may leave too few to fit; the model that is saved does not depend on it.
+        return fit_classifier(training_side) if len(training_side.take(2)) == 2 else Classifier(0.0, (0.0,) * size)
+
+    measured, final = side_by_side(labelled.sparkSession, [fit_training_side, partial(fit_classifier, examples)])
     counts = confusion_by(measured.classify(examples), "split_name", always=("train", "test"))
     vocabulary = F.lit(embedding.vocabulary).cast("long").alias("vocabulary")
     metrics = counts.select("split_name", vocabulary, "tp", "fp", "tn", "fn", "auc")

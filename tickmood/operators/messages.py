@@ -41,17 +41,17 @@ POST_KEYS = {
     "in_reply_to_user_id": js.SCALAR,
     "in_reply_to_user_id_str": js.SCALAR,
     "in_reply_to_screen_name": js.SCALAR,
-    "user": js.JSON,
-    "geo": js.JSON,
-    "coordinates": js.JSON,
-    "place": js.JSON,
-    "contributors": js.JSON,
+    "user": js.ANY,
+    "geo": js.ANY,
+    "coordinates": js.ANY,
+    "place": js.ANY,
+    "contributors": js.ANY,
     "is_quote_status": js.SCALAR,
     "quote_count": js.INT,
     "reply_count": js.INT,
     "retweet_count": js.INT,
     "favorite_count": js.INT,
-    "entities": js.JSON,
+    "entities": js.ANY,
     "favorited": js.SCALAR,
     "retweeted": js.SCALAR,
     "possibly_sensitive": js.SCALAR,
@@ -122,11 +122,13 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def decode_all_post_fields(messages: DataFrame) -> DataFrame:
     """One typed column per declared key for every well-formed post message; a bad value nulls only its column."""
-    fields = {
-        f"{key}_json" if kind is js.JSON else key.removesuffix("_ms"): (key, kind) for key, kind in POST_KEYS.items()
-    }
-    parsed = js.parse_object(messages, "value", fields)
-    return parsed.where("well_formed").select("msg_offset", "appendedat", *fields)
+    fields = {key.removesuffix("_ms"): (key, kind) for key, kind in POST_KEYS.items()}
+    document = F.col("value").cast("string")
+    typed = [
+        js.as_json_text(F.col(name), document, key).alias(f"{name}_json") if kind is js.ANY else name
+        for name, (key, kind) in fields.items()
+    ]
+    return js.parse_object(messages, "value", fields).where("well_formed").select("msg_offset", "appendedat", *typed)
 
 
 def relay_quotes(feed: DataFrame, symbol: str = DEFAULT_SYMBOL) -> DataFrame:

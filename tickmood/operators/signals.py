@@ -10,7 +10,7 @@ from tickmood.functions.numbers import correlation
 from tickmood.functions.times import MINUTE
 from tickmood.operators.ordered import Series
 from tickmood.operators.stamps import scored_only
-from tickmood.operators.trend import ask_sums, mean_ask, pair_with_next
+from tickmood.operators.trend import ask_sums, direction_of_mean, mean_ask, pair_with_next
 
 
 def minute_votes(posts: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def lead_lag_correlation(posts: DataFrame, quotes: DataFrame, max_offset_minutes
     There is one row per offset; at a positive offset the posts come first. ``quotes`` are those of one symbol.
     """
     offsets = F.explode(F.sequence(F.lit(-max_offset_minutes), F.lit(max_offset_minutes))).alias("offset_minutes")
-    move = F.try_divide(mean_ask("next_"), mean_ask()) - 1
+    # The exact direction makes a tie a move of 0, and not one of floating-point noise that could be correlated.
+    move = direction_of_mean() * F.try_divide(F.abs(mean_ask("next_") - mean_ask()), mean_ask())
     moves = pair_with_next(ask_sums(quotes)).select("timestamp", move.alias("move")).dropna()
     correlations = (
         minute_votes(posts)

@@ -76,16 +76,20 @@ def pair_with_next(sums: DataFrame, by: Sequence[str] = (), width_minutes: Colum
     return filed.groupBy(*by, "timestamp").agg(*sides).dropna(subset=["quotes", "next_quotes"])
 
 
+def direction_of_mean() -> Column:
+    """For a row of ``pair_with_next``: 1 if the next mean is higher, -1 if it is lower and 0 if they are equal.
+
+    Cross-multiplied ticks decide exactly. Doubles decide only for prices too large to be counted in ticks.
+    """
+    remainder = F.greatest(F.abs("ask_remainder") / F.col("quotes"), F.abs("next_ask_remainder") / F.col("next_quotes"))
+    exact = F.try_subtract(F.try_multiply("next_ask_ticks", "quotes"), F.try_multiply("ask_ticks", "next_quotes"))
+    return F.signum(F.coalesce(F.when(remainder < 1 / TICKS_PER_UNIT, exact), mean_ask("next_") - mean_ask()))
+
+
 def trend_from_sums(sums: DataFrame, by: Sequence[str] = (), width_minutes: Column | int = 1) -> DataFrame:
     """Trend rows from sums. ``asktrend`` is true if the next bucket's mean is at least this one's."""
-    # Cross-multiplied ticks decide exactly. Doubles decide only for prices too large to be counted in ticks.
-    remainder = F.greatest(
-        F.abs("ask_remainder") / F.col("quotes"), F.abs("next_ask_remainder") / F.col("next_quotes")
-    )
-    exact = F.try_multiply("next_ask_ticks", "quotes") >= F.try_multiply("ask_ticks", "next_quotes")
-    holds_or_rises = F.coalesce(F.when(remainder < 1 / TICKS_PER_UNIT, exact), mean_ask("next_") >= mean_ask())
     return pair_with_next(sums, by, width_minutes).select(
-        *by, "timestamp", holds_or_rises.alias("asktrend"), mean_ask().alias("avgaskprice")
+        *by, "timestamp", (direction_of_mean() >= 0).alias("asktrend"), mean_ask().alias("avgaskprice")
     )
 
 

@@ -27,12 +27,13 @@ def word_statistics(labelled: DataFrame) -> DataFrame:
     up_share = labelled.agg(F.avg("label")).scalar()
     # In the sorted words a post's first use of a word is the one that differs from its neighbour. Counting those
     # needs no distinct count of posts, so the shuffle carries words and not uses.
-    uses = labelled.select("label", F.sort_array("words").alias("sorted")).select(
-        "label", "sorted", F.posexplode("sorted").alias("place", "word")
-    )
     first_use = ~F.col("word").eqNullSafe(F.get("sorted", F.col("place") - 1))
     return (
-        uses.select("word", "label", first_use.alias("first_use"))
+        labelled.select("label", F.sort_array("words").alias("sorted"))
+        # Before a plain explode Spark would test for empty arrays, and stem every post a second time to do so.
+        .select("*", F.posexplode_outer("sorted").alias("place", "word"))
+        .where(F.isnotnull("word"))
+        .select("word", "label", first_use.alias("first_use"))
         .groupBy("word")
         .agg(
             F.count("*").alias("occurrences"),

@@ -14,7 +14,7 @@ from tickmood.plans.workspace import Workspace
 from tickmood.streaming import ingest
 from tickmood.streaming.batches import DRAIN, finish
 from tickmood.streaming.health import batch_log
-from tickmood.streaming.replay import Replay
+from tickmood.streaming.replay import Replay, together
 from tickmood.streaming.service import LiveService
 
 ROLLOUT_AT = times.utc("2024-03-08 06:00")
@@ -68,8 +68,8 @@ def restart_with_model(spark: SparkSession, archive_dir: str, rollout_at: dateti
     """Roll out a first model: stop the unscored ingest at ``rollout_at``, install the model and resume."""
     work = Workspace(spark, archive_dir)
     replay = work.post_replay(order="appendedat")
-    for run, _ in enumerate(replay.split_at(rollout_at)):
-        if run == 1:
+    for part in replay.split_at(rollout_at):
+        if part == 1:
             work.install_archived_model()
         _drain_posts(work, replay)
     return work.store.posts.read().select(_msg_offset(), "timestamp", "prediction", "processedat")
@@ -81,7 +81,7 @@ def run_live_service(spark: SparkSession, archive_dir: str) -> DataFrame:
     work.install_archived_model()
     quotes, posts = work.quote_replay(), work.post_replay()
     service = _service(work, quotes, posts)
-    for _ in zip(quotes.in_parts(), posts.in_parts()):
+    for _ in together(spark, quotes.in_parts(), posts.in_parts()):
         service.drain()
     service.refresh(now=None)
 
@@ -104,9 +104,9 @@ def collect_train_resume(spark: SparkSession, archive_dir: str, train_at: dateti
     work = Workspace(spark, archive_dir)
     quotes, posts = work.quote_replay(order="appendedat"), work.post_replay(order="appendedat")
     service = _service(work, quotes, posts)
-    for run, _ in enumerate(zip(quotes.split_at(train_at), posts.split_at(train_at))):
+    for part in together(spark, quotes.split_at(train_at), posts.split_at(train_at)):
         service.drain()
-        if run == 0:
+        if part == 0:
             service.refresh(train_at)
             service.retrain()
     scored = F.col("prediction").isNotNull().alias("scored")
@@ -125,10 +125,10 @@ def retrain_while_scoring(
     quotes, posts = work.quote_replay(order="appendedat"), work.post_replay(order="appendedat")
     service = _service(work, quotes, posts, refresh_interval=None, follow_models=True, record_batches=True)
     with service.start():
-        for now, *_ in zip([*retrain_at, None], quotes.split_at(*retrain_at), posts.split_at(*retrain_at)):
+        for part in together(spark, quotes.split_at(*retrain_at), posts.split_at(*retrain_at)):
             service.catch_up()
-            if now is not None:
-                service.refresh(now)
+            if part < len(retrain_at):
+                service.refresh(retrain_at[part])
                 service.retrain()
     versions = batch_log(work.store, "posts").read().select("processedat", "model_version")
     attributed = join_lookup(work.store.posts.read(), versions, "processedat", how="left")

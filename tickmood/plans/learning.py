@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickmood.ml import model, training, validation
 from tickmood.ml.embedding import EMBEDDING_SEED, VECTOR_SIZE, Embedding, fit_embedding, word_counts
-from tickmood.ml.registry import save_embedding, save_model
+from tickmood.ml.registry import load_word_vectors, save_embedding, save_model
 from tickmood.operators.labels import training_rows
 from tickmood.plans.workspace import Workspace
 from tickmood.session import materialize
@@ -33,7 +33,8 @@ def fit_word_vectors(
     """Learn and save word vectors from the labelled posts, and list each word with its uses and vector."""
     work = Workspace(spark, archive_dir, model_location=model_location)
     posts = materialize(_labelled(work.archive).select("id", "words"))
-    saved = save_embedding(fit_embedding(posts, size, min_count, seed), work.model_location)
+    save_embedding(fit_embedding(posts, size, min_count, seed), work.model_location)
+    saved = load_word_vectors(spark, work.model_location)
     components = [F.col("vector")[axis].cast("double").alias(f"v{axis + 1}") for axis in range(size)]
     return word_counts(posts).join(saved, "word").select("word", "occurrences", *components)
 
@@ -52,7 +53,7 @@ def fit_classifier(spark: SparkSession, archive_dir: str, model_location: str |
     except training.UntrainableError:
         figures = [F.lit(None).cast("double")] * len(names)
     else:
-        classifier = model.fit_classifier(examples, embedding.size)
+        classifier = model.fit_classifier(examples)
         save_model(model.DirectionModel(embedding, classifier), work.model_location)
         figures = [F.lit(classifier.intercept), *map(F.lit, classifier.coefficients), F.avg(classifier.log_loss())]
     return examples.agg(F.count("*").alias("posts"), *(figure.alias(name) for name, figure in zip(names, figures)))

@@ -10,6 +10,7 @@ from tickmood.schemas import POSTS, QUOTES, SYMBOL_TREND
 from tickmood.streaming import tallies, unique, views
 from tickmood.streaming.batches import DRAIN, finish
 from tickmood.streaming.delay import MOVING_DELAYS, emit_moving_delays
+from tickmood.streaming.replay import together
 from tickmood.streaming.trend import LABELLED_POSTS, LabelStream, TrendStream
 
 
@@ -28,7 +29,7 @@ def stream_label_posts(spark: SparkSession, archive_dir: str, symbol: str = DEFA
     labelled = work.table(LABELLED_POSTS)
     labeller = LabelStream(labelled, work.table(SYMBOL_TREND), work.checkpoint, symbol)
     quotes, posts = work.quote_replay(order="appendedat"), work.post_replay(order="appendedat")
-    for _ in zip(quotes.in_parts(), posts.in_parts()):
+    for _ in together(spark, quotes.in_parts(), posts.in_parts()):
         finish(labeller.start(quotes.stream(), posts.stream(), DRAIN))
     labeller.close()
     return labelled.read().withColumnRenamed("id", "msg_offset")
@@ -56,7 +57,7 @@ def stream_message_rates(spark: SparkSession, archive_dir: str) -> DataFrame:
     table = work.table(views.MESSAGE_RATES)
     quotes = work.replay(QUOTES.name, work.archive.quotes(), order="id")
     posts = work.replay(POSTS.name, work.archive.posts(), order="id")
-    for _ in zip(quotes.in_parts(), posts.in_parts()):
+    for _ in together(spark, quotes.in_parts(), posts.in_parts()):
         finish(views.maintain(views.message_rates(quotes.stream(), posts.stream()), table, work.checkpoint, DRAIN))
     return table.read()
 

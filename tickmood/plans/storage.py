@@ -48,7 +48,7 @@ def write_time_partitioned_store(spark: SparkSession, archive_dir: str, store_di
     """
     work = Workspace(spark, archive_dir, store_dir)
     sources = [(QUOTES, work.archive.quotes()), (POSTS, work.archive.posts()), (TREND, work.archive.trend())]
-    tables = side_by_side(spark, (partial(work.table(spec).create().replace, rows) for spec, rows in sources))
+    tables = side_by_side(spark, (partial(work.table(spec).replace, rows) for spec, rows in sources))
     return reduce(DataFrame.unionByName, map(_daily_extent, tables))
 
 

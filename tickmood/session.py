@@ -28,6 +28,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The service's batches and refreshes together need more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Deduplication remembers every id, so its state belongs on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -35,16 +35,10 @@ def numbers(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
     return sorted(int(suffix) for suffix in suffixes(spark, folder, prefix) if suffix.isdigit())
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below ``folder``."""
-    file_system, location = _resolve(spark, folder)
-    return file_system.getContentSummary(location).getLength()
-
-
-def count(spark: SparkSession, pattern: str) -> int:
-    """The number of files that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return len(file_system.globStatus(location))
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself named and wrote in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -78,9 +78,11 @@ class ParquetTable(Table):
         self.path = f"{root.rstrip('/')}/{spec.name}"
 
     def create(self) -> "ParquetTable":
-        """Create the table unless it exists; refuse one that was created with other columns."""
+        """Create the table unless it exists. A folder with other content or other columns is refused."""
         schema_file, declared = f"{self.path}/_schema", self.spec.schema.simpleString()
         if not files.exists(self.spark, schema_file):
+            if not all(name.startswith((f"{_DAY}=", "_", ".")) for name in files.suffixes(self.spark, self.path, "")):
+                raise ValueError(f"{self.path} is not a table")
             files.write_text(self.spark, schema_file, declared)
         elif (found := files.read_text(self.spark, schema_file)) != declared:
             raise ValueError(f"{self.path} holds {found}, not {declared}")
@@ -90,9 +92,6 @@ class ParquetTable(Table):
         """The days that the table holds."""
         return files.suffixes(self.spark, self.path, f"{_DAY}=")
 
-    def folder_of(self, day: str) -> str:
-        return f"{self.path}/{_DAY}={day}"
-
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         days = self.days()
         if start is None and end is None:
@@ -105,7 +104,7 @@ class ParquetTable(Table):
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of exactly these days. Unlike a partition filter, this does not even list other days' files."""
-        folders = [self.folder_of(day) for day in sorted(set(days).intersection(self.days()))]
+        folders = [f"{self.path}/{_DAY}={day}" for day in sorted(set(days).intersection(self.days()))]
         if not folders:
             return empty_frame(self.spark, self.spec.schema)
         reader = self.spark.read.schema(StructType([*self.spec.schema, *columns(**{_DAY: STRING})]))
@@ -122,6 +121,7 @@ class ParquetTable(Table):
 
     def replace(self, rows: DataFrame) -> "ParquetTable":
         """Make ``rows``, which must not be read from this table, its whole content."""
+        self.create()
         writer = self._writer(self._clustered(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
         return self.create()

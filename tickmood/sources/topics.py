@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +39,19 @@ class Topic(Protocol):
         """A writer that does the same for a stream; the caller adds the checkpoint and starts it."""
 
 
-def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port...]/name``; any other location is a folder."""
+def open_topic(address: str) -> Topic:
+    """The topic at ``kafka://host:port[,host:port...]/name``; any other address is a folder.
+
+    Options of Spark's source may follow as in a URL, for example ``?maxOffsetsPerTrigger=1000000``.
+    """
+    location, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
     if not location.startswith(_KAFKA_SCHEME):
-        return FolderTopic(location)
+        return FolderTopic(location, options)
     servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {location}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, options)
 
 
 def stream_folder(

@@ -1,5 +1,7 @@
 """Running a function on each micro-batch so that a restart neither loses nor doubles its effects."""
 
+import uuid
+from collections import deque
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -79,34 +81,45 @@ def finish(*queries: StreamingQuery) -> None:
 class Handover:
     """Rows that each batch leaves for the next, kept as Parquet beside the query's checkpoint.
 
-    Unlike keyed state they stay a DataFrame, so a busy key is not tied to one task. Batches write to two folders in
-    turn, which leaves a repeated batch the same input that it had the first time.
+    Unlike keyed state they stay a DataFrame, so a busy key is not tied to one task. Every batch writes a new folder,
+    which leaves a repeated batch the same input that it had the first time.
     """
 
-    _MARK = "_batch-"
+    _COMPLETE = "_complete"
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark = spark
-        self._slots = (f"{folder}/even", f"{folder}/odd")
+        self._folder = folder
         self._schema = schema
+        self._written: deque[tuple[int, str]] = deque()
 
     def received(self, batch: Batch) -> DataFrame:
         """What the batch before ``batch`` left."""
-        return self._left_by(batch.number - 1)
+        return self._read(self._stored()[batch.number - 1] if batch.number else None)
 
     def leave(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Store ``rows`` for the next batch and return them as stored."""
-        slot = self._slots[batch.number % 2]
-        rows.select(self._schema.names).to(self._schema).write.mode("overwrite").parquet(slot)
-        files.write_text(self._spark, f"{slot}/{self._MARK}{batch.number}", "")
-        return self._left_by(batch.number)
+        path = f"{self._folder}/batch-{batch.number}-{uuid.uuid4().hex}"
+        rows.select(self._schema.names).to(self._schema).write.parquet(path)
+        files.write_text(self._spark, f"{path}/{self._COMPLETE}", "")
+        self._written.append((batch.number, path))
+        while self._written[0][0] < batch.number - 1:
+            files.remove_own_folder(self._spark, self._written.popleft()[1])
+        return self._read(path)
 
     def remaining(self) -> DataFrame:
         """What the last batch left, for use after the query has ended."""
-        written = [number for slot in self._slots for number in files.numbers(self._spark, slot, self._MARK)]
-        return self._left_by(max(written, default=-1))
-
-    def _left_by(self, number: int) -> DataFrame:
-        if number < 0:
-            return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._slots[number % 2])
+        stored = self._stored()
+        return self._read(stored[max(stored)] if stored else None)
+
+    def _stored(self) -> dict[int, str]:
+        """The completely written folders by batch number."""
+        paths = {name: f"{self._folder}/batch-{name}" for name in files.suffixes(self._spark, self._folder, "batch-")}
+        return {
+            int(name.split("-")[0]): path
+            for name, path in paths.items()
+            if files.exists(self._spark, f"{path}/{self._COMPLETE}")
+        }
+
+    def _read(self, path: str | None) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(path) if path else empty_frame(self._spark, self._schema)

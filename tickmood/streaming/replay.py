@@ -3,17 +3,21 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
+from functools import cached_property, partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.functions import times
 from tickmood.schemas import TIMESTAMP
+from tickmood.session import side_by_side
 from tickmood.sources.topics import FolderTopic, stream_folder
 from tickmood.streaming.batches import finish
 
+# A part becomes one micro-batch, which is cached, so its size follows the size of the cluster.
+_MOST_ROWS_PER_CORE = 2_000_000
 _FEWEST_ROWS_PER_FILE = 2_500
 
 
@@ -27,7 +31,9 @@ class Replay:
     def __init__(self, archived: DataFrame, folder: str, order: str = "msg_offset"):
         self._archived = archived
         self._folder = folder
-        self._position = F.unix_micros(order) if archived.schema[order].dataType == TIMESTAMP else F.col(order)
+        self._order = order
+        self._spark = archived.sparkSession
+        self._cores = self._spark.sparkContext.defaultParallelism
 
     @property
     def topic(self) -> FolderTopic:
@@ -36,23 +42,25 @@ class Replay:
 
     def stream(self) -> DataFrame:
         """The rows as they are delivered."""
-        return stream_folder(self._archived.sparkSession, self._folder, self._archived.schema)
+        return stream_folder(self._spark, self._folder, self._archived.schema)
 
-    def in_parts(self, parts: int = 2) -> Iterator[None]:
-        """Deliver all rows in ``parts`` of similar size, pausing after each."""
+    def in_parts(self, at_least: int = 2) -> Iterator[int]:
+        """Deliver all rows in parts of similar size, yielding the number of each once it has arrived."""
+        parts = max(at_least, 2, math.ceil(self._rows / (_MOST_ROWS_PER_CORE * self._cores)))
+        by_time = self._archived.schema[self._order].dataType == TIMESTAMP
+        position = F.unix_micros(self._order) if by_time else F.col(self._order)
         shares = [part / parts for part in range(1, parts)]
-        cuts = self._archived.agg(F.percentile_approx(self._position, shares, 100)).first()[0] if shares else []
-        return self._deliveries(cuts or [0] * len(shares))
+        cuts = self._archived.agg(F.percentile_approx(position, shares, 50 * parts)).first()[0] or [0] * len(shares)
+        return self._deliveries([F.timestamp_micros(F.lit(cut)) if by_time else F.lit(cut) for cut in cuts])
 
-    def split_at(self, *moments: datetime) -> Iterator[None]:
-        """Deliver all rows, ordered by a time column, pausing just before each of ``moments`` and at the end."""
-        return self._deliveries([times.micros(times.utc(moment) - times.EPOCH) for moment in moments])
+    def split_at(self, *moments: datetime) -> Iterator[int]:
+        """Like ``in_parts`` for rows that are ordered by a time, with a new part starting at each of ``moments``."""
+        return self._deliveries([times.instant(moment) for moment in moments])
 
-    def as_backlog(self, parts: int) -> FolderTopic:
-        """Deliver all rows at once, to a topic that hands them out in about ``parts`` batches."""
-        for _ in self.in_parts(parts):
-            pass
-        delivered_files = len(self.topic.read(self._archived.sparkSession).inputFiles())
+    def as_backlog(self, batches: int) -> FolderTopic:
+        """Deliver all rows at once, to a topic that hands them out in about ``batches`` batches, or more."""
+        parts = len(list(self.in_parts(batches)))
+        delivered_files = len(self.topic.read(self._spark).inputFiles())
         return FolderTopic(self._folder, {"maxFilesPerTrigger": str(math.ceil(delivered_files / parts))})
 
     def run(self, start: Callable[[DataFrame], StreamingQuery], parts: int = 2) -> None:
@@ -60,15 +68,24 @@ class Replay:
         for _ in self.in_parts(parts):
             finish(start(self.stream()))
 
-    def _deliveries(self, cuts: Sequence[int]) -> Iterator[None]:
+    @cached_property
+    def _rows(self) -> int:
+        return self._archived.count()
+
+    def _deliveries(self, cuts: Sequence[Column]) -> Iterator[int]:
         # Files small enough that every core gets one, even if the archive is a single file that cannot be split.
-        files_wanted = (len(cuts) + 1) * self._archived.sparkSession.sparkContext.defaultParallelism
-        rows_per_file = max(math.ceil(self._archived.count() / files_wanted), _FEWEST_ROWS_PER_FILE)
-        for low, high in pairwise([None, *cuts, None]):
+        rows_per_file = max(math.ceil(self._rows / ((len(cuts) + 1) * self._cores)), _FEWEST_ROWS_PER_FILE)
+        for number, (low, high) in enumerate(pairwise([None, *cuts, None])):
             part = self._archived
             if low is not None:
-                part = part.where(self._position >= low)
+                part = part.where(F.col(self._order) >= low)
             if high is not None:
-                part = part.where(self._position < high)
+                part = part.where(F.col(self._order) < high)
             part.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(self._folder)
-            yield
+            yield number
+
+
+def together(spark: SparkSession, *deliveries: Iterator[int]) -> Iterator[int]:
+    """Advance several replays in step until all have ended, yielding the number of each step."""
+    while (number := max(side_by_side(spark, (partial(next, parts, -1) for parts in deliveries)))) >= 0:
+        yield number
