@@ -61,6 +61,25 @@ def test_running_service_refreshes_trains_and_starts_scoring_by_itself(spark, to
     assert tuples(store.posts.read().dropna(subset="prediction"), "id", "prediction") == [(500, True)]
 
 
+def test_refresh_closes_no_minute_that_is_still_in_the_backlog(spark, topics, tmp_path, monkeypatch):
+    backlog = FolderTopic(str(tmp_path / "backlog"), {"maxFilesPerTrigger": "1"})
+    for asks in ({"10:00": 5, "10:01": 5, "10:02": 9}, {"10:02:30": 0, "10:03": 1}):
+        rows = [message(quote_json(at(clock), a=ask), at(clock)) for clock, ask in asks.items()]
+        backlog.publish(frame(spark, MESSAGE, rows).coalesce(1))
+    store = Store(spark, str(tmp_path / "store"))
+    append = store.quotes.append
+
+    def append_second_batch_after_a_refresh(rows):
+        if store.quotes.days():
+            eventually(store.trend.days)
+        append(rows)
+
+    monkeypatch.setattr(store.quotes, "append", append_second_batch_after_a_refresh)
+    with LiveService(backlog, topics[1], store, str(tmp_path / "checkpoint"), refresh_interval=SECOND).start():
+        eventually(lambda: store.trend.read().count() == 3)
+    assert [up for _, up in tuples(store.trend.read(), "timestamp", "asktrend")] == [True, False, False]
+
+
 def test_a_failed_ingest_stops_the_whole_service(spark, topics, tmp_path):
     Path(topics[0].path, "damaged.parquet").write_text("made up to be unreadable")
     service = LiveService(*topics, Store(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))

@@ -4,15 +4,13 @@ A row's ``processedat`` is fixed when its batch is planned, so the delay on the
 scoring and writing. The delays here run from a message's arrival to the end of the write.
 """
 
-from pyspark.sql import functions as F
-
 from tickmood.functions import times
 from tickmood.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, TableSpec, columns
 from tickmood.session import local_frame
 from tickmood.sources.store import Store
 from tickmood.sources.tables import Table
 from tickmood.sources.topics import Topic
-from tickmood.streaming.batches import Batch
+from tickmood.streaming.ingest import Receipt
 
 _LOG_COLUMNS = columns(
     feed=STRING,
@@ -43,28 +41,21 @@ class BatchRecorder:
         self._feed = feed
         self._topic = topic
 
-    def __call__(self, batch: Batch, model_version: int | None) -> None:
-        stored_at = times.wall_clock()
-        delay = times.as_seconds(times.micros_between("arrivedat", times.instant(stored_at)))
-        summary = batch.rows.agg(
-            F.count("*").alias("messages"),
-            F.count("reason").alias("rejected"),
-            F.unix_micros(F.max("processedat")).alias("planned"),
-            F.unix_micros(F.max("appendedat")).alias("newest"),
-            F.avg(delay).alias("mean_delay"),
-            F.max(delay).alias("max_delay"),
-        ).first()
-        if not summary.messages:
-            return
-        spark, planned_at = self._log.spark, times.from_micros(summary.planned)
+    def __call__(self, receipt: Receipt) -> None:
+        spark, stored_at = self._log.spark, times.wall_clock()
+        duration = max(stored_at - receipt.processed_at, times.MICROSECOND)
         entry = {
-            **summary.asDict(),
             "feed": self._feed,
-            "batch_id": batch.number,
-            "processedat": planned_at,
+            "batch_id": receipt.batch.number,
+            "processedat": receipt.processed_at,
             "storedat": stored_at,
-            "rows_per_second": summary.messages / max(stored_at - planned_at, times.MICROSECOND).total_seconds(),
-            "backlog": self._topic.read(spark, after=times.from_micros(summary.newest)).count(),
-            "model_version": model_version,
+            "messages": receipt.messages,
+            "rejected": receipt.rejected,
+            "rows_per_second": receipt.messages / duration.total_seconds(),
+            "backlog": self._topic.read(spark, after=receipt.last_appended).count(),
+            "mean_delay": (stored_at - max(receipt.mean_arrival, receipt.first_arrival)).total_seconds(),
+            "max_delay": (stored_at - receipt.first_arrival).total_seconds(),
+            "model_version": receipt.model_version,
         }
-        batch.append(self._log, local_frame(spark, [[entry[name] for name in _LOG_COLUMNS.names]], _LOG_COLUMNS))
+        row = [entry[name] for name in _LOG_COLUMNS.names]
+        receipt.batch.append(self._log, local_frame(spark, [row], _LOG_COLUMNS))

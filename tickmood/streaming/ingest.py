@@ -1,29 +1,47 @@
 """From the two topics into the store. A bad message goes to a quarantine table and never stops a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickmood.functions import times
 from tickmood.ml.model import DirectionModel
 from tickmood.operators.messages import accepted, decode_posts, decode_quotes, rejected
 from tickmood.operators.stamps import stamp_processed, unscored
 from tickmood.sources.store import Store
+from tickmood.sources.tables import Table
 from tickmood.sources.topics import Topic
 from tickmood.streaming.batches import LIVE, Batch, Trigger, start_batches
 
-# Called when a batch is safely stored, with the version of the model that scored it, if any did.
-BatchListener = Callable[[Batch, int | None], None]
+
+@dataclass(frozen=True)
+class Receipt:
+    """What an ingest tells its listeners about a batch that it has stored."""
+
+    batch: Batch
+    model_version: int | None
+    messages: int
+    rejected: int
+    processed_at: datetime
+    last_appended: datetime
+    first_arrival: datetime
+    mean_arrival: datetime
+
+
+Listeners = Sequence[Callable[[Receipt], None]]
 
 
 def ingest_quotes(
-    source: Topic, store: Store, checkpoint: str, trigger: Trigger = LIVE, listener: BatchListener | None = None
+    source: Topic, store: Store, checkpoint: str, trigger: Trigger = LIVE, listeners: Listeners = ()
 ) -> StreamingQuery:
     """Store every valid quote of ``source``, stamped with the clock time of its batch."""
 
     def write(batch: Batch) -> None:
-        batch.append_each({store.quotes: accepted(batch.rows), store.rejected_quotes: rejected(batch.rows)})
-        if listener:
-            listener(batch, None)
+        _store(batch, accepted(batch.rows), store.quotes, store.rejected_quotes, listeners)
 
     decoded = decode_quotes(source.stream(store.spark)).drop("update_id")
     return start_batches(stamp_processed(decoded), write, checkpoint, trigger)
@@ -35,7 +53,7 @@ def ingest_posts(
     checkpoint: str,
     model_source: Callable[[], DirectionModel | None],
     trigger: Trigger = LIVE,
-    listener: BatchListener | None = None,
+    listeners: Listeners = (),
 ) -> StreamingQuery:
     """Store every valid post of ``source`` with its predicted direction.
 
@@ -44,10 +62,28 @@ def ingest_posts(
 
     def write(batch: Batch) -> None:
         model, posts = model_source(), accepted(batch.rows)
-        posts = model.score(posts) if model else unscored(posts)
-        batch.append_each({store.posts: posts, store.rejected_posts: rejected(batch.rows)})
-        if listener:
-            listener(batch, model.version if model else None)
+        posts, version = (model.score(posts), model.version) if model else (unscored(posts), None)
+        _store(batch, posts, store.posts, store.rejected_posts, listeners, version)
 
     decoded = decode_posts(source.stream(store.spark)).drop("post_id")
     return start_batches(stamp_processed(decoded), write, checkpoint, trigger)
+
+
+def _store(
+    batch: Batch, valid: DataFrame, table: Table, quarantine: Table, listeners: Listeners, version: int | None = None
+) -> None:
+    # This pass also fills the batch's cache, so that the two writes do not both decode it.
+    messages, rejects, *moments = batch.rows.agg(
+        F.count("*"),
+        F.count("reason"),
+        F.max(F.unix_micros("processedat")),
+        F.max(F.unix_micros("appendedat")),
+        F.min(F.unix_micros("arrivedat")),
+        F.avg(F.unix_micros("arrivedat")).cast("long"),
+    ).first()
+    if not messages:
+        return
+    batch.append_each({table: valid, quarantine: rejected(batch.rows)} if rejects else {table: valid})
+    receipt = Receipt(batch, version, messages, rejects, *map(times.from_micros, moments))
+    for listener in listeners:
+        listener(receipt)

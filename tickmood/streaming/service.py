@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +17,7 @@ from tickmood.sources.store import Store
 from tickmood.sources.topics import Topic
 from tickmood.streaming.batches import DRAIN, LIVE, Trigger, every, finish, start_batches
 from tickmood.streaming.health import BatchRecorder
-from tickmood.streaming.ingest import ingest_posts, ingest_quotes
+from tickmood.streaming.ingest import Receipt, ingest_posts, ingest_quotes
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +43,7 @@ class LiveService:
     record_batches: bool = False
     _ingests: list[StreamingQuery] = field(default_factory=list, init=False)
     _timers: list[StreamingQuery] = field(default_factory=list, init=False)
+    _quotes_stored_until: datetime | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
         if self.retrain_interval and not self.model_location:
@@ -52,7 +54,7 @@ class LiveService:
         try:
             self._start_ingests(trigger)
             if self.refresh_interval:
-                self._repeat("refresh", self.refresh_interval, lambda: self.refresh(times.wall_clock()))
+                self._repeat("refresh", self.refresh_interval, partial(self._refresh_behind, self._ingests[0]))
             if self.retrain_interval:
                 self._repeat("retrain", self.retrain_interval, self.retrain)
         except BaseException:
@@ -107,15 +109,25 @@ class LiveService:
 
     def _start_ingests(self, trigger: Trigger) -> None:
         store = self.store.create()
-        recorder = self._recorder("quotes", self.quote_topic)
-        self._ingests.append(ingest_quotes(self.quote_topic, store, f"{self.checkpoint}/quotes", trigger, recorder))
+        listeners = [self._note_progress, *self._recorders("quotes", self.quote_topic)]
+        self._ingests.append(ingest_quotes(self.quote_topic, store, f"{self.checkpoint}/quotes", trigger, listeners))
 
         models = ModelSource(store.spark, self.model_location, follow=self.follow_models or bool(self.retrain_interval))
-        checkpoint, recorder = f"{self.checkpoint}/posts", self._recorder("posts", self.post_topic)
-        self._ingests.append(ingest_posts(self.post_topic, store, checkpoint, models, trigger, recorder))
+        checkpoint, listeners = f"{self.checkpoint}/posts", self._recorders("posts", self.post_topic)
+        self._ingests.append(ingest_posts(self.post_topic, store, checkpoint, models, trigger, listeners))
 
-    def _recorder(self, feed: str, topic: Topic) -> BatchRecorder | None:
-        return BatchRecorder(self.store, feed, topic) if self.record_batches else None
+    def _recorders(self, feed: str, topic: Topic) -> list[BatchRecorder]:
+        return [BatchRecorder(self.store, feed, topic)] if self.record_batches else []
+
+    def _note_progress(self, receipt: Receipt) -> None:
+        self._quotes_stored_until = receipt.last_appended
+
+    def _refresh_behind(self, quote_ingest: StreamingQuery) -> None:
+        """Refresh by the wall clock, but close no minute that the ingest is still catching up with."""
+        if quote_ingest.lastProgress is not None and not quote_ingest.status["isDataAvailable"]:
+            self.refresh(times.wall_clock())
+        elif self._quotes_stored_until is not None:
+            self.refresh(min(times.wall_clock(), self._quotes_stored_until))
 
     def _repeat(self, name: str, interval: timedelta, work: Callable[[], object]) -> None:
         """Run ``work`` as a streaming query of ticks, so that it is timed, watched and stopped like the ingests."""
