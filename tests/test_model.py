@@ -14,7 +14,7 @@ from tickmood.functions.times import DAY, MINUTE
 from tickmood.ml.cleaner import TextCleaner
 from tickmood.ml.embedding import Embedding, fit_embedding
 from tickmood.ml.model import Classifier, DirectionModel, fit_classifier
-from tickmood.ml.registry import ModelSource, load_model, read_model, save_model
+from tickmood.ml.registry import ModelSource, load_model, load_word_vectors, read_model, save_model
 from tickmood.ml.training import UntrainableError, train
 from tickmood.ml.validation import tune, walk_forward
 from tickmood.operators.evaluation import exact_auc, roc_table
@@ -101,9 +101,10 @@ def test_separable_classes_give_a_loss_near_zero(spark):
     assert examples.agg(F.avg(fit_classifier(examples).log_loss())).first()[0] < 0.001
 
 
-def test_refitted_classifier_is_optimal_and_saved(spark, sample, tmp_path):
-    (report,) = records(learning.fit_classifier(spark, sample, str(tmp_path)))
-    examples = text.embed_posts(spark, sample).join(text.label_posts(spark, sample), "id")
+@pytest.mark.parametrize("archive_dir", ["sample", "awkward"], indirect=True)
+def test_refitted_classifier_is_optimal_and_saved(spark, archive_dir, tmp_path):
+    (report,) = records(learning.fit_classifier(spark, archive_dir, str(tmp_path)))
+    examples = text.embed_posts(spark, archive_dir).join(text.label_posts(spark, archive_dir), "id")
     numbers = np.array(tuples(examples, "f1", "f2", "f3", "label"))
     assert report["posts"] == len(numbers)
     assert report["log_loss"] == pytest.approx(least_log_loss(numbers[:, :3], numbers[:, 3]), abs=1e-9)
@@ -140,22 +141,29 @@ def test_one_post_of_each_label_is_enough_to_train(spark):
     assert tuples(train(posts, seed=seed).model.score_words(posts), "id", "prediction") == [(1, True), (2, False)]
 
 
-def test_training_report_covers_all_labelled_posts(spark, sample):
-    report = {row.pop("split_name"): row for row in records(learning.train_direction_model(spark, sample))}
+@pytest.mark.parametrize("archive_dir, least_auc", [("sample", 0.6), ("awkward", 0.0)], indirect=["archive_dir"])
+def test_training_report_covers_all_labelled_posts(spark, archive_dir, least_auc):
+    report = {row.pop("split_name"): row for row in records(learning.train_direction_model(spark, archive_dir))}
     sizes = {name: row["tp"] + row["fp"] + row["tn"] + row["fn"] for name, row in report.items()}
-    assert sizes["all"] == sizes["train"] + sizes["test"] == len(run_sql(sample, text_sql.LABELLED_POSTS))
-    assert 0.25 < sizes["test"] / sizes["all"] < 0.35
-    assert report["test"]["auc"] > 0.6
-    assert {row["vocabulary"] for row in report.values()} == {len(run_sql(sample, text_sql.WORD_STATISTICS))}
+    assert sizes["all"] == sizes["train"] + sizes["test"] == len(run_sql(archive_dir, text_sql.LABELLED_POSTS))
+    assert sizes["all"] < 1000 or 0.25 < sizes["test"] / sizes["all"] < 0.35
+    assert report["test"]["auc"] > least_auc
+    assert {row["vocabulary"] for row in report.values()} == {len(run_sql(archive_dir, text_sql.WORD_STATISTICS))}
 
 
-def test_every_word_gets_a_finite_vector(spark, sample):
-    rows = tuples(learning.fit_word_vectors(spark, sample))
-    expected = sorted((row["word"], row["occurrences"]) for row in run_sql(sample, text_sql.WORD_STATISTICS))
+def test_every_word_gets_a_finite_vector(spark, archive_dir):
+    rows = tuples(learning.fit_word_vectors(spark, archive_dir))
+    expected = sorted((row["word"], row["occurrences"]) for row in run_sql(archive_dir, text_sql.WORD_STATISTICS))
     assert [row[:2] for row in rows] == expected
     assert np.isfinite([row[2:] for row in rows]).all()
 
 
+def test_new_word_vectors_replace_the_earlier_ones(spark, awkward, tmp_path):
+    for size in (2, 4):
+        learning.fit_word_vectors(spark, awkward, size=size, model_location=str(tmp_path))
+    assert {len(vector) for _, vector in tuples(load_word_vectors(spark, str(tmp_path)))} == {4}
+
+
 def test_holdout_ignores_partitioning_and_is_near_thirty_percent(spark, sample):
     split = tuples(text.holdout_split(spark, sample))
     archive = Archive(spark, sample)

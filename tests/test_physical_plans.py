@@ -40,7 +40,9 @@ def test_no_job_pairs_all_rows(spark, sample, plan, job):
 @pytest.mark.parametrize("decode", [decode_quotes, decode_posts])
 def test_messages_are_parsed_and_converted_once(spark, sample, plan, decode):
     physical = plan(accepted(decode(Archive(spark, sample).quote_messages())).where("timestamp < appendedat"))
-    assert physical.count("from_json(") == physical.count("regexp_extract(") == 1
+    # The second parse takes the error column, which is set for damaged messages only.
+    assert physical.count("from_json(") == 2
+    assert physical.count('concat({"_items"') == physical.count("regexp_extract(") == 1
     assert "Exchange" not in physical
 
 

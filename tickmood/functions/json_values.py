@@ -12,6 +12,7 @@ from tickmood.functions.numbers import fixed_point_text, is_finite
 _END_OF_YEAR_9999 = 253_402_300_800
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_KEYS = StructType()
 # A key could hide from a search of the text behind escapes like this.
 _ESCAPED_LETTER = r"\\u00[4-7]"
 _DECIMAL = r"^\s*+[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d{1,4})?\s*+\z"
@@ -82,22 +83,27 @@ def parse_object(rows: DataFrame, payload: str, fields: Mapping[str, tuple[str,
     """
     declared = StructType([StructField(key, kind.declared) for key, kind in fields.values()])
     # The parser stops at the end of the first value. Inside an envelope, anything after it becomes an error.
-    envelope = F.from_json(
-        F.concat(F.lit('{"_items":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}")),
-        StructType([StructField("_items", ArrayType(declared)), StructField("_error", StringType())]),
-        {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": "_error"},
-    )
-    well_formed = "coalesce(_error IS NULL AND size(_items) = 2 AND get(_items, 0) IS NOT NULL, false)"
-    parsed = rows.select("*", F.inline_outer(F.array(envelope))).select(
-        *rows.columns,
-        F.expr(well_formed).alias("well_formed"),
-        F.inline_outer(F.expr(f"if({well_formed}, slice(_items, 1, 1), NULL)")).alias(*fields),
+    wrapped = F.concat(F.lit('{"_items":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}"))
+    holds_one_object = F.expr("size(_items) <=> 2 AND get(_items, 0) IS NOT NULL")
+    # A value that no variant can hold is an error too. Parsing again without any tells it from bad syntax.
+    bad_syntax = F.isnotnull("_error") & _open_envelope(F.col("_error"), _NO_KEYS)["_error"].isNotNull()
+    parsed = (
+        rows.select("*", F.inline_outer(F.array(_open_envelope(wrapped, declared))))
+        .withColumn("well_formed", holds_one_object & ~bad_syntax)
+        .select("*", F.inline_outer(F.expr("if(well_formed, slice(_items, 1, 1), NULL)")).alias(*fields))
+        .drop("_items", "_error")
     )
     values = {name: (F.col(name), kind) for name, (_, kind) in fields.items()}
     converted = computed_once(parsed, {name: kind.converted(value) for name, (value, kind) in values.items()})
     return converted.withColumns({name: kind.checked(value) for name, (value, kind) in values.items() if kind.checked})
 
 
+def _open_envelope(text: Column, declared: StructType) -> Column:
+    """The envelope's ``_items``, and its text again as ``_error`` if anything could not be read."""
+    schema = StructType([StructField("_items", ArrayType(declared)), StructField("_error", StringType())])
+    return F.from_json(text, schema, {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": "_error"})
+
+
 def as_json_text(text: Column, document: Column, key: str) -> Column:
     """Turn the ``text`` that ``ANY`` read from ``key`` into JSON, by giving a string its quotation marks back.
 

@@ -1,7 +1,7 @@
 """Message topics, on a Kafka broker or in a folder.
 
 A message has a unique ``msg_offset``, the time ``appendedat`` at which the topic took it, and a binary ``value``.
-Streams also carry ``arrivedat``, when it became readable here; the two times differ when history is replayed.
+``arrivedat`` is when it became readable here; the two times differ when history is replayed.
 """
 
 from collections.abc import Mapping
@@ -30,7 +30,7 @@ class Topic(Protocol):
         """All messages as a stream, from the earliest or from where the query's checkpoint says."""
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
-        """The messages that the topic holds now, or only those appended later than ``after``."""
+        """The messages that the topic holds now, or only those that arrived later than ``after``."""
 
     def publish(self, messages: DataFrame) -> None:
         """Append each ``value`` as one message without a key."""
@@ -70,11 +70,10 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        messages = stream_folder(spark, self.path, MESSAGE, self.options)
-        return messages.select("*", F.col("_metadata.file_modification_time").alias("arrivedat"))
+        return self._with_arrival(stream_folder(spark, self.path, MESSAGE, self.options))
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
-        return _appended_after(spark.read.schema(MESSAGE).parquet(self.path), after)
+        return _arrived_after(self._with_arrival(spark.read.schema(MESSAGE).parquet(self.path)), after)
 
     def publish(self, messages: DataFrame) -> None:
         messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
@@ -82,6 +81,10 @@ class FolderTopic:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select(MESSAGE.names).writeStream.format("parquet").option("path", self.path)
 
+    @staticmethod
+    def _with_arrival(messages: DataFrame) -> DataFrame:
+        return messages.select("*", F.col("_metadata.file_modification_time").alias("arrivedat"))
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -93,15 +96,14 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         settings = self._settings(subscribe=self.name, startingOffsets="earliest")
-        records = spark.readStream.format("kafka").options(**settings).load()
-        return from_kafka_records(records).withColumn("arrivedat", F.col("appendedat"))
+        return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
         settings = self._settings(subscribe=self.name)
         if after is not None:
             settings["startingTimestamp"] = str(times.micros(times.utc(after) - times.EPOCH) // 1000)
             settings["startingOffsetsByTimestampStrategy"] = "latest"
-        return _appended_after(from_kafka_records(spark.read.format("kafka").options(**settings).load()), after)
+        return _arrived_after(from_kafka_records(spark.read.format("kafka").options(**settings).load()), after)
 
     def publish(self, messages: DataFrame) -> None:
         messages.select("value").write.format("kafka").options(**self._settings(topic=self.name)).save()
@@ -116,8 +118,8 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Offsets count per partition, so the partition goes into the low bits."""
     offset = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
-    return records.select(offset.alias("msg_offset"), F.col("timestamp").alias("appendedat"), "value")
+    return records.select(offset, "timestamp", "value", "timestamp").toDF(*MESSAGE.names, "arrivedat")
 
 
-def _appended_after(messages: DataFrame, after: datetime | None) -> DataFrame:
-    return messages if after is None else messages.where(F.col("appendedat") > times.instant(after))
+def _arrived_after(messages: DataFrame, after: datetime | None) -> DataFrame:
+    return messages if after is None else messages.where(F.col("arrivedat") > times.instant(after))

@@ -52,7 +52,7 @@ class BatchRecorder:
             "messages": receipt.messages,
             "rejected": receipt.rejected,
             "rows_per_second": receipt.messages / duration.total_seconds(),
-            "backlog": self._topic.read(spark, after=receipt.last_appended).count(),
+            "backlog": self._topic.read(spark, after=receipt.last_arrival).count(),
             "mean_delay": (stored_at - max(receipt.mean_arrival, receipt.first_arrival)).total_seconds(),
             "max_delay": (stored_at - receipt.first_arrival).total_seconds(),
             "model_version": receipt.model_version,

@@ -30,6 +30,7 @@ class Receipt:
     last_appended: datetime
     first_arrival: datetime
     mean_arrival: datetime
+    last_arrival: datetime
 
 
 Listeners = Sequence[Callable[[Receipt], None]]
@@ -80,6 +81,7 @@ def _store(
         F.max(F.unix_micros("appendedat")),
         F.min(F.unix_micros("arrivedat")),
         F.avg(F.unix_micros("arrivedat")).cast("long"),
+        F.max(F.unix_micros("arrivedat")),
     ).first()
     if not messages:
         return
