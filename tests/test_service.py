@@ -80,6 +80,17 @@ def test_refresh_closes_no_minute_that_is_still_in_the_backlog(spark, topics, tm
     assert [up for _, up in tuples(store.trend.read(), "timestamp", "asktrend")] == [True, False, False]
 
 
+def test_service_fills_a_database(spark, topics, tmp_path):
+    topics[0].publish(frame(spark, MESSAGE, [message(None, msg_offset=900)]))
+    store = Store(spark, f"jdbc:derby:memory:{tmp_path.name};create=true")
+    service = LiveService(*topics, store, str(tmp_path / "checkpoint"))
+    for _ in range(2):
+        service.drain()
+        service.refresh(at("10:15"))
+    tables = (store.quotes, store.posts, store.trend, store.rejected_quotes)
+    assert [table.read().count() for table in tables] == [20, 100, 14, 1]
+
+
 def test_a_failed_ingest_stops_the_whole_service(spark, topics, tmp_path):
     Path(topics[0].path, "damaged.parquet").write_text("made up to be unreadable")
     service = LiveService(*topics, Store(spark, str(tmp_path / "store")), str(tmp_path / "checkpoint"))

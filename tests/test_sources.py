@@ -7,6 +7,7 @@ from tests.builders import at, messages, post, post_json, posts, quote, quote_js
 from tests.compare import tuples
 from tickmood.jobs import recovery
 from tickmood.ml.registry import read_model
+from tickmood.plans.feeds import publish_quote_feed
 from tickmood.plans.storage import write_time_partitioned_store
 from tickmood.schemas import LONG, POSTS, QUOTES
 from tickmood.sources.archive import Archive
@@ -132,6 +133,11 @@ def test_replay_and_backfill_leave_stored_posts_alone(spark, tmp_path, empty):
     assert tuples(store.posts.read(), "id", "prediction", "processedat") == [(-1, True, None), (1, False, at("10:01"))]
 
 
+def test_an_archived_topic_may_be_a_folder_of_files(spark, tmp_path):
+    messages(spark, *[quote_json()] * 5).repartition(3).write.parquet(str(tmp_path / "quote_messages.parquet"))
+    assert publish_quote_feed(spark, f"{tmp_path}/").count() == 5
+
+
 def test_locations_name_brokers_or_folders():
     assert open_topic("kafka://one:9092,two:9092/quotes") == KafkaTopic("one:9092,two:9092", "quotes")
     assert open_topic("hdfs:///topics/quotes") == FolderTopic("hdfs:///topics/quotes")

@@ -5,6 +5,7 @@ rows are cut into evenly sized *slices* of the order instead, and only a little
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,8 +53,10 @@ class Series:
         inputs = self._sliced.withColumns({name: argument for name, (_, argument) in aggregates.items()})
         combined = {name: function(F.col(name)) for name, (function, _) in aggregates.items()}
         per_slice = inputs.groupBy("_slice").agg(*(column.alias(name) for name, column in combined.items()))
-        before = {name: column.over(_earlier_slices()) for name, column in combined.items()}
-        seeds = per_slice.withColumns({**before, "_earlier": F.count("*").over(_earlier_slices())})
+        # This window holds one summary row per slice, so no more rows than there are shuffle partitions.
+        earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        before = {name: column.over(earlier_slices) for name, column in combined.items()}
+        seeds = per_slice.withColumns({**before, "_earlier": F.count("*").over(earlier_slices)})
         seeds = seeds.where(F.col("_earlier") > 0).drop("_earlier")
 
         frame = Window.partitionBy("_slice").orderBy(F.asc_nulls_first("_row"))
@@ -68,11 +71,10 @@ class Series:
 
     def numbered(self, name: str) -> DataFrame:
         """Add each row's position in the series, counting from 0."""
-        sizes = self._sliced.groupBy("_slice").count()
-        starts = sizes.select("_slice", F.coalesce(F.sum("count").over(_earlier_slices()), F.lit(0)).alias("_start"))
-        # One row per slice, so there are no more than shuffle partitions.
-        placed = self._sliced.join(F.broadcast(starts), "_slice")
-        return placed.select(*self._columns, (F.col("_start") + F.col("_row")).alias(name))
+        sizes = dict(self._sliced.groupBy("_slice").count().collect())
+        starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+        start_of_slice = F.expr(f"array({', '.join(map(str, starts))})[_slice]")
+        return self._sliced.select(*self._columns, (start_of_slice + F.col("_row")).alias(name))
 
     def moving_mean(self, name: str, value: str, frame_rows: int, by: Sequence[str] = ()) -> DataFrame:
         """Add the mean of the integer column ``value`` over the last ``frame_rows`` rows, and sort by the series.
@@ -103,8 +105,3 @@ class Series:
             .orderBy("_block", *by, "_position")
             .select(*self._columns, name)
         )
-
-
-def _earlier_slices():
-    """A frame over one summary row per slice, so its size is bounded by the number of shuffle partitions."""
-    return Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

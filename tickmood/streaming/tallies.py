@@ -19,7 +19,7 @@ from tickmood.operators.lookup import join_lookup
 from tickmood.operators.messages import accepted, decode_posts
 from tickmood.operators.signals import sliding_votes
 from tickmood.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, columns
-from tickmood.session import cached
+from tickmood.session import cached, materialize
 from tickmood.sources.tables import ParquetTable
 from tickmood.streaming.batches import LIVE, Batch, Trigger, start_batches
 
@@ -46,7 +46,7 @@ def _add_to_stored(batch: Batch, table: ParquetTable, increments: DataFrame) ->
 
     The stored row stays available as the struct ``old``.
     """
-    key = list(table.spec.key)
+    key, increments = list(table.spec.key), materialize(increments)
     stored = table.read_days(table.days_of(increments)).select(*key, F.struct("*").alias("old"))
     totals = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in increments.drop(*key).columns}
     return (
@@ -67,9 +67,8 @@ def maintain_sliding_signal(
     """Keep the share of posts that predict a rise, for windows of ``length`` that start every minute."""
 
     def update(batch: Batch) -> None:
-        with cached(sliding_votes(model.score(batch.rows), length)) as votes:
-            totals = _add_to_stored(batch, table, votes)
-            table.upsert(totals.withColumn("up_share", F.col("up_posts") / F.col("posts")))
+        totals = _add_to_stored(batch, table, sliding_votes(model.score(batch.rows), length))
+        table.upsert(totals.withColumn("up_share", F.col("up_posts") / F.col("posts")))
 
     posts = accepted(decode_posts(messages)).select("id", "timestamp", "text")
     return start_batches(posts, update, checkpoint, trigger)
@@ -84,33 +83,38 @@ def maintain_token_summaries(
     It is dropped when both together are at most ``error`` times the hour's uses. No count is therefore too low by
     more than that, and an hour keeps on the order of ``1 / error`` counters whatever its vocabulary.
     """
-    allowed_miss = F.floor(F.col("token_count") * error)
-    earlier_miss = F.floor(F.coalesce("old.token_count", F.lit(0)) * error)
 
     def update(batch: Batch) -> None:
         uses = batch.rows.select("timestamp", F.explode(clean_tokens("text")).alias("token"))
         with cached(uses.groupBy("timestamp", "token").agg(F.count("*").alias("counted"))) as counts:
-            increments = counts.groupBy("timestamp").agg(F.sum("counted").alias("token_count"))
-            with cached(_add_to_stored(batch, table, increments)) as hours:
-                merged = (
-                    counts.unionByName(hours.select("timestamp", F.inline("old.counters")), allowMissingColumns=True)
-                    .groupBy("timestamp", "token")
-                    .agg(F.sum("counted").alias("counted"), F.max("missed").alias("missed"))
-                )
-                limits = hours.select("timestamp", earlier_miss.alias("earlier_miss"), allowed_miss.alias("allowed"))
-                counters = (
-                    join_lookup(merged, limits, "timestamp")
-                    .withColumn("missed", F.coalesce("missed", "earlier_miss"))
-                    .where(F.col("counted") + F.col("missed") > F.col("allowed"))
-                    .groupBy("timestamp")
-                    .agg(F.collect_list(F.struct("token", "counted", "missed")).alias("counters"))
-                )
-                table.upsert(hours.drop("old").join(counters, "timestamp", "left"))
+            hours = _add_to_stored(batch, table, counts.groupBy("timestamp").agg(F.sum("counted").alias("token_count")))
+            table.upsert(hours.drop("old").join(_surviving_counters(counts, hours, error), "timestamp", "left"))
 
     posts = accepted(decode_posts(messages)).select(times.bucket_start("timestamp", HOUR).alias("timestamp"), "text")
     return start_batches(posts, update, checkpoint, trigger)
 
 
+def _surviving_counters(counts: DataFrame, hours: DataFrame, error: float) -> DataFrame:
+    """Merge a batch's exact ``counts`` into the counters of its ``hours``; only those that are kept are gathered."""
+    limits = hours.select(
+        "timestamp",
+        F.floor(F.coalesce("old.token_count", F.lit(0)) * error).alias("earlier_limit"),
+        F.floor(F.col("token_count") * error).alias("limit"),
+    )
+    merged = (
+        counts.unionByName(hours.select("timestamp", F.inline("old.counters")), allowMissingColumns=True)
+        .groupBy("timestamp", "token")
+        .agg(F.sum("counted").alias("counted"), F.max("missed").alias("missed"))
+    )
+    return (
+        join_lookup(merged, limits, "timestamp")
+        .withColumn("missed", F.coalesce("missed", "earlier_limit"))
+        .where(F.col("counted") + F.col("missed") > F.col("limit"))
+        .groupBy("timestamp")
+        .agg(F.collect_list(F.struct("token", "counted", "missed")).alias("counters"))
+    )
+
+
 def frequent_tokens(summaries: DataFrame, share: float = 0.01) -> DataFrame:
     """Every token that may make up ``share`` of its hour's uses, with an ``estimate`` of its own."""
     return (
