@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.archives import write_archive
 from tests.builders import at, frame, message, post_json, quote_json
 from tests.compare import records, run_sql, tuples
 from tickmood import cli
@@ -108,16 +109,19 @@ def test_life_cycle_scores_exactly_the_posts_after_training(spark, sample):
     assert hit_rate(sample, posts) > 0.6
 
 
-def test_life_cycle_goes_on_when_there_is_nothing_to_learn(spark, empty):
-    assert ingest.collect_train_resume(spark, empty).isEmpty()
+def test_life_cycle_goes_on_unscored_when_there_is_nothing_to_learn(spark, tmp_path):
+    rows = [message(post_json(), ingest.ROLLOUT_AT + offset * MINUTE, msg_offset=offset) for offset in (-1, 0, 1)]
+    stored = ingest.collect_train_resume(spark, write_archive(tmp_path, post_messages=rows))
+    assert tuples(stored, "scored", "prediction") == [(False, None)] * 3
 
 
-def test_each_post_is_scored_by_the_newest_model_of_its_time(spark, sample):
+def test_each_third_of_the_posts_is_scored_by_a_newer_model(spark, sample):
     posts, appended = records(ingest.retrain_while_scoring(spark, sample)), appended_times(spark, sample)
     assert len(posts) == len(run_sql(sample, ingest_sql.UNSCORED_POSTS))
-    for row in posts:
-        assert (row["model_version"] or 0) == sum(appended[row["msg_offset"]] >= when for when in ingest.RETRAIN_AT)
-        assert (row["model_version"] is None) == (row["prediction"] is None)
+    versions = [row["model_version"] or 0 for row in sorted(posts, key=lambda row: appended[row["msg_offset"]])]
+    assert versions == sorted(versions)
+    assert [versions.count(version) / len(posts) for version in range(3)] == pytest.approx([1 / 3] * 3, abs=0.02)
+    assert all((row["model_version"] is None) == (row["prediction"] is None) for row in posts)
     assert hit_rate(sample, posts) > 0.6
 
 

@@ -100,6 +100,8 @@ def test_trend_rows_appear_once_the_grace_period_is_over(spark, tmp_path):
         trend.close()
     expected = [(at("10:00"), False), (at("10:01"), True), (at("10:02"), False)]
     assert tuples(table.read(), "timestamp", "asktrend") == expected
+    with pytest.raises(StreamingQueryException, match="was closed"):
+        after(("10:09", 1, "10:09"))
 
 
 def test_posts_wait_for_a_lagging_quote_stream(spark, tmp_path):

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
 from tickmood.functions.numbers import fixed_point_text, is_finite
 
@@ -30,10 +30,6 @@ class Kind:
     checked: Callable[[Column], Column] | None = None
 
 
-def _if_type(json_type: str, spark_type: str) -> Callable[[Column], Column]:
-    return lambda value: F.when(F.schema_of_variant(value) == json_type, value.cast(spark_type))
-
-
 def _double(text: Column) -> Column:
     # The cast alone would also accept Java's spellings, such as "1f" and "0x1p3".
     return F.when(~text.rlike("[dDfFxX]"), text.try_cast("double"))
@@ -48,8 +44,8 @@ def _timestamp(units_per_second: int) -> Callable[[Column], Column]:
 
 
 # Values that must have a certain JSON type.
-STRING = Kind(VariantType(), _if_type("STRING", "string"))
-BARE_LONG = Kind(VariantType(), _if_type("BIGINT", "long"))
+STRING = Kind(VariantType(), lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
+BARE_LONG = Kind(LongType(), lambda number: number)
 
 # Values that may be quoted or not. Epoch seconds never pass through a double, which would blur the microseconds.
 LONG = Kind(StringType(), lambda text: text.try_cast("long"))
@@ -85,7 +81,7 @@ def parse_object(rows: DataFrame, payload: str, fields: Mapping[str, tuple[str,
     # The parser stops at the end of the first value. Inside an envelope, anything after it becomes an error.
     wrapped = F.concat(F.lit('{"_items":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}"))
     holds_one_object = F.expr("size(_items) <=> 2 AND get(_items, 0) IS NOT NULL")
-    # A value that no variant can hold is an error too. Parsing again without any tells it from bad syntax.
+    # A value that does not fit its declared type is an error too. Parsing again without keys tells it from bad syntax.
     bad_syntax = F.isnotnull("_error") & _open_envelope(F.col("_error"), _NO_KEYS)["_error"].isNotNull()
     parsed = (
         rows.select("*", F.inline_outer(F.array(_open_envelope(wrapped, declared))))

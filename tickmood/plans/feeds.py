@@ -11,7 +11,7 @@ from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL, POST_G
 from tickmood.operators.stamps import stamp_processed, unscored
 from tickmood.plans.workspace import Workspace
 from tickmood.schemas import TableSpec
-from tickmood.session import cached
+from tickmood.session import cached, on_all_cores
 from tickmood.sources.archive import POST_TOPIC, QUOTE_TOPIC, Archive
 from tickmood.sources.tables import Table
 from tickmood.sources.topics import FolderTopic, Topic
@@ -61,7 +61,7 @@ def export_quotes_as_messages(spark: SparkSession, archive_dir: str, target: Top
     """Publish the stored quotes in the wire format, to replay history elsewhere, and read the messages back."""
     work = Workspace(spark, archive_dir)
     topic = _target(work, target)
-    topic.publish(messages.encode_quotes(work.archive.quotes()))
+    topic.publish(messages.encode_quotes(on_all_cores(work.archive.quotes(), "id")))
     return messages.quote_wire_fields(topic.read(spark))
 
 
@@ -75,21 +75,22 @@ def _sort_out(decoded: DataFrame, table: Table, quarantine: Table) -> DataFrame:
 def quarantine_quote_messages(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load the valid quote messages into the quote table, and return the quarantine with each other's reason."""
     work = Workspace(spark, archive_dir)
-    decoded = stamp_processed(messages.decode_quotes(work.archive.quote_messages()))
+    decoded = stamp_processed(messages.decode_quotes(work.archive.messages_to_decode(QUOTE_TOPIC)))
     return _sort_out(decoded, work.store.quotes, work.store.rejected_quotes)
 
 
 def quarantine_post_messages(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Load the valid post messages into the post table, and return the quarantine with each other's reason."""
     work = Workspace(spark, archive_dir)
-    decoded = unscored(messages.decode_posts(work.archive.post_messages()))
+    decoded = unscored(messages.decode_posts(work.archive.messages_to_decode(POST_TOPIC)))
     return _sort_out(decoded, work.store.posts, work.store.rejected_posts)
 
 
 def feed_quality_by_hour(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Per feed and hour, the messages that are unusable, repeated or badly timed, to notice a failing feed client."""
     archive = Archive(spark, archive_dir)
-    quotes, posts = messages.decode_quotes(archive.quote_messages()), messages.decode_posts(archive.post_messages())
+    quotes = messages.decode_quotes(archive.messages_to_decode(QUOTE_TOPIC))
+    posts = messages.decode_posts(archive.messages_to_decode(POST_TOPIC))
     return feed_quality(quotes, "quotes", messages.QUOTE_IDENTITY, QUOTE_GRACE).unionByName(
         feed_quality(posts, "posts", messages.POST_IDENTITY, POST_GRACE)
     )
@@ -98,7 +99,7 @@ def feed_quality_by_hour(spark: SparkSession, archive_dir: str) -> DataFrame:
 def decode_post_fields(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Archive all 29 declared fields of each post message in a typed table, for questions that nobody has yet."""
     work = Workspace(spark, archive_dir)
-    decoded = messages.decode_all_post_fields(work.archive.post_messages())
+    decoded = messages.decode_all_post_fields(work.archive.messages_to_decode(POST_TOPIC))
     table = work.table(TableSpec("post_fields", decoded.schema, key=("appendedat", "msg_offset"), time="appendedat"))
     table.append(decoded)
     return table.read().drop("appendedat")

@@ -1,6 +1,5 @@
 """The ingests and the live service, run over the archived topics."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,6 @@ from tickmood.streaming.replay import Replay, together
 from tickmood.streaming.service import LiveService
 
 ROLLOUT_AT = times.utc("2024-03-08 06:00")
-RETRAIN_AT = (times.utc("2024-03-08 02:00"), times.utc("2024-03-08 06:00"))
 
 
 def _msg_offset() -> Column:
@@ -113,10 +111,8 @@ def collect_train_resume(spark: SparkSession, archive_dir: str, train_at: dateti
     return work.store.posts.read().select(_msg_offset(), "timestamp", scored, "prediction")
 
 
-def retrain_while_scoring(
-    spark: SparkSession, archive_dir: str, retrain_at: Sequence[datetime] = RETRAIN_AT
-) -> DataFrame:
-    """Retrain from the growing store at each of ``retrain_at``, while both ingests keep running.
+def retrain_while_scoring(spark: SparkSession, archive_dir: str, retrainings: int = 2) -> DataFrame:
+    """Retrain from the growing store after each equal share of the posts, while both ingests keep running.
 
     Returns every post with its prediction and the ``model_version`` that made it; both are null until the first
     model exists.
@@ -124,6 +120,7 @@ def retrain_while_scoring(
     work = Workspace(spark, archive_dir)
     quotes, posts = work.quote_replay(order="appendedat"), work.post_replay(order="appendedat")
     service = _service(work, quotes, posts, refresh_interval=None, follow_models=True, record_batches=True)
+    retrain_at = posts.cut_points(retrainings + 1)
     with service.start():
         for part in together(spark, quotes.split_at(*retrain_at), posts.split_at(*retrain_at)):
             service.catch_up()

@@ -17,7 +17,7 @@ from tickmood.operators.trend import of_symbol
 from tickmood.plans.workspace import Workspace
 from tickmood.schemas import POSTS, QUOTES, TREND
 from tickmood.session import is_single_process, side_by_side
-from tickmood.sources.archive import Archive
+from tickmood.sources.archive import POST_TOPIC, QUOTE_TOPIC, Archive
 from tickmood.sources.database import DatabaseTable
 from tickmood.sources.tables import Table
 
@@ -97,7 +97,7 @@ def replay_quotes_into_store(spark: SparkSession, archive_dir: str) -> DataFrame
     """Recover from a lost checkpoint: replay the whole quote topic and insert only the quotes that are missing."""
     work = Workspace(spark, archive_dir)
     work.table(QUOTES).replace(work.archive.quotes())
-    inserted = recovery.replay_quotes(work.archive.quote_messages(), work.store)
+    inserted = recovery.replay_quotes(work.archive.messages_to_decode(QUOTE_TOPIC), work.store)
     return inserted.select("msg_offset", "timestamp", *QUOTE_NUMBERS, "symbol")
 
 
@@ -105,7 +105,7 @@ def replay_posts_into_store(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Recover from a lost checkpoint: replay the whole post topic and insert only the posts that are missing."""
     work = Workspace(spark, archive_dir)
     work.table(POSTS).replace(work.archive.posts())
-    inserted = recovery.replay_posts(work.archive.post_messages(), work.store)
+    inserted = recovery.replay_posts(work.archive.messages_to_decode(POST_TOPIC), work.store)
     return inserted.select("msg_offset", "timestamp", "receivedat", "text")
 
 

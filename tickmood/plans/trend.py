@@ -12,7 +12,7 @@ from tickmood.operators.messages import DEFAULT_SYMBOL, accepted, decode_quotes
 from tickmood.operators.trend import priced_quotes
 from tickmood.plans.workspace import Workspace
 from tickmood.schemas import SYMBOL_TREND, TIMESTAMP, TREND
-from tickmood.sources.archive import Archive
+from tickmood.sources.archive import QUOTE_TOPIC, Archive
 
 REFRESH_AT = times.utc("2024-03-07 23:58:20")
 SCHEDULE = tuple(times.utc(f"2024-03-{day:02d} 00:00:30") for day in (5, 6, 7, 8))
@@ -93,7 +93,7 @@ def grace_period_effect(
     spark: SparkSession, archive_dir: str, graces_in_seconds: Sequence[int] = (1, 10, 60, 600, 3600)
 ) -> DataFrame:
     """How many quotes, trend rows and right flags each grace period would cost the streaming trend, to choose one."""
-    quotes = accepted(decode_quotes(Archive(spark, archive_dir).quote_messages()))
+    quotes = accepted(decode_quotes(Archive(spark, archive_dir).messages_to_decode(QUOTE_TOPIC)))
     return prices.grace_period_effect(quotes, graces_in_seconds)
 
 

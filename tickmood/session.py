@@ -94,6 +94,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share a scan among all cores before costly work on each row. One with more splits than cores stays as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, unique_key)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
     """Run independent actions at the same time, so that one's idle cores serve the others, and return their results."""
     with ThreadPoolExecutor(at_once) as pool:

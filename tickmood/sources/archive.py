@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickmood.schemas import MESSAGE, MODEL_WEIGHTS, POSTS, QUOTES, TREND, WORD_VECTOR
+from tickmood.session import on_all_cores
 
 QUOTE_TOPIC = "quote_messages"
 POST_TOPIC = "post_messages"
@@ -33,6 +34,10 @@ class Archive:
     def post_messages(self) -> DataFrame:
         return self._read(POST_TOPIC, MESSAGE)
 
+    def messages_to_decode(self, topic: str) -> DataFrame:
+        """An archived topic for a batch job. Decoding costs far more than reading, so a small one is shared out."""
+        return on_all_cores(self._read(topic, MESSAGE), "msg_offset")
+
     def word_vectors(self) -> DataFrame:
         return self._read("word_vectors", WORD_VECTOR)
 

@@ -1,12 +1,12 @@
 """Feeding archived rows to a streaming job in their original order, a part at a time."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import cached_property, partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,18 +44,32 @@ class Replay:
         """The rows as they are delivered."""
         return stream_folder(self._spark, self._folder, self._archived.schema)
 
-    def in_parts(self, at_least: int = 2) -> Iterator[int]:
-        """Deliver all rows in parts of similar size, yielding the number of each once it has arrived."""
-        parts = max(at_least, 2, math.ceil(self._rows / (_MOST_ROWS_PER_CORE * self._cores)))
+    def cut_points(self, parts: int) -> list[int | datetime]:
+        """The values of the order column that divide the rows into ``parts``, two or more, of similar size."""
         by_time = self._archived.schema[self._order].dataType == TIMESTAMP
         position = F.unix_micros(self._order) if by_time else F.col(self._order)
         shares = [part / parts for part in range(1, parts)]
         cuts = self._archived.agg(F.percentile_approx(position, shares, 50 * parts)).first()[0] or [0] * len(shares)
-        return self._deliveries([F.timestamp_micros(F.lit(cut)) if by_time else F.lit(cut) for cut in cuts])
+        return list(map(times.from_micros, cuts)) if by_time else cuts
+
+    def split_at(self, *cuts: int | datetime) -> Iterator[int]:
+        """Deliver all rows, starting a new part at each of ``cuts``, and yield each part's number once it is there."""
+        bounds = [times.instant(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts]
+        # Files small enough that every core gets one, even if the archive is a single file that cannot be split.
+        rows_per_file = max(math.ceil(self._rows / ((len(cuts) + 1) * self._cores)), _FEWEST_ROWS_PER_FILE)
+        for number, (low, high) in enumerate(pairwise([None, *bounds, None])):
+            part = self._archived
+            if low is not None:
+                part = part.where(F.col(self._order) >= low)
+            if high is not None:
+                part = part.where(F.col(self._order) < high)
+            part.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(self._folder)
+            yield number
 
-    def split_at(self, *moments: datetime) -> Iterator[int]:
-        """Like ``in_parts`` for rows that are ordered by a time, with a new part starting at each of ``moments``."""
-        return self._deliveries([times.instant(moment) for moment in moments])
+    def in_parts(self, at_least: int = 2) -> Iterator[int]:
+        """Like ``split_at``, with parts of similar size."""
+        parts = max(at_least, math.ceil(self._rows / (_MOST_ROWS_PER_CORE * self._cores)))
+        yield from self.split_at(*self.cut_points(parts))
 
     def as_backlog(self, batches: int) -> FolderTopic:
         """Deliver all rows at once, to a topic that hands them out in about ``batches`` batches, or more."""
@@ -72,18 +86,6 @@ class Replay:
     def _rows(self) -> int:
         return self._archived.count()
 
-    def _deliveries(self, cuts: Sequence[Column]) -> Iterator[int]:
-        # Files small enough that every core gets one, even if the archive is a single file that cannot be split.
-        rows_per_file = max(math.ceil(self._rows / ((len(cuts) + 1) * self._cores)), _FEWEST_ROWS_PER_FILE)
-        for number, (low, high) in enumerate(pairwise([None, *cuts, None])):
-            part = self._archived
-            if low is not None:
-                part = part.where(F.col(self._order) >= low)
-            if high is not None:
-                part = part.where(F.col(self._order) < high)
-            part.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(self._folder)
-            yield number
-
 
 def together(spark: SparkSession, *deliveries: Iterator[int]) -> Iterator[int]:
     """Advance several replays in step until all have ended, yielding the number of each step."""

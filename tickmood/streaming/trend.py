@@ -24,6 +24,7 @@ from tickmood.operators.messages import (
 )
 from tickmood.operators.trend import added_sums, ask_sums, trend_from_sums
 from tickmood.schemas import DOUBLE, INT, LONG, STRING, TICK_SUM, TIMESTAMP, TableSpec, columns
+from tickmood.sources import files
 from tickmood.sources.tables import Table
 from tickmood.streaming.batches import LIVE, Batch, Handover, Trigger, start_batches
 
@@ -54,6 +55,7 @@ class TrendStream:
     def __init__(self, table: Table, checkpoint: str, grace: timedelta = QUOTE_GRACE):
         self.table = table
         self._checkpoint = checkpoint
+        self._closed_mark = f"{checkpoint}/closed"
         self._grace = grace
         self._sums = Handover(table.spark, f"{checkpoint}/recent_minutes", _RECENT_SUMS)
 
@@ -68,6 +70,8 @@ class TrendStream:
 
     def advance(self, batch: Batch, quotes: DataFrame) -> datetime:
         """Take in a batch's quotes and append the rows that are now final. Returns the first minute that is not."""
+        if files.exists(self.table.spark, self._closed_mark):
+            raise RuntimeError("this stream was closed, and its last minutes cannot be revised")
         clock = F.max("appendedat").alias("appendedat")
         earlier = self._sums.received(batch)
         was_unsettled = self._first_unsettled(earlier)
@@ -82,6 +86,7 @@ class TrendStream:
 
     def close(self) -> None:
         """Write the remaining minutes, once the stream has ended for good."""
+        files.make_folder(self.table.spark, self._closed_mark)
         sums = self._sums.remaining()
         self.table.append_missing(trend_from_sums(sums.where(_from(self._first_unsettled(sums))), by=["symbol"]))
 
