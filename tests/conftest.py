@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -11,24 +12,22 @@ from tickmood.session import build_session
 def spark(tmp_path_factory):
     """One session for all tests. Its time zone is far from UTC, because no result may depend on that setting."""
     scratch = tmp_path_factory.mktemp("spark")
-    derby_log = f"-Dderby.stream.error.file={scratch}/derby.log"
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Full JIT compilation would take more CPU time than the tests' short jobs win back.
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_log}",
-            "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-            # The tests write many tiny files, whose checksum files would take longer than the work itself.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-        },
-    )
+    test_settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        # Full JIT compilation would take more CPU time than the tests' short jobs win back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.ui.showConsoleProgress": "false",
+        # The tests write many tiny files, whose checksum files would take longer than the work itself.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
+    # Started elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with chdir(scratch):
+        session = build_session("tests", test_settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -19,6 +19,8 @@ from tickmood.functions import times
 from tickmood.schemas import MESSAGE
 from tickmood.sources import files
 
+KAFKA_FORMAT = "kafka"
+
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 
@@ -96,20 +98,20 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         settings = self._settings(subscribe=self.name, startingOffsets="earliest")
-        return from_kafka_records(spark.readStream.format("kafka").options(**settings).load())
+        return from_kafka_records(spark.readStream.format(KAFKA_FORMAT).options(**settings).load())
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
         settings = self._settings(subscribe=self.name)
         if after is not None:
             settings["startingTimestamp"] = str(times.micros(times.utc(after) - times.EPOCH) // 1000)
             settings["startingOffsetsByTimestampStrategy"] = "latest"
-        return _arrived_after(from_kafka_records(spark.read.format("kafka").options(**settings).load()), after)
+        return _arrived_after(from_kafka_records(spark.read.format(KAFKA_FORMAT).options(**settings).load()), after)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select("value").write.format("kafka").options(**self._settings(topic=self.name)).save()
+        messages.select("value").write.save(format=KAFKA_FORMAT, mode="append", **self._settings(topic=self.name))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.select("value").writeStream.format("kafka").options(**self._settings(topic=self.name))
+        return messages.select("value").writeStream.format(KAFKA_FORMAT).options(**self._settings(topic=self.name))
 
     def _settings(self, **settings: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **settings, **self.options}
