@@ -79,6 +79,7 @@ def test_refresh_closes_no_minute_that_is_still_in_the_backlog(spark, topics, tm
     with LiveService(backlog, topics[1], store, str(tmp_path / "checkpoint"), refresh_interval=SECOND).start():
         eventually(lambda: store.trend.read().count() == 3)
     assert [up for _, up in tuples(store.trend.read(), "timestamp", "asktrend")] == [True, False, False]
+    assert len(set(tuples(store.trend.read(), "id"))) == 3
 
 
 def test_service_fills_a_database(spark, topics, tmp_path):

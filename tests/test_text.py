@@ -85,7 +85,7 @@ def test_a_very_long_text_is_cleaned_to_its_end(spark):
 def test_keywords_match_whole_words(spark):
     expected = {
         "#Bitcoin, $BTC and bitcoin's": ["bitcoin", "btc"],
-        "bitcoins bitcoin2x bitcoin_zuvo ébitcoin bitcoin比": [],
+        "bitcoins bitcoin2x bitcoin_zuvo ébitcoin İbitcoin bitcoin比": [],
         "🚀BTC up": ["btc"],
     }
     matches = texts(spark, expected).select("text", matched_terms("text", ["BTC", "bitcoin"]))

@@ -32,7 +32,7 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-_WORD_CHARACTER = r"\p{L}\p{N}_"
+_BETWEEN_WORDS = r"[^ \p{L}\p{N}_]+"
 
 
 def lower_case(text: Column | str) -> Column:
@@ -86,4 +86,6 @@ def matched_terms(text: Column | str, terms: Iterable[str]) -> Column:
     wanted = sorted({term.lower() for term in terms})
     if not wanted or not all(re.fullmatch(r"\w+", term) for term in wanted):
         raise ValueError(f"expected one or more single words to track, got {wanted}")
-    return F.array_intersect(F.lit(wanted), F.split(lower_case(text), f"[^{_WORD_CHARACTER}]+"))
+    # The words are found first, because lower-casing can put a combining mark into one.
+    words = F.split(lower_case(F.regexp_replace(text, _BETWEEN_WORDS, " ")), " ")
+    return F.array_intersect(F.lit(wanted), words)

@@ -17,14 +17,19 @@ RangeReader = Callable[[datetime | None, datetime | None], DataFrame]
 
 
 def refresh_trend(
-    trend: Table, read_quotes: RangeReader, now: datetime | None, symbol: str = DEFAULT_SYMBOL
+    trend: Table,
+    read_quotes: RangeReader,
+    now: datetime | None,
+    symbol: str = DEFAULT_SYMBOL,
+    last_appended: datetime | None = None,
 ) -> DataFrame:
     """Append the minutes after the table's latest that have closed by ``now``, and return them.
 
     Only the quotes of those minutes are read, through ``read_quotes(start, end)``. The stored table alone says where
     to resume, so no minute is stored twice, whatever became of earlier runs. Without a clock all minutes are closed.
+    The table's only writer can pass the minute that it ``last_appended``, to skip the rows before it.
     """
-    stored = trend.read()
+    stored = trend.read(start=last_appended)
     quotes = priced_quotes(read_quotes(*pending_range(latest_minute(stored), now)), symbol)
     fresh = with_unused_ids(materialize(minute_trend(quotes)), times.bucket_number("timestamp"), stored)
     trend.append(fresh.withColumn("run_at", times.instant(now)))

@@ -20,6 +20,7 @@ from tickmood.operators.ordered import Series
 from tickmood.schemas import DOUBLE, INT, WORD_VECTOR, columns
 from tickmood.session import empty_frame, materialize
 
+# The default skip-gram settings: numbers per word, words on either side, and seed.
 VECTOR_SIZE = 3
 CONTEXT_WINDOW = 5
 EMBEDDING_SEED = 1

@@ -16,6 +16,7 @@ from tickmood.ml.embedding import Embedding
 from tickmood.schemas import DOUBLE, MODEL_WEIGHTS
 from tickmood.session import local_frame
 
+# The most steps that the logistic regression's solver may take.
 MAX_ITERATIONS = 1000
 
 # Variation below this is an artefact of floating-point arithmetic, which the solver would blow up into a feature.

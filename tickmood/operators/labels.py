@@ -8,6 +8,7 @@ from tickmood.functions.text import stemmed_words
 from tickmood.operators.lookup import join_lookup
 from tickmood.operators.trend import latest_minute
 
+# The seed of the hold-out split, and the share of posts that it draws for training.
 HOLDOUT_SEED = 1287638
 TRAIN_SHARE = 0.7
 

@@ -14,6 +14,7 @@ from tickmood.functions.numbers import is_finite, price_text
 from tickmood.functions.text import matched_terms
 from tickmood.schemas import MAX_SYMBOL_LENGTH
 
+# The instrument and the words that are tracked unless others are named.
 DEFAULT_SYMBOL = "BTCUSDT"
 DEFAULT_KEYWORDS = ("bitcoin",)
 

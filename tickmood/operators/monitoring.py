@@ -15,6 +15,7 @@ from tickmood.functions.numbers import correlation
 from tickmood.functions.times import HOUR, MINUTE, SECOND, as_seconds
 from tickmood.operators.ordered import Series
 
+# The number of rows over which the dashboard averages each feed's delay.
 QUOTE_DELAY_FRAME = 91
 POST_DELAY_FRAME = 10
 

@@ -17,7 +17,8 @@ Aggregate = tuple[Callable[[Column], Column], Column]
 
 # monotonically_increasing_id() numbers the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1
-_BLOCK_ROWS = 10_000
+# With its borrowed rows, a block stays under the 4,096 rows that a window buffers without its spilling sorter.
+_BLOCK_ROWS = 4_000
 
 
 class Series:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions import times
@@ -63,36 +63,31 @@ def grace_period_effect(quotes: DataFrame, graces_in_seconds: Sequence[int]) ->
     ``late_quotes`` are ignored. Of the ``trend_rows`` that all quotes give, ``missing_rows`` would not be written
     and ``wrong_flags`` would point the other way. Quotes are summed once per class of lateness, not once per period.
     """
-    graces = F.lit(sorted(set(graces_in_seconds)))
-    lag = times.as_seconds(times.micros_between("timestamp", "appendedat"))
-    periods_missed = sum((lag > grace).cast("int") for grace in set(graces_in_seconds))
-    sums = materialize(
-        ask_sums(quotes.withColumn("missed", periods_missed), by=["symbol", "missed"])
-        # The period after the last one stands for waiting for ever.
-        .withColumn("period", F.explode(F.sequence("missed", F.size(graces))))
-        .groupBy("symbol", "period", "timestamp")
-        .agg(*added_sums())
-    )
-    counts_and_flags = sums.select("symbol", "period", "timestamp", "quotes").unionByName(
-        trend_from_sums(sums, by=["symbol", "period"]), allowMissingColumns=True
-    )
+    graces = sorted(set(graces_in_seconds))
+    each_period = F.posexplode(F.lit(graces)).alias("period", "grace_seconds")
+    # One more period, which no quote misses, stands for waiting for ever.
+    endless = len(graces)
 
-    def by_period(name: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(F.isnotnull(name), F.struct("period", name)))).alias(name)
+    lag = times.as_seconds(times.micros_between("timestamp", "appendedat"))
+    periods_missed = sum((lag > grace).cast("int") for grace in graces)
+    classes = materialize(ask_sums(quotes.withColumn("missed", periods_missed), by=["symbol", "missed"]))
+    ignored = F.when(F.col("missed") > F.col("period"), F.col("quotes")).otherwise(0)
+    late = classes.select("*", each_period).groupBy("grace_seconds").agg(F.sum(ignored).alias("late_quotes"))
 
-    minutes = counts_and_flags.groupBy("symbol", "timestamp").agg(by_period("quotes"), by_period("asktrend"))
-    counted, flag = (F.col(name)[F.col("period")] for name in ("quotes", "asktrend"))
-    all_counted, final_flag = (F.col(name)[F.size(graces)] for name in ("quotes", "asktrend"))
-    return (
-        minutes.select("*", F.posexplode(graces).alias("period", "grace_seconds"))
+    counted = classes.withColumn("period", F.explode(F.sequence("missed", F.lit(endless))))
+    flags = trend_from_sums(counted.groupBy("symbol", "period", "timestamp").agg(*added_sums()), ["symbol", "period"])
+    losses = (
+        flags.where(F.col("period") == endless)
+        .select("symbol", "timestamp", F.col("asktrend").alias("final"), each_period)
+        .join(flags, ["symbol", "period", "timestamp"], "left")
         .groupBy("grace_seconds")
         .agg(
-            F.sum(all_counted - F.coalesce(counted, F.lit(0))).alias("late_quotes"),
-            F.count(final_flag).alias("trend_rows"),
-            (F.count(final_flag) - F.count(flag)).alias("missing_rows"),
-            F.count_if(flag != final_flag).alias("wrong_flags"),
+            F.count("*").alias("trend_rows"),
+            F.count_if(F.isnull("asktrend")).alias("missing_rows"),
+            F.count_if(F.col("asktrend") != F.col("final")).alias("wrong_flags"),
         )
     )
+    return late.join(losses, "grace_seconds", "left").fillna(0)
 
 
 def price_move_after(

@@ -16,6 +16,7 @@ from tickmood.streaming.health import batch_log
 from tickmood.streaming.replay import Replay, together
 from tickmood.streaming.service import LiveService
 
+# By default, the time on the topics at which collecting ends and scoring begins.
 ROLLOUT_AT = times.utc("2024-03-08 06:00")
 
 

@@ -9,6 +9,7 @@ from tickmood.operators import monitoring
 from tickmood.operators.monitoring import POST_DELAY_FRAME, QUOTE_DELAY_FRAME, post_timings, quote_timings
 from tickmood.sources.archive import Archive
 
+# The default time ranges of the dashboard.
 QUOTES_FROM = times.utc("2024-03-04 05:50")
 POSTS_FROM = times.utc("2024-02-27 14:15")
 UNTIL = times.utc("2024-03-07 23:55")

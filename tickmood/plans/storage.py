@@ -21,6 +21,7 @@ from tickmood.sources.archive import POST_TOPIC, QUOTE_TOPIC, Archive
 from tickmood.sources.database import DatabaseTable
 from tickmood.sources.tables import Table
 
+# The default range of the quote scan.
 SCAN_START = times.utc("2024-03-05 14:00")
 SCAN_END = times.utc("2024-03-07 00:00")
 

@@ -14,6 +14,7 @@ from tickmood.plans.workspace import Workspace
 from tickmood.schemas import SYMBOL_TREND, TIMESTAMP, TREND
 from tickmood.sources.archive import QUOTE_TOPIC, Archive
 
+# The default clocks of a single refresh and of the scheduled ones.
 REFRESH_AT = times.utc("2024-03-07 23:58:20")
 SCHEDULE = tuple(times.utc(f"2024-03-{day:02d} 00:00:30") for day in (5, 6, 7, 8))
 

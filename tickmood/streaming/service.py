@@ -13,6 +13,7 @@ from tickmood.jobs.trend_upkeep import refresh_trend
 from tickmood.ml.registry import ModelSource
 from tickmood.ml.training import UntrainableError, train_and_save
 from tickmood.operators.messages import DEFAULT_SYMBOL
+from tickmood.operators.trend import latest_minute
 from tickmood.sources.store import Store
 from tickmood.sources.topics import Topic
 from tickmood.streaming.batches import DRAIN, LIVE, Trigger, every, finish, start_batches
@@ -44,6 +45,7 @@ class LiveService:
     _ingests: list[StreamingQuery] = field(default_factory=list, init=False)
     _timers: list[StreamingQuery] = field(default_factory=list, init=False)
     _quotes_stored_until: datetime | None = field(default=None, init=False)
+    _trend_until: datetime | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
         if self.retrain_interval and not self.model_location:
@@ -73,6 +75,7 @@ class LiveService:
         queries, self._ingests, self._timers = [*self._ingests, *self._timers], [], []
         for query in queries:
             query.stop()
+        self._trend_until = None
 
     def __enter__(self) -> "LiveService":
         return self
@@ -94,7 +97,9 @@ class LiveService:
 
     def refresh(self, now: datetime | None) -> None:
         """Extend the trend with the minutes that have closed by ``now``; without a clock, with all."""
-        refresh_trend(self.store.trend, self.store.quotes.read, now, self.symbol)
+        added = refresh_trend(self.store.trend, self.store.quotes.read, now, self.symbol, self._trend_until)
+        # Unless the ids have run out and gone below zero, the latest added row has the highest of them.
+        self._trend_until = latest_minute(added.where("id > 0")) or self._trend_until
 
     def retrain(self) -> bool:
         """Train on the stored posts and trend, and save the model. False if they are not enough to learn from yet."""
