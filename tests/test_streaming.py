@@ -18,6 +18,7 @@ from tickmood.schemas import MESSAGE, SYMBOL_TREND
 from tickmood.sources.store import Store
 from tickmood.sources.topics import FolderTopic
 from tickmood.streaming.batches import DRAIN, finish, start_batches
+from tickmood.streaming.ingest import ingest_quotes
 from tickmood.streaming.replay import Replay
 from tickmood.streaming.trend import LABELLED_POSTS, LabelStream, TrendStream
 
@@ -76,6 +77,14 @@ def test_a_token_that_is_pruned_early_and_floods_later_is_reported(spark, tmp_pa
     assert {row[1]: row[3] for row in reported}["flood"] < uses[at("10:00"), "flood"]
 
 
+def test_a_small_batch_adds_one_file_however_it_was_divided(spark, tmp_path):
+    topic, store = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path / "store"))
+    topic.publish(frame(spark, MESSAGE, [message(quote_json())] * 40).repartition(5))
+    finish(ingest_quotes(topic, store, str(tmp_path / "checkpoint"), DRAIN))
+    assert store.quotes.read().count() == 40
+    assert len(store.quotes.read().inputFiles()) == 1
+
+
 def publish_quotes(spark, topic, *quotes):
     """Each quote is its own time, its ask and the time at which it was appended."""
     topic.publish(frame(spark, MESSAGE, [message(quote_json(at(t), a=ask), at(sent)) for t, ask, sent in quotes]))

@@ -1,5 +1,6 @@
 """From the two topics into the store. A bad message goes to a quarantine table and never stops a stream."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,6 +18,8 @@ from tickmood.sources.tables import Table
 from tickmood.sources.topics import Topic
 from tickmood.streaming.batches import LIVE, Batch, Trigger, start_batches
 
+_FEWEST_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -85,7 +88,10 @@ def _store(
     ).first()
     if not messages:
         return
-    batch.append_each({table: valid, quarantine: rejected(batch.rows)} if rejects else {table: valid})
+    outputs = [(table, valid, messages - rejects), (quarantine, rejected(batch.rows), rejects)]
+    # A small batch is written by one task, and so adds one file per day and not one per partition of the topic.
+    tasks = math.ceil(messages / _FEWEST_ROWS_PER_TASK)
+    batch.append_each({target: rows.coalesce(tasks) for target, rows, count in outputs if count})
     receipt = Receipt(batch, version, messages, rejects, *map(times.from_micros, moments))
     for listener in listeners:
         listener(receipt)
