@@ -21,6 +21,7 @@ from tickmood.streaming.batches import DRAIN, finish, start_batches
 from tickmood.streaming.ingest import ingest_quotes
 from tickmood.streaming.replay import Replay
 from tickmood.streaming.trend import LABELLED_POSTS, LabelStream, TrendStream
+from tickmood.streaming.unique import UNIQUE_POSTS, store_unique_posts
 
 
 @pytest.fixture
@@ -85,6 +86,14 @@ def test_a_small_batch_adds_one_file_however_it_was_divided(spark, tmp_path):
     assert len(store.quotes.read().inputFiles()) == 1
 
 
+def test_a_later_copy_with_a_lower_offset_is_still_a_repeat(spark, tmp_path):
+    topic, table = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path)).table(UNIQUE_POSTS)
+    for offsets in ([2**62 + 1, 2**62], [5]):
+        topic.publish(frame(spark, MESSAGE, [message(post_json(), msg_offset=offset) for offset in offsets]))
+        finish(store_unique_posts(topic.stream(spark), table, str(tmp_path / "checkpoint"), DRAIN))
+    assert tuples(table.read(), "id") == [(2**62,)]
+
+
 def publish_quotes(spark, topic, *quotes):
     """Each quote is its own time, its ask and the time at which it was appended."""
     topic.publish(frame(spark, MESSAGE, [message(quote_json(at(t), a=ask), at(sent)) for t, ask, sent in quotes]))

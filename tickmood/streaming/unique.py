@@ -31,13 +31,16 @@ def store_unique_posts(messages: DataFrame, table: Table, checkpoint: str, trigg
 def _store_first_deliveries(
     rows: DataFrame, identity: Sequence[str], table: Table, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Keep the row with the lowest ``id`` per ``identity``, from a stream that comes in ``id`` order.
+    """Keep one row per ``identity``: the one with the lowest ``id`` in the first batch that has any.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch, and send all copies of a row to one task. An
-    aggregation does neither. Its state is just the lowest id per identity, and it names the rows of each batch to keep.
+    aggregation does neither. Its state holds no payload, only the id that names the row to keep.
     """
     rows = rows.select(table.spec.schema.names)
-    first_ids = rows.dropna(subset=identity).groupBy(*identity).agg(F.min("id").alias("first_id")).select("first_id")
+    # The batch's time leads, because the ids of a topic with several partitions need not rise from batch to batch.
+    arrival = F.expr("unix_millis(current_timestamp()) * 100000000000000000000BD + id")
+    identified = rows.dropna(subset=identity).withColumn("arrival", arrival)
+    first_ids = identified.groupBy(*identity).agg(F.min_by("id", "arrival").alias("first_id")).select("first_id")
 
     def write(batch: Batch) -> None:
         delivered = batch.rows.where(F.col("first_id").isNull())
