@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding as column functions. Neither needs a shuffle."""
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterator
 
@@ -10,6 +11,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickmood.llm.batches import binary_array, flat_bytes, list_array, offsets_of, slices_by_bytes
 from tickmood.llm.bpe_automaton import TokenAutomaton, load_automaton
@@ -77,7 +79,7 @@ def _piece_encoder(automaton: TokenAutomaton) -> Callable[[bytes], bytes]:
             if part in added:
                 ids.append(added[part])
             else:
-                for word in find_words(part):
+                for word in find_words(part) if part.isascii() or _is_assigned(part) else _library_words(part):
                     ids += encode_word(word.encode())
         packed = array("i", ids).tobytes()
         if len(known) < _CACHED_PIECES and len(piece) <= _CACHED_PIECE_BYTES:
@@ -87,6 +89,15 @@ def _piece_encoder(automaton: TokenAutomaton) -> Callable[[bytes], bytes]:
     return encode_piece
 
 
+def _is_assigned(text: str) -> bool:
+    return text.isprintable() or "Cn" not in map(unicodedata.category, text)
+
+
+def _library_words(text: str) -> list[str]:
+    """Regex engines disagree on which of the newest characters are letters, so the vocabulary's own library decides."""
+    return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+
+
 def _bytes_after_cut(automaton: TokenAutomaton) -> np.ndarray:
     """For each byte, whether a space before it is sure to start a word whatever came earlier."""
     allowed = np.full(256, not any(" " in marker for marker in automaton.added))

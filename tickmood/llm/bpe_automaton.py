@@ -77,14 +77,16 @@ def compile_merges(labels: list[bytes], merges: Sequence[Merge], added: dict[str
         raise ValueError("the vocabulary must have one token for each of the 256 bytes")
 
     column, family_end = _number_columns(len(labels), alphabet, merges)
-    target = [array("i")] * len(labels)
+    target, has_arcs = [array("i")] * len(labels), set(alphabet)
     for left, right, merged in merges:
-        target[merged] = target[right]
-        # Tokens that later merges grow from the right one inherit its arcs, so they go with it.
-        target[left] = _without_arcs(target[left], column[right], family_end[right])
+        if left in has_arcs and right in has_arcs and bisect_right(target[left], column[right]) % 2 == 0:
+            has_arcs.add(merged)
+            target[merged] = target[right]
+            # Tokens that later merges grow from the right one inherit its arcs, so they go with it.
+            target[left] = _without_arcs(target[left], column[right], family_end[right])
         family_end[left] = column[merged]
 
-    token_of = {labels[token]: token for token in made}
+    token_of = {labels[token]: token for token in has_arcs}
     longest: dict[bytes, int] = {}
     for label in token_of:
         token = -1
