@@ -23,7 +23,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 # The bytes with which a white space character can start in UTF-8.
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+_LISTS_AT_ONCE = 256
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 32
 
@@ -41,11 +42,7 @@ class Tokenizer:
         tables = self._tables
 
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            automaton = TokenAutomaton(**tables.value)
-            encode_piece, may_follow_cut = _piece_encoder(automaton), _bytes_after_cut(automaton)
-            for texts in batches:
-                parts = slices_by_bytes(texts, _SLICE_BYTES)
-                yield pa.concat_arrays([_encode(texts[part], encode_piece, may_follow_cut) for part in parts])
+            return _encoded_slices(batches, TokenAutomaton(**tables.value))
 
         return F.arrow_udf(encode_batches, "array<int>")(text)
 
@@ -57,12 +54,31 @@ class Tokenizer:
         tables = self._tables
 
         def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            labels = pa.array([*tables.value["labels"], b""], pa.large_binary())
+            labels = _label_array(tables.value["labels"])
             for lists in batches:
-                yield pa.concat_arrays([_decode(lists[row : row + 256], labels) for row in range(0, len(lists), 256)])
+                for row in range(0, len(lists), _LISTS_AT_ONCE):
+                    yield _decode(lists[row : row + _LISTS_AT_ONCE], labels)
 
         return F.arrow_udf(decode_batches, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` that ``encode`` gives and their ``decoded`` text, from one visit to Python."""
+        tables = self._tables
+
+        def round_trip_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            labels = _label_array(tables.value["labels"])
+            for ids in _encoded_slices(batches, TokenAutomaton(**tables.value)):
+                yield pa.StructArray.from_arrays([ids, _decode(ids, labels)], ["ids", "decoded"])
+
+        return F.arrow_udf(round_trip_batches, "ids array<int>, decoded string")(text)
+
+
+def _encoded_slices(batches: Iterator[pa.Array], automaton: TokenAutomaton) -> Iterator[pa.Array]:
+    encode_piece, may_follow_cut = _piece_encoder(automaton), _bytes_after_cut(automaton)
+    for texts in batches:
+        for part in slices_by_bytes(texts, _SLICE_BYTES):
+            yield _encode(texts[part], encode_piece, may_follow_cut)
+
 
 def _piece_encoder(automaton: TokenAutomaton) -> Callable[[bytes], bytes]:
     """A function from a piece of text to its packed ids, which remembers a bounded number of short pieces."""
@@ -120,6 +136,11 @@ def _encode(texts: pa.Array, encode_piece: Callable[[bytes], bytes], may_follow_
     return list_array(packed.view(np.int32), piece_offsets[np.searchsorted(cuts, offsets)] // 4)
 
 
+def _label_array(labels: list[bytes]) -> pa.Array:
+    """The labels by token id, followed by an empty one for unknown ids."""
+    return pa.array([*labels, b""], pa.large_binary())
+
+
 def _decode(lists: pa.Array, labels: pa.Array) -> pa.Array:
     nothing = len(labels) - 1
     ids = lists.flatten().fill_null(nothing).to_numpy()

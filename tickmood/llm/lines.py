@@ -35,7 +35,8 @@ def strip_boilerplate(
     judged = _join_sites(pages, boilerplate, "left", 8 * F.size("boilerplate"))
     found = judged.withColumn("found", F.coalesce(F.array_intersect("marks", "boilerplate"), F.array()))
     kept = F.filter("lines", lambda _, number: ~F.array_contains("found", F.get("marks", number)).eqNullSafe(True))
-    return found.withColumn("kept", kept).select(
+    # Used only inside the filter, ``found`` would be moved there and computed again for every line.
+    return found.withColumn("kept", F.when(F.size("found") > 0, kept).otherwise(F.col("lines"))).select(
         "row",
         F.array_join("kept", "\n").alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),

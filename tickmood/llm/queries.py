@@ -50,13 +50,13 @@ def exact_top_k(spark: SparkSession, folder: str, k: int = 20, query_every: int
 
 def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of the text that they decode to."""
-    tokenizer = Tokenizer(spark, vocabulary)
-    encoded = read_table(spark, folder, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    trip = Tokenizer(spark, vocabulary).round_trip("text")
+    encoded = read_table(spark, folder, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         *_longs(n_tokens=F.size("ids")),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
