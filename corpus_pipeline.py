@@ -38,10 +38,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text (``lossless``), replacing such columns."""
-    tokenizer = Tokenizer(spark)
-    lossless = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless})
+    trip = Tokenizer(spark).round_trip("text")
+    lossless = trip["decoded"] == F.coalesce("text", F.lit(""))
+    return docs.withColumns({"token_ids": trip["ids"], "n_tokens": F.size(trip["ids"]).cast("long"), "lossless": lossless})
 
 
 STAGES = [
