@@ -31,3 +31,8 @@ def test_emptied_pages_go_and_other_columns_stay(spark):
     assert cleaned.dtypes == docs.dtypes
     assert tuples(cleaned, "doc_id", "text", "n_chars") == [(5, "body é", 6), (6, "", 0), (7, None, None)]
     assert all(row[name] == "extra" for row in records(cleaned) for name in CLASHING)
+
+
+def test_a_page_with_very_many_lines_takes_linear_time(spark):
+    body = "\n".join(map(str, range(200_000)))
+    assert tuples(without_boilerplate(pages(spark, *[("Menu", "a")] * 5, (f"{body}\nMenu", "a"))), "text") == [(body,)]

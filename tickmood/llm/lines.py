@@ -35,8 +35,8 @@ def strip_boilerplate(
     judged = _join_sites(pages, boilerplate, "left", 8 * F.size("boilerplate"))
     found = judged.withColumn("found", F.coalesce(F.array_intersect("marks", "boilerplate"), F.array()))
     kept = F.filter("lines", lambda _, number: ~F.array_contains("found", F.get("marks", number)).eqNullSafe(True))
-    # Used only inside the filter, ``found`` would be moved there and computed again for every line.
-    return found.withColumn("kept", F.when(F.size("found") > 0, kept).otherwise(F.col("lines"))).select(
+    # Behind a generator, the optimizer can copy neither ``found`` into the loop over lines nor that loop into a filter.
+    return found.withColumn("kept", F.explode(F.array(kept))).select(
         "row",
         F.array_join("kept", "\n").alias("text"),
         F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_lines"),
@@ -55,8 +55,7 @@ def without_boilerplate(
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     is_left = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    # A filter would be pushed below the cleaning and repeat it.
-    return strip_boilerplate(docs, host, ratio, min_pages).select(F.inline(F.when(is_left, F.array(row))))
+    return strip_boilerplate(docs, host, ratio, min_pages).where(is_left).select(row.alias("row")).select("row.*")
 
 
 def _mark(line: Column) -> Column:
