@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from pyspark.sql.types import ArrayType
 from tests.builders import at
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tickmood.functions.times import DAY, MINUTE
+from tickmood.ml import skip_gram, validation
 from tickmood.ml.cleaner import TextCleaner
 from tickmood.ml.embedding import Embedding, fit_embedding
 from tickmood.ml.model import Classifier, DirectionModel, fit_classifier
+from tickmood.ml.promotion import promote_if_better
 from tickmood.ml.registry import ModelSource, load_model, load_word_vectors, read_model, save_model
 from tickmood.ml.training import UntrainableError, train
 from tickmood.ml.validation import tune, walk_forward
@@ -68,13 +71,34 @@ def test_an_embedding_without_words_gives_zeros(spark):
     assert {(known, *features) for known, features in tuples(embedded, "known_count", "features")} == {(0, 0, 0, 0)}
 
 
-def test_words_beyond_the_trained_vocabulary_get_vectors_from_their_posts(spark):
-    posts = planted(spark)
-    vectors = dict(tuples(fit_embedding(posts, max_trained_words=20).vectors))
-    rows = records(posts)
-    assert vectors.keys() == {word for row in rows for word in row["words"]}
-    *common_words, link = rows[1]["words"]
-    assert vectors[link] == pytest.approx(sum(np.array(vectors[word]) for word in common_words) / 8, abs=1e-6)
+def test_a_word_that_is_used_once_is_trained(spark):
+    trained = fit_embedding(planted(spark), seed=5).vectors
+    before, after = dict(tuples(skip_gram.initial_vectors(trained, size=3, seed=5))), dict(tuples(trained))
+    assert after.keys() == {word for row in records(planted(spark)) for word in row["words"]}
+    assert all(np.abs(np.subtract(after[word], before[word])).max() > 1e-4 for word in after)
+
+
+def test_neither_partitions_nor_shards_change_the_vectors(spark, monkeypatch, as_if_large):
+    in_one_shard = tuples(fit_embedding(planted(spark)).vectors)
+    monkeypatch.setattr(skip_gram, "WORDS_PER_SHARD", 100)
+    in_many = tuples(fit_embedding(planted(spark).repartition(7)).vectors)
+    assert in_many == [(word, pytest.approx(vector, abs=1e-6)) for word, vector in in_one_shard]
+
+
+def test_gradients_cover_every_pair_of_a_long_post():
+    rng, names = np.random.default_rng(3), list("abcdef")
+    vectors, draws = rng.normal(size=(6, 3)), np.array([3, 0, 1, 0, 0, 0])
+    posts = [rng.integers(5, size=1300).tolist(), [], [2], [1, 4]]
+    expected = np.zeros_like(vectors)
+    for post in posts:
+        for place, word in enumerate(post):
+            odds = np.exp(vectors @ vectors[word])
+            for context in post[max(place - 5, 0) : place] + post[place + 1 : place + 6]:
+                expected[word] += vectors[context] / (1 + odds[context]) - (draws / 4 * odds / (1 + odds)) @ vectors
+    known = pa.table({"word": names, "vector": vectors.tolist(), "noise": draws})
+    chunks = [[[names[word] for word in post] for post in some] for some in (posts[:3], posts[3:])]
+    found = skip_gram.shard_gradients(pa.table({"words": pa.chunked_array(chunks)}), known)
+    assert np.allclose(found["slope"].to_pylist(), expected)
 
 
 def test_minimum_count_leaves_rare_words_out(spark):
@@ -134,11 +158,16 @@ def test_training_says_why_it_cannot_start(spark):
         train(planted(spark, label=1))
 
 
-def test_one_post_of_each_label_is_enough_to_train(spark):
+def test_a_tiny_training_side_is_fitted_and_an_empty_one_refused(spark):
     rows = [(1, at("10:00"), ["bull"], 1), (2, at("10:01"), [], 0)]
     posts = local_frame(spark, rows, text.TRAINING_ROWS.schema)
-    seed = next(seed for seed in range(99) if ("test",) in tuples(posts.select(split_name("id", seed=seed))))
-    assert tuples(train(posts, seed=seed).model.score_words(posts), "id", "prediction") == [(1, True), (2, False)]
+    sides = list(zip(*tuples(posts.select("id", *(split_name("id", seed=s).alias(f"s{s}") for s in range(99))))))[1:]
+
+    result = train(posts, seed=sides.index(("train", "test")))
+    assert tuples(result.metrics, "split_name", "tp", "fp") == [("all", 1, 1), ("test", 0, 1), ("train", 1, 0)]
+    assert tuples(result.model.score_words(posts), "id", "prediction") == [(1, True), (2, False)]
+    with pytest.raises(UntrainableError, match="none for training"):
+        train(posts, seed=sides.index(("test", "test")))
 
 
 @pytest.mark.parametrize("archive_dir, least_auc", [("sample", 0.6), ("awkward", 0.0)], indirect=["archive_dir"])
@@ -169,8 +198,9 @@ def test_holdout_ignores_partitioning_and_is_near_thirty_percent(spark, sample):
     archive = Archive(spark, sample)
     dealt_again = training_rows(archive.posts().repartition(5), archive.trend()).select("id", "label", split_name("id"))
     assert tuples(dealt_again) == split
-    for label in (0, 1):
-        sides = Counter(side for _, row_label, side in split if row_label == label)
+    day_of = {post_id: time.date() for post_id, time in tuples(archive.posts(), "id", "timestamp")}
+    for group in (0, 1, *set(day_of.values())):
+        sides = Counter(side for post_id, label, side in split if group in (label, day_of[post_id]))
         assert abs(sides["test"] - 0.3 * sides.total()) <= 2.5 * sides.total() ** 0.5
 
 
@@ -180,6 +210,34 @@ def test_walk_forward_cannot_see_the_tested_day(spark):
     assert days[0][3] > 0.9 and days[1][3] < 0.1
 
 
+def test_walk_forward_scans_only_the_days_of_each_side(spark, monkeypatch):
+    plans = []
+
+    def note_plans(training, test, size):
+        plans.extend(side._jdf.queryExecution().executedPlan().toString() for side in (training, test))
+        return [None]
+
+    monkeypatch.setattr(validation, "held_out_auc", note_plans)
+    walk_forward(planted(spark, days=3))
+    assert len(plans) == 4 and all("PartitionFilters: [isnotnull(utc_day" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("swapped_on, winner, version", [(None, "candidate", 2), (1, "saved", 1)])
+def test_a_candidate_is_installed_only_if_it_wins(spark, model, tmp_path, swapped_on, winner, version):
+    save_model(model, str(tmp_path))
+    posts = planted(spark, days=2, swapped_on=swapped_on)
+    (row,) = records(promote_if_better(posts, str(tmp_path)).where("installed"))
+    installed = load_model(spark, str(tmp_path))
+    assert (row["model"], row["train_posts"], installed.version) == (winner, 600, version)
+    cells = Counter(tuples(installed.score_words(posts.where("id >= 600")), "prediction", "label"))
+    assert cells == Counter({(True, 1): row["tp"], (True, 0): row["fp"], (False, 0): row["tn"], (False, 1): row["fn"]})
+
+
+def test_without_earlier_days_the_saved_model_stays(spark, empty):
+    expected = [("candidate", 0, None, None, None, None, None, False), ("saved", 0, 0, 0, 0, 0, None, True)]
+    assert tuples(learning.promote_model_if_better(spark, empty)) == expected
+
+
 def test_walk_forward_finds_the_signal_of_the_sample(spark, sample):
     assert np.mean(tuples(learning.walk_forward_validation(spark, sample), "auc")) > 0.6
 

@@ -9,28 +9,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickmood.ml.skip_gram import train_vectors
 from tickmood.operators.lookup import MAX_BROADCAST_BYTES, join_large_lookup
-from tickmood.operators.ordered import Series
-from tickmood.schemas import DOUBLE, INT, WORD_VECTOR, columns
-from tickmood.session import empty_frame, materialize
+from tickmood.schemas import DOUBLE, INT, columns
+from tickmood.session import materialize
 
-# The default skip-gram settings: numbers per word, words on either side, and seed.
+# The default skip-gram settings: numbers per word, and seed.
 VECTOR_SIZE = 3
-CONTEXT_WINDOW = 5
 EMBEDDING_SEED = 1
 
-MAX_TRAINED_WORDS = 250_000
-
 # What a word costs in a Python dictionary, besides its letters.
 _BYTES_PER_ENTRY = 120
-_FEWEST_WORDS_PER_TASK = 5_000
-_MOST_WORDS_PER_TASK = 50_000_000
 
 _EMBEDDED = columns(word_count=INT, known_count=INT, features=ArrayType(DOUBLE))
 
@@ -107,58 +100,7 @@ def word_counts(posts: DataFrame) -> DataFrame:
 
 
 def fit_embedding(
-    posts: DataFrame,
-    size: int = VECTOR_SIZE,
-    min_count: int = 0,
-    seed: int = EMBEDDING_SEED,
-    max_trained_words: int = MAX_TRAINED_WORDS,
+    posts: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0, seed: int = EMBEDDING_SEED
 ) -> Embedding:
-    """Learn a vector for every word that ``posts`` use at least ``min_count`` times, in one skip-gram pass.
-
-    MLlib gives each task a copy of the vocabulary, so it trains no more than the ``max_trained_words`` most frequent
-    words. Each rarer word then gets the mean features of the posts it occurs in.
-    """
-    counts = word_counts(posts).where(F.col("occurrences") >= min_count)
-    vocabulary, uses = counts.agg(F.count("*"), F.sum("occurrences")).first()
-    if vocabulary <= max_trained_words:
-        return _skip_gram(posts, uses, size, min_count, seed)
-
-    counts = materialize(counts)
-    is_frequent = F.col("occurrences") >= (threshold := _count_that_admits(counts, max_trained_words))
-    trained = _skip_gram(posts, counts.where(is_frequent).agg(F.sum("occurrences")).first()[0], size, threshold, seed)
-    mean_features = F.array(*(F.avg(F.col("features")[axis]).cast("float") for axis in range(size)))
-    inferred = (
-        trained.embed(posts)
-        .select(F.explode("words").alias("word"), "features")
-        .groupBy("word")
-        .agg(mean_features.alias("vector"))
-        .join(counts.where(~is_frequent), "word", "left_semi")
-    )
-    return Embedding(materialize(trained.vectors.unionByName(inferred)), size)
-
-
-def _count_that_admits(counts: DataFrame, most_words: int) -> int:
-    """The lowest minimum count that leaves at most ``most_words`` of the words, of which there are more."""
-    histogram = counts.groupBy((-F.col("occurrences")).alias("rank")).count()
-    admitted = Series(histogram, order=["rank"]).running({"words": (F.sum, F.col("count"))})
-    return 1 - admitted.where(F.col("words") > most_words).agg(F.min("rank")).first()[0]
-
-
-def _skip_gram(posts: DataFrame, uses: int | None, size: int, min_count: int, seed: int) -> Embedding:
-    spark = posts.sparkSession
-    if not uses:
-        return Embedding(empty_frame(spark, WORD_VECTOR), size)
-    # MLlib trains in a single task unless told otherwise.
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(min(cores, uses // _FEWEST_WORDS_PER_TASK), uses // _MOST_WORDS_PER_TASK, 1)
-    learner = Word2Vec(
-        inputCol="words",
-        vectorSize=size,
-        windowSize=CONTEXT_WINDOW,
-        minCount=min_count,
-        maxIter=1,
-        numPartitions=tasks,
-        seed=seed,
-    )
-    vectors = learner.fit(posts).getVectors()
-    return Embedding(vectors.withColumn("vector", vector_to_array("vector", "float32")), size)
+    """Learn a vector for every word that ``posts`` use at least ``min_count`` times, in one skip-gram pass."""
+    return Embedding(train_vectors(posts, size, min_count, seed), size)

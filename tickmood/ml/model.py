@@ -3,17 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickmood.ml.cleaner import TextCleaner
 from tickmood.ml.embedding import Embedding
-from tickmood.schemas import DOUBLE, MODEL_WEIGHTS
+from tickmood.schemas import MODEL_WEIGHTS
 from tickmood.session import local_frame
 
 # The most steps that the logistic regression's solver may take.
@@ -72,21 +69,20 @@ def fit_classifier(embedded: DataFrame, l2_penalty: float = 0.0) -> Classifier:
 
 def _principal_axes(embedded: DataFrame) -> np.ndarray:
     """The axes of the standardised features as the columns of a matrix. Axes that hold mere noise are zero."""
-    vectors = embedded.select(array_to_vector("features").alias("features"))
-    deviations = vectors.select(Summarizer.std(F.col("features"))).first()[0].toArray()
-    correlations = np.nan_to_num(Correlation.corr(vectors, "features").first()[0].toArray())
-    variances, axes = np.linalg.eigh(correlations)
-    return axes * (variances > _NOISE) / np.where(deviations > _NOISE, deviations, np.inf)[:, np.newaxis]
+    cells = embedded.select("features", F.posexplode("features").alias("row", "x"))
+    cells = cells.select("row", "x", F.posexplode("features").alias("column", "y"))
+    moments = sorted(cells.groupBy("row", "column").agg(F.covar_pop("x", "y")).collect())
+    covariances = np.array([moment for *_, moment in moments]).reshape(moments[-1].row + 1, -1)
+    deviations = np.sqrt(covariances.diagonal())
+    scales = 1 / np.where(deviations > _NOISE, deviations, np.inf)
+    variances, axes = np.linalg.eigh(covariances * np.outer(scales, scales))
+    return axes * (variances > _NOISE) * scales[:, np.newaxis]
 
 
 def _along(axes: np.ndarray) -> Column:
     """The coordinates of ``features`` along ``axes``."""
-
-    def rotate(features: pa.Array) -> pa.Array:
-        rotated = features.flatten().to_numpy().reshape(-1, len(axes)) @ axes
-        return pa.FixedSizeListArray.from_arrays(rotated.ravel(), len(axes)).cast(pa.list_(pa.float64()))
-
-    return F.arrow_udf(rotate, ArrayType(DOUBLE))("features")
+    sums = (" + ".join(f"features[{row}] * {weight}D" for row, weight in enumerate(axis)) for axis in axes.T.tolist())
+    return F.array(*map(F.expr, sums))
 
 
 @dataclass(frozen=True)

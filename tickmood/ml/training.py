@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.ml.embedding import VECTOR_SIZE, fit_embedding
-from tickmood.ml.model import Classifier, DirectionModel, fit_classifier
+from tickmood.ml.model import DirectionModel, fit_classifier
 from tickmood.ml.registry import save_model
 from tickmood.operators.evaluation import confusion_by
 from tickmood.operators.labels import HOLDOUT_SEED, split_name, training_rows
@@ -15,7 +15,7 @@ from tickmood.session import cached, materialize, side_by_side
 
 
 class UntrainableError(ValueError):
-    """There are no labelled posts, or they all have the same label."""
+    """There are too few labelled posts to fit a classifier, or they all have the same label."""
 
 
 @dataclass(frozen=True)
@@ -50,17 +50,14 @@ def train(labelled: DataFrame, size: int = VECTOR_SIZE, min_count: int = 0, seed
     """
     labelled = materialize(labelled)
     require_both_labels(labelled)
+    side = split_name("id", seed=seed)
+    if labelled.where(side == "train").isEmpty():
+        raise UntrainableError("there are so few labelled posts that the split left none for training")
     embedding = fit_embedding(labelled, size, min_count)
-    examples = materialize(
-        embedding.embed(labelled).select("features", "label", split_name("id", seed=seed).alias("split_name"))
-    )
+    examples = materialize(embedding.embed(labelled).select("features", "label", side.alias("split_name")))
 
-    def fit_training_side() -> Classifier:
-        training_side = examples.where(F.col("split_name") == "train")
-        # Of a handful of posts the draw may leave too few to fit; the model that is saved does not depend on it.
-        return fit_classifier(training_side) if len(training_side.take(2)) == 2 else Classifier(0.0, (0.0,) * size)
-
-    measured, final = side_by_side(labelled.sparkSession, [fit_training_side, partial(fit_classifier, examples)])
+    fits = (partial(fit_classifier, rows) for rows in (examples.where(F.col("split_name") == "train"), examples))
+    measured, final = side_by_side(labelled.sparkSession, fits)
     counts = confusion_by(measured.classify(examples), "split_name", always=("train", "test"))
     vocabulary = F.lit(embedding.vocabulary).cast("long").alias("vocabulary")
     metrics = counts.select("split_name", vocabulary, "tp", "fp", "tn", "fn", "auc")

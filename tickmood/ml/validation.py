@@ -16,7 +16,7 @@ from tickmood.ml.model import DirectionModel, fit_classifier
 from tickmood.ml.training import fit_model
 from tickmood.operators.evaluation import confusion_counts, hard_auc
 from tickmood.schemas import BOOLEAN, DOUBLE, INT, LONG, columns
-from tickmood.session import cached, local_frame, materialize, side_by_side
+from tickmood.session import cached, local_frame, materialize, materialize_by, side_by_side
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ def held_out_auc(
 def walk_forward(labelled: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """Test each day but the first with a model of all earlier days; ``auc`` is null if either side lacks a label."""
     day = F.col("utc_day")
-    labelled = materialize(labelled.withColumn("utc_day", times.utc_day("timestamp")))
+    labelled = materialize_by(labelled.withColumn("utc_day", times.utc_day("timestamp")), "utc_day")
     days = _label_counts(labelled, "utc_day")
 
     def test_day(index: int) -> tuple:

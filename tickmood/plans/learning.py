@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.ml import model, training, validation
+from tickmood.ml import model, promotion, training, validation
 from tickmood.ml.embedding import EMBEDDING_SEED, VECTOR_SIZE, Embedding, fit_embedding, word_counts
 from tickmood.ml.registry import load_word_vectors, save_embedding, save_model
 from tickmood.operators.labels import training_rows
@@ -71,3 +71,10 @@ def tune_direction_model(spark: SparkSession, archive_dir: str, model_location:
     if tuning.model is not None:
         save_model(tuning.model, work.model_location)
     return tuning.scores.withColumn("l2_penalty", F.col("l2_penalty").cast("decimal(2,1)"))
+
+
+def promote_model_if_better(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Guard a roll-out: install a new model only if it beats the archived one on the newest labelled day."""
+    work = Workspace(spark, archive_dir)
+    work.install_archived_model()
+    return promotion.promote_if_better(_labelled(work.archive), work.model_location)
