@@ -25,6 +25,11 @@ MALFORMED = [
     quote_json()[:-1],
     quote_json() + " tail",
     quote_json() + "}",
+    quote_json() + ",null]} junk",
+    post_json() + ",null]} junk",
+    quote_json() + ',null],"x":[0',
+    quote_json() + ',{}],"x":[0',
+    '0],"_items":[' + quote_json(),
     quote_json() + quote_json(),
     quote_json() + "," + quote_json(),
     quote_json().replace('"', "'"),
@@ -162,6 +167,23 @@ def test_relay_replaces_the_stamp_and_nothing_else(spark):
     assert relayed[5].count("timestamp") == 1
 
 
+def test_relay_keeps_the_spelling_of_other_members_beside_a_nested_stamp(spark):
+    others = [
+        '"s":"BTCUSDT", "huge": 1e400,"depth":{"timestamp":1},"digits":' + "1234567890" * 4 + "123",
+        '"depth":{"timestamp":1,"timestamp":[{"timestamp":2}]},"s":"BTCUSDT"',
+        '"s":"BTCUSDT","é":"\\\\","🚀":"\\",\\"timestamp\\":[{","long":"' + "\\n" * 50_000 + '","x":["timestamp"]',
+    ]
+    stamps = ['"timestamp" : 5', '"timestamp":{"a":1,"a":2}', '"ti\\u006Destamp":null']
+    payloads = [f" {{ {stamp} ,{members}}} " for members in others for stamp in stamps]
+    relayed = [row["value"].decode() for row in records(wire.relay_quotes(messages(spark, *payloads)))]
+    assert relayed == [f'{{{members},"timestamp":1709719200.000000}}' for members in others for _ in stamps]
+
+
+def test_malformed_messages_are_never_published(spark):
+    assert wire.relay_quotes(messages(spark, *MALFORMED)).isEmpty()
+    assert wire.relay_posts(messages(spark, *MALFORMED)).isEmpty()
+
+
 def test_published_quotes_are_the_symbols_messages_restamped(spark, archive_dir):
     expected = {
         row["msg_offset"]: ({**body, "timestamp": epoch_seconds(row["appendedat"])}, row["appendedat"], body.get("u"))

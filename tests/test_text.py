@@ -92,9 +92,22 @@ def test_keywords_match_whole_words(spark):
     assert dict(matches.collect()) == expected
 
 
-@pytest.mark.parametrize("terms", [[], ["two words"], ["#tag"]])
+def test_phrases_need_all_their_parts_and_tags_their_sign(spark):
+    expected = {
+        "CASH is king, not #bitcoin": ["bitcoin cash"],
+        "bitcoin cashes # btc btc $btc2 @Ann_2": [],
+        "up#BTC,$$btc @ann": ["#btc", "$btc", "@ann"],
+        "rising @bitcoin": [],
+        "#rising #Bitcoin": ["#bitcoin rising"],
+        "": [],
+    }
+    terms = ["bitcoin  cash", "#btc", "$BTC", "@Ann", "#bitcoin rising", "#BTC"]
+    assert dict(texts(spark, expected).select("text", matched_terms("text", terms)).collect()) == expected
+
+
+@pytest.mark.parametrize("terms", [[], [" "], ["btc/usd"], ["#"]])
 def test_keywords_that_can_never_match_are_refused(spark, terms):
-    with pytest.raises(ValueError, match="single words"):
+    with pytest.raises(ValueError, match="words, tags or phrases"):
         matched_terms("text", terms)
 
 

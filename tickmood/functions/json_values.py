@@ -1,11 +1,21 @@
 """Strict reading of JSON messages. No function here fails on bad input; what is unreadable becomes null."""
 
+import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from tickmood.functions.numbers import fixed_point_text, is_finite
 
@@ -13,6 +23,10 @@ _END_OF_YEAR_9999 = 253_402_300_800
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NO_KEYS = StructType()
+# The key of the envelope around a payload. No sender can know it, so none can close the envelope or open another.
+_SEAL = f"_{secrets.token_hex(8)}"
+# A string, a bracket or comma, or a stretch without any of them.
+_LEXEME = r'''"(?:[^"\\]++|\\.)*+"|[{}\[\],]|[^"{}\[\],]++'''
 # A key could hide from a search of the text behind escapes like this.
 _ESCAPED_LETTER = r"\\u00[4-7]"
 _DECIMAL = r"^\s*+[-+]?(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d{1,4})?\s*+\z"
@@ -59,10 +73,9 @@ EPOCH_SECONDS = Kind(
     _timestamp(1),
 )
 
-# A string's content or the spelling of a number or boolean; the text of any value; whether the key is there at all.
+# A string's content or the spelling of a number or boolean; the text of any value.
 SCALAR = Kind(VariantType(), lambda value: F.when(~F.schema_of_variant(value).contains("<"), value.cast("string")))
 ANY = Kind(StringType(), lambda text: text)
-PRESENCE = Kind(VariantType(), lambda value: value.isNotNull())
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -79,15 +92,16 @@ def parse_object(rows: DataFrame, payload: str, fields: Mapping[str, tuple[str,
     """
     declared = StructType([StructField(key, kind.declared) for key, kind in fields.values()])
     # The parser stops at the end of the first value. Inside an envelope, anything after it becomes an error.
-    wrapped = F.concat(F.lit('{"_items":['), F.try_validate_utf8(F.col(payload).cast("string")), F.lit(",null]}"))
-    holds_one_object = F.expr("size(_items) <=> 2 AND get(_items, 0) IS NOT NULL")
+    text = F.try_validate_utf8(F.col(payload).cast("string"))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    holds_one_object = F.expr(f"size(_items) <=> 2 AND get(_items, 0) IS NOT NULL AND get(_items, 1).{_SEAL} <=> true")
     # A value that does not fit its declared type is an error too. Parsing again without keys tells it from bad syntax.
     bad_syntax = F.isnotnull("_error") & _open_envelope(F.col("_error"), _NO_KEYS)["_error"].isNotNull()
     parsed = (
-        rows.select("*", F.inline_outer(F.array(_open_envelope(wrapped, declared))))
+        rows.select("*", F.inline_outer(F.array(_open_envelope(wrapped, declared))).alias("_items", "_error"))
         .withColumn("well_formed", holds_one_object & ~bad_syntax)
-        .select("*", F.inline_outer(F.expr("if(well_formed, slice(_items, 1, 1), NULL)")).alias(*fields))
-        .drop("_items", "_error")
+        .select("*", F.inline_outer(F.expr("if(well_formed, slice(_items, 1, 1), NULL)")).alias(*fields, _SEAL))
+        .drop("_items", "_error", _SEAL)
     )
     values = {name: (F.col(name), kind) for name, (_, kind) in fields.items()}
     converted = computed_once(parsed, {name: kind.converted(value) for name, (value, kind) in values.items()})
@@ -95,8 +109,9 @@ def parse_object(rows: DataFrame, payload: str, fields: Mapping[str, tuple[str,
 
 
 def _open_envelope(text: Column, declared: StructType) -> Column:
-    """The envelope's ``_items``, and its text again as ``_error`` if anything could not be read."""
-    schema = StructType([StructField("_items", ArrayType(declared)), StructField("_error", StringType())])
+    """The envelope's items, and its text again as ``_error`` if anything could not be read."""
+    item = StructType([*declared, StructField(_SEAL, BooleanType())])
+    schema = StructType([StructField(_SEAL, ArrayType(item)), StructField("_error", StringType())])
     return F.from_json(text, schema, {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": "_error"})
 
 
@@ -121,21 +136,42 @@ def append_member(document: Column, key: str, json_text: Column) -> Column:
     return F.concat(body, F.lit(f',"{key}":'), json_text, F.lit("}"))
 
 
-def set_number(document: Column, key: str, number_text: Column, has_key: Column) -> Column:
-    """Set the top-level ``key`` of a well-formed object that also has other keys.
+def set_number(document: Column, key: str, number_text: Column, has_value: Column) -> Column:
+    """Set the top-level ``key`` of a well-formed object that also has other keys; ``has_value`` if it is set already.
 
-    The text is edited in place, so every other byte survives. Only if ``key`` cannot be located that way, as
-    when a nested object uses it too, is the object rebuilt; that keeps values but may respell them.
+    Only the text is edited, so every byte of the other members survives.
     """
     name = f'"{key}"'
     member = name + r'\s*:\s*(?:"[^"\\]*+"|[-+.\w]++)'
-    appears_once = (F.regexp_count(document, F.lit(name)) == 1) & ~document.rlike(_ESCAPED_LETTER)
-    other_members = F.map_filter(F.from_json(document, "map<string,variant>"), lambda other, _: other != key)
+    mentions = F.when(~document.rlike(_ESCAPED_LETTER), F.regexp_count(document, F.lit(name)))
+    replaced = F.regexp_replace(document, F.lit(member), F.concat(F.lit(f"{name}:"), number_text))
     return (
-        F.when(~has_key, append_member(document, key, number_text))
-        .when(
-            appears_once & document.rlike(member),
-            F.regexp_replace(document, F.lit(member), F.concat(F.lit(f"{name}:"), number_text)),
-        )
-        .otherwise(append_member(F.coalesce(F.to_json(other_members), document), key, number_text))
+        F.when(has_value & (mentions == 1) & document.rlike(member), replaced)
+        .when(mentions == 0, append_member(document, key, number_text))
+        .otherwise(F.concat(F.lit("{"), _other_members(document, key), F.lit(f",{name}:"), number_text, F.lit("}")))
     )
+
+
+def _other_members(document: Column, key: str) -> Column:
+    """The text of an object's top-level members, without those whose name is any spelling of ``key``."""
+
+    def scanned(depth: Column, length: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), length.alias("length"), cuts.alias("cuts"))
+
+    def advance(state: Column, lexeme: Column) -> Column:
+        depth = state["depth"] + F.when(lexeme.isin("{", "["), 1).when(lexeme.isin("}", "]"), -1).otherwise(0)
+        length = state["length"] + F.octet_length(lexeme)
+        separates_members = (depth + state["depth"] == 1) | ((depth == 1) & (lexeme == ","))
+        cuts = F.when(separates_members, F.array_append(state["cuts"], length)).otherwise(state["cuts"])
+        return scanned(depth, length, cuts)
+
+    def members(state: Column) -> Column:
+        def between(cut: Column, next_cut: Column) -> Column:
+            return F.substring(document.cast("binary"), cut + 1, next_cut - cut - 1).cast("string")
+
+        return F.zip_with(state["cuts"], F.slice(state["cuts"], 2, F.size(state["cuts"])), between)
+
+    start = scanned(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    all_members = F.aggregate(F.regexp_extract_all(document, F.lit(_LEXEME), 0), start, advance, members)
+    spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return F.array_join(F.filter(all_members, lambda text: ~text.rlike(rf'^\s*"{spellings}"')), ",")

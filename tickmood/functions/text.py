@@ -1,6 +1,7 @@
 """From a post's text to the tokens and stemmed words that training and scoring share."""
 
 import functools
+import operator
 import re
 from collections.abc import Iterable, Iterator
 
@@ -32,7 +33,8 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-_BETWEEN_WORDS = r"[^ \p{L}\p{N}_]+"
+# A word, with the sign that may make it a tag, a cash tag or a mention.
+_SIGNED_WORD = r"[#$@]?[\p{L}\p{N}_]+"
 
 
 def lower_case(text: Column | str) -> Column:
@@ -76,16 +78,27 @@ def stemmed_words(text: Column | str) -> Column:
 
 
 def matched_terms(text: Column | str, terms: Iterable[str]) -> Column:
-    """Those of ``terms`` that are words of ``text``, in lower case and ascending order.
+    """Those of ``terms`` that ``text`` matches, in lower case and ascending order.
 
-    A word is a maximal run of Unicode letters, numbers and underscores, so "#Bitcoin" holds "bitcoin" and
-    "bitcoins" does not.
+    A term matches if all its space-separated parts are words of the text, in any order. A word is a maximal run of
+    Unicode letters, numbers and underscores, so "#Bitcoin" holds "bitcoin" and "bitcoins" does not. A part that starts
+    with #, $ or @ matches its word only directly after that sign.
     """
     if isinstance(terms, str):
         terms = [terms]
-    wanted = sorted({term.lower() for term in terms})
-    if not wanted or not all(re.fullmatch(r"\w+", term) for term in wanted):
-        raise ValueError(f"expected one or more single words to track, got {wanted}")
+    wanted = sorted({" ".join(term.lower().split()) for term in terms})
+    if not wanted or not all(re.fullmatch(r"[#$@]?\w+", part) for term in wanted for part in term.split(" ")):
+        raise ValueError(f"expected one or more words, tags or phrases to track, got {wanted}")
+
+    def matches(words: Column) -> Column:
+        def has(part: str) -> Column:
+            signs = [""] if part[0] in "#$@" else ["", *"#$@"]
+            return functools.reduce(operator.or_, (words.contains(f" {sign}{part} ") for sign in signs))
+
+        found = (F.when(functools.reduce(operator.and_, map(has, term.split())), term) for term in wanted)
+        return F.array_compact(F.array(*found))
+
     # The words are found first, because lower-casing can put a combining mark into one.
-    words = F.split(lower_case(F.regexp_replace(text, _BETWEEN_WORDS, " ")), " ")
-    return F.array_intersect(F.lit(wanted), words)
+    spaced = lower_case(F.concat_ws(" ", F.lit(""), F.regexp_extract_all(text, F.lit(_SIGNED_WORD), 0), F.lit("")))
+    # As the argument of a function they are computed once, and not again for each part.
+    return F.transform(F.array(spaced), matches)[0]

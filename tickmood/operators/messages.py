@@ -3,7 +3,7 @@
 Nothing here shuffles, so every function serves batches and streams alike.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -76,10 +76,10 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
     return _with_reason(js.parse_object(messages, "value", fields), reason)
 
 
-def decode_posts(messages: DataFrame) -> DataFrame:
+def decode_posts(messages: DataFrame, **more_fields: tuple[str, js.Kind]) -> DataFrame:
     """Add a post's typed columns to each message, and ``reason``: why it is unfit to store, or null.
 
-    Only the five keys that are needed get converted; ``decode_all_post_fields`` reads the rest.
+    Only the five keys that are needed and ``more_fields`` get converted; ``decode_all_post_fields`` reads the rest.
     """
     fields = {
         "post_id": ("id_str", js.LONG),
@@ -87,6 +87,7 @@ def decode_posts(messages: DataFrame) -> DataFrame:
         "timestamp": ("timestamp_ms", js.EPOCH_MILLIS),
         "receivedat": ("receivedat", js.EPOCH_SECONDS),
         "text": ("text", js.STRING),
+        **more_fields,
     }
     parsed = js.parse_object(messages, "value", fields).withColumn("post_id", F.coalesce("post_id", "numeric_id"))
     return _with_reason(parsed.drop("numeric_id"), _first_missing("timestamp", "text"))
@@ -134,19 +135,29 @@ def decode_all_post_fields(messages: DataFrame) -> DataFrame:
 
 def relay_quotes(feed: DataFrame, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
     """The feed's messages for ``symbol``, with their time of receipt written into ``timestamp``."""
-    return _relay(naming(feed, symbol), "s", F.col("s") == symbol, stamp_key="timestamp")
+    return _stamped(naming(feed, symbol), "s", stamp_key="timestamp").where(F.col("s") == symbol).drop("s")
 
 
 def relay_posts(feed: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
-    """The feed's messages that mention a keyword, with their time of receipt written into ``receivedat``."""
-    return _relay(feed, "text", F.size(matched_terms("text", keywords)) > 0, stamp_key="receivedat")
+    """The feed's messages that match a tracked term, with their time of receipt written into ``receivedat``."""
+    stamped = _stamped(feed, "text", stamp_key="receivedat")
+    return stamped.where(F.size(matched_terms("text", keywords)) > 0).drop("text")
 
 
-def _relay(feed: DataFrame, tested_key: str, wanted: Column, stamp_key: str) -> DataFrame:
+def route_posts(feed: DataFrame, terms_of: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Like ``relay_posts`` for several topics at once: one row per message and ``topic`` whose terms it matches."""
+    topics = (F.when(F.size(matched_terms("text", terms)) > 0, topic) for topic, terms in terms_of.items())
+    stamped = _stamped(feed, "text", stamp_key="receivedat")
+    return stamped.withColumn("topic", F.explode_outer(F.array(*topics))).where(F.isnotnull("topic")).drop("text")
+
+
+def _stamped(feed: DataFrame, tested_key: str, stamp_key: str) -> DataFrame:
+    """The messages that have a string under ``tested_key``, with that string and with their ``value`` stamped."""
     text = F.col("value").cast("string")
-    parsed = js.parse_object(feed, "value", {tested_key: (tested_key, js.STRING), "stamped": (stamp_key, js.PRESENCE)})
-    stamped = js.set_number(text, stamp_key, js.epoch_seconds_text("appendedat"), has_key=F.col("stamped"))
-    return parsed.where(wanted).select("msg_offset", "appendedat", stamped.cast("binary").alias("value"))
+    parsed = js.parse_object(feed, "value", {tested_key: (tested_key, js.STRING), "stamp": (stamp_key, js.ANY)})
+    stamped = js.set_number(text, stamp_key, js.epoch_seconds_text("appendedat"), has_value=F.isnotnull("stamp"))
+    readable = parsed.where(F.isnotnull(tested_key))
+    return readable.select("msg_offset", "appendedat", stamped.cast("binary").alias("value"), tested_key)
 
 
 def encode_quotes(quotes: DataFrame) -> DataFrame:
