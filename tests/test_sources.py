@@ -2,10 +2,12 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import at, messages, post, post_json, posts, quote, quote_json, quotes
+from tests.builders import at, messages, minute, post, post_json, posts, quote, quote_json, quotes, trend
 from tests.compare import tuples
 from tickmood.jobs import recovery
+from tickmood.jobs.trend_upkeep import refresh_trend
 from tickmood.ml.registry import read_model
 from tickmood.plans.feeds import publish_quote_feed
 from tickmood.plans.storage import write_time_partitioned_store
@@ -58,6 +60,14 @@ def test_a_database_append_outlives_a_task_that_had_committed(spark, tmp_path):
     assert tuples(table.read()) == tuples(posts(spark, *THREE_DAYS))
 
 
+def test_a_database_scan_is_even_despite_a_hot_and_a_far_off_time(spark, tmp_path):
+    table = Store(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=5).posts.create()
+    rows = [post(f"10:{n:02}:00.000001") for n in range(49)] + [post("10:30")] * 50 + [post("9999-06-01 00:00")]
+    table.append(posts(spark, *rows))
+    assert tuples(table.read().groupBy(F.spark_partition_id()).count(), "count") == [(20,)] * 5
+    assert tuples(table.read(at("10:30")).groupBy(F.spark_partition_id()).count(), "count") == [(14,)] * 5
+
+
 def test_postgresql_gets_its_own_types_and_all_constraints():
     assert create_statement(POSTS, "jdbc:postgresql://localhost/market") == (
         'CREATE TABLE social_posts ("id" BIGINT NOT NULL, "timestamp" TIMESTAMPTZ NOT NULL, "receivedat" TIMESTAMPTZ,'
@@ -69,6 +79,33 @@ def test_a_range_read_lists_no_other_day(table):
     assert {Path(name).parent.name for name in table.read(at("01:00"), at("13:00")).inputFiles()} == {"day=2024-03-06"}
 
 
+def hours_of(paths):
+    return {Path(name).parent.name for name in paths}
+
+
+def test_a_refresh_reads_only_the_hours_after_its_mark(spark, tmp_path):
+    store, opened = Store(spark, str(tmp_path)), []
+    store.quotes.append(quotes(spark, *(quote(clock, 1.0) for clock in ("03:00", "09:58", "09:59", "10:00", "14:00"))))
+    store.trend.append(trend(spark, minute("09:58", True)))
+
+    def read_quotes(start, end):
+        opened.extend(store.quotes.read(start, end).inputFiles())
+        return store.quotes.read(start, end)
+
+    assert tuples(refresh_trend(store.trend, read_quotes, at("10:30")), "timestamp") == [(at("09:59"),)]
+    assert hours_of(opened) == {"hour=9", "hour=10"}
+
+
+@pytest.mark.parametrize("load, rewritten", [("append", "hour=9"), ("replace", "day=2024-03-06")])
+def test_upsert_rewrites_only_the_hour_unless_the_day_was_loaded_whole(spark, tmp_path, load, rewritten):
+    table = ParquetTable(spark, str(tmp_path), QUOTES)
+    getattr(table, load)(quotes(spark, quote("08:00", 1.0), quote("09:00", 2.0), quote("09:30", 3.0)))
+    before = set(table.read().inputFiles())
+    table.upsert(quotes(spark, quote("09:00", 7.0, id=2)))
+    assert hours_of(before - set(table.read().inputFiles())) == {rewritten}
+    assert tuples(table.read(), "id", "askprice") == [(1, 1.0), (2, 7.0), (3, 3.0)]
+
+
 def test_upsert_rewrites_only_the_days_it_touches(spark, table):
     before = set(table.read().inputFiles())
     table.upsert(posts(spark, post("00:00", "changed", id=2), post("01:00", "new", id=9)))

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions import times
-from tickmood.jobs import recovery
+from tickmood.jobs import compaction, recovery, retention
 from tickmood.ml.registry import read_model
 from tickmood.operators.audit import audit_tables
+from tickmood.operators.lookup import join_lookup
 from tickmood.operators.messages import DEFAULT_SYMBOL, QUOTE_NUMBERS
-from tickmood.operators.trend import of_symbol
+from tickmood.operators.trend import latest_minute, of_symbol
 from tickmood.plans.workspace import Workspace
-from tickmood.schemas import POSTS, QUOTES, TREND
-from tickmood.session import is_single_process, side_by_side
+from tickmood.schemas import LONG, POSTS, QUOTE_SUMMARIES, QUOTES, STRING, TREND, TableSpec, columns
+from tickmood.session import is_single_process, local_frame, side_by_side
 from tickmood.sources.archive import POST_TOPIC, QUOTE_TOPIC, Archive
 from tickmood.sources.database import DatabaseTable
 from tickmood.sources.tables import Table
@@ -25,6 +26,10 @@ from tickmood.sources.tables import Table
 SCAN_START = times.utc("2024-03-05 14:00")
 SCAN_END = times.utc("2024-03-07 00:00")
 
+# By default, the clock of a compaction, and the time before which quotes are retired.
+COMPACT_AT = times.utc("2024-03-07 23:58:20")
+RETIRE_BEFORE = times.utc("2024-03-06 00:00")
+
 DATABASE_URL_SETTING = "spark.tickmood.database.url"
 
 
@@ -121,3 +126,43 @@ def backfill_predictions(spark: SparkSession, archive_dir: str) -> DataFrame:
         .join(updated.select("id", F.lit(True).alias("backfilled")), "id", "left")
         .fillna({"backfilled": False})
     )
+
+
+def compact_store(
+    spark: SparkSession,
+    archive_dir: str,
+    now: datetime = COMPACT_AT,
+    target_bytes: int = compaction.TARGET_FILE_BYTES,
+    writes: int = 8,
+) -> DataFrame:
+    """Append quotes and posts in several ``writes``, as ingests do, and merge the small files of the ended days.
+
+    Returns every stored row with the number of files that its table and day had before and have afterwards.
+    """
+    work = Workspace(spark, archive_dir)
+
+    def load_and_compact(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        table = work.table(spec)
+        for share in range(writes):
+            table.append(rows.where(F.pmod("id", F.lit(writes)) == share))
+        before = {day: len(table.data_files(day)) for day in table.days()}
+        compaction.compact(table, now, target_bytes)
+        counts = [(day, count, len(table.data_files(day))) for day, count in before.items()]
+        days = local_frame(spark, counts, columns(day=STRING, files_before=LONG, files_after=LONG))
+        stored = table.read().withColumn("day", times.utc_day("timestamp").cast("string"))
+        return join_lookup(stored, days, "day").withColumn("table_name", F.lit(spec.name))
+
+    sources = [(QUOTES, work.archive.quotes()), (POSTS, work.archive.posts())]
+    quotes, posts = side_by_side(spark, (partial(load_and_compact, *source) for source in sources))
+    ended = times.utc_day("timestamp") < times.utc_day(times.instant(now))
+    values = ["id", "timestamp", "receivedat", "processedat", *QUOTE_NUMBERS, "symbol", "text", "prediction"]
+    both = quotes.unionByName(posts, allowMissingColumns=True)
+    return both.select("table_name", *values, ended.alias("ended"), "files_before", "files_after")
+
+
+def retire_old_quotes(spark: SparkSession, archive_dir: str, cutoff: datetime = RETIRE_BEFORE) -> DataFrame:
+    """Replace the quotes before ``cutoff`` with minute summaries, and account for all quotes per symbol and day."""
+    work = Workspace(spark, archive_dir)
+    quotes, summaries = work.table(QUOTES).replace(work.archive.quotes()), work.table(QUOTE_SUMMARIES)
+    retention.retire_quotes(quotes, summaries, cutoff, trend_mark=latest_minute(work.archive.trend()))
+    return retention.daily_account(quotes.read(), summaries.read())

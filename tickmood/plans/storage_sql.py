@@ -66,3 +66,15 @@ MISSING_POSTS = statement("""
 BACKFILLED_POSTS = statement("""
     SELECT id, "timestamp", processedat, coalesce(p.prediction, up) AS prediction, p.prediction IS NULL AS backfilled
     FROM stored_posts p JOIN text_scores USING (text)""")
+
+RETIRED_QUOTE_ACCOUNT = statement(
+    """
+    SELECT symbol, CAST("timestamp" AS DATE) AS utc_day, count(*) FILTER (NOT goes) AS kept_quotes,
+           count(DISTINCT date_trunc('minute', "timestamp")) FILTER (goes) AS summary_rows,
+           count(*) FILTER (goes) AS retired_quotes, favg(askprice) FILTER (isfinite(askprice)) AS avgaskprice
+    FROM judged GROUP BY 1, 2""",
+    judged="""
+        SELECT *, "timestamp" < '2024-03-06' AND NOT (symbol = 'BTCUSDT' AND coalesce(
+                      "timestamp" >= (SELECT max("timestamp") FROM stored_trend) + INTERVAL 1 MINUTE, true)) AS goes
+        FROM stored_quotes""",
+)

@@ -1,6 +1,6 @@
 """The columns and keys of every stored table."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -37,18 +37,22 @@ def columns(**types: DataType) -> StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What a table holds: ``key`` identifies a row, and ``time`` is the column by whose UTC day it is divided."""
+    """What a table holds: ``key`` identifies a row, and ``time`` is the column by whose UTC day it is divided.
+
+    An ``hourly`` table divides what streams write to it by hour as well, so that work on the latest rows stays small.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     time: str | None = "timestamp"
     optional: tuple[str, ...] = ()
+    hourly: bool = False
 
     def extended(self, name: str, **optional_columns: DataType) -> "TableSpec":
         """A table like this one with more columns, which may be null."""
         schema = StructType([*self.schema, *columns(**optional_columns)])
-        return TableSpec(name, schema, self.key, self.time, (*self.optional, *optional_columns))
+        return replace(self, name=name, schema=schema, optional=(*self.optional, *optional_columns))
 
 
 MESSAGE = columns(msg_offset=LONG, appendedat=TIMESTAMP, value=BINARY)
@@ -69,6 +73,23 @@ QUOTES = TableSpec(
     ),
     key=("timestamp", "id"),
     optional=("processedat",),
+    hourly=True,
+)
+
+# What is left of retired quotes. ``quotes`` and the exact sums cover those of the ``retired`` that had a finite ask.
+QUOTE_SUMMARIES = TableSpec(
+    "quote_summaries",
+    columns(
+        symbol=STRING,
+        timestamp=TIMESTAMP,
+        retired=LONG,
+        quotes=LONG,
+        ask_ticks=TICK_SUM,
+        ask_remainder=DOUBLE,
+        avgaskprice=DOUBLE,
+    ),
+    key=("symbol", "timestamp"),
+    optional=("avgaskprice",),
 )
 
 POSTS = TableSpec(

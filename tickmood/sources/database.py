@@ -6,11 +6,10 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.functions import times
-from tickmood.schemas import MAX_SYMBOL_LENGTH, TableSpec
+from tickmood.schemas import LONG, MAX_SYMBOL_LENGTH, TableSpec
 from tickmood.session import empty_frame, materialize
 from tickmood.sources.tables import Table
 
@@ -28,6 +27,8 @@ _STANDARD_TYPES = {
 }
 _DIALECT_TYPES = {"postgresql": {"binary": "BYTEA", "string": "TEXT", "timestamp": "TIMESTAMPTZ"}}
 
+DEFAULT_CONNECTIONS = 8
+
 _WRITE_ATTEMPTS = 3
 
 
@@ -42,6 +43,10 @@ def create_statement(spec: TableSpec, url: str) -> str:
     return f"CREATE TABLE {spec.name} ({', '.join(definitions)}, PRIMARY KEY ({key}))"
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
 class DatabaseTable(Table):
     """A table at the JDBC address ``url``, read and written over at most ``connections`` connections.
 
@@ -54,7 +59,7 @@ class DatabaseTable(Table):
         url: str,
         spec: TableSpec,
         options: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = DEFAULT_CONNECTIONS,
     ):
         super().__init__(spark, spec)
         self._url = url
@@ -70,22 +75,16 @@ class DatabaseTable(Table):
         return self
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """Scan in parallel, each connection taking one stretch of the primary key's leading time column."""
-        time = self.spec.time
-        extent = f'SELECT MIN("{time}") AS "low", MAX("{time}") AS "high" FROM {self.spec.name}'
-        low, high = F.greatest("low", times.instant(start)), F.least("high", times.instant(end))
-        stored = self._reader().option("query", extent).load().dropna().where(low <= high)
-        bounds = stored.select(low.cast("string"), high.cast("string")).first()
-        if bounds is None:
+        """Scan in parallel. Each connection takes an equal share of the rows, as one range of the primary key."""
+        rows, cuts = self._key_quantiles(start, end)
+        if not rows:
             return empty_frame(self.spark, self.spec.schema)
-        scan = self._reader().options(
-            dbtable=self.spec.name,
-            partitionColumn=time,
-            lowerBound=bounds[0],
-            upperBound=bounds[1],
-            numPartitions=self._connections,
-        )
-        return scan.load().where(times.within(time, start, end)).select(self.spec.schema.names)
+        lower_bounds = ["1 = 1", *(self._key_bound(cut, ">=") for cut in cuts)]
+        upper_bounds = [*(self._key_bound(cut, "<") for cut in cuts), "1 = 1"]
+        shares = [f"{lower} AND {upper}" for lower, upper in zip(lower_bounds, upper_bounds)]
+        options = {"fetchsize": "10000", **self._options}
+        scan = self.spark.read.jdbc(self._url, self.spec.name, predicates=shares, properties=options)
+        return scan.where(times.within(self.spec.time, start, end)).select(self.spec.schema.names)
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         if not days:
@@ -110,12 +109,48 @@ class DatabaseTable(Table):
                 logger.warning("an append to %s failed; retrying with the rows still missing", self.spec.name)
                 pending = self._missing(rows)
 
-    def _missing(self, rows: DataFrame) -> DataFrame:
+    def _missing(self, rows: DataFrame, highest_stored: int | None = None) -> DataFrame:
         # Settled before the first insert, so that no retried task reads the table while it is being changed.
-        return materialize(super()._missing(rows))
+        return materialize(super()._missing(rows, highest_stored))
+
+    def _key_quantiles(self, start: datetime | None, end: datetime | None) -> tuple[int, list[list[str]]]:
+        """The rows in a time range, and as SQL literals the keys that divide them evenly. Only the index is walked."""
+        key, schema = self.spec.key, self.spec.schema
+        limits = {sign: times.utc(moment) for sign, moment in ((">=", start), ("<=", end)) if moment is not None}
+        conditions = ["1 = 1", *(f'"{self.spec.time}" {sign} ?' for sign in limits)]
+        source = f"FROM {self.spec.name} WHERE {' AND '.join(conditions)}"
+        names = ", ".join(f'"{name}"' for name in key)
+        java = self.spark._jvm.java
+
+        with self._connection() as connection:
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**{"url": self._url, "fetchsize": "10000", **self._options})
+            def first_row(sql: str, width: int) -> list[str]:
+                statement = connection.prepareStatement(sql)
+                for index, moment in enumerate(limits.values(), 1):
+                    instant = java.time.OffsetDateTime.parse(moment.isoformat()).toInstant()
+                    statement.setTimestamp(index, getattr(java.sql.Timestamp, "from")(instant))
+                result = statement.executeQuery()
+                values = [result.getString(index + 1) for index in range(width)] if result.next() else []
+                statement.close()
+                return values
+
+            rows, cuts = int(first_row(f"SELECT COUNT(*) {source}", 1)[0]), []
+            skip = f"ORDER BY {names} OFFSET {-(-rows // self._connections)} ROWS FETCH FIRST 1 ROW ONLY"
+            while rows and len(cuts) < self._connections - 1:
+                after_last = f"AND {self._key_bound(cuts[-1], '>=')}" if cuts else ""
+                if not (values := first_row(f"SELECT {names} {source} {after_last} {skip}", len(key))):
+                    break
+                typed = zip(values, (schema[name].dataType for name in key))
+                cuts.append([text if kind == LONG else _quoted(text) for text, kind in typed])
+        return rows, cuts
+
+    def _key_bound(self, literals: list[str], sign: str) -> str:
+        """SQL for "the key is ``>=`` or ``<`` these literals", in a form that a scan of the index can start from."""
+        *leading, (last, literal) = zip(self.spec.key, literals)
+        condition = f'"{last}" {sign} {literal}'
+        for name, literal in reversed(leading):
+            condition = f'"{name}" {sign[0]}= {literal} AND ("{name}" {sign[0]} {literal} OR {condition})'
+        return condition
 
     @contextmanager
     def _connection(self) -> Iterator:

@@ -35,6 +35,33 @@ def numbers(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
     return sorted(int(suffix) for suffix in suffixes(spark, folder, prefix) if suffix.isdigit())
 
 
+def matching(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
+    """The paths under ``folder`` that match one of the glob ``patterns``, relative to it and in order."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.globStatus(_resolve(spark, f"{folder}/{{{','.join(patterns)}}}")[1])
+    if not entries:
+        return []
+    # Joined on the Java side, the names of a large folder take one call and not several each.
+    jvm = spark._jvm
+    paths = jvm.scala.Predef.genericWrapArray(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)).mkString("\n")
+    prefix = f"{file_system.makeQualified(location).toString()}/"
+    return sorted(path.removeprefix(prefix) for path in paths.split("\n"))
+
+
+def sizes(spark: SparkSession, folder: str, names: list[str]) -> list[int]:
+    """The lengths in bytes of some files under ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return [file_system.getFileStatus(location.suffix(f"/{name}")).getLen() for name in names]
+
+
+def deliver(spark: SparkSession, path: str, folder: str, epoch_millis: int) -> None:
+    """Move a file that the caller staged in this run into ``folder``, dated as if it were written at that time."""
+    file_system, location = _resolve(spark, path)
+    file_system.setTimes(location, epoch_millis, -1)
+    if not file_system.rename(location, _resolve(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"cannot move {path} to {folder}")
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself named and wrote in this run."""
     file_system, location = _resolve(spark, path)

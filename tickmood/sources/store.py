@@ -6,14 +6,15 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from tickmood.schemas import POSTS, QUOTES, REJECTED_POSTS, REJECTED_QUOTES, TREND, TableSpec
-from tickmood.sources.database import DatabaseTable
+from tickmood.sources.database import DEFAULT_CONNECTIONS, DatabaseTable
 from tickmood.sources.tables import ParquetTable, Table
 
 
 class Store:
     """Quotes, posts, trend and both quarantines at ``location``: a folder, or an address that starts with jdbc:.
 
-    ``table_names`` maps a table's usual name to the one that it has in an existing store.
+    ``table_names`` maps a table's usual name to the one that it has in an existing store. A database is read and
+    written over at most ``connections`` connections per table.
     """
 
     def __init__(
@@ -22,10 +23,12 @@ class Store:
         location: str,
         database_options: Mapping[str, str] | None = None,
         table_names: Mapping[str, str] | None = None,
+        connections: int = DEFAULT_CONNECTIONS,
     ):
         self.spark = spark
         self._location = location
         self._database_options = database_options
+        self._connections = connections
         self._table_names = table_names or {}
         self.quotes = self.table(QUOTES)
         self.posts = self.table(POSTS)
@@ -37,11 +40,15 @@ class Store:
         """Any table of this store, whether or not it exists yet."""
         spec = replace(spec, name=self._table_names.get(spec.name, spec.name))
         if self._location.startswith("jdbc:"):
-            return DatabaseTable(self.spark, self._location, spec, self._database_options)
+            return DatabaseTable(self.spark, self._location, spec, self._database_options, self._connections)
         return ParquetTable(self.spark, self._location, spec)
 
+    def tables(self) -> list[Table]:
+        """The tables that the live service writes."""
+        return [self.quotes, self.posts, self.trend, self.rejected_quotes, self.rejected_posts]
+
     def create(self) -> "Store":
         """Create the tables that are missing."""
-        for table in (self.quotes, self.posts, self.trend, self.rejected_quotes, self.rejected_posts):
+        for table in self.tables():
             table.create()
         return self

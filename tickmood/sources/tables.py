@@ -1,22 +1,31 @@
 """Time-series tables: what every kind of table can do, and the default kind, Parquet divided by UTC day."""
 
 import secrets
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickmood.functions import times
-from tickmood.schemas import LONG, STRING, TableSpec, columns
+from tickmood.schemas import LONG, STRING, TableSpec
 from tickmood.session import cached, empty_frame
 from tickmood.sources import files
 
 _DAY = "day"
+_HOUR = "hour"
+_ALL_HOURS = range(24)
 _UNDIVIDED = "all"
-_SHARES_PER_DAY = 32
+_SHARES_PER_FOLDER = 32
+
+_DATA_FILES = "part-*"
+_SWAP = "_swap-"
+_COMMITS = "_commits"
+_REPLACED = "_replaced"
 
 
 class Table(ABC):
@@ -46,23 +55,33 @@ class Table(ABC):
         """The days of the table to which ``rows`` belong."""
         return [day for (day,) in rows.select(self._day()).distinct().select(F.col(_DAY).cast(STRING)).collect()]
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose keys are not stored yet, which makes it safe to repeat an interrupted append."""
+    def append_missing(self, rows: DataFrame, highest_stored: int | None = None) -> None:
+        """Add the rows whose keys are not stored yet, which makes it safe to repeat an interrupted append.
+
+        If the caller knows that no id above ``highest_stored`` can be there, rows beyond it need no look at the table.
+        """
         with cached(rows):
-            self.append(self._missing(rows))
+            self.append(self._missing(rows, highest_stored))
+
+    def highest_id(self) -> int | None:
+        """The greatest integer in the stored keys: 0 if the key has no integer, and None if there are no rows."""
+        return self.read().agg(F.max(self._serial())).first()[0]
 
-    def _missing(self, rows: DataFrame) -> DataFrame:
+    def _missing(self, rows: DataFrame, highest_stored: int | None = None) -> DataFrame:
         """Compare ``rows`` only with stored rows of their own days and range of ids, usually none."""
-        key = list(self.spec.key)
-        serial = next((F.col(name) for name in key if self.spec.schema[name].dataType == LONG), F.lit(0))
+        key, serial = list(self.spec.key), self._serial()
         extent = rows.groupBy(self._day()).agg(F.min(serial).alias("low"), F.max(serial).alias("high"))
         spans = extent.withColumn(_DAY, F.col(_DAY).cast(STRING)).collect()
+        spans = [span for span in spans if highest_stored is None or span.low <= highest_stored]
         if not spans:
             return rows
         days, lows, highs = zip(*spans)
         stored = self.read_days(days).where(serial.between(min(lows), max(highs)))
         return rows.join(stored.select(key), key, "left_anti")
 
+    def _serial(self) -> Column:
+        return next((F.col(name) for name in self.spec.key if self.spec.schema[name].dataType == LONG), F.lit(0))
+
     def _day(self) -> Column:
         return (times.utc_day(self.spec.time) if self.spec.time else F.lit(_UNDIVIDED)).alias(_DAY)
 
@@ -71,11 +90,16 @@ class Table(ABC):
 
 
 class ParquetTable(Table):
-    """A table in the folder ``root/<name>``, with one subfolder per UTC day. A missing table reads as empty."""
+    """A table in the folder ``root/<name>``, with one subfolder per UTC day. A missing table reads as empty.
+
+    A day's folder holds files that were loaded in bulk, the hour folders of an hourly table, and the folders that
+    ``swap`` adds in place of earlier files.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         super().__init__(spark, spec)
-        self.path = f"{root.rstrip('/')}/{spec.name}"
+        self.root = root.rstrip("/")
+        self.path = f"{self.root}/{spec.name}"
 
     def create(self) -> "ParquetTable":
         """Create the table unless it exists. A folder with other content or other columns is refused."""
@@ -92,66 +116,160 @@ class ParquetTable(Table):
         """The days that the table holds."""
         return files.suffixes(self.spark, self.path, f"{_DAY}=")
 
+    def day_folder(self, day: str) -> str:
+        """Where the files of one day lie."""
+        return f"{self.path}/{_DAY}={day}"
+
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        days = self.days()
         if start is None and end is None:
-            return self.read_days(days)
-        if start is not None:
-            days = [day for day in days if day >= times.utc(start).date().isoformat()]
-        if end is not None:
-            days = [day for day in days if day <= times.utc(end).date().isoformat()]
-        return self.read_days(days).where(times.within(self.spec.time, start, end))
+            return self.read_days(self.days())
+        first, last = (edge and (times.utc(edge).date().isoformat(), times.utc(edge).hour) for edge in (start, end))
+
+        def hours(day: str) -> list[int]:
+            return [hour for hour in _ALL_HOURS if (first or (day, hour)) <= (day, hour) <= (last or (day, hour))]
+
+        touched = self._read_hours({day: hours(day) for day in self.days()})
+        return touched.where(times.within(self.spec.time, start, end))
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of exactly these days. Unlike a partition filter, this does not even list other days' files."""
-        folders = [f"{self.path}/{_DAY}={day}" for day in sorted(set(days).intersection(self.days()))]
-        if not folders:
-            return empty_frame(self.spark, self.spec.schema)
-        reader = self.spark.read.schema(StructType([*self.spec.schema, *columns(**{_DAY: STRING})]))
-        return reader.option("basePath", self.path).parquet(*folders).drop(_DAY)
+        return self._read_hours(dict.fromkeys(days, _ALL_HOURS))
+
+    def read_files(self, day: str, names: Sequence[str]) -> DataFrame:
+        """The rows in some of a day's ``data_files``."""
+        return self._scan([f"{self.day_folder(day)}/{name}" for name in names])
+
+    def data_files(self, day: str) -> list[str]:
+        """The files that hold a day's rows now, relative to its folder."""
+        swaps = self._swaps(day)
+        replaced = self._replaced_by(day, swaps)
+        names = (name for name in self._all_files(day) if name not in replaced)
+        return [name for name in names if not is_swapped_in(name) or name.split("/")[0] in swaps]
+
+    def superseded_files(self) -> list[str]:
+        """The paths of the files that swaps have replaced. They may be deleted once no earlier reader is running."""
+        paths = []
+        for day in self.days():
+            if replaced := self._replaced_by(day, self._swaps(day)):
+                paths += [f"{self.day_folder(day)}/{name}" for name in self._all_files(day) if name in replaced]
+        return paths
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._with_day(rows)).mode("append").parquet(self.path)
+        levels = [_DAY, _HOUR] if self.spec.hourly else [_DAY]
+        self._writer(self._divided(rows, levels), levels).mode("append").parquet(self.path)
 
-    def append_missing(self, rows: DataFrame) -> None:
+    def append_missing(self, rows: DataFrame, highest_stored: int | None = None) -> None:
         if self.days():
-            super().append_missing(rows)
+            super().append_missing(rows, highest_stored)
         else:
             self.append(rows)
 
+    def highest_id(self) -> int | None:
+        return super().highest_id() if self.days() else None
+
     def replace(self, rows: DataFrame) -> "ParquetTable":
         """Make ``rows``, which must not be read from this table, its whole content."""
-        self.create()
-        writer = self._writer(self._clustered(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
+        self.create()._overwrite(rows, [_DAY], "static")
         return self.create()
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of their days. Each day is swapped in only after all are written."""
-        writer = self._writer(self._clustered(rows)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
     def upsert(self, changes: DataFrame) -> None:
-        """Insert ``changes``, replacing stored rows with the same key. Only the days they touch are rewritten."""
-        key = list(self.spec.key)
+        """Insert ``changes``, replacing stored rows with the same key.
+
+        Only the hours that they touch are rewritten, or whole days if those are not divided by hour.
+        """
+        key, touched = list(self.spec.key), defaultdict(list)
         with cached(changes):
-            if days := self.days_of(changes):
-                untouched = self.read_days(days).join(changes.select(key), key, "left_anti")
-                self.replace_days(untouched.unionByName(self._conform(changes)))
+            for day, hour in changes.select(self._day().cast(STRING), self._hour()).distinct().collect():
+                touched[day].append(hour)
+            if not touched:
+                return
+            undivided = (files.matching(self.spark, self.day_folder(day), _DATA_FILES, f"{_SWAP}*") for day in touched)
+            by_hour = self.spec.hourly and not any(undivided)
+            stored = self._read_hours(touched) if by_hour else self.read_days(touched)
+            merged = stored.join(changes.select(key), key, "left_anti").unionByName(self._conform(changes))
+            self._overwrite(merged, [_DAY, _HOUR] if by_hour else [_DAY], "dynamic")
+
+    def _read_hours(self, hours_of: Mapping[str, Sequence[int]]) -> DataFrame:
+        """At least the rows of the given hours of each day."""
+        paths, has_swaps = [], files.exists(self.spark, f"{self.root}/{_COMMITS}")
+        for day in filter(hours_of.get, self.days()):
+            folder = self.day_folder(day)
+            if has_swaps and self._swaps(day):
+                paths += [f"{folder}/{name}" for name in self.data_files(day)]
+            elif self.spec.hourly and len(hours_of[day]) < len(_ALL_HOURS):
+                wanted = [_DATA_FILES, *(f"{_HOUR}={hour}" for hour in hours_of[day])]
+                paths += [f"{folder}/{name}" for name in files.matching(self.spark, folder, *wanted)]
+            else:
+                paths.append(folder)
+        return self._scan(paths)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.spec.schema)
+        return self.spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _all_files(self, day: str) -> list[str]:
+        places = ("", f"{_HOUR}=*/", f"{_SWAP}*/")
+        return files.matching(self.spark, self.day_folder(day), *(place + _DATA_FILES for place in places))
+
+    def _swaps(self, day: str) -> list[str]:
+        begun = files.matching(self.spark, self.day_folder(day), f"{_SWAP}*")
+        return [name for name in begun if files.exists(self.spark, f"{self.root}/{_COMMITS}/{name}")]
+
+    def _replaced_by(self, day: str, swaps: list[str]) -> set[str]:
+        lists = (files.read_text(self.spark, f"{self.day_folder(day)}/{name}/{_REPLACED}") for name in swaps)
+        return {name for text in lists for name in text.splitlines()}
 
-    def _with_day(self, rows: DataFrame) -> DataFrame:
-        return self._conform(rows).select("*", self._day())
+    def _hour(self) -> Column:
+        hour = F.pmod(times.bucket_number(self.spec.time, times.HOUR), F.lit(24)) if self.spec.hourly else F.lit(0)
+        return hour.alias(_HOUR)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few files per day, each sorted so that row groups can be skipped.
+    def _divided(self, rows: DataFrame, levels: list[str]) -> DataFrame:
+        return self._conform(rows).select("*", *[self._day(), self._hour()][: len(levels)])
 
-        The salt shares a busy day among tasks; Spark then splits or merges the shares to its advisory size.
+    def _overwrite(self, rows: DataFrame, levels: list[str], mode: str) -> None:
+        """Write few files per folder, each sorted so that row groups can be skipped.
+
+        The salt shares a busy folder among tasks; Spark then splits or merges the shares to its advisory size.
         """
-        salted = self._with_day(rows).withColumn("_salt", F.pmod(F.xxhash64(*self.spec.key), F.lit(_SHARES_PER_DAY)))
-        return salted.hint("rebalance", _DAY, "_salt").drop("_salt").sortWithinPartitions(_DAY, *self.spec.key)
+        salt = F.pmod(F.xxhash64(*self.spec.key), F.lit(_SHARES_PER_FOLDER))
+        shares = self._divided(rows, levels).withColumn("_salt", salt).hint("rebalance", *levels, "_salt").drop("_salt")
+        writer = self._writer(shares.sortWithinPartitions(*levels, *self.spec.key), levels)
+        writer.option("partitionOverwriteMode", mode).mode("overwrite").parquet(self.path)
 
     @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
+    def _writer(rows: DataFrame, levels: list[str]) -> DataFrameWriter:
         # By default all writes stage their files in the same subfolder, and one would commit what a crashed
         # predecessor left there. An attempt number of its own keeps such leftovers from doubling rows.
-        return rows.write.partitionBy(_DAY).option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+        return rows.write.partitionBy(levels).option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
+
+
+def is_swapped_in(data_file: str) -> bool:
+    """Whether one of a day's data files was written by ``swap``."""
+    return data_file.startswith(_SWAP)
+
+
+class Replacement(NamedTuple):
+    """``rows`` that take the place of the ``replaced`` data files in one ``day`` of a ``table``."""
+
+    table: ParquetTable
+    day: str
+    replaced: Sequence[str]
+    rows: DataFrame
+
+
+def swap(*replacements: Replacement) -> None:
+    """Make all ``replacements``, in tables of one store, take effect at once or not at all.
+
+    The new files are written beside the old ones and count from the moment that one marker exists. No file is changed
+    or deleted, so appends and running readers are not disturbed. Only one job at a time may swap in a table.
+    """
+    name, spark = f"{_SWAP}{uuid.uuid4().hex}", replacements[0].table.spark
+    (root,) = {replacement.table.root for replacement in replacements}
+    for table, day, replaced, rows in replacements:
+        folder = f"{table.day_folder(day)}/{name}"
+        rows.select(table.spec.schema.names).to(table.spec.schema).write.parquet(folder)
+        files.write_text(spark, f"{folder}/{_REPLACED}", "\n".join(replaced))
+    if not all(set(replaced) <= set(table.data_files(day)) for table, day, replaced, _ in replacements):
+        raise RuntimeError("another job has replaced some of the same files meanwhile; nothing was changed")
+    files.write_text(spark, f"{root}/{_COMMITS}/{name}", "")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tickmood.functions import times
 from tickmood.schemas import MESSAGE
+from tickmood.session import empty_frame
 from tickmood.sources import files
 
 KAFKA_FORMAT = "kafka"
@@ -34,8 +35,11 @@ class Topic(Protocol):
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
         """The messages that the topic holds now, or only those that arrived later than ``after``."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append each ``value`` as one message without a key."""
+    def publish(self, messages: DataFrame, may_repeat: bool = False) -> None:
+        """Append each ``value`` as one message without a key.
+
+        If the call ``may_repeat`` an earlier one, a folder skips the offsets that it has. A broker cannot tell.
+        """
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that does the same for a stream; the caller adds the checkpoint and starts it."""
@@ -75,9 +79,13 @@ class FolderTopic:
         return self._with_arrival(stream_folder(spark, self.path, MESSAGE, self.options))
 
     def read(self, spark: SparkSession, after: datetime | None = None) -> DataFrame:
+        if not files.exists(spark, self.path):
+            return empty_frame(spark, MESSAGE).withColumn("arrivedat", times.instant(None))
         return _arrived_after(self._with_arrival(spark.read.schema(MESSAGE).parquet(self.path)), after)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, may_repeat: bool = False) -> None:
+        if may_repeat:
+            messages = messages.join(self.read(messages.sparkSession), "msg_offset", "left_anti")
         messages.select(MESSAGE.names).write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -107,7 +115,7 @@ class KafkaTopic:
             settings["startingOffsetsByTimestampStrategy"] = "latest"
         return _arrived_after(from_kafka_records(spark.read.format(KAFKA_FORMAT).options(**settings).load()), after)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, may_repeat: bool = False) -> None:
         messages.select("value").write.save(format=KAFKA_FORMAT, mode="append", **self._settings(topic=self.name))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -120,7 +128,8 @@ class KafkaTopic:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Offsets count per partition, so the partition goes into the low bits."""
     offset = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
-    return records.select(offset, "timestamp", "value", "timestamp").toDF(*MESSAGE.names, "arrivedat")
+    messages = records.select(offset, "timestamp", "value", "timestamp", "partition")
+    return messages.toDF(*MESSAGE.names, "arrivedat", "partition")
 
 
 def _arrived_after(messages: DataFrame, after: datetime | None) -> DataFrame:
