@@ -7,20 +7,26 @@ from functools import partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.archives import write_archive
 from tests.builders import at, frame, message, post_json, quote_json
 from tests.compare import assert_same_rows, records, run_sql, tuples
 from tests.test_against_sql import CLOCK_STAMPED, EXACT
 from tests.test_estimates import assert_frequent_tokens
-from tickmood.plans import ingest, live_tables
+from tickmood.functions.times import MINUTE, micros
+from tickmood.ml.registry import read_model
+from tickmood.plans import feeds, ingest, live_tables
 from tickmood.schemas import MESSAGE, SYMBOL_TREND
+from tickmood.sources.archive import Archive
 from tickmood.sources.store import Store
 from tickmood.sources.topics import FolderTopic
 from tickmood.streaming.batches import DRAIN, finish, start_batches
+from tickmood.streaming.clock import Reading, TopicClock
 from tickmood.streaming.ingest import ingest_quotes
 from tickmood.streaming.replay import Replay
-from tickmood.streaming.trend import LABELLED_POSTS, LabelStream, TrendStream
+from tickmood.streaming.tallies import SLIDING_SIGNAL, maintain_sliding_signal
+from tickmood.streaming.trend import LABELLED_POSTS, UNCOUNTED_QUOTES, LabelStream, TrendStream
 from tickmood.streaming.unique import UNIQUE_POSTS, store_unique_posts
 
 
@@ -39,7 +45,7 @@ def unreliable(monkeypatch):
             start_batches(stream, handle_then_fail, *args, **kwargs).awaitTermination()
         return start_batches(stream, handle, *args, **kwargs)
 
-    for module in ("delay", "ingest", "tallies", "trend", "unique", "views"):
+    for module in ("delay", "ingest", "relay", "tallies", "trend", "unique", "views"):
         monkeypatch.setattr(f"tickmood.streaming.{module}.start_batches", start_twice)
     monkeypatch.setattr(Replay, "run", partialmethod(Replay.run, parts=3))
     yield
@@ -55,6 +61,7 @@ def unreliable(monkeypatch):
         live_tables.stream_label_posts,
         live_tables.stream_minute_means,
         live_tables.stream_latest_quotes,
+        live_tables.stream_message_rates,
         live_tables.stream_moving_delay,
         live_tables.stream_sliding_signal,
         live_tables.stream_unique_quotes,
@@ -66,6 +73,60 @@ def test_repeated_batches_change_nothing(spark, awkward, unreliable, job):
     assert_same_rows(records(job(spark, awkward).drop("processedat")), expected)
 
 
+def test_a_repeated_batch_is_routed_once(spark, awkward, sample, unreliable):
+    for folder in (awkward, sample):
+        job = feeds.route_posts_by_terms
+        assert_same_rows(records(job(spark, folder)), run_sql(folder, EXACT[job]))
+
+
+def test_a_lost_checkpoint_doubles_no_row(spark, tmp_path):
+    topic, store = FolderTopic(str(tmp_path / "topic"), {"maxFilesPerTrigger": "1"}), Store(spark, str(tmp_path))
+    for checkpoint, offsets in [("lost", [0, 1, 2]), ("new", [3])]:
+        for offset in offsets:
+            rows = [message(quote_json(), msg_offset=offset), message("{oops", msg_offset=offset + 10)]
+            topic.publish(frame(spark, MESSAGE, rows[: 1 + (offset > 0)]).coalesce(1))
+        finish(ingest_quotes(topic, store, str(tmp_path / checkpoint), DRAIN))
+    assert tuples(store.quotes.read(), "id") == [(0,), (1,), (2,), (3,)]
+    assert tuples(store.rejected_quotes.read(), "msg_offset") == [(11,), (12,), (13,)]
+
+
+def test_a_tally_refuses_the_totals_of_a_lost_checkpoint(spark, tmp_path, empty):
+    topic, table = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path)).table(SLIDING_SIGNAL)
+    topic.publish(frame(spark, MESSAGE, [message(post_json())]))
+    model = read_model(Archive(spark, empty))
+    finish(maintain_sliding_signal(topic.stream(spark), model, table, str(tmp_path / "lost"), DRAIN))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        finish(maintain_sliding_signal(topic.stream(spark), model, table, str(tmp_path / "new"), DRAIN))
+    assert tuples(table.read(), "posts") == [(1,)] * 5
+
+
+def test_a_replay_scans_the_archive_equally_often_for_any_number_of_parts(spark, tmp_path):
+    def rows_scanned(parts: int) -> int:
+        seen = spark.sparkContext.accumulator(0)
+        offset = F.udf(lambda number: seen.add(1) or number * 7 % 80, "long").asNondeterministic()
+        archived = spark.range(80, numPartitions=1).select(offset("id").alias("msg_offset"))
+        replay = Replay(archived, f"{tmp_path}/{parts}")
+        for part in replay.in_parts(parts):
+            delivered = tuples(spark.read.parquet(f"{tmp_path}/{parts}"))
+            assert delivered == [(number,) for number in range(len(delivered))]
+            assert len(delivered) == pytest.approx(80 * (part + 1) / parts, abs=2)
+        return seen.value
+
+    assert rows_scanned(2) == rows_scanned(8) > 0
+
+
+def test_deduplication_decodes_once_and_keeps_its_state_on_disk_in_any_session(spark, tmp_path, settings):
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    settings({"spark.sql.streaming.stateStore.providerClass": on_heap})
+    topic, table = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path)).table(UNIQUE_POSTS)
+    topic.publish(frame(spark, MESSAGE, [message(post_json())] * 5))
+    query = store_unique_posts(topic.stream(spark), table, str(tmp_path / "checkpoint"), DRAIN)
+    finish(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == on_heap
+
+
 def test_a_token_that_is_pruned_early_and_floods_later_is_reported(spark, tmp_path, unreliable):
     rng, uses, rows = random.Random(6), Counter(), []
     for number in range(900):
@@ -101,7 +162,8 @@ def publish_quotes(spark, topic, *quotes):
 
 def test_trend_rows_appear_once_the_grace_period_is_over(spark, tmp_path):
     topic, table = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path)).table(SYMBOL_TREND)
-    trend = TrendStream(table, str(tmp_path / "checkpoint"))
+    uncounted = Store(spark, str(tmp_path)).table(UNCOUNTED_QUOTES)
+    trend = TrendStream(table, uncounted, str(tmp_path / "checkpoint"))
 
     def after(*quotes):
         publish_quotes(spark, topic, *quotes)
@@ -113,7 +175,10 @@ def test_trend_rows_appear_once_the_grace_period_is_over(spark, tmp_path):
     just_in_time = ("10:01:59.999999", 1, "10:02:59.999999")
     assert after(just_in_time, ("10:03", 1, "10:03")) == [(at("10:00"), False)]
     out_of_order = ("10:01", 900, "10:01")
-    assert after(out_of_order) == [(at("10:00"), False)]
+    stamped_by_a_broken_clock = ("10:02", 900, "2999-01-01 00:00")
+    assert after(out_of_order, stamped_by_a_broken_clock) == [(at("10:00"), False)]
+    set_aside = [(at("10:01"), "minute_closed"), (at("10:02"), "beyond_grace")]
+    assert tuples(uncounted.read(), "timestamp", "reason") == set_aside
     for _ in range(2):
         trend.close()
     expected = [(at("10:00"), False), (at("10:01"), True), (at("10:02"), False)]
@@ -122,10 +187,28 @@ def test_trend_rows_appear_once_the_grace_period_is_over(spark, tmp_path):
         after(("10:09", 1, "10:09"))
 
 
+def test_minutes_wait_for_a_lagging_partition(spark, tmp_path):
+    topic, store = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path))
+    trend = TrendStream(store.table(SYMBOL_TREND), store.table(UNCOUNTED_QUOTES), str(tmp_path / "checkpoint"))
+    for ahead, behind in [("11:00", "10:00"), ("12:00", "10:01"), ("13:00", "10:30")]:
+        publish_quotes(spark, topic, (ahead, 5, ahead), (behind, 5, behind))
+        finish(trend.start(topic.stream(spark).withColumn("partition", F.col("msg_offset")), DRAIN))
+    assert tuples(trend.table.read(), "timestamp") == [(at("10:00"),)]
+    assert store.table(UNCOUNTED_QUOTES).read().isEmpty()
+
+
+def test_the_clock_leaves_a_silent_partition_behind_and_never_goes_back():
+    clock = TopicClock().advanced([Reading(0, 10, 0), Reading(1, 50, 0)], MINUTE)
+    later = clock.advanced([Reading(1, 90, micros(2 * MINUTE))], MINUTE)
+    woken = later.advanced([Reading(0, 20, micros(2 * MINUTE))], MINUTE)
+    assert (clock.micros, later.micros, woken.micros) == (10, 90, 90)
+
+
 def test_posts_wait_for_a_lagging_quote_stream(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     quote_topic, post_topic = FolderTopic(str(tmp_path / "quotes")), FolderTopic(str(tmp_path / "posts"))
-    labeller = LabelStream(store.table(LABELLED_POSTS), store.table(SYMBOL_TREND), str(tmp_path / "checkpoint"))
+    tables = map(store.table, [LABELLED_POSTS, SYMBOL_TREND, UNCOUNTED_QUOTES])
+    labeller = LabelStream(*tables, str(tmp_path / "checkpoint"))
 
     def labels():
         finish(labeller.start(quote_topic.stream(spark), post_topic.stream(spark), DRAIN))

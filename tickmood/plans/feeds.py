@@ -1,10 +1,12 @@
 """Jobs on raw messages: relaying, exporting, sorting out the bad ones and archiving."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.functions.text import matched_terms
 from tickmood.operators import messages
 from tickmood.operators.audit import feed_quality
 from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL, POST_GRACE, QUOTE_GRACE
@@ -18,6 +20,13 @@ from tickmood.sources.topics import FolderTopic, Topic
 from tickmood.streaming import relay
 from tickmood.streaming.batches import DRAIN, finish
 
+# The topics to which posts are routed unless others are named, each with the terms that it tracks.
+DEFAULT_ROUTES = {
+    "coin": ("bitcoin",),
+    "tags": ("#btc", "$BTC", "@keplumu_1"),
+    "phrases": ("bitcoin price", "bitcoin cash", "#bitcoin rising"),
+}
+
 
 def _target(work: Workspace, target: Topic | None) -> Topic:
     return target or FolderTopic(f"{work.folder}/published")
@@ -57,6 +66,26 @@ def publish_post_feed(
     return read_back.select("msg_offset", F.col("published").alias("value"), "text", "receivedat")
 
 
+def route_posts_by_terms(
+    spark: SparkSession,
+    archive_dir: str,
+    terms_of: Mapping[str, Sequence[str]] = DEFAULT_ROUTES,
+    targets: Mapping[str, Topic] | None = None,
+) -> DataFrame:
+    """Relay the post feed to several topics, each with its own terms, and read back what each got and why."""
+    work = Workspace(spark, archive_dir)
+    targets = {name: FolderTopic(f"{work.folder}/published/{name}") for name in terms_of} | dict(targets or {})
+    routes = {name: relay.Route(terms, targets[name]) for name, terms in terms_of.items()}
+    finish(relay.publish_routed(work.archive.message_stream(POST_TOPIC), routes, work.checkpoint, DRAIN))
+
+    def read_back(name: str) -> DataFrame:
+        terms = matched_terms("text", terms_of[name]).alias("terms")
+        posts = messages.decode_posts(targets[name].read(spark))
+        return posts.select(F.lit(name).alias("topic"), "msg_offset", terms, "text", "receivedat")
+
+    return reduce(DataFrame.unionByName, map(read_back, routes))
+
+
 def export_quotes_as_messages(spark: SparkSession, archive_dir: str, target: Topic | None = None) -> DataFrame:
     """Publish the stored quotes in the wire format, to replay history elsewhere, and read the messages back."""
     work = Workspace(spark, archive_dir)

@@ -24,3 +24,19 @@ FEED_QUALITY = statement(
     + " UNION ALL "
     + _quality("posts", "checked_posts", "post_id", "10 MINUTE")
 )
+
+ROUTED_POSTS = statement(
+    r"""
+    SELECT topic, msg_offset, list(term ORDER BY term) AS terms, text, appendedat AS receivedat
+    FROM texts JOIN routes ON list_bool_and([
+        regexp_matches(lower(text), if(part[1] IN ('#', '$', '@'), '\', '(^|[^\pL\pN_])') || part || '($|[^\pL\pN_])')
+        FOR part IN string_split(term, ' ')])
+    GROUP BY ALL""",
+    texts="""
+        SELECT *, json_extract_string(body, '$.text') AS text FROM post_bodies
+        WHERE json_type(body, '$.text') = 'VARCHAR'""",
+    routes="""
+        SELECT topic, unnest(tracked) AS term
+        FROM (VALUES ('coin', ['bitcoin']), ('tags', ['#btc', '$btc', '@keplumu_1']),
+                     ('phrases', ['bitcoin price', 'bitcoin cash', '#bitcoin rising'])) AS t(topic, tracked)""",
+)

@@ -11,13 +11,13 @@ from tickmood.streaming import tallies, unique, views
 from tickmood.streaming.batches import DRAIN, finish
 from tickmood.streaming.delay import MOVING_DELAYS, emit_moving_delays
 from tickmood.streaming.replay import together
-from tickmood.streaming.trend import LABELLED_POSTS, LabelStream, TrendStream
+from tickmood.streaming.trend import LABELLED_POSTS, UNCOUNTED_QUOTES, LabelStream, TrendStream
 
 
 def stream_trend(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every symbol's next-minute trend straight from the quote topic, waiting up to a minute for late quotes."""
     work = Workspace(spark, archive_dir)
-    trend = TrendStream(work.table(SYMBOL_TREND), work.checkpoint)
+    trend = TrendStream(work.table(SYMBOL_TREND), work.table(UNCOUNTED_QUOTES), work.checkpoint)
     work.quote_replay(order="appendedat").run(lambda messages: trend.start(messages, DRAIN))
     trend.close()
     return trend.table.read()
@@ -27,7 +27,7 @@ def stream_label_posts(spark: SparkSession, archive_dir: str, symbol: str = DEFA
     """Label the post topic continuously with the trend that is derived from the quote topic."""
     work = Workspace(spark, archive_dir)
     labelled = work.table(LABELLED_POSTS)
-    labeller = LabelStream(labelled, work.table(SYMBOL_TREND), work.checkpoint, symbol)
+    labeller = LabelStream(labelled, work.table(SYMBOL_TREND), work.table(UNCOUNTED_QUOTES), work.checkpoint, symbol)
     quotes, posts = work.quote_replay(order="appendedat"), work.post_replay(order="appendedat")
     for _ in together(spark, quotes.in_parts(), posts.in_parts()):
         finish(labeller.start(quotes.stream(), posts.stream(), DRAIN))

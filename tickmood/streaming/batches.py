@@ -1,5 +1,6 @@
 """Running a function on each micro-batch so that a restart neither loses nor doubles its effects."""
 
+import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Mapping
@@ -30,6 +31,28 @@ def every(interval: timedelta) -> Trigger:
 LIVE = every(timedelta(0))
 
 
+class Inheritance:
+    """What each table held before the query of a checkpoint first wrote to it, recorded in that checkpoint.
+
+    Such rows may stem from a lost checkpoint, in which case the query is about to be given their messages again.
+    """
+
+    def __init__(self, checkpoint: str):
+        self._folder = f"{checkpoint}/inherited"
+        self._known: dict[str, int | None] = {}
+
+    def highest_id(self, table: Table) -> int | None:
+        """The table's ``highest_id`` at that time; None if it was empty."""
+        name = table.spec.name
+        if name not in self._known:
+            # The value is the name of a folder, because a folder cannot be half written.
+            record = f"{self._folder}/{name}"
+            if not files.suffixes(table.spark, record, ""):
+                files.make_folder(table.spark, f"{record}/{json.dumps(table.highest_id())}")
+            self._known[name] = json.loads(files.suffixes(table.spark, record, "")[0])
+        return self._known[name]
+
+
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch, with its ``rows`` cached. If it ``may_repeat``, some of its output may be stored already."""
@@ -37,11 +60,15 @@ class Batch:
     rows: DataFrame
     number: int
     may_repeat: bool
+    inheritance: Inheritance
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append ``rows``, which must follow from this batch alone, exactly once."""
+        highest_inherited = self.inheritance.highest_id(table)
         if self.may_repeat:
             table.append_missing(rows)
+        elif highest_inherited is not None:
+            table.append_missing(rows, highest_inherited)
         else:
             table.append(rows)
 
@@ -56,13 +83,14 @@ def start_batches(
     """Start a query that calls ``handle`` with each micro-batch of ``stream``.
 
     Spark logs a batch's offsets before it runs the batch, so only a batch that was logged before this start can be
-    a repeat. So can the very first, if an earlier checkpoint was lost. No other pays for a look at the stored keys.
+    a repeat. Any other pays for a look at the stored keys only if its ids reach into the table's ``Inheritance``.
     """
-    last_begun = max(files.numbers(stream.sparkSession, f"{checkpoint}/offsets"), default=0)
+    last_begun = max(files.numbers(stream.sparkSession, f"{checkpoint}/offsets"), default=-1)
+    inheritance = Inheritance(checkpoint)
 
     def run(rows: DataFrame, number: int) -> None:
         with cached(rows):
-            handle(Batch(rows, number, may_repeat=number <= last_begun))
+            handle(Batch(rows, number, number <= last_begun, inheritance))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -86,6 +114,7 @@ class Handover:
     """
 
     _COMPLETE = "_complete"
+    _NOTE = "_note"
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._spark = spark
@@ -95,12 +124,18 @@ class Handover:
 
     def received(self, batch: Batch) -> DataFrame:
         """What the batch before ``batch`` left."""
-        return self._read(self._stored()[batch.number - 1] if batch.number else None)
+        return self._read(self._left_for(batch))
 
-    def leave(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` for the next batch and return them as stored."""
+    def note(self, batch: Batch | None = None) -> dict:
+        """The note that the batch before ``batch`` left, or else the last one."""
+        path = self._left_for(batch)
+        return json.loads(files.read_text(self._spark, f"{path}/{self._NOTE}")) if path else {}
+
+    def leave(self, batch: Batch, rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """Store ``rows`` and a small ``note`` for the next batch, and return the rows as stored."""
         path = f"{self._folder}/batch-{batch.number}-{uuid.uuid4().hex}"
         rows.select(self._schema.names).to(self._schema).write.parquet(path)
+        files.write_text(self._spark, f"{path}/{self._NOTE}", json.dumps(note or {}))
         files.write_text(self._spark, f"{path}/{self._COMPLETE}", "")
         self._written.append((batch.number, path))
         while self._written[0][0] < batch.number - 1:
@@ -109,8 +144,12 @@ class Handover:
 
     def remaining(self) -> DataFrame:
         """What the last batch left, for use after the query has ended."""
+        return self._read(self._left_for(None))
+
+    def _left_for(self, batch: Batch | None) -> str | None:
         stored = self._stored()
-        return self._read(stored[max(stored)] if stored else None)
+        number = max(stored, default=-1) if batch is None else batch.number - 1
+        return stored[number] if number >= 0 else None
 
     def _stored(self) -> dict[int, str]:
         """The completely written folders by batch number."""

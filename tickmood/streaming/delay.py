@@ -8,6 +8,7 @@ from tickmood.functions.times import as_seconds
 from tickmood.operators.monitoring import QUOTE_DELAY_FRAME, quote_timings
 from tickmood.operators.ordered import Series
 from tickmood.schemas import DOUBLE, LONG, STRING, TIMESTAMP, TableSpec, columns
+from tickmood.session import settings_changed
 from tickmood.sources.tables import Table
 from tickmood.streaming.batches import LIVE, Batch, Handover, Trigger, start_batches
 
@@ -19,6 +20,7 @@ MOVING_DELAYS = TableSpec(
     optional=("delta_prices",),
 )
 
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _LAST_DELAYS = columns(id=LONG, symbol=STRING, delay=LONG)
 
 
@@ -31,7 +33,6 @@ def emit_moving_delays(
     and not by symbol, so a symbol with much of the traffic is spread over many tasks.
     """
     last_delays = Handover(table.spark, f"{checkpoint}/last_delays", _LAST_DELAYS)
-    # Spark applies a limit on row_number within each task before it shuffles.
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("id")))
 
     def emit(batch: Batch) -> None:
@@ -42,4 +43,7 @@ def emit_moving_delays(
         batch.append(table, averaged.where(is_new).withColumn("delta_prices", as_seconds(F.col("mean"))))
 
     timings = quote_timings(quotes, "symbol").select("id", F.rtrim("symbol").alias("symbol"), "time", "delay")
-    return start_batches(timings, emit, checkpoint, trigger)
+    # Up to this threshold, Spark applies a limit on row_number within each task before it shuffles.
+    threshold = max(frame_rows, int(table.spark.conf.get(_GROUP_LIMIT_SETTING)))
+    with settings_changed(table.spark, {_GROUP_LIMIT_SETTING: str(threshold)}):
+        return start_batches(timings, emit, checkpoint, trigger)

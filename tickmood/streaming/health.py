@@ -4,6 +4,10 @@ A row's ``processedat`` is fixed when its batch is planned, so the delay on the
 scoring and writing. The delays here run from a message's arrival to the end of the write.
 """
 
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
 from tickmood.functions import times
 from tickmood.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, TableSpec, columns
 from tickmood.session import local_frame
@@ -40,6 +44,8 @@ class BatchRecorder:
         self._log = batch_log(store, feed).create()
         self._feed = feed
         self._topic = topic
+        self._waiting = 0
+        self._counted_until: datetime | None = None
 
     def __call__(self, receipt: Receipt) -> None:
         spark, stored_at = self._log.spark, times.wall_clock()
@@ -52,10 +58,21 @@ class BatchRecorder:
             "messages": receipt.messages,
             "rejected": receipt.rejected,
             "rows_per_second": receipt.messages / duration.total_seconds(),
-            "backlog": self._topic.read(spark, after=receipt.last_arrival).count(),
+            "backlog": self._backlog(receipt),
             "mean_delay": (stored_at - max(receipt.mean_arrival, receipt.first_arrival)).total_seconds(),
             "max_delay": (stored_at - receipt.first_arrival).total_seconds(),
             "model_version": receipt.model_version,
         }
         row = [entry[name] for name in _LOG_COLUMNS.names]
         receipt.batch.append(self._log, local_frame(spark, [row], _LOG_COLUMNS))
+
+    def _backlog(self, receipt: Receipt) -> int:
+        """The messages that wait behind a batch. Each is counted once, when it is first seen waiting."""
+        if self._counted_until is None or self._counted_until <= receipt.last_arrival:
+            self._waiting, self._counted_until = 0, receipt.last_arrival
+        else:
+            self._waiting = max(self._waiting - receipt.messages, 0)
+        arrivals = self._topic.read(self._log.spark, after=self._counted_until)
+        count, latest = arrivals.agg(F.count("*"), F.unix_micros(F.max("arrivedat"))).first()
+        self._waiting, self._counted_until = self._waiting + count, times.from_micros(latest) or self._counted_until
+        return self._waiting

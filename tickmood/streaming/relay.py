@@ -1,14 +1,24 @@
 """Relaying a raw feed to a topic: keep what is tracked and stamp it with its time of receipt."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL, relay_posts, relay_quotes
+from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL, relay_posts, relay_quotes, route_posts
+from tickmood.session import side_by_side
 from tickmood.sources.topics import Topic
-from tickmood.streaming.batches import LIVE, Trigger
+from tickmood.streaming.batches import LIVE, Batch, Trigger, start_batches
+
+
+class Route(NamedTuple):
+    """The words, phrases, tags or mentions that a ``target`` topic tracks."""
+
+    terms: Sequence[str]
+    target: Topic
 
 
 def publish_quotes(
@@ -35,6 +45,22 @@ def publish_posts(
     return _publish(relay_posts(feed, keywords), target, checkpoint, trigger, verbose)
 
 
+def publish_routed(
+    feed: DataFrame, routes: Mapping[str, Route], checkpoint: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Publish each post to every one of the named ``routes`` that it matches. The feed is read and parsed only once."""
+
+    def publish(batch: Batch) -> None:
+        def publish_to(name: str) -> None:
+            routes[name].target.publish(batch.rows.where(F.col("topic") == name), batch.may_repeat)
+
+        names = batch.rows.select("topic").distinct().collect()
+        side_by_side(batch.rows.sparkSession, (partial(publish_to, name) for (name,) in names))
+
+    routed = route_posts(feed, {name: route.terms for name, route in routes.items()})
+    return start_batches(routed, publish, checkpoint, trigger)
+
+
 def echo(messages: DataFrame, checkpoint: str, trigger: Trigger = LIVE) -> StreamingQuery:
     """Print every message. Unlike the console sink, this holds one partition at a time and cuts nothing off."""
 

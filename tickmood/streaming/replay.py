@@ -1,10 +1,11 @@
 """Feeding archived rows to a streaming job in their original order, a part at a time."""
 
 import math
-from collections.abc import Callable, Iterator
+import time
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from functools import cached_property, partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmood.functions import times
 from tickmood.schemas import TIMESTAMP
 from tickmood.session import side_by_side
+from tickmood.sources import files
 from tickmood.sources.topics import FolderTopic, stream_folder
 from tickmood.streaming.batches import finish
 
 # A part becomes one micro-batch, which is cached, so its size follows the size of the cluster.
 _MOST_ROWS_PER_CORE = 2_000_000
+_MOST_BYTES_PER_CORE = 128 << 20
 _FEWEST_ROWS_PER_FILE = 2_500
 
 
@@ -25,7 +28,8 @@ class Replay:
     """Copies ``archived`` rows, unchanged, into a ``folder`` that a stream reads.
 
     A file source takes files in the order of their arrival, whatever they hold. Delivering consecutive ranges of the
-    column ``order`` gives the stream that order from one batch to the next.
+    column ``order`` gives the stream that order from one batch to the next. All parts are staged in one pass over the
+    archive, and a delivery only moves their files.
     """
 
     def __init__(self, archived: DataFrame, folder: str, order: str = "msg_offset"):
@@ -37,8 +41,8 @@ class Replay:
 
     @property
     def topic(self) -> FolderTopic:
-        """The folder as a topic, if the rows are messages."""
-        return FolderTopic(self._folder)
+        """The folder as a topic, if the rows are messages. It hands out a part of any size in bounded batches."""
+        return FolderTopic(self._folder, {"maxBytesPerTrigger": str(_MOST_BYTES_PER_CORE * self._cores)})
 
     def stream(self) -> DataFrame:
         """The rows as they are delivered."""
@@ -54,16 +58,12 @@ class Replay:
 
     def split_at(self, *cuts: int | datetime) -> Iterator[int]:
         """Deliver all rows, starting a new part at each of ``cuts``, and yield each part's number once it is there."""
-        bounds = [times.instant(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts]
-        # Files small enough that every core gets one, even if the archive is a single file that cannot be split.
-        rows_per_file = max(math.ceil(self._rows / ((len(cuts) + 1) * self._cores)), _FEWEST_ROWS_PER_FILE)
-        for number, (low, high) in enumerate(pairwise([None, *bounds, None])):
-            part = self._archived
-            if low is not None:
-                part = part.where(F.col(self._order) >= low)
-            if high is not None:
-                part = part.where(F.col(self._order) < high)
-            part.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(self._folder)
+        staging, arrival = self._stage(cuts), 0
+        files.make_folder(self._spark, self._folder)
+        for number in range(len(cuts) + 1):
+            for name in files.matching(self._spark, staging, f"part={number}/part-*"):
+                arrival = max(time.time_ns() // 1_000_000, arrival + 1)
+                files.deliver(self._spark, f"{staging}/{name}", self._folder, arrival)
             yield number
 
     def in_parts(self, at_least: int = 2) -> Iterator[int]:
@@ -82,6 +82,17 @@ class Replay:
         for _ in self.in_parts(parts):
             finish(start(self.stream()))
 
+    def _stage(self, cuts: Sequence[int | datetime]) -> str:
+        """Write each part into a folder of its own, in enough files that every core gets one."""
+        bounds = F.array(*(times.instant(cut) if isinstance(cut, datetime) else F.lit(cut) for cut in cuts))
+        part = F.size(F.filter(bounds, lambda bound: bound <= F.col(self._order)))
+        parts, staging = len(cuts) + 1, f"{self._folder}-staging-{uuid.uuid4().hex}"
+        shares = min(max(self._rows // (parts * _FEWEST_ROWS_PER_FILE), 1), self._cores)
+        task = F.col("part") * shares + F.pmod(F.hash(self._archived.columns[0]), F.lit(shares))
+        dealt = self._archived.withColumn("part", part).repartitionById(parts * shares, task)
+        dealt.write.option("maxRecordsPerFile", _MOST_ROWS_PER_CORE).partitionBy("part").parquet(staging)
+        return staging
+
     @cached_property
     def _rows(self) -> int:
         return self._archived.count()

@@ -44,8 +44,11 @@ TOKEN_SUMMARIES = TableSpec(
 def _add_to_stored(batch: Batch, table: ParquetTable, increments: DataFrame) -> DataFrame:
     """Add the stored totals to a batch's ``increments``, leaving out rows that include the batch already.
 
-    The stored row stays available as the struct ``old``.
+    The stored row stays available as the struct ``old``. Totals of another checkpoint are refused, for nothing tells
+    which messages they include.
     """
+    if batch.number == 0 and batch.inheritance.highest_id(table) is not None:
+        raise RuntimeError(f"{table.spec.name} holds the totals of another checkpoint; stream into a new table")
     key, increments = list(table.spec.key), materialize(increments)
     stored = table.read_days(table.days_of(increments)).select(*key, F.struct("*").alias("old"))
     totals = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in increments.drop(*key).columns}

@@ -1,9 +1,11 @@
 """The trend and the labels straight from the streams, each row written once and never revised.
 
 Minutes close by the topic's clock, ``appendedat``, which is why the streams must come in that order. A watermark on
-the quotes' own times would not do: one quote dated in the future would close every minute before it.
+the quotes' own times would not do: one quote dated in the future would close every minute before it. A quote that
+cannot count is set aside with the reason.
 """
 
+from dataclasses import asdict
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -27,19 +29,25 @@ from tickmood.schemas import DOUBLE, INT, LONG, STRING, TICK_SUM, TIMESTAMP, Tab
 from tickmood.sources import files
 from tickmood.sources.tables import Table
 from tickmood.streaming.batches import LIVE, Batch, Handover, Trigger, start_batches
+from tickmood.streaming.clock import IDLE_AFTER, TopicClock, readings
 
 LABELLED_POSTS = TableSpec(
     "labelled_posts", columns(id=LONG, timestamp=TIMESTAMP, text=STRING, label=INT), key=("timestamp", "id")
 )
 
-_RECENT_SUMS = columns(
-    symbol=STRING, timestamp=TIMESTAMP, quotes=LONG, ask_ticks=TICK_SUM, ask_remainder=DOUBLE, appendedat=TIMESTAMP
+UNCOUNTED_QUOTES = TableSpec(
+    "uncounted_quotes",
+    columns(id=LONG, appendedat=TIMESTAMP, symbol=STRING, timestamp=TIMESTAMP, askprice=DOUBLE, reason=STRING),
+    key=("appendedat", "id"),
+    time="appendedat",
 )
+
+_RECENT_SUMS = columns(symbol=STRING, timestamp=TIMESTAMP, quotes=LONG, ask_ticks=TICK_SUM, ask_remainder=DOUBLE)
 _WAITING_POSTS = columns(id=LONG, timestamp=TIMESTAMP, text=STRING)
 
 
-def _punctual(rows: DataFrame, grace: timedelta) -> DataFrame:
-    return rows.where(times.micros_between("timestamp", "appendedat") <= times.micros(grace))
+def _is_punctual(grace: timedelta) -> Column:
+    return times.micros_between("timestamp", "appendedat") <= times.micros(grace)
 
 
 def _from(moment: datetime) -> Column:
@@ -49,51 +57,66 @@ def _from(moment: datetime) -> Column:
 class TrendStream:
     """Appends each symbol's trend to ``table``, counting the quotes that were appended within ``grace``.
 
-    All that is kept between batches is one row of sums per symbol and recent minute.
+    The other quotes go to ``uncounted``, as 'beyond_grace' or, if their source broke the order, as 'minute_closed'.
+    Minutes wait for the slowest partition of the topic, unless that has been silent for ``idle_after``. All that is
+    kept between batches is the clock and one row of sums per symbol and recent minute.
     """
 
-    def __init__(self, table: Table, checkpoint: str, grace: timedelta = QUOTE_GRACE):
+    def __init__(
+        self,
+        table: Table,
+        uncounted: Table,
+        checkpoint: str,
+        grace: timedelta = QUOTE_GRACE,
+        idle_after: timedelta = IDLE_AFTER,
+    ):
         self.table = table
+        self._uncounted = uncounted
         self._checkpoint = checkpoint
         self._closed_mark = f"{checkpoint}/closed"
         self._grace = grace
+        self._idle_after = idle_after
         self._sums = Handover(table.spark, f"{checkpoint}/recent_minutes", _RECENT_SUMS)
 
     def start(self, messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        quotes = self.counted_quotes(messages)
+        quotes = self.valid_quotes(messages)
         return start_batches(quotes, lambda batch: self.advance(batch, batch.rows), self._checkpoint, trigger)
 
-    def counted_quotes(self, messages: DataFrame) -> DataFrame:
-        """The valid quotes that came in time. This depends on the message alone, not on batch boundaries."""
-        quotes = _punctual(accepted(decode_quotes(messages)), self._grace)
-        return quotes.select("symbol", "timestamp", "askprice", "appendedat")
+    @staticmethod
+    def valid_quotes(messages: DataFrame) -> DataFrame:
+        """The stream of quotes that ``advance`` expects. A topic without partitions counts as having one."""
+        partition = F.col("partition") if "partition" in messages.columns else F.lit(0)
+        stamps = partition.alias("partition"), F.current_timestamp().alias("processedat")
+        return accepted(decode_quotes(messages)).select("id", "appendedat", "symbol", "timestamp", "askprice", *stamps)
 
     def advance(self, batch: Batch, quotes: DataFrame) -> datetime:
         """Take in a batch's quotes and append the rows that are now final. Returns the first minute that is not."""
         if files.exists(self.table.spark, self._closed_mark):
             raise RuntimeError("this stream was closed, and its last minutes cannot be revised")
-        clock = F.max("appendedat").alias("appendedat")
-        earlier = self._sums.received(batch)
-        was_unsettled = self._first_unsettled(earlier)
-        # A source that breaks the order must not reopen a closed minute.
-        arrivals = ask_sums(quotes.where(_from(was_unsettled + MINUTE)), by=["symbol"], extra=[clock])
-        merged = earlier.where(_from(was_unsettled)).unionByName(arrivals).groupBy("symbol", "timestamp")
-        sums = self._sums.leave(batch, merged.agg(*added_sums(), clock))
-
-        unsettled = self._first_unsettled(sums)
-        batch.append(self.table, trend_from_sums(sums, by=["symbol"]).where(~_from(unsettled)))
+        clock_before = TopicClock(**self._sums.note(batch))
+        clock = clock_before.advanced(readings(quotes), self._idle_after)
+        was_unsettled, unsettled = self._first_unsettled(clock_before), self._first_unsettled(clock)
+
+        in_open_minute = _from(was_unsettled + MINUTE)
+        reason = F.when(~_is_punctual(self._grace), "beyond_grace").when(~in_open_minute, "minute_closed")
+        arrivals = ask_sums(quotes.where(reason.isNull()), by=["symbol"])
+        recent = self._sums.received(batch).where(_from(was_unsettled)).unionByName(arrivals)
+        sums = self._sums.leave(batch, recent.groupBy("symbol", "timestamp").agg(*added_sums()), asdict(clock))
+
+        final = trend_from_sums(sums, by=["symbol"]).where(~_from(unsettled))
+        uncounted = quotes.withColumn("reason", reason).where(F.isnotnull("reason")).hint("rebalance")
+        batch.append_each({self.table: final, self._uncounted: uncounted})
         return unsettled
 
     def close(self) -> None:
         """Write the remaining minutes, once the stream has ended for good."""
         files.make_folder(self.table.spark, self._closed_mark)
-        sums = self._sums.remaining()
-        self.table.append_missing(trend_from_sums(sums.where(_from(self._first_unsettled(sums))), by=["symbol"]))
+        unsettled = self._first_unsettled(TopicClock(**self._sums.note()))
+        self.table.append_missing(trend_from_sums(self._sums.remaining().where(_from(unsettled)), by=["symbol"]))
 
-    def _first_unsettled(self, sums: DataFrame) -> datetime:
+    def _first_unsettled(self, clock: TopicClock) -> datetime:
         """The last closed minute, whose row waits for the oldest minute that can still get quotes."""
-        clock = times.from_micros(sums.agg(F.unix_micros(F.max("appendedat"))).first()[0]) or times.EPOCH
-        return times.start_of_minute(clock - self._grace) - MINUTE
+        return times.start_of_minute(times.from_micros(clock.micros) - self._grace) - MINUTE
 
 
 class LabelStream:
@@ -107,6 +130,7 @@ class LabelStream:
         self,
         labelled: Table,
         trend: Table,
+        uncounted: Table,
         checkpoint: str,
         symbol: str = DEFAULT_SYMBOL,
         quote_grace: timedelta = QUOTE_GRACE,
@@ -116,12 +140,12 @@ class LabelStream:
         self._checkpoint = checkpoint
         self._symbol = symbol
         self._post_grace = post_grace
-        self._trend = TrendStream(trend, checkpoint, quote_grace)
+        self._trend = TrendStream(trend, uncounted, checkpoint, quote_grace)
         self._waiting = Handover(labelled.spark, f"{checkpoint}/waiting_posts", _WAITING_POSTS)
 
     def start(self, quote_messages: DataFrame, post_messages: DataFrame, trigger: Trigger = LIVE) -> StreamingQuery:
-        quotes = self._trend.counted_quotes(naming(quote_messages, self._symbol)).where(F.col("symbol") == self._symbol)
-        posts = _punctual(accepted(decode_posts(post_messages)), self._post_grace).select(_WAITING_POSTS.names)
+        quotes = self._trend.valid_quotes(naming(quote_messages, self._symbol)).where(F.col("symbol") == self._symbol)
+        posts = accepted(decode_posts(post_messages)).where(_is_punctual(self._post_grace)).select(_WAITING_POSTS.names)
         both = quotes.unionByName(posts, allowMissingColumns=True)
         return start_batches(both, self._advance, self._checkpoint, trigger)
 

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tickmood.operators.messages import POST_IDENTITY, QUOTE_IDENTITY, accepted, decode_posts, decode_quotes
 from tickmood.operators.stamps import stamp_processed, unscored
 from tickmood.schemas import LONG, POSTS, QUOTES
+from tickmood.session import STATE_ON_DISK, settings_changed
 from tickmood.sources.tables import Table
-from tickmood.streaming.batches import LIVE, Batch, Trigger, start_batches
+from tickmood.streaming.batches import LIVE, Trigger, start_batches
 
 UNIQUE_QUOTES = QUOTES.extended("unique_quotes", update_id=LONG)
 UNIQUE_POSTS = POSTS.extended("unique_posts", post_id=LONG)
@@ -34,19 +35,15 @@ def _store_first_deliveries(
     """Keep one row per ``identity``: the one with the lowest ``id`` in the first batch that has any.
 
     ``dropDuplicates`` would keep an arbitrary copy within a batch, and send all copies of a row to one task. An
-    aggregation does neither. Its state holds no payload, only the id that names the row to keep.
+    aggregation does neither. A copy may come however late, so its state never expires. That state is kept in RocksDB
+    whatever the session's default, where a batch looks up its own keys and never reads the history.
     """
-    rows = rows.select(table.spec.schema.names)
+    columns = table.spec.schema.names
+    is_anonymous = F.expr(" OR ".join(f"{name} IS NULL" for name in identity))
     # The batch's time leads, because the ids of a topic with several partitions need not rise from batch to batch.
-    arrival = F.expr("unix_millis(current_timestamp()) * 100000000000000000000BD + id")
-    identified = rows.dropna(subset=identity).withColumn("arrival", arrival)
-    first_ids = identified.groupBy(*identity).agg(F.min_by("id", "arrival").alias("first_id")).select("first_id")
-
-    def write(batch: Batch) -> None:
-        delivered = batch.rows.where(F.col("first_id").isNull())
-        firsts = batch.rows.select(F.col("first_id").alias("id")).dropna()
-        anonymous = delivered.where(" OR ".join(f"{name} IS NULL" for name in identity))
-        batch.append(table, delivered.join(firsts, "id", "left_semi").unionByName(anonymous))
-
-    both = rows.unionByName(first_ids, allowMissingColumns=True)
-    return start_batches(both, write, checkpoint, trigger, mode="update")
+    delivery = F.struct("batch_time", "id", *(name for name in columns if name != "id"))
+    timed = rows.withColumn("batch_time", F.current_timestamp())
+    firsts = timed.groupBy(*identity, F.when(is_anonymous, F.col("id"))).agg(F.min(delivery).alias("first"))
+    fresh = firsts.select("first.*").where(F.col("batch_time") == F.current_timestamp())
+    with settings_changed(rows.sparkSession, STATE_ON_DISK):
+        return start_batches(fresh, lambda batch: batch.append(table, batch.rows), checkpoint, trigger, mode="update")

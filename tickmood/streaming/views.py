@@ -21,6 +21,7 @@ MINUTE_MEANS = TableSpec(
     "minute_means",
     columns(symbol=STRING, timestamp=TIMESTAMP, quotes=LONG, avgaskprice=DOUBLE),
     key=("symbol", "timestamp"),
+    hourly=True,
 )
 MESSAGE_RATES = TableSpec(
     "message_rates", columns(time=TIMESTAMP, no_prices=LONG, no_tweets=LONG), key=("time",), time="time"
