@@ -28,7 +28,7 @@ def key_phrase_places(docs: Rows) -> Rows:
     rows = []
     for doc_id, text in docs:
         own = words(text)
-        found = [(i, label) for phrase, label in phrases.items() for i, run in enumerate(runs(own, len(phrase))) if run == phrase]
+        found = [(i, phrases[key]) for key in phrases for i in range(len(own)) if own[i : i + len(key)] == key]
         places, labels = [place for place, _ in found], ",".join(sorted({label for _, label in found}))
         rows.append((doc_id, len(own), len(found), min(places, default=None), max(places, default=None), labels))
     return rows
@@ -59,7 +59,8 @@ def top_k(embeddings: Rows, k: int = 20, query_every: int = 20) -> Rows:
     }
     rows = []
     for query_id in (vec_id for vec_id in vectors if vec_id % query_every == 0):
-        losses = sorted((-sum(x * y for x, y in zip(vectors[query_id], v)), i) for i, v in vectors.items() if i != query_id)
+        query = vectors[query_id]
+        losses = sorted((-sum(x * y for x, y in zip(query, v)), i) for i, v in vectors.items() if i != query_id)
         rows += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(losses[:k], 1)]
     return rows
 
@@ -83,7 +84,7 @@ def jaccard_classes(docs: Rows, width: int = 5, threshold: Fraction = Fraction(4
 
 def pattern_secrets(docs: Rows) -> Rows:
     kinds = [
-        ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("assign", "(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]
@@ -129,7 +130,8 @@ def line_dedup(docs: Rows) -> Rows:
 
     pages = Counter(source for *_, source in docs)
     holders = Counter((source, line) for _, text, _, source in docs for line in set(map(content, lines(text))))
-    boilerplate = {(s, line) for (s, line), n in holders.items() if s is not None and line and n >= 5 and 50 * n > pages[s]}
+    frequent = (key for key, count in holders.items() if count >= 5 and 50 * count > pages[key[0]])
+    boilerplate = {(source, line) for source, line in frequent if source is not None and line}
     rows = []
     for doc_id, text, _, source in docs:
         kept = [line for line in lines(text) if (source, content(line)) not in boilerplate]

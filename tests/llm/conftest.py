@@ -25,8 +25,9 @@ def odd_corpus(tmp_path_factory) -> str:
         "🚀 PassWord : 'abc' secret=\"hunter22\" API_KEY='" + "0123456789abcdef" * 2 + "' AKIA" + "Q7" * 8 + " AKIAQ7",
         "toKen=abcdefgh token=x=token=abcdefgh apikey:AKIA" + "0" * 24,
     ]
-    docs = [(number * 7 - 20, text, "en" if number % 5 else None, [None, "a", "b"][number % 3]) for number, text in enumerate(texts)]
-    items = [(3, item), (10, item), (9, "short item"), (4, "lonely"), (5, None), (6, "?!"), (7, prose(6, 12)), (3, item)]
+    docs = [(n * 7 - 20, text, "en" if n % 5 else None, [None, "a", "b"][n % 3]) for n, text in enumerate(texts)]
+    items = [(3, item), (3, item), (10, item), (9, "short item"), (4, "lonely")]
+    items += [(5, None), (6, "?!"), (7, prose(6, 12))]
 
     rng = random.Random(1)
     vectors = [[rng.choice([-0.5, 0.0, 0.26]) for _ in range(4)] for _ in range(90)]

@@ -17,7 +17,9 @@ SCHEMAS = {
 }
 
 # Names that the operators use inside, for extra columns that must not disturb them.
-CLASHING = "id row words count size data spans id_hash row_hash site lines found component host vector score _salt".split()
+CLASHING = """
+    id row words count size data spans id_hash row_hash site lines found component host vector score _salt
+""".split()
 
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "...", "É É é", "İKK ſ", "a\x00b", "比特币 🚀 🚀", "\n\n\n"]
 

@@ -46,7 +46,7 @@ def test_awkward_texts_encode_like_the_library_and_decode_to_themselves(spark):
     parts = [*" \n\t\r\x1c\x85\xa0 　'sé比🚀1²<|>!", "  ", "'ll", " the", "<|endoftext|>", "́", "S", "’"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
     texts += ["a" * 100_001, " " * 5000, "=" * 3001, "".join(rng.choices("acgt", k=50_000))]
-    texts += [" ".join(f"a{chr(code)}'s1{chr(code)}'t" for code in range(first, first + 512)) for first in range(0, 0x3400, 512)]
+    texts.append(" ".join(f"a{character}'s1{character}'t" for character in map(chr, range(0x3400))))
     tokenizer, library = Tokenizer(spark), LibraryTokenizer.from_file(vocabulary())
     encoded = documents(spark, texts).select("doc_id", tokenizer.encode("text").alias("ids"))
     expected = [(n, library.encode(text, add_special_tokens=False).ids, text) for n, text in enumerate(texts)]
@@ -56,7 +56,8 @@ def test_awkward_texts_encode_like_the_library_and_decode_to_themselves(spark):
 def test_damaged_id_lists_decode_without_failing(spark):
     library = LibraryTokenizer.from_file(vocabulary())
     half_a_rocket = library.encode("🚀").ids[:1]
-    lists = spark.createDataFrame([(0, None), (1, [64, None, -1, 10**6, 65]), (2, half_a_rocket)], "n int, ids array<int>")
+    rows = [(0, None), (1, [64, None, -1, 10**6, 65]), (2, half_a_rocket)]
+    lists = spark.createDataFrame(rows, "n int, ids array<int>")
     assert tuples(lists.select("n", Tokenizer(spark).decode("ids"))) == [(0, ""), (1, "ab"), (2, "�")]
 
 

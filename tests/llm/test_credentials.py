@@ -32,7 +32,8 @@ def test_held_out_tokens_get_their_format_and_other_strings_none():
         return kind if bits >= MIN_BITS else None
 
     assert fmean(best(value) == kind for kind, value in specimens(seed=99)) > 0.98
-    strangers = ["".join(rng.choices(string.ascii_letters + string.digits, k=rng.randrange(20, 45))) for _ in range(2000)]
+    alphanumeric = string.ascii_letters + string.digits
+    strangers = ["".join(rng.choices(alphanumeric, k=rng.randrange(20, 45))) for _ in range(2000)]
     strangers += ["".join(rng.choices(string.ascii_uppercase + string.digits, k=20)) for _ in range(500)]
     assert not any(map(best, [*strangers, "AbstractSingletonProxyFactoryBean2", "2024-03-07T10-00-00Z_backup"]))
 

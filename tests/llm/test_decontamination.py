@@ -12,7 +12,8 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_exact_result(spark, nothin
     rng = random.Random(3)
     docs = [(rng.choice([None, n, 7]), " ".join(rng.choices("ab", k=rng.randrange(40)))) for n in range(60)]
     docs += docs[:5] + [(99, "c"), (98, "a c d")]
-    items = [(rng.choice([None, n, n]), " ".join(rng.choices("ab", k=n))) for n in range(6, 14)] + [(1, "c"), (2, "c d")]
+    items = [(rng.choice([None, n, n]), " ".join(rng.choices("ab", k=n))) for n in range(6, 14)]
+    items += [(1, "c"), (2, "c d")]
     found = find_contamination(table(spark, "documents", docs), table(spark, "benchmark", items))
     expected = [row[:4] for row in brute_force.benchmark_overlap(docs, items)]
     assert tuples(found.select("doc_id", "n_words", F.size("hit_words"), F.size("item_ids"))) == in_order(expected)

@@ -49,7 +49,8 @@ def test_copies_other_hosts_and_marked_prose_delete_nothing(spark):
 
 
 def test_every_row_gives_a_row(spark):
-    rows = [(None, None, None), *[(1, "http://a.test/1", unmarked("a", "x" * 50))] * 2, (1, "http://a.test/2", unmarked("a", "y" * 50))]
+    first, second = ((1, f"http://a.test/{letter}", unmarked("a", letter * 50)) for letter in "xy")
+    rows = [(None, None, None), first, first, second]
     found = extract_main_text(table(spark, "pages", rows))
     assert tuples(found, "page_id", "text") == [(None, ""), (1, "x" * 50), (1, "x" * 50), (1, "y" * 50)]
 
@@ -58,15 +59,17 @@ def test_every_row_gives_a_row(spark):
     "html, expected",
     [
         ("a < b &lt;p&gt; &#x1F680; caf&eacute;&nbsp; <b>bo</b>ld", ["a < b <p> 🚀 café bold"]),
-        ("<title>t</title><script>x='</p>'</script><STYLE>p{}</STYLE><!-- <p>c --><p title='a>b'>one<br>two<p>three", ["one", "two", "three"]),
+        ("<title>t</title><script>x='</p>'</script><STYLE>p{}</STYLE><!-- <p>c --><p title='a>b'>one", ["one"]),
+        ("<p>one<br>two<BR/> <br>three<br><p>four", ["one two", "three", "four"]),
         ("<header>h</header><p>text <span class=ad>buy</span>more</p><aside>s</aside><footer>f", ["text more"]),
         ("<div id=cookie-notice>n</div><div class='post'>text<div class=comments><p>first!</div></div>", ["text"]),
-        ("<p>outside</p><article><header><h1>Title</h1></header><form>Sign up</form><p>text</article>", ["Title", "text"]),
+        ("<p>outside<article><header><h1>Title</h1></header><form>Sign up</form><p>text</article>", ["Title", "text"]),
         ("<body class='sidebar'><form><div class=has-sidebar><p>text</p><p hidden>no</p></div></form>", ["text"]),
-        ("<li><a href=/x>Home</a><li>See <a href=/y>this</a><svg/> too</p></div><p class=ad>buy<p>end<a href='", ["See this too", "end"]),
+        ("<li><a href=/x>Home</a><li>See <a href=/y>this</a><svg/> too</p></div>", ["See this too"]),
+        ("<p class=ad>buy<p>end<a href='", ["end"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + "<a b='" * 50_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=lambda value: str(value)[:20],
 )
 def test_what_the_markup_leaves(html, expected):
     assert [line.text for line in text_lines(html) if not line.is_furniture] == expected

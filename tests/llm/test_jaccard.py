@@ -25,7 +25,9 @@ def family_trees(seed: int, count: int) -> list[tuple[int, str]]:
     return list(zip(rng.sample(range(-(2**62), 2**62, 2**30), count), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize("boundary, width, threshold", [(1, 2, 0.8), (16, 2, 0.8), (1000, 2, 0.8), (12, 1, 0.85), (8, 3, 0.6)])
+@pytest.mark.parametrize(
+    "boundary, width, threshold", [(1, 2, 0.8), (16, 2, 0.8), (1000, 2, 0.8), (12, 1, 0.85), (8, 3, 0.6)]
+)
 def test_any_boundary_gives_the_exact_classes(spark, boundary, width, threshold):
     docs = family_trees(boundary, 400)
     found = near_duplicate_classes(table(spark, "documents", docs), width, threshold, boundary)
@@ -40,7 +42,7 @@ def test_salted_joins_give_the_exact_classes(spark, nothing_fits):
 
 def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
     verified, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(jaccard, "_verified", lambda *args: verified.append(args[0].count()) or verify(*args))
     docs = [(n, f"{prose(1, 100)} own{n}") for n in range(1500)]
     assert set(tuples(near_duplicate_classes(table(spark, "documents", docs)), "component_id")) == {(0,)}
     assert sum(verified) < 2 * len(docs)

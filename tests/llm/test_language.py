@@ -39,7 +39,8 @@ def test_neither_held_out_labels_nor_partitioning_reach_the_model(spark, sample,
 
 @pytest.mark.parametrize("corpus_dir", ["odd_corpus", "empty_corpus"], indirect=True)
 def test_only_texts_without_a_letter_are_undetermined(spark, corpus_dir):
-    expected = [(n, "en" if any(map(str.isalpha, text or "")) else "und") for n, text in read_rows(corpus_dir, "documents")]
+    docs = read_rows(corpus_dir, "documents")
+    expected = [(doc_id, "en" if any(map(str.isalpha, text or "")) else "und") for doc_id, text in docs]
     rows = tuples(language_id(spark, corpus_dir), "doc_id", "lang_pred", "score")
     assert [row[:2] for row in rows] == sorted(expected)
     assert all(0 <= score <= 1 for *_, score in rows)

@@ -15,7 +15,8 @@ def test_a_line_is_judged_by_its_own_hosts_pages(spark, request, plan):
     request.getfixturevalue(plan)
     big = [(f"Menu\r\n\nbody {n}" if n < 6 else f"Tie\nTie\nbody {n}" if n < 11 else None, "big") for n in range(20)]
     others = [(" Menu \nother", "small"), ("Menu\nhomeless", None), ("Menu\nhomeless", None)]
-    stripped = dict(tuples(strip_boilerplate(pages(spark, *big, *others), ratio=0.25, min_pages=2), "row.doc_id", "text"))
+    docs = pages(spark, *big, *others)
+    stripped = dict(tuples(strip_boilerplate(docs, ratio=0.25, min_pages=2), "row.doc_id", "text"))
     assert [stripped[n] for n in range(6)] == [f"\nbody {n}" for n in range(6)]
     assert [stripped[n] for n in range(6, 23)] == [text for text, _ in big[6:] + others]
 

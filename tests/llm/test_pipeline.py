@@ -13,11 +13,11 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         results.append(stored(stage(spark, results[-1] if results else source, corpus_dir)))
     assert all(result.dtypes == source.dtypes for result in results[:-1])
-    identified, cleaned, distinct, clean, encoded = (tuples(rows, "doc_id", "text", "lang", "source") for rows in results)
+    identified, cleaned, distinct, clean, encoded = (tuples(rows, *source.columns[:4]) for rows in results)
 
     readable = [row for row in read_rows(corpus_dir, "documents", 4) if any(map(str.isalpha, row[1] or ""))]
     assert set(identified) <= set(readable) and len(identified) >= 0.99 * len(readable)
-    stripped = [(n, text) for n, _, text, _, removed in brute_force.line_dedup(identified) if not removed or text.strip()]
+    stripped = [(n, text) for n, _, text, _, cut in brute_force.line_dedup(identified) if not cut or text.strip()]
     assert [row[:2] for row in cleaned] == in_order(stripped)
     firsts = {component for *_, component in brute_force.jaccard_classes(stripped)}
     assert distinct == [row for row in cleaned if row[0] in firsts]
@@ -34,5 +34,5 @@ def test_run_returns_the_tokens_of_the_surviving_documents(spark, sample):
 
 @pytest.mark.parametrize("name, rows_left", list(zip(dict(corpus_pipeline.STAGES), [3, 5, 2, 5, 5])))
 def test_every_stage_takes_nulls_and_repeated_rows(spark, odd_corpus, name, rows_left):
-    docs = table(spark, "documents", [(None,), (None, "word"), (1, prose(8, 20), "en"), (1, prose(8, 20), "en"), (2, "")])
+    docs = table(spark, "documents", [(None,), (None, "word"), *[(1, prose(8, 20), "en")] * 2, (2, "")])
     assert len(records(dict(corpus_pipeline.STAGES)[name](spark, docs, odd_corpus))) == rows_left

@@ -4,13 +4,29 @@ import html
 import os
 import re
 
+import duckdb
 import pytest
 from tokenizers import Tokenizer
 
 from tests.compare import tuples
 from tests.llm import brute_force
-from tests.llm.corpus import in_order, read_rows
-from tickmood.llm import queries
+from tests.llm.corpus import SCHEMAS, in_order, read_rows
+from tickmood.llm import queries, queries_sql
+
+STATED_IN_SQL = {
+    queries.exact_top_k: queries_sql.TOP_INNER_PRODUCTS,
+    queries.benchmark_overlap: queries_sql.BENCHMARK_HITS,
+    queries.line_dedup: queries_sql.TEXTS_WITHOUT_BOILERPLATE,
+}
+
+
+def assert_equals_rows_and_sql(spark, folder, query, expected):
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        result, stated = query(spark, folder), connection.sql(STATED_IN_SQL[query])
+        assert result.columns == stated.columns
+        assert tuples(result) == in_order(expected) == in_order(stated.fetchall())
 
 
 def test_license_scan(spark, corpus_dir):
@@ -23,7 +39,7 @@ def test_license_scan(spark, corpus_dir):
 
 def test_exact_top_k(spark, corpus_dir):
     expected = brute_force.top_k(read_rows(corpus_dir, "embeddings"))
-    assert tuples(queries.exact_top_k(spark, corpus_dir)) == in_order(expected)
+    assert_equals_rows_and_sql(spark, corpus_dir, queries.exact_top_k, expected)
 
 
 def test_bpe_round_trip(spark, corpus_dir):
@@ -38,7 +54,7 @@ def test_bpe_round_trip(spark, corpus_dir):
 
 def test_benchmark_overlap(spark, corpus_dir):
     expected = brute_force.benchmark_overlap(read_rows(corpus_dir, "documents"), read_rows(corpus_dir, "benchmark"))
-    assert tuples(queries.benchmark_overlap(spark, corpus_dir)) == in_order(expected)
+    assert_equals_rows_and_sql(spark, corpus_dir, queries.benchmark_overlap, expected)
 
 
 def test_jaccard_classes(spark, corpus_dir):
@@ -70,7 +86,7 @@ def test_repeated_strings(spark, corpus_dir):
 
 def test_line_dedup(spark, corpus_dir):
     expected = brute_force.line_dedup(read_rows(corpus_dir, "documents", 4))
-    assert tuples(queries.line_dedup(spark, corpus_dir)) == in_order(expected)
+    assert_equals_rows_and_sql(spark, corpus_dir, queries.line_dedup, expected)
 
 
 @pytest.mark.parametrize("query", [queries.license_scan, queries.benchmark_overlap, queries.line_dedup])

@@ -17,7 +17,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The text number, start, number of windows and anchor of every run in the texts that ``offsets`` cut ``data`` into."""
+    """The text number, start, number of windows and anchor of every run. ``offsets`` cut ``data`` into texts."""
     starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     place_mask = np.uint64((1 << (_WINDOWS_AT_ONCE + window).bit_length()) - 1)
     for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):

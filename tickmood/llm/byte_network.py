@@ -106,7 +106,8 @@ def gradients(network: ByteNetwork, windows: np.ndarray, labels: np.ndarray) ->
 
     # Pooling passes a filter's slope only to the bytes under its strongest response.
     pooled = (errors @ network.weights.T) * (active > 0)
-    cells = (padded[rows[:, None], best + step].astype(np.intp) * filters + np.arange(filters) for step in range(_STEPS))
+    tapped = (padded[rows[:, None], best + step].astype(np.intp) for step in range(_STEPS))
+    cells = (byte * filters + np.arange(filters) for byte in tapped)
     taps = np.array([np.bincount(cell.ravel(), pooled.ravel(), 256 * filters) for cell in cells], network.taps.dtype)
     return [taps.reshape(network.taps.shape), pooled.sum(axis=0), active.T @ errors, errors.sum(axis=0)]
 

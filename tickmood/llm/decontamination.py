@@ -132,7 +132,8 @@ def _shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
 
 def _occurrences(places: DataFrame, sets: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Each ``window`` with the ``start`` of every occurrence, given the ``places`` of the benchmark's shingles."""
-    counted = join(sets.withColumn("row_hash", F.xxhash64("window")), places.groupBy("shingle").count(), "shingle", "left")
+    uses = places.groupBy("shingle").count()
+    counted = join(sets.withColumn("row_hash", F.xxhash64("window")), uses, "shingle", "left")
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset"))
     prefixes = counted.withColumn("rarity", rarity).where("rarity <= prefix_size AND count IS NOT NULL")
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.session import new_workspace, shuffle_partitions
+from tickmood.session import new_workspace, settings_changed, shuffle_partitions
 from tickmood.sources.files import remove_own_folder
 
 Store = Callable[[DataFrame], DataFrame]
@@ -25,7 +25,11 @@ MAX_BROADCAST_BYTES = 32 << 20
 _NARROW_ROW_BYTES = 64
 _MOST_HOT_KEYS = 4096
 _ROWS_PER_SALT = 128
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_WRITE_SETTINGS = {
+    # Nothing reads the shuffle files behind a finished table, so they need not wait for the garbage collector.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def words(text: Column | str) -> Column:
@@ -41,7 +45,8 @@ def row_key(id_column: str, *content: str) -> list[Column]:
 
 def literal_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
     """A few rows as a constant of the plan, which needs no Python on the executors."""
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+    constant = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(constant))
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -61,13 +66,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    # Nothing reads the shuffle files behind a finished table, so they need not wait for the garbage collector.
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with settings_changed(spark, _WRITE_SETTINGS):
         rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="snappy")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -47,7 +47,7 @@ def infer_automaton(examples: Iterable[str], alpha: float = 0.001) -> Automaton:
         state.counts[END] += 1
 
     settled = {root: 0}
-    while fringe := [(s, symbol, child) for s in settled for symbol, child in s.children.items() if child not in settled]:
+    while fringe := [(known, *arc) for known in settled for arc in known.children.items() if arc[1] not in settled]:
         parent, symbol, state = max(fringe, key=lambda arc: arc[2].counts.total())
         best_first = sorted(settled, key=lambda known: _surprise(known, state))
         if match := next((known for known in best_first if _compatible(known, state, alpha)), None):

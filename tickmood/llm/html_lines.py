@@ -9,7 +9,7 @@ from typing import NamedTuple
 PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 BLOCK_TAGS = PROSE_TAGS | frozenset(
     """
-    address article aside body br center details dialog div dl fieldset figure footer form header hgroup hr html legend
+    address article aside body center details dialog div dl fieldset figure footer form header hgroup hr html legend
     main menu nav ol section summary table tbody tfoot thead tr ul
     """.split()
 )
@@ -26,6 +26,7 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article main articlebody".split())
 
+_BREAK = "\N{LINE SEPARATOR}"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -86,6 +87,12 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
                 blocks.append((text, owner))
         pieces.clear()
 
+    def break_line() -> None:
+        """One line break is white space, and two in a row end the block."""
+        if next((text for text, _ in reversed(pieces) if text == _BREAK or not text.isspace()), None) == _BREAK:
+            end_block()
+        pieces.append((_BREAK, stack[-1]))
+
     def close(tag: str) -> None:
         while depth[tag]:
             closed = stack.pop().tag
@@ -102,9 +109,11 @@ def _blocks(html: str) -> list[tuple[str, _Element]]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag in BLOCK_TAGS:
+        if tag == "br":
+            break_line()
+        elif tag in BLOCK_TAGS:
             end_block()
-            if not is_end and tag != "br":
+            if not is_end:
                 close("p")
         if is_end or (tag == stack[-1].tag and tag in ("li", "dt", "dd", "td", "th", "a")):
             close(tag)

@@ -48,7 +48,9 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row for each class of ``near_duplicate_classes``: that with the smallest id, with all its columns unchanged.
 
     A row with a null id cannot stand for a class and goes.
@@ -70,19 +72,18 @@ def _classes(docs: DataFrame, width: int, similarity: float, boundary: int | Non
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select(*_set_key(), "text")
 
-    def texts_of(sets: DataFrame) -> DataFrame:
-        return texts.join(sized(sets.select(*_SET_KEY)), _SET_KEY, "left_semi")
-
     with scratch_tables(docs.sparkSession) as store:
         described = store(describe_sets(texts, width))
         members = store(_with_first_copy(described, store))
-        distinct = members.where("id = component AND size > 0")
+        distinct = members.where("id = component")
+        texts = _one_text_per_set(texts, described, distinct, store)
 
         needed = _divided_up(F.col("size") * threshold.numerator, threshold.denominator)
-        prefix_length = (F.col("shared") - needed + 1).cast("int")
-        shared = rarest_shared(_once_each(texts_of, distinct), described, width, threshold)
-        prefixes = store(shared.join(distinct, "id").withColumn("prefix_length", prefix_length).where("prefix_length > 0"))
-        sets = store(_once_each(texts_of, prefixes).select("id", packed_set("text", width).alias("shingles")))
+        length = (F.col("shared") - needed + 1).cast("int")
+        shared = rarest_shared(texts, described, width, threshold)
+        prefixes = store(shared.join(distinct, "id").where(length > 0).withColumn("prefix_length", length))
+        linkable = texts.join(sized(prefixes.select("id")), "id", "left_semi")
+        sets = store(linkable.select("id", packed_set("text", width).alias("shingles")))
         if boundary is None:
             boundary = cheapest_boundary(prefixes)
 
@@ -99,17 +100,18 @@ def _with_first_copy(described: DataFrame, store: Store) -> DataFrame:
     """One row per id, with its number of ``rows`` and as ``component`` the smallest id that has the same set."""
     chosen = F.min(F.struct("row_hash", "size", "fingerprint")).alias("chosen")
     by_id = store(described.groupBy("id").agg(chosen, F.count("*").alias("rows")).select("id", "chosen.*", "rows"))
-    copies = by_id.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("count")).where("count > 1")
+    copies = by_id.groupBy("fingerprint").agg(F.expr("min(id) first"), F.expr("count(*) count")).where("count > 1")
     first = F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("first"))
     joined = join_spread(by_id, copies, ["fingerprint"], by="id", how="left", uses=copies)
     return joined.select(*_SET_KEY, "size", "rows", F.coalesce(first, "id").alias("component"))
 
 
-def _once_each(texts_of, sets: DataFrame) -> DataFrame:
-    """One text per set. Only the texts of repeated rows are shuffled for that."""
-    repeated = sets.where("rows > 1")
-    single = texts_of(sets.where("rows = 1"))
-    return single if repeated.isEmpty() else single.union(texts_of(repeated).distinct())
+def _one_text_per_set(texts: DataFrame, described: DataFrame, distinct: DataFrame, store: Store) -> DataFrame:
+    """Leave out the copies. The text of an id that several rows have is left out too, and then added once."""
+    surplus = store(described.select("id").join(distinct.where("rows = 1"), "id", "left_anti").distinct())
+    single = texts.where("id IS NOT NULL").join(sized(surplus), "id", "left_anti")
+    repeated = distinct.where("rows > 1").select(*_SET_KEY)
+    return single if repeated.isEmpty() else single.union(texts.join(sized(repeated), _SET_KEY, "left_semi").distinct())
 
 
 def _divided_up(value: Column, divisor: int) -> Column:
@@ -120,7 +122,8 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
     """The power of two from which on sets should be heavy, by the costs of both ways summed per class of size."""
     length = F.col("prefix_length").cast("double")
     list_lengths = F.slice("counts", 1, F.col("prefix_length"))
-    scanning = F.aggregate(list_lengths, F.lit(0.0), lambda cost, n: cost + _ENTRY_COST + F.least(n, F.lit(_MOST_SCAN_COST)))
+    comparisons = F.aggregate(list_lengths, F.lit(0.0), lambda total, n: total + F.least(n, F.lit(_MOST_SCAN_COST)))
+    scanning = _ENTRY_COST * length + comparisons
     enumerating = _ENTRY_COST * length * (length + 1) / 2
     savings = prefixes.groupBy(F.floor(F.log2("size"))).agg(F.sum(scanning - enumerating)).collect()
     best, best_saving, saving = 1, 0.0, 0.0
@@ -147,7 +150,8 @@ def _list_entries(prefixes: DataFrame, boundary: int, threshold: Fraction) -> Da
         return F.transform(earlier, lambda first: entry(F.xxhash64(first, second), shared - place + 1, F.lit(True)))
 
     subsets = F.flatten(F.transform(F.slice("tokens", 1, length + 1), subsets_ending_in))
-    postings = F.transform(F.slice("tokens", 1, length), lambda token, place: entry(token, shared - place, size >= boundary))
+    prefix = F.slice("tokens", 1, length)
+    postings = F.transform(prefix, lambda token, place: entry(token, shared - place, size >= boundary))
     entries = F.concat(
         F.when(size < boundary, subsets).otherwise(F.array()),
         F.when(size * threshold.denominator >= boundary * threshold.numerator, postings).otherwise(F.array()),
@@ -178,7 +182,9 @@ def _pairs_across_components(entries: DataFrame, threshold: Fraction, store: Sto
     """All pairs in a list that pass the filters and are not connected. One of the two is outside its main component."""
     shares = entries.groupBy("list", "component").agg(F.count("*").alias("members"))
     lists = shares.groupBy("list").agg(
-        F.max_by("component", "members").alias("main"), F.sum("members").alias("count"), F.count("*").alias("components")
+        F.max_by("component", "members").alias("main"),
+        F.sum("members").alias("count"),
+        F.count("*").alias("components"),
     )
     mixed = store(lists.where("components > 1"))
     inside = store(join_spread(entries, mixed, ["list"], by="id", uses=mixed))
@@ -200,7 +206,7 @@ def _distinct_pairs(met: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components ``a`` and ``b`` of the pairs that are similar enough. Each pivot's set streams past its partners."""
+    """The components ``a`` and ``b`` of the pairs that are similar enough. The partners stream past their pivot."""
     pivots = pairs.select("pivot", "part", F.col("pivot").alias("id"), F.col("a").alias("component")).distinct()
     requests = pivots.union(pairs.select("pivot", "part", "partner", "b"))
     answers = join_spread(requests, sets, ["id"], by="pivot").withColumn("is_partner", F.expr("id <> pivot"))

@@ -40,7 +40,7 @@ NOTICES = (
     Template("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     Template("apache-2", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
     Template("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"),
+    Template("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     Template("gpl", "under the GNU General Public License"),
     Template("gpl", "under the terms of the GNU General Public License"),
     Template("lgpl", "GNU Lesser General Public License"),
@@ -55,7 +55,9 @@ NOTICES = (
     Template("all-rights-reserved", "All rights reserved"),
 )
 
-_INDEX = "token int, template_left int, needed int, label string, template string, wanted array<int>, wording array<int>"
+_INDEX = """
+    token int, template_left int, needed int, label string, template string, wanted array<int>, wording array<int>
+"""
 
 
 def scan_licenses(
@@ -142,7 +144,7 @@ def _prefix_entries(template: Template, rank: dict[str, int], threshold: float)
     wording = [rank[token] for token in template.tokens()]
     wanted = sorted(set(wording))
     needed = math.ceil(Fraction(str(threshold)) * len(wanted))
-    shared = {"needed": needed, "label": template.label, "template": template.text, "wanted": wanted, "wording": wording}
+    shared = dict(needed=needed, label=template.label, template=template.text, wanted=wanted, wording=wording)
     prefix = wanted[: len(wanted) - needed + 1]
     return [{"token": token, "template_left": len(wanted) - place, **shared} for place, token in enumerate(prefix)]
 
@@ -165,7 +167,7 @@ def _join(blocks: DataFrame, index: list[dict], stride: int) -> DataFrame:
     verified = candidates.where((F.array_min(common) == F.col("token")) & (F.size(common) >= needed))
 
     def opens_wording(place: Column) -> Column:
-        expected = F.transform("wording", lambda token, step: F.struct((place + step).alias("place"), token.alias("token")))
+        expected = F.transform("wording", lambda token, n: F.struct((place + n).alias("place"), token.alias("token")))
         return (place < F.col("block_start") + stride) & F.forall(expected, lambda hit: F.array_contains("hits", hit))
 
     containment = (F.size(common) / F.size("wanted")).alias("containment")

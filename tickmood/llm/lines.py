@@ -65,7 +65,7 @@ def _mark(line: Column) -> Column:
 
 
 def _boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """Each site's ``boilerplate`` lines: fewer than its mean lines per page divided by ``ratio``, however large it is."""
+    """Each site's ``boilerplate`` lines. However large it is, they are fewer than its lines per page over ``ratio``."""
     with scratch_tables(pages.sparkSession) as store:
         totals = store(pages.groupBy("site").agg(F.count("*").alias("site_pages")))
         frequent = store(

@@ -121,7 +121,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the lines that are boilerplate at its source, and how many lines that removed."""
     stripped = strip_boilerplate(read_table(spark, folder, "documents"))
-    return stripped.select("row.doc_id", "row.source", "text", *_longs(n_lines=F.col("n_lines"), n_removed=F.col("n_removed")))
+    counts = _longs(n_lines=F.col("n_lines"), n_removed=F.col("n_removed"))
+    return stripped.select("row.doc_id", "row.source", "text", *counts)
 
 
 def _longs(**counts: Column) -> list[Column]:

@@ -70,7 +70,7 @@ def _repeated(texts: DataFrame, length: int, gram: int, bucket_bytes: int, store
         crowded = sized(crowded)
         # Equal strings share their anchor, so these segments can be searched among themselves, each as a text.
         copies = F.explode(F.array_repeat("segment", F.least("count", F.lit(2)).cast("int")))
-        own_texts = store(distinct.join(crowded, "anchor", "left_semi").select(*_SEGMENT_KEY, copies).toDF(*texts.columns))
+        own_texts = store(distinct.join(crowded, "anchor").select(*_SEGMENT_KEY, copies).toDF(*texts.columns))
         among_themselves = _repeated(own_texts, length, length - (length - gram) // 4, bucket_bytes, store)
         verdicts = _sorted_in_buckets(distinct.join(crowded, "anchor", "left_anti"), length, buckets).union(
             among_themselves.groupBy(*ROW_KEY).agg(F.min("start"), F.max("end"))
@@ -90,7 +90,8 @@ def _shared_segments(texts: DataFrame, length: int, gram: int, store: Store) ->
             .groupBy(*ROW_KEY)
             .agg(F.collect_set(F.struct("offset", "size", "anchor")).alias("runs"))
         )
-        cut = texts.join(sized(wanted, 40 * F.size("runs")), ROW_KEY).select(*ROW_KEY, "data", F.inline(F.sort_array("runs")))
+        texts_with_runs = texts.join(sized(wanted, 40 * F.size("runs")), ROW_KEY)
+        cut = texts_with_runs.select(*ROW_KEY, "data", F.inline(F.sort_array("runs")))
         segments = cut.withColumn("segment", F.substring("data", F.col("offset") + 1, F.col("size"))).drop("data")
         return store(segments.withColumn("segment_hash", F.xxhash64("segment")))
 

@@ -129,7 +129,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     if len(queries) and len(candidates):
         vectors = _matrix(pa.chunked_array([*queries["vector"].chunks, *candidates["vector"].chunks]))
         vectors = vectors.astype(_exact_type(vectors))
-        block = CandidateBlock(candidates["vec_id"].to_numpy(), vectors[len(queries) :], _matrix(candidates["distances"]))
+        pivot_table = _matrix(candidates["distances"])
+        block = CandidateBlock(candidates["vec_id"].to_numpy(), vectors[len(queries) :], pivot_table)
         for query_id, query, distances in zip(queries["vec_id"].to_numpy(), vectors, _matrix(queries["distances"])):
             ids, scores = block.best(query_id, query, distances, k)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))

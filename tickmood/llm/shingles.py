@@ -86,7 +86,7 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
 
 
 def rarest_shared(texts: DataFrame, described: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """For each of ``texts`` that shares shingles: their number (``shared``), the rarest ``tokens`` and their ``counts``.
+    """For each text that shares shingles: their number (``shared``), the rarest ``tokens`` and their ``counts``.
 
     All sets use one order, and enough tokens are listed to fill the prefix for ``threshold`` and one more. A token is a
     short hash; if two shingles get the same one, they merely seem to be shared.
@@ -155,7 +155,7 @@ def _sets_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tu
 
 
 def _pack(groups: np.ndarray, layout: np.dtype, *fields: np.ndarray) -> pa.RecordBatch:
-    """One row per group. The records' first bytes come first, then their second bytes, and so on, which compresses well."""
+    """One row per group: all its records' first bytes, then all second bytes, and so on, which compresses well."""
     ordered = np.sort(groups << 32 | np.arange(len(groups)))
     order, groups = ordered & 0xFFFFFFFF, ordered >> 32
     records = np.empty(len(order), layout)
