@@ -1,6 +1,6 @@
 """From raw documents to tokens for training: keep known languages, clean, deduplicate, decontaminate and encode.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder. Its result is written to the shared folder
+Each stage takes (spark, docs, sf_dir), the last being the corpus folder. Its result is written to the shared folder
 and read again, so a lost executor never sends the work back further than one stage.
 """
 
@@ -40,7 +40,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and whether the ids decode to the text (``lossless``), replacing such columns."""
     trip = Tokenizer(spark).round_trip("text")
     lossless = trip["decoded"] == F.coalesce("text", F.lit(""))
-    return docs.withColumns({"token_ids": trip["ids"], "n_tokens": F.size(trip["ids"]).cast("long"), "lossless": lossless})
+    count = F.size(trip["ids"]).cast("long")
+    return docs.withColumns({"token_ids": trip["ids"], "n_tokens": count, "lossless": lossless})
 
 
 STAGES = [
