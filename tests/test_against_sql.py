@@ -27,6 +27,7 @@ from tickmood.plans import (
 EXACT = {
     feeds.quarantine_quote_messages: feeds_sql.REJECTED_QUOTES,
     feeds.quarantine_post_messages: feeds_sql.REJECTED_POSTS,
+    feeds.route_posts_by_terms: feeds_sql.ROUTED_POSTS,
     feeds.feed_quality_by_hour: feeds_sql.FEED_QUALITY,
     ingest.ingest_posts_unscored: ingest_sql.UNSCORED_POSTS,
     ingest.run_live_service: ingest_sql.SERVICE_MINUTES,
@@ -55,6 +56,8 @@ EXACT = {
     predictions.evaluate_saved_model: predictions_sql.MODEL_AUC,
     predictions.roc_by_threshold: predictions_sql.ROC_TABLE,
     predictions.minute_vote_backtest: predictions_sql.VOTE_BACKTEST,
+    predictions.simulate_trading: predictions_sql.POSITIONS,
+    predictions.account_track_record: predictions_sql.ACCOUNT_RECORDS,
     predictions.signal_price_correlation: predictions_sql.LEAD_LAG_CORRELATION,
     storage.write_time_partitioned_store: storage_sql.DAILY_EXTENTS,
     storage.scan_quote_range: storage_sql.QUOTE_RANGE,
@@ -62,6 +65,7 @@ EXACT = {
     storage.audit_stored_tables: storage_sql.AUDIT,
     storage.replay_quotes_into_store: storage_sql.MISSING_QUOTES,
     storage.replay_posts_into_store: storage_sql.MISSING_POSTS,
+    storage.retire_old_quotes: storage_sql.RETIRED_QUOTE_ACCOUNT,
     storage.backfill_predictions: storage_sql.BACKFILLED_POSTS,
     text.filter_posts_by_keywords: text_sql.KEYWORD_POSTS,
     text.clean_tokens: text_sql.CLEAN_TOKENS,

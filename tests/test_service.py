@@ -108,6 +108,9 @@ def test_life_cycle_scores_exactly_the_posts_after_training(spark, sample):
     for row in posts:
         assert row["scored"] == (appended[row["msg_offset"]] >= ingest.ROLLOUT_AT) == (row["prediction"] is not None)
     assert hit_rate(sample, posts) > 0.6
+    text_of = {row["msg_offset"]: row["text"].lower() for row in valid}
+    calls = {(text_of[row["msg_offset"]], row["prediction"]) for row in posts if row["scored"]}
+    assert len(calls) == len(dict(calls))
 
 
 def test_life_cycle_goes_on_unscored_when_there_is_nothing_to_learn(spark, tmp_path):
@@ -126,8 +129,15 @@ def test_each_third_of_the_posts_is_scored_by_a_newer_model(spark, sample):
     assert hit_rate(sample, posts) > 0.6
 
 
-def test_batch_log_accounts_for_every_message(spark, sample):
-    archive, by_feed = Archive(spark, sample), defaultdict(list)
+def test_batch_log_accounts_for_every_message_and_counts_each_once(spark, sample, monkeypatch):
+    archive, by_feed, counted, read = Archive(spark, sample), defaultdict(list), [], FolderTopic.read
+
+    def noting_read(topic, spark, after=None):
+        if after is not None:
+            counted.extend((topic.path, offset) for offset in tuples(read(topic, spark, after), "msg_offset"))
+        return read(topic, spark, after)
+
+    monkeypatch.setattr(FolderTopic, "read", noting_read)
     for row in records(ingest.monitor_live_ingest(spark, sample)):
         by_feed[row["feed"]].append(row)
     for feed, topic in {"quotes": archive.quote_messages(), "posts": archive.post_messages()}.items():
@@ -139,6 +149,7 @@ def test_batch_log_accounts_for_every_message(spark, sample):
             assert batch["rows_per_second"] > 0
             assert batch["max_delay"] >= (batch["storedat"] - batch["processedat"]).total_seconds() > 0
         assert waiting == 0
+    assert len(counted) == len(set(counted)) > 0
 
 
 def test_command_line_runs_the_life_cycle(spark, topics, tmp_path, monkeypatch, capsys):
@@ -162,6 +173,13 @@ def test_command_line_runs_the_life_cycle(spark, topics, tmp_path, monkeypatch,
     assert "replaced" in run(f"repair-trend {store}")
     run(f"dashboard {store} --start 2024-03-06T10:05 --output {tmp_path}/series")
     assert tuples(spark.read.parquet(f"{tmp_path}/series/quote_rate"), "messages") == [(1,)] * 15
+    assert "candidate" in run(f"promote {store} {model}")
+    assert "compacted" in run(f"compact {store}")
+    assert "of 1 days" in run(f"retire {store} --cutoff 2024-03-06T10:05")
+    assert "price_quotes/day=2024-03-06/hour=10/part-" in run(f"superseded {store}")
+    routes = f"--route {tmp_path}/up moon --route {tmp_path}/any #btc buy sell"
+    run(f"route-posts --feed {topics[1].path} {routes} --checkpoint {tmp_path}/routes --drain")
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("up", "any")] == [50, 100]
 
 
 def test_command_line_runs_a_job_by_name(spark, empty, monkeypatch, capsys):

@@ -10,14 +10,19 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.functions import times
-from tickmood.jobs import recovery, trend_upkeep
+from tickmood.jobs import compaction, recovery, retention, trend_upkeep
 from tickmood.ml.embedding import VECTOR_SIZE
-from tickmood.ml.registry import load_model
+from tickmood.ml.promotion import promote_if_better
+from tickmood.ml.registry import current_version, load_model
 from tickmood.ml.training import UntrainableError, train_and_save
 from tickmood.operators import monitoring
 from tickmood.operators.audit import audit_tables
+from tickmood.operators.labels import training_rows
 from tickmood.operators.messages import DEFAULT_KEYWORDS, DEFAULT_SYMBOL
+from tickmood.operators.trend import latest_minute
+from tickmood.schemas import QUOTE_SUMMARIES
 from tickmood.session import build_session
+from tickmood.sources.database import DEFAULT_CONNECTIONS
 from tickmood.sources.store import Store
 from tickmood.sources.tables import ParquetTable, Table
 from tickmood.sources.topics import open_topic
@@ -55,10 +60,14 @@ _OPTIONS = {
     "--target": _TOPIC,
     "--store": {"required": True, "help": "a folder, or a jdbc: address"},
     "--table": {"type": _pair, "action": "append", "metavar": "USUAL=ACTUAL", "help": "a table's name in this store"},
+    "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "per database table (default: %(default)s)"},
+    "--route": {"required": True, "nargs": "+", "action": "append", "help": "a topic and its terms; repeatable"},
+    "--file-megabytes": {"type": int, "default": 256, "help": "the size of merged files (default: %(default)s)"},
+    "--cutoff": {"required": True, "type": times.utc, "help": "the ISO time before which quotes are retired"},
     "--model": {"required": True, "help": "the folder of the saved models, which may not exist yet"},
     "--checkpoint": {"required": True, "help": "the folder in which the streams keep their progress"},
     "--symbol": {"default": DEFAULT_SYMBOL, "help": "the instrument to follow (default: %(default)s)"},
-    "--keyword": {"action": "append", "help": f"a word to track; repeatable (default: {' '.join(DEFAULT_KEYWORDS)})"},
+    "--keyword": {"action": "append", "help": f"a term to track; repeatable (default: {' '.join(DEFAULT_KEYWORDS)})"},
     "--now": {"type": times.utc, "help": "the clock as an ISO time (default: the current time)"},
     "--batch-every": {"type": _seconds, "default": "0", "help": "seconds between micro-batches (default: no pause)"},
     "--refresh-every": {"type": _seconds, "default": "60", "help": "seconds between trend refreshes (default: 60)"},
@@ -83,7 +92,7 @@ class UsageError(Exception):
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
-    return Store(spark, args.store, credentials, dict(args.table or []))
+    return Store(spark, args.store, credentials, dict(args.table or []), args.connections)
 
 
 def _updatable(table: Table) -> ParquetTable:
@@ -120,6 +129,14 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     train_and_save(store.posts.read(), store.trend.read(), args.model, **settings).metrics.show()
 
 
+def promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a candidate, and install it only if it beats the saved model on the newest labelled day."""
+    if current_version(spark, args.model) is None:
+        raise UsageError(f"there is no model at {args.model}")
+    store = _store(spark, args)
+    promote_if_better(training_rows(store.posts.read(), store.trend.read()), args.model).show()
+
+
 def relay_quotes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Relay one symbol's quotes from a feed to a topic."""
     feed, trigger = args.feed.stream(spark), DRAIN if args.drain else LIVE
@@ -133,6 +150,35 @@ def relay_posts(spark: SparkSession, args: argparse.Namespace) -> None:
     finish(*relay.publish_posts(feed, args.target, args.checkpoint, keywords, trigger, args.verbose))
 
 
+def route_posts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Relay posts from a feed to several topics, each with its own words, phrases, tags or mentions."""
+    routes = {address: relay.Route(terms, open_topic(address)) for address, *terms in args.route}
+    finish(relay.publish_routed(args.feed.stream(spark), routes, args.checkpoint, DRAIN if args.drain else LIVE))
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of the days that have ended. The service may keep running."""
+    store, now = _store(spark, args), args.now or times.wall_clock()
+    days = sum(len(compaction.compact(_updatable(table), now, args.file_megabytes << 20)) for table in store.tables())
+    print(f"compacted {days} days")
+
+
+def retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace old quotes with minute summaries, sparing those that the trend still needs."""
+    store = _store(spark, args)
+    quotes, mark = _updatable(store.quotes), latest_minute(store.trend.read())
+    days = retention.retire_quotes(quotes, store.table(QUOTE_SUMMARIES), args.cutoff, mark, args.symbol)
+    print(f"retired quotes of {len(days)} days")
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the files that compacting and retiring have replaced, and that can be deleted."""
+    store = _store(spark, args)
+    for table in [*store.tables(), store.table(QUOTE_SUMMARIES)]:
+        for path in _updatable(table).superseded_files():
+            print(path)
+
+
 def refresh_trend(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the closed minutes to the stored trend."""
     store = _store(spark, args).create()
@@ -195,17 +241,22 @@ def _deliver(result: DataFrame, name: str, output: str | None) -> None:
 
 
 _COMMANDS: dict[Command, str] = {
-    serve: "--quotes --posts --store --table --model --checkpoint --symbol --batch-every --refresh-every"
+    serve: "--quotes --posts --store --table --connections --model --checkpoint --symbol --batch-every --refresh-every"
     " --retrain-every --follow-models --record-batches --drain",
-    train: "--store --table --model --vector-size --min-count",
+    train: "--store --table --connections --model --vector-size --min-count",
+    promote: "--store --table --connections --model",
     relay_quotes: "--feed --target --checkpoint --symbol --drain --verbose",
     relay_posts: "--feed --target --checkpoint --keyword --drain --verbose",
-    dashboard: "--store --table --start --end --output",
-    refresh_trend: "--store --table --symbol --now",
-    repair_trend: "--store --table --symbol",
-    replay: "--quotes --posts --store --table",
-    backfill: "--store --table --model",
-    audit: "--store --table",
+    route_posts: "--feed --route --checkpoint --drain",
+    dashboard: "--store --table --connections --start --end --output",
+    refresh_trend: "--store --table --connections --symbol --now",
+    repair_trend: "--store --table --connections --symbol",
+    replay: "--quotes --posts --store --table --connections",
+    backfill: "--store --table --connections --model",
+    compact: "--store --table --connections --now --file-megabytes",
+    retire: "--store --table --connections --cutoff --symbol",
+    superseded: "--store --table --connections",
+    audit: "--store --table --connections",
     run: "--job --archive --output",
 }
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.ml.registry import read_model
-from tickmood.operators import evaluation, signals
+from tickmood.operators import accounts, evaluation, signals, trading
 from tickmood.operators.labels import label_posts, training_rows
-from tickmood.operators.messages import DEFAULT_SYMBOL
+from tickmood.operators.messages import DEFAULT_SYMBOL, accepted, decode_quotes, naming
 from tickmood.operators.stamps import scored_only
-from tickmood.operators.trend import priced_quotes
-from tickmood.sources.archive import Archive
+from tickmood.operators.trend import minute_trend, priced_quotes
+from tickmood.session import materialize
+from tickmood.sources.archive import POST_TOPIC, QUOTE_TOPIC, Archive
 
 
 def _scored_and_labelled(archive: Archive) -> DataFrame:
@@ -54,3 +55,17 @@ def signal_price_correlation(spark: SparkSession, archive_dir: str, symbol: str
     """Whether the posts' mood and volume lead or follow the price, by up to ten minutes either way."""
     archive = Archive(spark, archive_dir)
     return signals.lead_lag_correlation(archive.posts(), priced_quotes(archive.quotes(), symbol))
+
+
+def simulate_trading(spark: SparkSession, archive_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
+    """What trading one unit on the live predictions would have earned, once they were known and at quoted prices."""
+    archive = Archive(spark, archive_dir)
+    return trading.positions(archive.posts(), priced_quotes(archive.quotes(), symbol))
+
+
+def account_track_record(spark: SparkSession, archive_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
+    """Per account on the post topic: its posts, its reposts by others, and how often its posts called the price."""
+    archive = Archive(spark, archive_dir)
+    quotes = accepted(decode_quotes(naming(archive.messages_to_decode(QUOTE_TOPIC), symbol)))
+    posts = read_model(archive).score(accounts.attributed_posts(archive.messages_to_decode(POST_TOPIC)))
+    return accounts.track_records(posts, materialize(minute_trend(priced_quotes(quotes, symbol))))

@@ -1,6 +1,6 @@
 """The results of ``tickmood.plans.predictions``, with its default arguments, in DuckDB SQL."""
 
-from tickmood.plans.shared_sql import pearson, statement
+from tickmood.plans.shared_sql import pearson, statement, trend_of
 
 
 def _confusion(called_up: str) -> str:
@@ -9,6 +9,11 @@ def _confusion(called_up: str) -> str:
         count(*) FILTER (NOT {called_up} AND label = 0) AS tn, count(*) FILTER (NOT {called_up} AND label = 1) AS fn"""
 
 
+def _account(path: str) -> str:
+    digits = f"regexp_extract(CAST(json_extract(body, '$.{path}.id') AS VARCHAR), '^-?[0-9]+$')"
+    return f"TRY_CAST({digits} AS BIGINT)"
+
+
 _MEAN_RECALL = "(tp / nullif(tp + fn, 0) + tn / nullif(tn + fp, 0)) / 2"
 _JUDGED = "SELECT label, probability FROM labelled_posts JOIN text_scores USING (text)"
 
@@ -69,3 +74,48 @@ LEAD_LAG_CORRELATION = statement(
         FROM moods p
         JOIN moves m ON m.bucket BETWEEN p.bucket - INTERVAL 10 MINUTE AND p.bucket + INTERVAL 10 MINUTE""",
 )
+
+POSITIONS = statement(
+    """
+    SELECT * EXCLUDE (gain), CAST(gain AS DOUBLE) AS profit,
+           CASE WHEN gain IS NOT NULL THEN CAST(sum(gain) OVER (ORDER BY opened_at) AS DOUBLE) END AS total_profit
+    FROM (SELECT *, (CAST(close_price AS DECIMAL(28, 8)) - CAST(open_price AS DECIMAL(28, 8)))
+                    * if(side = 'long', 1, -1) AS gain
+          FROM held)""",
+    calls="""
+        SELECT date_trunc('minute', processedat) + INTERVAL 1 MINUTE AS traded_in,
+               if(avg(CAST(prediction AS INTEGER)) >= 0.5, 'long', 'short') AS side
+        FROM stored_posts WHERE processedat IS NOT NULL AND prediction IS NOT NULL GROUP BY 1""",
+    first_quotes="""
+        SELECT *, date_trunc('minute', "timestamp") AS traded_in FROM tracked_quotes
+        WHERE isfinite(bidprice) AND askprice > 0 AND bidprice > 0
+        QUALIFY row_number() OVER (PARTITION BY traded_in ORDER BY "timestamp", id) = 1""",
+    turns="""
+        SELECT "timestamp" AS opened_at, side, if(side = 'long', askprice, bidprice) AS open_price
+        FROM calls JOIN first_quotes USING (traded_in)
+        QUALIFY side IS DISTINCT FROM lag(side) OVER (ORDER BY traded_in)""",
+    held="""
+        SELECT *, lead(opened_at) OVER (ORDER BY opened_at) AS closed_at,
+               lead(open_price) OVER (ORDER BY opened_at) AS close_price
+        FROM turns""",
+)
+
+ACCOUNT_RECORDS = statement(
+    """
+    SELECT account_id, screen_name, coalesce(posts, 0) AS posts, coalesce(reposts, 0) AS reposts_received,
+           coalesce(labelled, 0) AS labelled, coalesce(hits, 0) AS hits, hits / nullif(labelled, 0) AS hit_rate
+    FROM authors FULL JOIN (SELECT reposted AS account_id, count(*) AS reposts FROM first_posts GROUP BY 1)
+         USING (account_id)
+    WHERE account_id IS NOT NULL""",
+    first_posts=f"""
+        SELECT msg_offset, date_trunc('minute', "timestamp") AS "timestamp", text,
+               {_account("user")} AS account_id, {_account("retweeted_status.user")} AS reposted,
+               CASE WHEN json_type(body, '$.user.screen_name') = 'VARCHAR'
+                    THEN json_extract_string(body, '$.user.screen_name') END AS screen_name
+        FROM valid_posts QUALIFY post_id IS NULL OR msg_offset = min(msg_offset) OVER (PARTITION BY post_id)""",
+    live_trend=trend_of("(SELECT * REPLACE ('' AS symbol) FROM valid_quotes WHERE rtrim(symbol, ' ') = 'BTCUSDT')"),
+    authors="""
+        SELECT account_id, arg_max_null(screen_name, msg_offset) AS screen_name, count(*) AS posts,
+               count(asktrend) AS labelled, count(*) FILTER (up = asktrend) AS hits
+        FROM first_posts JOIN text_scores USING (text) LEFT JOIN live_trend USING ("timestamp") GROUP BY 1""",
+)
