@@ -71,7 +71,7 @@ def fit_language_model(
     characters from a random place in each. The sample depends on ids, texts and ``seed``, not on the partitioning.
     More languages need more filters and steps.
     """
-    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & has_letter("text"))
+    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     rows_of = dict(usable.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect())
     if len(rows_of) > _MOST_LANGUAGES:
         raise ValueError(f"lang has over {_MOST_LANGUAGES} values, so it cannot be a column of languages")
@@ -83,7 +83,7 @@ def fit_language_model(
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))).cast("int") + 1
     sample = sorted(
         usable.join(F.broadcast(literal_frame(labelled.sparkSession, rates, "lang string, rate double")), "lang")
-        .where(draw / (1 << 52) < F.col("rate"))
+        .where((draw / (1 << 52) < F.col("rate")) & has_letter("text"))
         .select(draw.alias("draw"), "lang", F.substring("text", start, excerpt_chars).alias("excerpt"))
         .orderBy("draw", "lang")
         .limit(sample_rows)
