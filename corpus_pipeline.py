@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmood.llm.bpe import Tokenizer
 from tickmood.llm.decontamination import drop_contaminated
-from tickmood.llm.frames import stored
+from tickmood.llm.frames import scratch_tables, stored
 from tickmood.llm.jaccard import drop_near_duplicates
 from tickmood.llm.language import fit_language_model, is_held_out, keep_identified
 from tickmood.llm.lines import without_boilerplate
@@ -54,8 +54,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages in order to the folder's ``documents`` and return what the last one wrote."""
+    """Apply all stages in order to the folder's ``documents``. Only the last one's table is kept, and returned."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with scratch_tables(spark) as store:
+        for _, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
