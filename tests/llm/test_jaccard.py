@@ -40,12 +40,17 @@ def test_salted_joins_give_the_exact_classes(spark, nothing_fits):
     assert tuples(found) == in_order(brute_force.jaccard_classes(docs, width=2))
 
 
-def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("foreign_centres", [False, True])
+def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, foreign_centres):
     verified, verify = [], jaccard._verified
     monkeypatch.setattr(jaccard, "_verified", lambda *args: verified.append(args[0].count()) or verify(*args))
-    docs = [(n, f"{prose(1, 100)} own{n}") for n in range(1500)]
-    assert set(tuples(near_duplicate_classes(table(spark, "documents", docs)), "component_id")) == {(0,)}
-    assert sum(verified) < 2 * len(docs)
+    body, footer = prose(1, 100), prose(2, 100)
+    docs = [(n, f"{body} own{n}") for n in range(800)]
+    if foreign_centres:
+        docs += [(900, f"{body} {footer}"), *((n, f"{footer} {prose(n, 60, 10**9)}") for n in range(1000, 2000))]
+    classes = near_duplicate_classes(table(spark, "documents", docs), shingle_words=1)
+    assert tuples(classes, "doc_id", "component_id") == [(n, 0 if n < 800 else n) for n, _ in docs]
+    assert sum(verified) < 2 * 800
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):

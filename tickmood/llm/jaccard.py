@@ -9,7 +9,8 @@ A group of near copies fills the same lists, and its pairs are never enumerated.
 with its most central one. The lists are then scanned only for pairs that those links have not yet connected.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -27,6 +28,8 @@ THRESHOLD = 0.8
 # Costs in comparisons: of shuffling one list entry, and the most that scanning a list takes once its centre is linked.
 _ENTRY_COST = 128
 _MOST_SCAN_COST = 1024
+# The comparisons per list entry up to which the lists are scanned at once.
+_SCAN_WITHOUT_PIVOTS = 64
 _PARTNERS_PER_GROUP = 512
 _SET_KEY = ["id", "row_hash"]
 
@@ -87,8 +90,10 @@ def _classes(docs: DataFrame, width: int, similarity: float, boundary: int | Non
         if boundary is None:
             boundary = cheapest_boundary(prefixes)
 
-        for candidates in (_pairs_with_centres, _pairs_across_components):
-            pairs = store(candidates(_list_entries(prefixes, boundary, threshold), threshold, store))
+        def entries() -> DataFrame:
+            return _list_entries(prefixes, boundary, threshold)
+
+        for pairs in map(store, _candidate_waves(entries, threshold, store)):
             if not pairs.isEmpty():
                 components = connected_components(_verified(pairs, sets, threshold), store)
                 members = store(relabelled(members, "component", components, by="id"))
@@ -159,39 +164,63 @@ def _list_entries(prefixes: DataFrame, boundary: int, threshold: Fraction) -> Da
     return prefixes.select("id", "size", "component", F.inline_outer(entries))
 
 
+def _suffices(overlap: Column, other_size: Column, threshold: Fraction) -> Column:
+    """Whether this ``overlap`` would link an entry's set with one of ``other_size``."""
+    return overlap * threshold.denominator >= (F.col("size") + other_size - overlap) * threshold.numerator
+
+
 def _may_link(threshold: Fraction) -> Column:
-    """The length and positional filters between an entry and the entry ``other`` of the same list."""
-    overlap = F.least("reach", "other.reach")
-    return overlap * threshold.denominator >= (F.col("size") + F.col("other.size") - overlap) * threshold.numerator
+    """The length and positional filters between an entry and the unconnected entry ``other`` of the same list."""
+    in_reach = _suffices(F.least("reach", "other.reach"), F.col("other.size"), threshold)
+    return (F.col("component") != F.col("other.component")) & in_reach
 
 
 def _as_other() -> Column:
-    return F.struct("id", "size", "component", "reach", "scans")
+    return F.struct("id", "size", "component", "reach", "scans").alias("other")
+
+
+def _candidate_waves(entries: Callable[[], DataFrame], threshold: Fraction, store: Store) -> Iterator[DataFrame]:
+    """Pairs to verify, the cheap ones first. The ``entries`` must reflect each wave's links before the next is taken."""
+    yield _pairs_with_pivots(entries(), -F.col("reach") / F.col("size"), threshold, store)
 
+    # A group whose lists have foreign centres is still unconnected. Random pivots are tried while they halve the work.
+    work_before = math.inf
+    while True:
+        members = _members_of_mixed_lists(entries(), threshold, store)
+        rows, work = members.agg(F.count("*"), F.sum(F.when(F.col("is_open"), F.col("count").cast("double")))).first()
+        if not _SCAN_WITHOUT_PIVOTS * rows < (work or 0) < work_before / 2:
+            break
+        draw = F.struct(~F.col("is_open"), F.xxhash64("id", F.lit(work)))
+        yield _pairs_with_pivots(members.drop("count"), draw, threshold, store)
+        work_before = work
 
-def _pairs_with_centres(entries: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """Each member of a list with the member that has the smallest share of rarer shingles."""
-    centrality = F.struct((-F.col("reach") / F.col("size")).alias("rarer"), _as_other().alias("other"))
-    lists = entries.groupBy("list").agg(F.min(centrality)["other"].alias("other"), F.count("*").alias("count"))
-    centres = store(lists.where("count > 1"))
-    met = join_spread(entries, centres, ["list"], by="id", uses=centres)
-    return _distinct_pairs(met.where((F.col("id") != F.col("other.id")) & _may_link(threshold)))
+    met = join_spread(members, members.where("is_open").select("list", _as_other()), ["list"], by="id")
+    once = F.expr("(NOT is_open OR component < other.component) AND (scans OR other.scans)")
+    yield _distinct_pairs(met.where(once & _may_link(threshold)))
 
 
-def _pairs_across_components(entries: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
-    """All pairs in a list that pass the filters and are not connected. One of the two is outside its main component."""
-    shares = entries.groupBy("list", "component").agg(F.count("*").alias("members"))
-    lists = shares.groupBy("list").agg(
-        F.max_by("component", "members").alias("main"),
-        F.sum("members").alias("count"),
-        F.count("*").alias("components"),
+def _pairs_with_pivots(entries: DataFrame, order: Column, threshold: Fraction, store: Store) -> DataFrame:
+    """Each member of a list with the member that comes first in ``order``."""
+    pivot = F.min(F.struct(order.alias("order"), _as_other()))["other"].alias("other")
+    pivots = store(entries.groupBy("list").agg(pivot, F.count("*").alias("count")).where("count > 1"))
+    return _distinct_pairs(join_spread(entries, pivots, ["list"], by="id", uses=pivots).where(_may_link(threshold)))
+
+
+def _members_of_mixed_lists(entries: DataFrame, threshold: Fraction, store: Store) -> DataFrame:
+    """The entries of the lists that hold several components. Of any two that may still link, one ``is_open``.
+
+    Those are the entries outside the list's main component, except that the smaller set of a link must be *strong*:
+    able to link with a set of its own size. Any other is open only if it reaches a strong one of the main component.
+    """
+    is_strong = _suffices(F.col("reach"), F.col("size"), threshold)
+    shares = entries.groupBy("list", "component").agg(
+        F.count("*").alias("members"), F.min(F.when(is_strong, F.col("size"))).alias("smallest_strong")
     )
-    mixed = store(lists.where("components > 1"))
-    inside = store(join_spread(entries, mixed, ["list"], by="id", uses=mixed))
-    outsiders = inside.where("component <> main").select("list", _as_other().alias("other"))
-    met = join_spread(inside, outsiders, ["list"], by="id", uses=mixed)
-    is_new = F.expr("(component = main OR component < other.component) AND (scans OR other.scans)")
-    return _distinct_pairs(met.where(is_new & _may_link(threshold)))
+    main = F.max(F.struct("members", "component", "smallest_strong")).alias("main")
+    mixed = store(shares.groupBy("list").agg(main, F.sum("members").alias("count")).where("count > main.members"))
+    reaches_main = _suffices(F.col("reach"), F.col("main.smallest_strong"), threshold).eqNullSafe(True)
+    is_open = (F.col("component") != F.col("main.component")) & (is_strong | reaches_main)
+    return store(join_spread(entries, mixed, ["list"], by="id", uses=mixed).withColumn("is_open", is_open).drop("main"))
 
 
 def _distinct_pairs(met: DataFrame) -> DataFrame:
