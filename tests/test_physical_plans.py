@@ -42,7 +42,7 @@ def test_messages_are_parsed_and_converted_once(spark, sample, plan, decode):
     physical = plan(accepted(decode(Archive(spark, sample).quote_messages())).where("timestamp < appendedat"))
     # The second parse takes the error column, which is set for damaged messages only.
     assert physical.count("from_json(") == 2
-    assert physical.count('concat({"_items"') == physical.count("regexp_extract(") == 1
+    assert physical.count('concat({"_') == physical.count("regexp_extract(") == 1
     assert "Exchange" not in physical
 
 
