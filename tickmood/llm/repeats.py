@@ -62,20 +62,23 @@ def _repeated(texts: DataFrame, length: int, gram: int, bucket_bytes: int, store
     loads = uses.groupBy("anchor").agg(F.sum("size").alias("load"))
     crowded = store(loads.where((F.col("load") > bucket_bytes) & F.lit(gram < length)).select("anchor"))
 
-    distinct = segments.groupBy(*_SEGMENT_KEY, "segment").count()
+    def distinct(some: DataFrame) -> DataFrame:
+        return some.groupBy(*_SEGMENT_KEY, "segment").count()
+
     buckets = math.ceil((uses.agg(F.sum("size")).first()[0] or 0) / bucket_bytes)
     if crowded.isEmpty():
-        verdicts = _sorted_in_buckets(distinct, length, buckets)
+        stretches = _sorted_in_buckets(distinct(segments), length, buckets)
     else:
         crowded = sized(crowded)
+        inside, outside = (distinct(segments.join(crowded, "anchor", how)) for how in ("left_semi", "left_anti"))
         # Equal strings share their anchor, so these segments can be searched among themselves, each as a text.
         copies = F.explode(F.array_repeat("segment", F.least("count", F.lit(2)).cast("int")))
-        own_texts = store(distinct.join(crowded, "anchor").select(*_SEGMENT_KEY, copies).toDF(*texts.columns))
+        own_texts = store(inside.select(*_SEGMENT_KEY, copies).toDF(*texts.columns))
         among_themselves = _repeated(own_texts, length, length - (length - gram) // 4, bucket_bytes, store)
-        verdicts = _sorted_in_buckets(distinct.join(crowded, "anchor", "left_anti"), length, buckets).union(
+        stretches = _sorted_in_buckets(outside, length, buckets).union(
             among_themselves.groupBy(*ROW_KEY).agg(F.min("start"), F.max("end"))
         )
-    found = join_spread(places, store(verdicts), _SEGMENT_KEY, by="row_hash", uses=uses)
+    found = join_spread(places, store(stretches), _SEGMENT_KEY, by="row_hash", uses=uses)
     return found.select(*ROW_KEY, *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
 
 
