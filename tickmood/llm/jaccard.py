@@ -30,7 +30,7 @@ _ENTRY_COST = 128
 _MOST_SCAN_COST = 1024
 # The comparisons per list entry up to which the lists are scanned at once.
 _SCAN_WITHOUT_PIVOTS = 64
-_PARTNERS_PER_GROUP = 512
+_PARTNERS_PER_GROUP = 128
 _SET_KEY = ["id", "row_hash"]
 
 
