@@ -1,7 +1,7 @@
 """Cutting one HTML page into text lines, each with what the markup says about it. Broken markup is tolerated."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -26,7 +26,10 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article main articlebody".split())
 
-_BREAK = "\N{LINE SEPARATOR}"
+_CLOSED_BY_SIBLING = frozenset("a dd dt li td th".split())
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
+_MOST_PLAIN_ELEMENTS = 10_000
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -59,6 +62,9 @@ class _Element(NamedTuple):
     link: bool = False
 
 
+_PLAIN_ELEMENTS: dict[tuple[str, str, _Element], _Element] = {}
+
+
 def text_lines(html: str | None) -> list[Line]:
     """The page's blocks in order, with character references decoded and each run of white space as one space."""
     blocks = _blocks(html or "")
@@ -75,55 +81,80 @@ def text_lines(html: str | None) -> list[Line]:
 
 
 def _blocks(html: str) -> list[tuple[str, _Element]]:
-    blocks, stack, depth, pieces = [], [_Element("")], Counter(), []
-
-    def end_block() -> None:
-        visible = [element for text, element in pieces if not text.isspace()]
-        if visible:
-            # A block is a link, or furniture, only if all of it is. Furniture within other text is just left out.
-            owner = min(visible, key=lambda element: (element.furniture, element.link))
-            text = "".join(unescape(text) for text, element in pieces if element.furniture == owner.furniture)
-            if text := " ".join(text.split()):
-                blocks.append((text, owner))
-        pieces.clear()
-
-    def break_line() -> None:
-        """One line break is white space, and two in a row end the block."""
-        if next((text for text, _ in reversed(pieces) if text == _BREAK or not text.isspace()), None) == _BREAK:
-            end_block()
-        pieces.append((_BREAK, stack[-1]))
-
-    def close(tag: str) -> None:
-        while depth[tag]:
-            closed = stack.pop().tag
-            depth[closed] -= 1
-            if closed == tag:
-                break
-
-    position = 0
-    for match in _MARKUP.finditer(html):
-        if match.start() > position:
-            pieces.append((html[position : match.start()], stack[-1]))
-        position = match.end()
-        _, is_end, tag, attributes = match.groups()
-        if tag is None:
-            continue
-        tag = tag.lower()
+    reader, parts = _Reader(), iter(_MARKUP.split(html))
+    reader.add_text(next(parts))
+    for _, is_end, tag, attributes, following_text in zip(*[parts] * 5):
+        if is_end:
+            reader.end_element(tag.lower())
+        elif tag:
+            reader.start_element(tag.lower(), attributes)
+        if following_text:
+            reader.add_text(following_text)
+    reader.end_block()
+    return reader.blocks
+
+
+class _Reader:
+    """Gathers a page's ``blocks``, each with the innermost element that speaks for it."""
+
+    def __init__(self):
+        self.blocks: list[tuple[str, _Element]] = []
+        self._pieces: list[tuple[str, _Element]] = []
+        self._stack = [_Element("")]
+        self._open_tags: dict[str, int] = defaultdict(int)
+        self._after_break = False
+
+    def add_text(self, text: str) -> None:
+        self._pieces.append((unescape(text), self._stack[-1]))
+        self._after_break &= text.isspace()
+
+    def start_element(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            break_line()
+            # One line break is white space, and two in a row end the block.
+            if self._after_break:
+                self.end_block()
+            self.add_text(" ")
+            self._after_break = True
         elif tag in BLOCK_TAGS:
-            end_block()
-            if not is_end:
-                close("p")
-        if is_end or (tag == stack[-1].tag and tag in ("li", "dt", "dd", "td", "th", "a")):
-            close(tag)
-        if not is_end and tag not in VOID_TAGS and not (tag in FURNITURE_TAGS and attributes.endswith("/")):
-            stack.append(_open(tag, attributes, stack[-1]))
-            depth[tag] += 1
-    if position < len(html):
-        pieces.append((html[position:], stack[-1]))
-    end_block()
-    return blocks
+            self.end_element("p")
+        if tag == self._stack[-1].tag and tag in _CLOSED_BY_SIBLING:
+            self.end_element(tag)
+        if tag not in VOID_TAGS and not (tag in FURNITURE_TAGS and attributes.endswith("/")):
+            self._stack.append(_element(tag, attributes, self._stack[-1]))
+            self._open_tags[tag] += 1
+
+    def end_element(self, tag: str) -> None:
+        """Close the innermost open element of that name, and all that were left open inside it."""
+        if self._pieces and tag in BLOCK_TAGS:
+            self.end_block()
+        closed = None
+        while self._open_tags[tag] and closed != tag:
+            closed = self._stack.pop().tag
+            self._open_tags[closed] -= 1
+
+    def end_block(self) -> None:
+        pieces, self._pieces = self._pieces, []
+        if len(pieces) == 1:
+            text, owner = pieces[0]
+        else:
+            # A block is a link, or furniture, only if all of it is. Furniture within other text is just left out.
+            visible = [element for text, element in pieces if text.strip()]
+            owner = min(visible, key=lambda element: (element.furniture, element.link), default=self._stack[-1])
+            text = "".join(text for text, element in pieces if element.furniture == owner.furniture)
+        if text := text.strip() if "  " not in text and text.isprintable() else " ".join(text.split()):
+            self.blocks.append((text, owner))
+
+
+def _element(tag: str, attributes: str, parent: _Element) -> _Element:
+    """What a start tag opens. Most tags have no attribute that matters, and those few cases are remembered."""
+    if attributes and _TELLING_ATTRIBUTE.search(attributes):
+        return _open(tag, attributes, parent)
+    case = tag, "href" if "href" in attributes.lower() else "", parent
+    if (element := _PLAIN_ELEMENTS.get(case)) is None:
+        element = _open(*case)
+        if len(_PLAIN_ELEMENTS) < _MOST_PLAIN_ELEMENTS:
+            _PLAIN_ELEMENTS[case] = element
+    return element
 
 
 def _open(tag: str, attribute_text: str, parent: _Element) -> _Element:
