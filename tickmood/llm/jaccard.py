@@ -180,7 +180,7 @@ def _as_other() -> Column:
 
 
 def _candidate_waves(entries: Callable[[], DataFrame], threshold: Fraction, store: Store) -> Iterator[DataFrame]:
-    """Pairs to verify, the cheap ones first. The ``entries`` must reflect each wave's links before the next is taken."""
+    """Pairs to verify, the cheap ones first. The ``entries`` must show a wave's links before the next is taken."""
     yield _pairs_with_pivots(entries(), -F.col("reach") / F.col("size"), threshold, store)
 
     # A group whose lists have foreign centres is still unconnected. Random pivots are tried while they halve the work.

@@ -14,7 +14,9 @@ from tickmood.llm.byte_network import PADDING, ByteNetwork, cut_windows, train_n
 from tickmood.llm.frames import literal_frame
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+
+# Low enough to keep a short text that quotes another language or carries foreign boilerplate.
+MIN_SCORE = 0.4
 
 _MOST_LANGUAGES = 2000
 _SLICE_BYTES = 2 << 20
