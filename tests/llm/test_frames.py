@@ -12,7 +12,7 @@ from tickmood.session import shared_folder
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_the_plain_one(spark, as_if_large, how):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS key", "id")
-    lookup = spark.range(60).selectExpr("id % 40 AS key", "id AS value")
+    lookup = spark.range(60).selectExpr("int(id % 40) AS key", "id AS value")
     assert tuples(join_spread(rows, lookup, ["key"], by="id", how=how)) == tuples(rows.join(lookup, "key", how))
 
 

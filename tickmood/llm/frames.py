@@ -93,7 +93,8 @@ def join_spread(
     The rows of the most frequent keys are salted ``by`` another column, and their lookup rows are copied to each salt.
     Any other key holds under 1/4096 of the rows. ``uses`` has the ``count`` of rows per key, if that is known already.
     """
-    spark, key_hash = rows.sparkSession, F.xxhash64(*key)
+    spark = rows.sparkSession
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
     uses = rows.groupBy(*key).count() if uses is None else uses
     salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(4 * shuffle_partitions(spark)))
     hottest = uses.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count")).limit(_MOST_HOT_KEYS)
