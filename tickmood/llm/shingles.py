@@ -19,7 +19,7 @@ from tickmood.llm.batches import list_array, offsets_of, ranges, run_edges, slic
 
 MOST_COMMON_SHINGLES = 1_000_000
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 _RECORDS_PER_GROUP = 1_000_000
 _COMMON_IN_SLICE = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
