@@ -1,10 +1,38 @@
 """Moving between Arrow batches and NumPy arrays inside a task."""
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time and not 64, unless the session has a setting of its own.
+
+    The JVM and its reused workers keep the buffers of the largest batch that they have seen. The setting stays, for it
+    is read only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4MB")
+
+
+def releasing_memory(process: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task hand its freed memory back to the system, since its worker lives on through later jobs."""
+
+    @functools.wraps(process)
+    def process_and_release(batches):
+        yield from process(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return process_and_release
 
 
 def slices_by_bytes(texts: pa.Array, limit: int) -> Iterator[slice]:

@@ -13,7 +13,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tickmood.llm.batches import binary_array, flat_bytes, list_array, offsets_of, slices_by_bytes
+from tickmood.llm.batches import (
+    binary_array,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    releasing_memory,
+    slices_by_bytes,
+    use_small_batches,
+)
 from tickmood.llm.bpe_automaton import TokenAutomaton, load_automaton
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -36,11 +44,13 @@ class Tokenizer:
         """``path`` names a tokenizers JSON file, by default the 50k byte vocabulary in ``$TOKENIZER_DIR``."""
         automaton = load_automaton(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
         self._tables = spark.sparkContext.broadcast(vars(automaton))
+        use_small_batches(spark)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of the whole ``text``, with no ids added, cut or padded. Null and empty texts have none."""
         tables = self._tables
 
+        @releasing_memory
         def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return _encoded_slices(batches, TokenAutomaton(**tables.value))
 
@@ -65,6 +75,7 @@ class Tokenizer:
         """A struct of the ``ids`` that ``encode`` gives and their ``decoded`` text, from one visit to Python."""
         tables = self._tables
 
+        @releasing_memory
         def round_trip_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             labels = _label_array(tables.value["labels"])
             for ids in _encoded_slices(batches, TokenAutomaton(**tables.value)):

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmood.llm.batches import use_small_batches
 from tickmood.llm.components import connected_components, relabelled
 from tickmood.llm.frames import Store, join_spread, scratch_tables, sized, stored
 from tickmood.llm.shingles import describe_sets, packed_set, rarest_shared
@@ -74,6 +75,7 @@ def _classes(docs: DataFrame, width: int, similarity: float, boundary: int | Non
         raise ValueError("expected shingles of at least one word, and a threshold above 0.5 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10_000)
     texts = docs.select(*_set_key(), "text")
+    use_small_batches(docs.sparkSession)
 
     with scratch_tables(docs.sparkSession) as store:
         described = store(describe_sets(texts, width))

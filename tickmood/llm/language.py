@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.llm.batches import offsets_of, slices_by_bytes
+from tickmood.llm.batches import offsets_of, releasing_memory, slices_by_bytes, use_small_batches
 from tickmood.llm.byte_network import PADDING, ByteNetwork, cut_windows, train_network
 from tickmood.llm.frames import literal_frame
 
@@ -41,6 +41,7 @@ class LanguageModel:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         network, names = self.network, np.array([*self.languages, UNDETERMINED], object)
 
+        @releasing_memory
         def predict_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             probabilities = network.scorer()
 
@@ -73,6 +74,7 @@ def fit_language_model(
     characters from a random place in each. The sample depends on ids, texts and ``seed``, not on the partitioning.
     More languages need more filters and steps.
     """
+    use_small_batches(labelled.sparkSession)
     usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     rows_of = dict(usable.groupBy("lang").count().limit(_MOST_LANGUAGES + 1).collect())
     if len(rows_of) > _MOST_LANGUAGES:

@@ -15,11 +15,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.llm.batches import list_array, offsets_of, ranges, run_edges, slices_by_bytes
+from tickmood.llm.batches import list_array, offsets_of, ranges, releasing_memory, run_edges, slices_by_bytes
 
 MOST_COMMON_SHINGLES = 1_000_000
 
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 4 << 20
 _RECORDS_PER_GROUP = 1_000_000
 _COMMON_IN_SLICE = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -69,6 +69,7 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     ``common`` lists shingles that several sets have within one slice of the scan, and stands on the slice's first row.
     """
 
+    @releasing_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sets in _sets_by_slice(batches, width):
             fingerprints = [xxhash.xxh3_128_digest(members) for members in sets]
@@ -104,6 +105,7 @@ def rarest_shared(texts: DataFrame, described: DataFrame, width: int, threshold:
     def group_of_set(ids: np.ndarray) -> np.ndarray:
         return ((ids.view(np.uint64) * _ODD) >> np.uint64(32)).astype(np.int64) % groups
 
+    @releasing_memory
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common_shingles = pa.array(common.value[0])
         for rows, sets in _sets_by_slice(batches, width):
