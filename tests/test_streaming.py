@@ -147,6 +147,18 @@ def test_a_small_batch_adds_one_file_however_it_was_divided(spark, tmp_path):
     assert len(store.quotes.read().inputFiles()) == 1
 
 
+def test_receipts_count_mixed_and_wholly_rejected_batches_and_skip_empty_ones(spark, tmp_path):
+    topic, store, receipts = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path / "store")), []
+    # The damaged payloads are made up for the test.
+    mixed = [message(quote_json(), at("10:02")), message(quote_json()), message("{")]
+    for batch in (mixed, [], [message(None, at("10:05"), msg_offset=9)]):
+        topic.publish(frame(spark, MESSAGE, batch).repartition(3))
+        finish(ingest_quotes(topic, store, str(tmp_path / "checkpoint"), DRAIN, [receipts.append]))
+    counted = [(receipt.messages, receipt.rejected, receipt.last_appended) for receipt in receipts]
+    assert counted == [(3, 1, at("10:02")), (1, 1, at("10:05"))]
+    assert (store.quotes.read().count(), store.rejected_quotes.read().count()) == (2, 2)
+
+
 def test_a_later_copy_with_a_lower_offset_is_still_a_repeat(spark, tmp_path):
     topic, table = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path)).table(UNIQUE_POSTS)
     for offsets in ([2**62 + 1, 2**62], [5]):

@@ -126,6 +126,9 @@ def on_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4) -> list[Result]:
     """Run independent actions at the same time, so that one's idle cores serve the others, and return their results."""
+    actions = list(actions)
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(at_once) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [outcome.result() for outcome in pending]

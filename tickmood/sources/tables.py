@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -156,7 +157,9 @@ class ParquetTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         levels = [_DAY, _HOUR] if self.spec.hourly else [_DAY]
-        self._writer(self._divided(rows, levels), levels).mode("append").parquet(self.path)
+        writer = self._writer(self._divided(rows, levels), levels)
+        # A table that keeps growing is never finished, so a success marker would cost every batch a file for nothing.
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).mode("append").parquet(self.path)
 
     def append_missing(self, rows: DataFrame, highest_stored: int | None = None) -> None:
         if self.days():
@@ -224,8 +227,12 @@ class ParquetTable(Table):
         hour = F.pmod(times.bucket_number(self.spec.time, times.HOUR), F.lit(24)) if self.spec.hourly else F.lit(0)
         return hour.alias(_HOUR)
 
+    @cached_property
+    def _day_and_hour(self) -> list[Column]:
+        return [self._day(), self._hour()]
+
     def _divided(self, rows: DataFrame, levels: list[str]) -> DataFrame:
-        return self._conform(rows).select("*", *[self._day(), self._hour()][: len(levels)])
+        return self._conform(rows).select("*", *self._day_and_hour[: len(levels)])
 
     def _overwrite(self, rows: DataFrame, levels: list[str], mode: str) -> None:
         """Write few files per folder, each sorted so that row groups can be skipped.

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,12 @@ from tickmood.streaming.batches import LIVE, Batch, Trigger, start_batches
 
 _FEWEST_ROWS_PER_TASK = 10_000
 
+# The counts and times of a ``Receipt``, in its order.
+_FIGURES = """array(
+    count(*), count(reason), max(unix_micros(processedat)), max(unix_micros(appendedat)),
+    min(unix_micros(arrivedat)), bigint(avg(unix_micros(arrivedat))), max(unix_micros(arrivedat))
+) AS figures"""
+
 
 @dataclass(frozen=True)
 class Receipt:
@@ -76,16 +82,7 @@ def ingest_posts(
 def _store(
     batch: Batch, valid: DataFrame, table: Table, quarantine: Table, listeners: Listeners, version: int | None = None
 ) -> None:
-    # This pass also fills the batch's cache, so that the two writes do not both decode it.
-    messages, rejects, *moments = batch.rows.agg(
-        F.count("*"),
-        F.count("reason"),
-        F.max(F.unix_micros("processedat")),
-        F.max(F.unix_micros("appendedat")),
-        F.min(F.unix_micros("arrivedat")),
-        F.avg(F.unix_micros("arrivedat")).cast("long"),
-        F.max(F.unix_micros("arrivedat")),
-    ).first()
+    messages, rejects, *moments = _decode_into_cache(batch)
     if not messages:
         return
     outputs = [(table, valid, messages - rejects), (quarantine, rejected(batch.rows), rejects)]
@@ -95,3 +92,10 @@ def _store(
     receipt = Receipt(batch, version, messages, rejects, *map(times.from_micros, moments))
     for listener in listeners:
         listener(receipt)
+
+
+def _decode_into_cache(batch: Batch) -> list[int | None]:
+    """Fill the batch's cache, so that two writes do not both decode it, and take its figures without a shuffle."""
+    seen = Observation()
+    batch.rows.observe(seen, F.expr(_FIGURES)).write.save(format="noop", mode="append")
+    return seen.get["figures"]
