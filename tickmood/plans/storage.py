@@ -1,6 +1,7 @@
 """Loading, scanning, checking and mending the stored tables."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 from urllib.parse import urlparse
@@ -137,12 +138,13 @@ def compact_store(
 ) -> DataFrame:
     """Append quotes and posts in several ``writes``, as ingests do, and merge the small files of the ended days.
 
-    Returns every stored row with the number of files that its table and day had before and have afterwards.
+    The store is divided by day alone. Returns every stored row with the number of files that its table and day had
+    before and have afterwards.
     """
     work = Workspace(spark, archive_dir)
 
     def load_and_compact(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        table = work.table(spec)
+        table = work.table(replace(spec, hourly=False))
         for share in range(writes):
             table.append(rows.where(F.pmod("id", F.lit(writes)) == share))
         before = {day: len(table.data_files(day)) for day in table.days()}
