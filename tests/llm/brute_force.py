@@ -91,7 +91,7 @@ def pattern_secrets(docs: Rows) -> Rows:
     rows = []
     for doc_id, text in docs:
         found = [
-            [(kind, *m.span(group)) for m in re.finditer(pattern, text or "", re.ASCII) if len(m[group]) >= least]
+            [(kind, *m.span()) for m in re.finditer(pattern, text or "", re.ASCII) if len(m[group]) >= least]
             for kind, pattern, group, least in kinds
         ]
         spans = sorted(sum(found, []), key=lambda span: span[1])

@@ -9,9 +9,11 @@ from statistics import fmean
 import pytest
 
 from tests.compare import tuples
+from tests.llm.brute_force import sha256
 from tests.llm.corpus import documents
 from tickmood.llm.credentials import MIN_BITS, find_secrets, infer_formats, labelled_credentials, specimens
 from tickmood.llm.grammar import infer_automaton
+from tickmood.llm.queries import secret_scan
 
 
 def test_merging_recovers_a_two_state_source():
@@ -47,3 +49,10 @@ def test_a_format_learned_from_assignments_is_found_without_a_keyword(spark):
     spans = tuples(found, "doc_id", "spans.kind", "spans.start", "spans.end")
     assert spans == [(0, ["inferred"], [2], [31]), *((n, ["assign"], [11], [40]) for n in range(1, 101))]
     assert len(labelled_credentials(docs, sample_rows=7)) == 7
+
+
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    texts = [f'🚀 "Token" : "{"0a" * 12}"', f"apikey=AKIA{'Z' * 16} passwd=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(0, 1, 0, 1, "assign:3:37,hex:13:37"), (1, 1, 1, 0, "assign:0:27,access:7:27"), (2, 0, 0, 0, "")]
+    assert tuples(secret_scan(spark, str(tmp_path))) == [(*row, sha256(spans), spans) for *row, spans in expected]

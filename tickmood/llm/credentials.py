@@ -47,7 +47,12 @@ _CHARACTER_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_upperc
 
 MIN_BITS = 12.0
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64()}))
+_SPANS = pa.list_(
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "bits": pa.float64(), "match_start": pa.int32()}
+    )
+)
+_SPANS_DDL = "array<struct<kind string, start int, end int, bits double, match_start int>>"
 
 
 @dataclass(frozen=True)
@@ -104,7 +109,10 @@ def infer_formats(examples: Iterable[tuple[str, str]]) -> list[Format]:
 
 
 def find_secrets(text: Column | str, formats: Sequence[Format], min_bits: float = MIN_BITS) -> Column:
-    """The secrets in the whole ``text``, as structs of ``kind``, ``start``, ``end`` and ``bits``.
+    """The secrets in the whole ``text``, as structs of ``kind``, ``start``, ``end``, ``bits`` and ``match_start``.
+
+    The secret itself begins at ``start``. Its whole match begins at ``match_start``: in an assignment at the keyword,
+    and otherwise at ``start`` too.
 
     Positions count code points and the end is exclusive. Matches of a pattern are leftmost and do not overlap each
     other, and their ``bits`` are null. A candidate that no match covers is added if its best format scores at least
@@ -117,23 +125,23 @@ def find_secrets(text: Column | str, formats: Sequence[Format], min_bits: float
             for kind, pattern, shortest in PATTERNS:
                 for row, match in _matches(texts, pattern, pattern):
                     if len(match[1]) >= shortest:
-                        spans[row].append((kind, *match.span(1), None))
+                        spans[row].append((kind, *match.span(1), None, match.start()))
             reach = [_Reach(found) for found in spans]
             for row, match in _matches(texts, _CANDIDATE, _MIXED):
                 if formats and re.search(_MIXED, match[0]) and not reach[row].covers(*match.span()):
                     bits, kind = max((form.bits(match[0]), form.kind) for form in formats)
                     if bits >= min_bits:
-                        spans[row].append((kind, *match.span(), bits))
+                        spans[row].append((kind, *match.span(), bits, match.start()))
             yield pa.array([sorted(found, key=lambda span: span[1]) for found in spans], _SPANS)
 
-    return F.arrow_udf(scan_batches, "array<struct<kind string, start int, end int, bits double>>")(text)
+    return F.arrow_udf(scan_batches, _SPANS_DDL)(text)
 
 
 class _Reach:
     """Tells, for spans asked about from left to right, whether one of the ``known`` spans contains them."""
 
     def __init__(self, known: list[tuple]):
-        self._ahead = sorted(((start, end) for _, start, end, _ in known), reverse=True)
+        self._ahead = sorted(((start, end) for _, start, end, *_ in known), reverse=True)
         self._farthest = 0
 
     def covers(self, start: int, end: int) -> bool:
