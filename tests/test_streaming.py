@@ -18,6 +18,7 @@ from tickmood.functions.times import MINUTE, micros
 from tickmood.ml.registry import read_model
 from tickmood.plans import feeds, ingest, live_tables
 from tickmood.schemas import MESSAGE, SYMBOL_TREND
+from tickmood.session import STATE_ON_DISK
 from tickmood.sources.archive import Archive
 from tickmood.sources.store import Store
 from tickmood.sources.topics import FolderTopic
@@ -52,6 +53,14 @@ def unreliable(monkeypatch):
     assert len(failures) >= 2
 
 
+@pytest.fixture
+def without_state_settings(spark, settings):
+    """Leave the state store unconfigured, as in a session that ``build_session`` did not make."""
+    settings(STATE_ON_DISK)
+    for name in STATE_ON_DISK:
+        spark.conf.unset(name)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -127,6 +136,12 @@ def test_deduplication_decodes_once_and_keeps_its_state_on_disk_in_any_session(s
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == on_heap
 
 
+def test_unique_posts_need_no_state_settings(spark, tmp_path, without_state_settings):
+    rows = [message(post_json(id_str=post_id), msg_offset=offset) for offset, post_id in enumerate("787")]
+    stored = live_tables.stream_unique_posts(spark, write_archive(tmp_path, post_messages=rows))
+    assert tuples(stored, "msg_offset", "post_id") == [(0, 7), (1, 8)]
+
+
 def test_a_token_that_is_pruned_early_and_floods_later_is_reported(spark, tmp_path, unreliable):
     rng, uses, rows = random.Random(6), Counter(), []
     for number in range(900):

@@ -106,15 +106,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings_changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL ``settings`` for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    """Apply SQL ``settings`` for the length of a block. Those that the session had not set are unset again."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            if value != settings[name]:
+            if value is None:
+                spark.conf.unset(name)
+            elif value != settings[name]:
                 spark.conf.set(name, value)
 
 
