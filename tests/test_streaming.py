@@ -142,6 +142,12 @@ def test_unique_posts_need_no_state_settings(spark, tmp_path, without_state_sett
     assert tuples(stored, "msg_offset", "post_id") == [(0, 7), (1, 8)]
 
 
+def test_unique_quotes_need_no_state_settings(spark, tmp_path, without_state_settings):
+    rows = [message(quote_json(u=update), msg_offset=offset) for offset, update in enumerate([7, 8, 7])]
+    stored = live_tables.stream_unique_quotes(spark, write_archive(tmp_path, quote_messages=rows))
+    assert tuples(stored, "msg_offset", "update_id") == [(0, 7), (1, 8)]
+
+
 def test_a_token_that_is_pruned_early_and_floods_later_is_reported(spark, tmp_path, unreliable):
     rng, uses, rows = random.Random(6), Counter(), []
     for number in range(900):
