@@ -18,7 +18,7 @@ from tickmood.functions.times import MINUTE, micros
 from tickmood.ml.registry import read_model
 from tickmood.plans import feeds, ingest, live_tables
 from tickmood.schemas import MESSAGE, SYMBOL_TREND
-from tickmood.session import STATE_ON_DISK
+from tickmood.session import STATE_ON_DISK, settings_changed
 from tickmood.sources.archive import Archive
 from tickmood.sources.store import Store
 from tickmood.sources.topics import FolderTopic
@@ -148,6 +148,13 @@ def test_unique_quotes_need_no_state_settings(spark, tmp_path, without_state_set
     assert tuples(stored, "msg_offset", "update_id") == [(0, 7), (1, 8)]
 
 
+def test_state_settings_are_unset_again_after_a_failed_start(spark, without_state_settings):
+    with pytest.raises(RuntimeError, match="cannot start"), settings_changed(spark, STATE_ON_DISK):
+        assert {name: spark.conf.get(name) for name in STATE_ON_DISK} == STATE_ON_DISK
+        raise RuntimeError("cannot start")
+    assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
+
+
 def test_a_token_that_is_pruned_early_and_floods_later_is_reported(spark, tmp_path, unreliable):
     rng, uses, rows = random.Random(6), Counter(), []
     for number in range(900):
