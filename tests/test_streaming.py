@@ -155,6 +155,15 @@ def test_state_settings_are_unset_again_after_a_failed_start(spark, without_stat
     assert [spark.conf.get(name, None) for name in STATE_ON_DISK] == [None, None]
 
 
+def test_a_restart_without_state_settings_remembers_the_posts(spark, tmp_path, without_state_settings):
+    topic, table = FolderTopic(str(tmp_path / "topic")), Store(spark, str(tmp_path)).table(UNIQUE_POSTS)
+    for deliveries in ({0: "7"}, {1: "7", 2: "8"}):
+        rows = [message(post_json(id_str=post_id), msg_offset=offset) for offset, post_id in deliveries.items()]
+        topic.publish(frame(spark, MESSAGE, rows))
+        finish(store_unique_posts(topic.stream(spark), table, str(tmp_path / "checkpoint"), DRAIN))
+    assert tuples(table.read(), "id", "post_id") == [(0, 7), (2, 8)]
+
+
 def test_a_token_that_is_pruned_early_and_floods_later_is_reported(spark, tmp_path, unreliable):
     rng, uses, rows = random.Random(6), Counter(), []
     for number in range(900):
