@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, records, run_sql, tuples
 from tickmood.functions.times import DAY, MINUTE
 from tickmood.ml import skip_gram, validation
 from tickmood.ml.cleaner import TextCleaner
-from tickmood.ml.embedding import Embedding, fit_embedding
+from tickmood.ml.embedding import Embedding, fit_embedding, fit_embeddings
 from tickmood.ml.model import Classifier, DirectionModel, fit_classifier
 from tickmood.ml.promotion import promote_if_better
 from tickmood.ml.registry import ModelSource, load_model, load_word_vectors, read_model, save_model
@@ -85,6 +85,22 @@ def test_neither_partitions_nor_shards_change_the_vectors(spark, monkeypatch, as
     assert in_many == [(word, pytest.approx(vector, abs=1e-6)) for word, vector in in_one_shard]
 
 
+def test_sizes_learnt_together_equal_those_learnt_alone(spark):
+    small, large = (dict(tuples(fit_embedding(planted(spark), size).vectors)) for size in (2, 5))
+    together = dict(tuples(fit_embeddings(planted(spark), (2, 5)).vectors))
+    assert together == {word: pytest.approx(small[word] + large[word], abs=1e-6) for word in small}
+
+
+def test_stored_posts_are_joined_without_a_copy(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr("tickmood.ml.embedding.WORDS_PER_SHARD", 300)
+    monkeypatch.setattr("tickmood.ml.embedding.materialize", lambda rows: pytest.fail("the posts were copied"))
+    schema = "word string, vector array<float>"
+    vectors = spark.createDataFrame([("bitcoin", [1.0, 2.0]), ("link7", [4.0, -8.0]), ("unused", [9.0, 9.0])], schema)
+    joined = Embedding(vectors, size=2, max_broadcast_bytes=0).embed(planted(spark), stored=True)
+    assert tuples(joined) == tuples(Embedding(vectors, size=2).embed(planted(spark)))
+    assert tuples(joined.where("id = 7"), "word_count", "known_count", "features") == [(8, 2, [0.625, -0.75])]
+
+
 def test_gradients_cover_every_pair_of_a_long_post():
     rng, names = np.random.default_rng(3), list("abcdef")
     vectors, draws = rng.normal(size=(6, 3)), np.array([3, 0, 1, 0, 0, 0])
@@ -250,6 +266,19 @@ def test_tuning_saves_the_best_setting(spark, sample, tmp_path):
     assert load_model(spark, str(tmp_path)).embedding.size == best["vector_size"]
 
 
+def test_tuning_learns_all_sizes_in_one_pass_per_fold(spark, monkeypatch):
+    passes = []
+
+    def note_pass(posts, size, *settings):
+        passes.append(size)
+        return skip_gram.train_vectors(posts, size, *settings)
+
+    monkeypatch.setattr("tickmood.ml.embedding.train_vectors", note_pass)
+    tuning = tune(planted(spark), sizes=(3, 4), l2_penalties=(0.1,), folds=2)
+    assert passes == [[3, 4], [3, 4], tuning.model.embedding.size]
+    assert all(auc > 0.9 for (auc,) in tuples(tuning.scores, "auc"))
+
+
 def test_tuning_scores_nothing_if_a_fold_lacks_a_label(spark):
     tuning = tune(planted(spark).where("label = 1 OR id % 3 > 0"))
     assert tuning.model is None and set(tuples(tuning.scores, "auc", "best")) == {(None, False)}

@@ -4,24 +4,34 @@ With no minimum count the vocabulary grows with the data, for every link is a wo
 embedding therefore assumes that it fits on one machine.
 """
 
-from collections.abc import Iterator
+import math
+import sys
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from tickmood.ml.skip_gram import train_vectors
-from tickmood.operators.lookup import MAX_BROADCAST_BYTES, join_large_lookup
+from tickmood.operators.lookup import MAX_BROADCAST_BYTES
 from tickmood.schemas import DOUBLE, INT, columns
 from tickmood.session import materialize
 
+# The averaging code travels inside the task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The default skip-gram settings: numbers per word, and seed.
 VECTOR_SIZE = 3
 EMBEDDING_SEED = 1
 
+# The words of the posts that are embedded together when the vectors are too many to broadcast.
+WORDS_PER_SHARD = 1_000_000
+
 # What a word costs in a Python dictionary, besides its letters.
 _BYTES_PER_ENTRY = 120
 
@@ -35,63 +45,76 @@ class Embedding:
         self.vectors = vectors
         self.size = size
         self.vocabulary, word_bytes = vectors.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
-        self._entry_bytes = 4 * size + _BYTES_PER_ENTRY
-        self._max_broadcast_bytes = max_broadcast_bytes
-        total_bytes = (word_bytes or 0) + self.vocabulary * self._entry_bytes
+        total_bytes = (word_bytes or 0) + self.vocabulary * (4 * size + _BYTES_PER_ENTRY)
         self._shared = self._broadcast() if total_bytes <= max_broadcast_bytes else None
 
-    def embed(self, posts: DataFrame) -> DataFrame:
+    def embed(self, posts: DataFrame, stored: bool = False) -> DataFrame:
         """Add ``word_count``, ``known_count`` and ``features`` to posts that have ``words`` and a unique ``id``.
 
         The features are the mean of the words' vectors, with zeros for unknown words and for posts without words.
-        A small table is broadcast and the posts stay where they are; a large one is joined.
+        A small table is broadcast and the posts stay where they are; a large one is joined. That reads the posts
+        several times, so they are materialized first unless they are ``stored`` already.
         """
         if self._shared is None:
-            return self._embed_by_join(posts)
+            return self._embed_by_join(posts if stored else materialize(posts))
         return posts.withColumn("_embedded", self._look_up()).select(*posts.columns, "_embedded.*")
 
     def _broadcast(self) -> Broadcast:
-        """Share each word's row number and a matrix of the vectors, whose last row is zero for unknown words."""
+        """Share each word's row number and the vectors' axes."""
         table = self.vectors.toArrow()
-        numbers = table["vector"].combine_chunks().flatten().to_numpy()
-        matrix = np.vstack([numbers.reshape(len(table), self.size), np.zeros(self.size, numbers.dtype)])
         row_of = {word: row for row, word in enumerate(table["word"].to_pylist())}
-        return self.vectors.sparkSession.sparkContext.broadcast((row_of, matrix))
+        return self.vectors.sparkSession.sparkContext.broadcast((row_of, _axes(table, self.size)))
 
     def _look_up(self) -> Column:
         """All three results from one function, which Spark fuses with the stemmer so that no words come back."""
         shared = self._shared
 
         def embed_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            row_of, matrix = shared.value
+            row_of, axes = shared.value
             for words in batches:
                 coded = words.flatten().dictionary_encode()
                 distinct_rows = np.array([row_of.get(word, -1) for word in coded.dictionary.to_pylist()], np.int64)
-                rows, post = distinct_rows[coded.indices.to_numpy()], words.value_parent_indices().to_numpy()
-                word_count = words.value_lengths()
-                known_count = pa.array(np.bincount(post[rows >= 0], minlength=len(words)), pa.int32())
-                sums = np.column_stack([np.bincount(post, axis, len(words)) for axis in matrix[rows].T])
-                means = sums / np.maximum(word_count.to_numpy(), 1)[:, np.newaxis]
-                features = pa.FixedSizeListArray.from_arrays(means.ravel(), means.shape[1]).cast(pa.list_(pa.float64()))
-                yield pa.StructArray.from_arrays([word_count, known_count, features], _EMBEDDED.names)
+                rows = distinct_rows[coded.indices.to_numpy()]
+                yield pa.StructArray.from_arrays(_embedded(words, rows, axes), _EMBEDDED.names)
 
         return F.arrow_udf(embed_batches, _EMBEDDED)("words")
 
     def _embed_by_join(self, posts: DataFrame) -> DataFrame:
-        posts, axes = materialize(posts), range(self.size)
-        uses = posts.select("id", F.explode("words").alias("word"))
-        sums = (
-            join_large_lookup(uses, self.vectors, "word", "inner", self._entry_bytes, self._max_broadcast_bytes)
-            .groupBy("id")
-            .agg(F.count("*").alias("_known"), F.array(*(F.sum(F.col("vector")[axis]) for axis in axes)).alias("_sum"))
-        )
-        means = (F.coalesce(F.try_divide(F.col("_sum")[axis], F.size("words")), F.lit(0.0)) for axis in axes)
-        return posts.join(sums, "id", "left").select(
-            *posts.columns,
-            F.size("words").alias("word_count"),
-            F.coalesce("_known", F.lit(0)).cast(INT).alias("known_count"),
-            F.array(*means).alias("features"),
-        )
+        """Deal the posts into shards and send each the vectors of its words, once however often it uses them."""
+        size, schema = self.size, StructType([*posts.schema, *_EMBEDDED])
+        arrow_schema = to_arrow_schema(schema)
+
+        def embed_shard(shard: pa.Table, known: pa.Table) -> pa.Table:
+            words = shard["words"].combine_chunks()
+            rows = pc.index_in(words.flatten(), value_set=known["word"].combine_chunks()).fill_null(-1).to_numpy()
+            added = _embedded(words, rows.astype(np.int64), _axes(known, size))
+            return pa.table([*shard.drop_columns("_shard").columns, *added], schema=arrow_schema)
+
+        load = posts.agg(F.sum(F.greatest(F.size("words"), F.lit(1)))).first()[0] or 0
+        shards = max(math.ceil(load / WORDS_PER_SHARD), posts.sparkSession.sparkContext.defaultParallelism)
+        dealt = posts.withColumn("_shard", F.pmod(F.xxhash64("id"), F.lit(shards))).repartition(shards, "_shard")
+        wanted = dealt.select(F.col("_shard").alias("_to"), F.explode("words").alias("word")).distinct()
+        sent = wanted.join(self.vectors.select("word", "vector").hint("merge"), "word").repartition(shards, "_to")
+        together = dealt.groupBy("_shard").cogroup(sent.groupBy("_to"))
+        return together.applyInArrow(embed_shard, schema)
+
+
+def _axes(vectors: pa.Table, size: int) -> np.ndarray:
+    """For each axis, the numbers of all ``vectors`` and then a zero for unknown words."""
+    numbers = vectors["vector"].combine_chunks().flatten().to_numpy()
+    return np.ascontiguousarray(np.vstack([numbers.reshape(len(vectors), size), np.zeros(size, numbers.dtype)]).T)
+
+
+def _embedded(words: pa.ListArray, rows: np.ndarray, axes: np.ndarray) -> list[pa.Array]:
+    """Each post's word count, known count and mean vector, given the place in ``axes`` of each word, or -1."""
+    word_count = words.value_lengths()
+    lengths = word_count.fill_null(0).to_numpy()
+    post = np.repeat(np.arange(len(words)), lengths)
+    known_count = pa.array(np.bincount(post[rows >= 0], minlength=len(words)), pa.int32())
+    sums = np.column_stack([np.bincount(post, axis[rows], len(words)) for axis in axes])
+    means = sums / np.maximum(lengths, 1)[:, np.newaxis]
+    features = pa.FixedSizeListArray.from_arrays(means.ravel(), means.shape[1]).cast(pa.list_(pa.float64()))
+    return [word_count, known_count, features]
 
 
 def word_counts(posts: DataFrame) -> DataFrame:
@@ -104,3 +127,8 @@ def fit_embedding(
 ) -> Embedding:
     """Learn a vector for every word that ``posts`` use at least ``min_count`` times, in one skip-gram pass."""
     return Embedding(train_vectors(posts, size, min_count, seed), size)
+
+
+def fit_embeddings(posts: DataFrame, sizes: Sequence[int], min_count: int = 0, seed: int = EMBEDDING_SEED) -> Embedding:
+    """The embeddings that ``fit_embedding`` gives for each of ``sizes``, learnt in one pass and laid end to end."""
+    return Embedding(train_vectors(posts, list(sizes), min_count, seed), sum(sizes))

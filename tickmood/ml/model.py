@@ -1,8 +1,13 @@
 """The direction model: clean a post's text, embed its words, and classify the result as up or down."""
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +18,18 @@ from tickmood.ml.embedding import Embedding
 from tickmood.schemas import MODEL_WEIGHTS
 from tickmood.session import local_frame
 
+# The matrix code travels inside the task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The most steps that the logistic regression's solver may take.
 MAX_ITERATIONS = 1000
 
 # Variation below this is an artefact of floating-point arithmetic, which the solver would blow up into a feature.
 _NOISE = 1e-13
 
+# A number of posts, the mean of their features, and the summed products of their deviations from that mean.
+_Moments = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -62,27 +73,62 @@ def fit_classifier(embedded: DataFrame, l2_penalty: float = 0.0) -> Classifier:
         intercept, coefficients = solve(F.col("features"))
     else:
         axes = _principal_axes(embedded)
-        intercept, weights_of_axes = solve(_along(axes))
+        intercept, weights_of_axes = solve(features_along(axes))
         coefficients = axes @ weights_of_axes
     return Classifier(intercept, tuple(coefficients.tolist()))
 
 
 def _principal_axes(embedded: DataFrame) -> np.ndarray:
     """The axes of the standardised features as the columns of a matrix. Axes that hold mere noise are zero."""
-    cells = embedded.select("features", F.posexplode("features").alias("row", "x"))
-    cells = cells.select("row", "x", F.posexplode("features").alias("column", "y"))
-    moments = sorted(cells.groupBy("row", "column").agg(F.covar_pop("x", "y")).collect())
-    covariances = np.array([moment for *_, moment in moments]).reshape(moments[-1].row + 1, -1)
+    covariances = _covariances(embedded)
     deviations = np.sqrt(covariances.diagonal())
     scales = 1 / np.where(deviations > _NOISE, deviations, np.inf)
     variances, axes = np.linalg.eigh(covariances * np.outer(scales, scales))
     return axes * (variances > _NOISE) * scales[:, np.newaxis]
 
 
-def _along(axes: np.ndarray) -> Column:
-    """The coordinates of ``features`` along ``axes``."""
-    sums = (" + ".join(f"features[{row}] * {weight}D" for row, weight in enumerate(axis)) for axis in axes.T.tolist())
-    return F.array(*map(F.expr, sums))
+def _covariances(embedded: DataFrame) -> np.ndarray:
+    """The covariance matrix of the features, pooled from one summary per partition."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [_moments(_matrix(batch["features"])) for batch in batches if len(batch)]:
+            posts, mean, products = reduce(_pooled, parts)
+            yield pa.record_batch({"posts": [posts], "mean": [mean.tolist()], "products": [products.tolist()]})
+
+    schema = "posts long, mean array<double>, products array<array<double>>"
+    summaries = embedded.select("features").mapInArrow(summarise, schema).collect()
+    posts, _, products = reduce(_pooled, ((row.posts, np.array(row.mean), np.array(row.products)) for row in summaries))
+    return products / posts
+
+
+def _moments(features: np.ndarray) -> _Moments:
+    # Measured from the first post, a constant feature has exactly its value as its mean.
+    mean = features[0] + (features - features[0]).mean(axis=0)
+    deviations = features - mean
+    return len(features), mean, deviations.T @ deviations
+
+
+def _pooled(first: _Moments, second: _Moments) -> _Moments:
+    (posts, mean, products), (more_posts, other_mean, more_products) = first, second
+    gap, share = other_mean - mean, more_posts / (posts + more_posts)
+    return posts + more_posts, mean + share * gap, products + more_products + posts * share * np.outer(gap, gap)
+
+
+def _matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().cast(pa.float64()).to_numpy().reshape(len(features), -1)
+
+
+def features_along(axes: np.ndarray) -> Column:
+    """The inner products of ``features`` with the columns of ``axes``.
+
+    Written out term by term, a large product becomes a method too long for the JVM to compile.
+    """
+
+    def multiply(features: pa.Array) -> pa.Array:
+        products = _matrix(features) @ axes
+        return pa.FixedSizeListArray.from_arrays(products.ravel(), axes.shape[1]).cast(pa.list_(pa.float64()))
+
+    return F.arrow_udf(multiply, "array<double>")("features")
 
 
 @dataclass(frozen=True)

@@ -5,17 +5,19 @@ posts is sent the vectors of just the words that it uses and returns their gradi
 No task holds the vocabulary, and a frequent word costs one row per shard. Shards only divide a sum, so neither their
 number nor the partitioning changes the vectors by more than rounding.
 
-A word has one vector, which serves it both as the centre and as the context of a pair.
+A word has one vector, which serves it both as the centre and as the context of a pair. Embeddings of several sizes see
+the same pairs, so they can be learnt in one pass, with each word's vectors laid end to end.
 """
 
 import math
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.session import materialize
@@ -33,82 +35,111 @@ WORDS_PER_SHARD = 500_000
 # A word moves by this multiple of its mean gradient. The imagined extra pairs keep a rare word's steps short.
 _STEP_SIZE = 3.0
 _DAMPING_PAIRS = 20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 256
 
-_GRADIENTS = "word string, vector array<double>, slope array<double>, pairs long"
-_ARROW_GRADIENTS = pa.schema(
-    {"word": pa.string(), "vector": pa.list_(pa.float64()), "slope": pa.list_(pa.float64()), "pairs": pa.int64()}
-)
+_GRADIENTS = "word string, slope array<double>, pairs long"
+_ARROW_GRADIENTS = pa.schema({"word": pa.string(), "slope": pa.list_(pa.float64()), "pairs": pa.int64()})
 
 
 def initial_vectors(words: DataFrame, size: int, seed: int) -> DataFrame:
     """A small random ``vector`` for each ``word``, which depends on that word and the seed alone."""
-    draws = ", ".join(f"xxhash64({seed}L, {axis}, word) * {2.0**-64 / math.sqrt(size)}D" for axis in range(size))
-    return words.selectExpr("word", f"array({draws}) AS vector")
+    return words.select("word", _random_vector([size], seed).alias("vector"))
 
 
-def train_vectors(posts: DataFrame, size: int, min_count: int, seed: int) -> DataFrame:
-    """A ``vector`` for every ``word`` that ``posts`` (``id``, ``words``) use at least ``min_count`` times."""
+def _random_vector(sizes: Sequence[int], seed: int) -> Column:
+    scales = ((axis, 2.0**-64 / math.sqrt(size)) for size in sizes for axis in range(size))
+    draws = ", ".join(f"xxhash64({seed}L, {axis}, word) * {scale}D" for axis, scale in scales)
+    return F.expr(f"array({draws})")
+
+
+def train_vectors(posts: DataFrame, size: int | Sequence[int], min_count: int, seed: int) -> DataFrame:
+    """A ``vector`` for every ``word`` that ``posts`` (``id``, ``words``) use at least ``min_count`` times.
+
+    Given several sizes, ``vector`` holds one after the other the vectors that each size would get alone.
+    """
+    sizes = list(size) if isinstance(size, Sequence) else [size]
     total_uses = posts.agg(F.sum(F.size("words"))).first()[0] or 0
     shards = max(math.ceil(total_uses / (STEPS * WORDS_PER_SHARD)), 1)
     slot = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(STEPS * shards)).cast("int")
     dealt = posts.select("id", "words", slot.alias("slot"))
 
-    uses = dealt.select("id", "slot", F.posexplode("words").alias("place", "word"))
-    drawn = uses.orderBy(F.xxhash64(F.lit(seed), "id", "place"), "word").limit(NOISE_SAMPLES)
-    vocabulary = materialize(
-        uses.select("word", "slot")
-        .unionByName(drawn.select("word"), allowMissingColumns=True)
-        .groupBy("word")
-        .agg(F.expr("count(slot) uses"), F.expr("collect_set(slot) slots"), F.expr("count_if(slot IS NULL) noise"))
-        .where(F.col("uses") >= min_count)
-    )
+    def gradients_of(shard: pa.Table, known: pa.Table) -> pa.Table:
+        return shard_gradients(shard, known, sizes)
 
-    moved = ", ".join(
-        f"max(vector[{axis}]) + {_STEP_SIZE}D * sum(slope[{axis}]) / (sum(pairs) + {_DAMPING_PAIRS})"
-        for axis in range(size)
-    )
-    vectors = initial_vectors(vocabulary, size, seed)
+    slope = F.expr("array(" + ", ".join(f"sum(slope[{axis}])" for axis in range(sum(sizes))) + ") AS slope")
+    moved = F.expr(f"zip_with(vector, slope, (x, dx) -> x + {_STEP_SIZE}D * dx / (pairs + {_DAMPING_PAIRS}))")
+    words = _vocabulary(dealt, STEPS * shards, min_count, seed).withColumn("vector", _random_vector(sizes, seed))
     for step in range(STEPS):
-        using = F.filter("slots", lambda slot: slot % STEPS == step)
-        every_slot = F.sequence(F.lit(step), F.lit(STEPS * shards - 1), F.lit(STEPS))
-        # A word that this step does not use passes through any one shard, so the vectors are read only once.
-        any_slot = F.array((F.pmod(F.xxhash64("word"), F.lit(shards)) * STEPS + step).cast("int"))
-        receivers = F.when(F.col("noise") > 0, every_slot).when(F.size(using) > 0, using).otherwise(any_slot)
-        sent = vectors.join(vocabulary, "word").withColumn("to", F.explode_outer(receivers)).drop("uses", "slots")
+        # Most words are rare. They stay where they are during the steps that do not use them.
+        is_used = F.array_contains("steps", step)
+        receivers = F.filter("slots", lambda slot: slot % STEPS == step)
+        sent = words.where(is_used).select("word", "vector", "noise", F.explode_outer(receivers).alias("to"))
         batch = dealt.where(F.col("slot") % STEPS == step).select("slot", "words")
-        gradients = batch.groupBy("slot").cogroup(sent.groupBy("to")).applyInArrow(shard_gradients, _GRADIENTS)
-        vectors = gradients.groupBy("word").agg(F.expr(f"array({moved}) AS vector"))
-    return materialize(vectors.withColumn("vector", F.col("vector").cast("array<float>")))
+        gradients = batch.groupBy("slot").cogroup(sent.groupBy("to")).applyInArrow(gradients_of, _GRADIENTS)
+        totals = gradients.groupBy("word").agg(slope, F.sum("pairs").alias("pairs"))
+        used = words.where(is_used).join(totals.hint("merge"), "word").withColumn("vector", moved)
+        words = words.where(~is_used).unionByName(materialize(used.select(words.columns)))
+    return words.select("word", F.col("vector").cast("array<float>"))
+
+
+def _vocabulary(dealt: DataFrame, slots: int, min_count: int, seed: int) -> DataFrame:
+    """Each ``word`` with its number of ``noise`` samples, and the ``slots`` and ``steps`` that need its vector."""
+    places = dealt.select("id", F.posexplode("words").alias("place", "word"))
+    draws = places.select(F.xxhash64(F.lit(seed), "id", "place").alias("draw"), "word")
+    drawn = draws.orderBy("draw", "word").limit(NOISE_SAMPLES)
+    uses = dealt.repartition("slot").select("slot", F.explode("words").alias("word")).groupBy("slot", "word").count()
+    needed_in = F.when(F.col("noise") > 0, F.sequence(F.lit(0), F.lit(slots - 1))).otherwise(F.col("slots"))
+    return materialize(
+        uses.unionByName(drawn.select("word"), allowMissingColumns=True)
+        .groupBy("word")
+        .agg(F.expr("sum(count) uses"), F.expr("collect_list(slot) slots"), F.expr("count_if(slot IS NULL) noise"))
+        .where(F.col("uses") >= min_count)
+        .select("word", "noise", needed_in.alias("slots"))
+        .withColumn("steps", F.array_distinct(F.transform("slots", lambda slot: slot % STEPS)))
+    )
 
 
-def shard_gradients(posts: pa.Table, known: pa.Table) -> pa.Table:
+def shard_gradients(posts: pa.Table, known: pa.Table, sizes: Sequence[int] | None = None) -> pa.Table:
     """For each ``known`` word, its ``pairs`` in ``posts`` and the ``slope`` of their log likelihood.
 
-    Each pair is set against one noise word, taken as the mean over all the noise samples.
+    Each pair is set against one noise word, taken as the mean over all the noise samples. ``sizes`` divides the
+    vectors into independent embeddings.
     """
     if not len(known):
         return _ARROW_GRADIENTS.empty_table()
     vectors = pc.list_flatten(known["vector"]).to_numpy().reshape(len(known), -1)
-    rows = pc.index_in(pc.list_flatten(posts["words"]), value_set=known["word"]).fill_null(-1).to_numpy()
-    post, rows = pc.list_parent_indices(posts["words"]).to_numpy()[rows >= 0], rows[rows >= 0]
+    lower, upper, repeats = _distinct_pairs(posts["words"], known["word"])
+    pairs = (np.bincount(lower, repeats, len(known)) + np.bincount(upper, repeats, len(known))).astype(np.int64)
+    draws = known["noise"].to_numpy()
 
-    slopes, pairs = np.zeros_like(vectors), np.zeros(len(known), np.int64)
+    def slopes_of(embedding: np.ndarray) -> np.ndarray:
+        axes, slopes = np.ascontiguousarray(embedding.T), np.zeros(embedding.shape, order="F")
+        errors = repeats * _sigmoid(-sum(axis[lower] * axis[upper] for axis in axes))
+        for axis, slope in zip(axes, slopes.T):
+            for centres, contexts in ((lower, upper), (upper, lower)):
+                slope += np.bincount(centres, errors * axis[contexts], len(known))
+        noise, shares = embedding[draws > 0], draws[draws > 0] / max(draws.sum(), 1)
+        for first in range(0, len(known), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            slopes[some] -= pairs[some, None] * ((_sigmoid(embedding[some] @ noise.T) * shares) @ noise)
+        return slopes
+
+    embeddings = np.hsplit(vectors, np.cumsum(sizes)[:-1]) if sizes else [vectors]
+    slope_lists = pa.FixedSizeListArray.from_arrays(np.hstack([*map(slopes_of, embeddings)]).ravel(), vectors.shape[1])
+    return pa.table([known["word"], slope_lists, pairs], schema=_ARROW_GRADIENTS)
+
+
+def _distinct_pairs(words: pa.ChunkedArray, known: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower and the upper row in ``known`` of any two ``words`` that share a window, and how often they do."""
+    rows = pc.index_in(pc.list_flatten(words), value_set=known).fill_null(-1).to_numpy().astype(np.int64)
+    post, rows = pc.list_parent_indices(words).to_numpy()[rows >= 0], rows[rows >= 0]
+    codes = []
     for distance in range(1, CONTEXT_WINDOW + 1):
         together = post[:-distance] == post[distance:]
         earlier, later = rows[:-distance][together], rows[distance:][together]
-        errors = _sigmoid(-sum(axis[earlier] * axis[later] for axis in vectors.T))
-        for centres, contexts in ((earlier, later), (later, earlier)):
-            pairs += np.bincount(centres, minlength=len(known))
-            slopes += np.column_stack([np.bincount(centres, errors * axis[contexts], len(known)) for axis in vectors.T])
-
-    draws = known["noise"].to_numpy()
-    noise, shares = vectors[draws > 0], draws[draws > 0] / max(draws.sum(), 1)
-    for first in range(0, len(known), _WORDS_AT_ONCE):
-        some = slice(first, first + _WORDS_AT_ONCE)
-        slopes[some] -= pairs[some, None] * ((_sigmoid(vectors[some] @ noise.T) * shares) @ noise)
-    slope_lists = pa.FixedSizeListArray.from_arrays(slopes.ravel(), slopes.shape[1])
-    return pa.table([known["word"], known["vector"], slope_lists, pairs], schema=_ARROW_GRADIENTS)
+        codes.append(np.minimum(earlier, later) * len(known) + np.maximum(earlier, later))
+    distinct, repeats = np.unique(np.concatenate(codes), return_counts=True)
+    return *np.divmod(distinct, len(known)), repeats
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ def require_both_labels(labelled: DataFrame) -> None:
 def fit_model(labelled: DataFrame, size: int = VECTOR_SIZE, l2_penalty: float = 0.0) -> DirectionModel:
     """Fit embedding and classifier to all of ``labelled``, which is read several times."""
     embedding = fit_embedding(labelled, size)
-    with cached(embedding.embed(labelled).select("features", "label")) as examples:
+    with cached(embedding.embed(labelled, stored=True).select("features", "label")) as examples:
         return DirectionModel(embedding, fit_classifier(examples, l2_penalty))
 
 

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import accumulate, product
 from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tickmood.functions import times
-from tickmood.ml.embedding import VECTOR_SIZE, fit_embedding
-from tickmood.ml.model import DirectionModel, fit_classifier
+from tickmood.ml.embedding import VECTOR_SIZE, fit_embeddings
+from tickmood.ml.model import DirectionModel, features_along, fit_classifier
 from tickmood.ml.training import fit_model
 from tickmood.operators.evaluation import confusion_counts, hard_auc
 from tickmood.schemas import BOOLEAN, DOUBLE, INT, LONG, columns
@@ -31,18 +32,39 @@ def held_out_auc(
     training: DataFrame, test: DataFrame, size: int = VECTOR_SIZE, l2_penalties: Sequence[float] = (0.0,)
 ) -> list[float | None]:
     """The hard AUC on ``test`` for each penalty, all on one embedding that is learnt from ``training`` alone."""
-    embedding = fit_embedding(training, size)
-    with cached(embedding.embed(training).select("features", "label")) as examples:
-        classifiers = [fit_classifier(examples, penalty) for penalty in l2_penalties]
-    predictions = F.posexplode(F.array(*(classifier.log_odds() > 0 for classifier in classifiers)))
+    auc_of = held_out_aucs(training, test, [size], l2_penalties)
+    return [auc_of[size, penalty] for penalty in l2_penalties]
+
+
+def held_out_aucs(
+    training: DataFrame, test: DataFrame, sizes: Sequence[int], l2_penalties: Sequence[float]
+) -> dict[tuple[int, float], float | None]:
+    """The hard AUC on ``test`` for each size and penalty. Both sides are read several times.
+
+    All sizes share the passes over the words: one to learn their embeddings, and one to embed each side.
+    """
+    embedding = fit_embeddings(training, sizes)
+    offset_of = dict(zip(sizes, accumulate(sizes, initial=0)))
+    settings = list(product(offset_of, l2_penalties))
+    parts = [F.slice("features", offset + 1, size).alias(f"size_{size}") for size, offset in offset_of.items()]
+    with cached(embedding.embed(training, stored=True).select("label", *parts)) as examples:
+        classifiers = [
+            fit_classifier(examples.select(F.col(f"size_{size}").alias("features"), "label"), penalty)
+            for size, penalty in settings
+        ]
+
+    weights = np.zeros((embedding.size, len(settings)))
+    for trial, (size, _) in enumerate(settings):
+        weights[offset_of[size] : offset_of[size] + size, trial] = classifiers[trial].coefficients
+    intercept = F.lit([classifier.intercept for classifier in classifiers])[F.col("trial")]
     counts = (
-        embedding.embed(test)
-        .select("label", predictions.alias("trial", "prediction"))
+        embedding.embed(test, stored=True)
+        .select("label", F.posexplode(features_along(weights)).alias("trial", "weighted"))
         .groupBy("trial")
-        .agg(*confusion_counts(F.col("prediction")))
+        .agg(*confusion_counts(intercept + F.col("weighted") > 0))
     )
     auc_of = dict(counts.select("trial", hard_auc()).collect())
-    return [auc_of.get(trial) for trial in range(len(classifiers))]
+    return {setting: auc_of.get(trial) for trial, setting in enumerate(settings)}
 
 
 def walk_forward(labelled: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
@@ -77,14 +99,12 @@ def tune(
     counts = _label_counts(labelled, "fold")
     auc_of: dict[tuple[int, float], float] = {}
 
-    def test_fold(size: int, held_out: int) -> list[float | None]:
-        return held_out_auc(labelled.where(fold != held_out), labelled.where(fold == held_out), size, l2_penalties)
+    def test_fold(held_out: int) -> dict[tuple[int, float], float | None]:
+        return held_out_aucs(labelled.where(fold != held_out), labelled.where(fold == held_out), sizes, l2_penalties)
 
     if len(counts) == folds and all(0 < row.up_posts < row.posts for row in counts):
-        trials = list(product(sizes, range(folds)))
-        results = dict(zip(trials, side_by_side(spark, (partial(test_fold, *trial) for trial in trials))))
-        for size, (index, penalty) in product(sizes, enumerate(l2_penalties)):
-            auc_of[size, penalty] = fmean(results[size, held_out][index] for held_out in range(folds))
+        results = side_by_side(spark, (partial(test_fold, held_out) for held_out in range(folds)))
+        auc_of = {setting: fmean(result[setting] for result in results) for setting in product(sizes, l2_penalties)}
 
     best = max(sorted(auc_of), key=auc_of.get, default=None)
     posts = sum(row.posts for row in counts)
